@@ -1,0 +1,73 @@
+"""How densely each page's surroundings are linked. Direction, repeats and self-links are ignored."""
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from tallymill.functions.expressions import or_zero
+from tallymill.graph.components import label_ends
+from tallymill.graph.traversal import LinkIndex, chained, until_settled
+from tallymill.links.adjacency import all_pages, both_ways, neighbour_pairs
+from tallymill.operators.counting import count_by
+from tallymill.operators.joins import join_lookup
+from tallymill.sources.scratch import materialize
+
+_STEPS_PER_CHECK = 4
+
+
+def _neighbour_counts(pairs: DataFrame, name: str) -> DataFrame:
+    return count_by(both_ways(pairs), F.col("src").alias("page"), name=name)
+
+
+def page_triangles(adjacency: DataFrame) -> DataFrame:
+    """``page, neighbours, triangles, clustering``: how many of a page's neighbours are neighbours.
+
+    Each page lists only its better connected neighbours, of which it has at most sqrt(2E) in a
+    graph of E links, however large a hub it is. Every triangle is then found exactly once, in the
+    overlap of two such lists.
+    """
+    adjacency = materialize(adjacency.select("src", "targets"))
+    pairs = materialize(neighbour_pairs(adjacency))
+    degrees = materialize(_neighbour_counts(pairs, "label"))
+    upward = label_ends(pairs, degrees).selectExpr(
+        "if(src_label <= dst_label, src, dst) AS page", "if(src_label <= dst_label, dst, src) AS up"
+    )
+    lists = materialize(upward.groupBy("page").agg(F.collect_list("up").alias("above")))
+    steps = lists.selectExpr("page AS base", "above AS above_base", "explode(above) AS page")
+    tops = F.explode(F.array_intersect("above_base", "above")).alias("top")
+    triangles = join_lookup(steps, lists, "page").select("base", "page", tops)
+    corners = triangles.select(F.explode(F.array("base", "page", "top")).alias("page"))
+    possible = F.col("neighbours") * (F.col("neighbours") - 1.0) / 2
+    return (
+        all_pages(adjacency)
+        .join(degrees.toDF("page", "neighbours"), "page", "left")
+        .join(count_by(corners, "page", name="triangles"), "page", "left")
+        .select("page", or_zero("neighbours"), or_zero("triangles"))
+        .withColumn("clustering", F.coalesce(F.try_divide("triangles", possible), F.lit(0.0)))
+    )
+
+
+def link_core(adjacency: DataFrame) -> DataFrame:
+    """``page, core``: the largest k for which a page lies among pages with k neighbours each.
+
+    A page starts at its number of neighbours and keeps lowering that to the largest k for which k
+    neighbours still stand at k or more (Montresor, De Pellegrini and Miorandi, TPDS 2013). All
+    values of k settle together, and a hub sees only a histogram of its neighbours' values.
+    """
+    adjacency = materialize(adjacency.select("src", "targets"))
+    pairs = materialize(neighbour_pairs(adjacency))
+    with LinkIndex(both_ways(pairs)) as index:
+
+        def lower(bounds: DataFrame) -> DataFrame:
+            support = F.sum("cnt").over(Window.partitionBy("page").orderBy(F.desc("core")))
+            histogram = count_by(index.follow(bounds), "page", "core")
+            supported = histogram.select("page", F.least("core", support).alias("core"))
+            return supported.groupBy("page").agg(F.max("core").alias("core"))
+
+        def run_and_compare(state: DataFrame) -> DataFrame:
+            after = chained(lower, _STEPS_PER_CHECK)(state.select("page", "core"))
+            compared = after.join(state.selectExpr("page", "core AS before").hint("merge"), "page")
+            return compared.selectExpr("page", "core", "core < before AS active")
+
+        start = _neighbour_counts(pairs, "core").withColumn("active", F.lit(True))
+        cores = until_settled(start, run_and_compare)
+    return all_pages(adjacency).join(cores, "page", "left").select("page", or_zero("core").cast("int").alias("core"))

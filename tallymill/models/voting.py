@@ -1,0 +1,69 @@
+"""Recommending by votes from ranked lists.
+
+A user consults some lists, such as one per item that they know. Each list votes for its leading
+items, as many as it takes for that list alone to fill the user's places even if the user knows the
+first of them. Everyone also consults the list of all items by popularity, so that a place stays
+empty only when no unknown item is left.
+"""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tallymill.operators.counting import count_by
+from tallymill.operators.joins import join_lookup
+from tallymill.operators.ranking import number_rows, top_k_per_group
+from tallymill.session import shuffle_partitions
+from tallymill.sources.scratch import materialize
+
+_BLOCK = 64
+
+
+def recommend(
+    known: DataFrame, consults: DataFrame, lists: DataFrame, popularity: DataFrame, n: int
+) -> DataFrame:
+    """``user, place, item``: for each user in ``known``, the ``n`` unknown items with most votes.
+
+    ``known`` has distinct ``user, item`` rows and ``consults`` has ``user, list`` rows. ``lists``
+    has ``list, item, vote`` and ``popularity`` has ``item, vote``.
+    """
+    depths = materialize(count_by(known, "user").selectExpr("user", f"cnt + {n} AS depth"))
+    no_list = F.struct(F.lit(None).cast(lists.schema["list"].dataType).alias("list")).alias("list")
+    entries = lists.select(F.struct("list").alias("list"), "item", "vote").union(
+        popularity.select(no_list, "item", "vote")
+    )
+    readers = join_lookup(consults, depths, "user").select("user", "depth", F.struct("list").alias("list"))
+    votes = _leading_entries(readers.union(depths.select("user", "depth", no_list)), entries)
+    tallies = (
+        votes.unionByName(known.withColumn("is_known", F.lit(True)), allowMissingColumns=True)
+        .groupBy("user", "item")
+        .agg(F.sum("vote").alias("votes"), F.count("is_known").alias("is_known"))
+        .where("is_known = 0")
+    )
+    return top_k_per_group(tallies, "user", n, "votes", "item").select("user", "place", "item")
+
+
+def _leading_entries(readers: DataFrame, entries: DataFrame) -> DataFrame:
+    """``user, item, vote`` for the first ``depth`` entries of each reader's list.
+
+    Lists are cut into blocks, so that a reader fetches only the start of a long one. Votes become
+    whole numbers, whose sums do not depend on the order in which tasks finish.
+    """
+    entries = entries.selectExpr("list", "item", "-CAST(vote * 1e9 AS bigint) AS against")
+    numbered = number_rows(entries, ["against", "item"], ["list"])
+    blocks = materialize(
+        numbered.groupBy("list", F.expr(f"(row_no - 1) div {_BLOCK} AS block")).agg(
+            F.expr("collect_list(struct(row_no, item, -against AS vote)) AS entries")
+        )
+    )
+    lengths = blocks.groupBy("list").agg(F.max("block").alias("last_block"))
+    wanted = F.expr(f"explode(sequence(0L, least(last_block, (depth - 1) div {_BLOCK})))")
+    requests = join_lookup(readers, lengths, "list").withColumn("block", wanted)
+    # Keeping an ordinary user's requests in one task lets it add up the votes before the shuffle.
+    share = F.pmod(F.hash("list", "block"), F.expr(f"depth div {_BLOCK} + 1"))
+    requests = requests.repartition(shuffle_partitions(readers.sparkSession), "user", share)
+    return (
+        join_lookup(requests, blocks, ["list", "block"])
+        .select("user", "depth", F.inline("entries"))
+        .where("row_no <= depth")
+        .select("user", "item", "vote")
+    )
