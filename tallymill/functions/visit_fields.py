@@ -19,6 +19,7 @@ class Field(IntEnum):
     FIRST_NAME = 1
     INITIAL = 2
     APPOINTMENT = 3
+    BADGE = 4
     ACCESS_TYPE = 5
     PASS_TIME = 6
     BOOKING_TIME = 10

@@ -99,7 +99,7 @@ def _strong_labels(pages: DataFrame, links: DataFrame) -> DataFrame:
         look = partial(look_upstream, pages, mark=mark)
         above, below = side_by_side(pages.sparkSession, look, (links, reverse(links)))
         label = (
-            F.when(F.isnull("depth") | F.isnull("height"), mark)
+            F.when(F.isnotnull("depth") | F.isnotnull("height"), mark)
             .when(F.col("lowest") == F.col("lowest_below"), F.col("lowest"))
             .alias("label")
         )

@@ -1,12 +1,13 @@
 """Helpers for building inputs and comparing results."""
 
 import math
+from collections.abc import Iterable
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from tallymill.sources.tables import SCHEMAS
 
@@ -25,14 +26,64 @@ _SPARK_TYPES = {
 }
 
 
+class Stopped(Exception):
+    """Stands in for a job that is killed."""
+
+
+def visit(
+    visitor: str = "DOE,JOHN,A",
+    visitee: str = "KIM,LEE",
+    start: str = "1/5/2024 9:30",
+    *,
+    end: str = "",
+    booked: str = "",
+    appointment: str = "U1",
+    badge: str = "",
+    issued: str = "x",
+    cancelled: str = "",
+    building: str = "MAIN HALL",
+) -> str:
+    """A made-up line of the visitor log."""
+    return (
+        f"{visitor},{appointment},{badge},MEET,{issued},,,,{booked},{start},{end},{cancelled},"
+        f"1,AB,WEB,,,{visitee},{building},101,"
+    )
+
+
+def lines_of(spark: SparkSession, lines: Iterable[str | None]) -> DataFrame:
+    return spark.createDataFrame(pa.table({"line": pa.array(list(lines), pa.string())}))
+
+
+def table_of(spark: SparkSession, records: Iterable[tuple], ddl: str) -> DataFrame:
+    return spark.createDataFrame(arrow_table(records, ddl), ddl)
+
+
+def arrow_table(records: Iterable[tuple], ddl: str) -> pa.Table:
+    columns = [column.split() for column in ddl.split(", ")]
+    schema = pa.schema([(column, _ARROW_TYPES[dtype]) for column, dtype in columns])
+    return pa.Table.from_pylist([dict(zip(schema.names, row)) for row in records], schema)
+
+
+def text_file(path: Path, lines: Iterable[str]) -> str:
+    path.write_text("".join(f"{line}\n" for line in lines), encoding="utf-8")
+    return str(path)
+
+
+def written_files(folder: Path) -> list[list[str]]:
+    """The lines of each output file, in name order."""
+    parts = sorted(folder.glob("part-*"))
+    return [part.read_text(encoding="utf-8").split("\n")[:-1] for part in parts]
+
+
+def written_lines(folder: Path) -> list[str]:
+    return [line for lines in written_files(folder) for line in lines]
+
+
 def write_tables(folder: Path, **tables: list[tuple]) -> str:
     """Write a data folder with the given rows; every other table is empty."""
     folder.mkdir(parents=True, exist_ok=True)
     for name, ddl in SCHEMAS.items():
-        columns = [column.split() for column in ddl.split(", ")]
-        schema = pa.schema([(column, _ARROW_TYPES[dtype]) for column, dtype in columns])
-        records = [dict(zip(schema.names, row)) for row in tables.get(name, [])]
-        pq.write_table(pa.Table.from_pylist(records, schema), folder / f"{name}.parquet")
+        pq.write_table(arrow_table(tables.get(name, []), ddl), folder / f"{name}.parquet")
     return str(folder)
 
 
