@@ -11,7 +11,9 @@ def line_ids(line: Column) -> Column:
     64-bit integer.
     """
     line = F.coalesce(line, F.lit(""))
-    numbers = F.regexp_extract_all(line, F.lit("[^: ]+"), 0).try_cast("array<bigint>")
+    # Splitting at a single character takes half the time of matching the tokens.
+    pieces = F.split(F.replace(line, F.lit(":"), F.lit(" ")), " ")
+    numbers = F.array_remove(pieces, "").try_cast("array<bigint>")
     # The cast alone would forgive tabs and other padding around a number.
     foreign_character = line.rlike(r"[^0-9+\-: ]")
     return F.when(foreign_character, F.array(F.lit(None).cast("bigint"))).otherwise(numbers)

@@ -11,7 +11,7 @@ from tallymill.operators.counting import count_by
 from tallymill.operators.joins import join_lookup
 from tallymill.sources.scratch import materialize
 
-_STEPS_PER_CHECK = 6
+_STEPS_PER_CHECK = 5
 _PASSES_PER_SCALING = 4
 
 

@@ -5,8 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallymill.operators.joins import Salting
-from tallymill.session import shuffle_partitions
+from tallymill.operators.joins import Salting, spread
 from tallymill.sources.scratch import materialize, release
 
 Step = Callable[[DataFrame], DataFrame]
@@ -24,9 +23,8 @@ class LinkIndex:
         self._own_tables = [] if stored is links else [stored]
         self._salting = Salting.measure(stored, ["src"])
         keys = self._salting.keys
-        tasks = shuffle_partitions(links.sparkSession)
-        laid_out = self._salting.scatter(stored).repartition(tasks, *keys).sortWithinPartitions(*keys)
-        self._links = laid_out.persist()
+        self._links = spread(self._salting.scatter(stored), *keys).sortWithinPartitions(*keys).persist()
+        # Later plans can rely on the layout only once the cache is filled.
         self._links.write.format("noop").mode("append").save()
 
     def __enter__(self) -> "LinkIndex":

@@ -22,24 +22,24 @@ def related_pages(adjacency: DataFrame, n: int = 5, at_least: int = 2) -> DataFr
     citations = distinct_links(adjacency).selectExpr("dst AS member", "src AS group")
     overlaps = Overlaps(citations, at_least)
     scored = both_ways(overlaps.pairs_with_a_small_group().toDF("src", "dst", "shared"))
-    if overlaps.in_large_groups is not None:
-        scored = scored.unionByName(_best_through_large_sources(overlaps, n))
-        scored = scored.groupBy("src", "dst").agg(F.max("shared").alias("shared"))
+    if (large := overlaps.large_memberships()) is not None:
+        best = top_k_per_group(scored, "src", n, "shared", "dst").drop("place")
+        best = best.unionByName(_best_through_large_sources(large, n, at_least))
+        scored = best.groupBy("src", "dst").agg(F.max("shared").alias("shared"))
     named = scored.toDF("page", "related_page", "shared_sources")
     return top_k_per_group(named, "page", n, "shared_sources", "related_page")
 
 
-def _best_through_large_sources(overlaps: Overlaps, n: int) -> DataFrame:
+def _best_through_large_sources(citations: DataFrame, n: int, at_least: int) -> DataFrame:
     """``src, dst, shared``: each page's best partners when only large sources are counted.
 
     Two index pages with the same million targets relate every two of those. But pages that have
     the same large sources differ only in their ids, so only the ``n + 1`` largest of such a class
     can be on anyone's list, and it is enough to compare the classes.
     """
-    citations = overlaps.in_large_groups
-    classes = materialize(equal_sets(citations).where(F.col("groups") >= overlaps.at_least))
+    classes = materialize(equal_sets(citations))
     models = classes.where("member = twin")
-    between = Overlaps(join_lookup(citations, models, "member", "left_semi").drop("size"), overlaps.at_least)
+    between = Overlaps(join_lookup(citations, models, "member", "left_semi").drop("size"), at_least)
     class_pairs = both_ways(between.pairs().toDF("src", "dst", "shared")).union(
         models.select("twin", "twin", "groups")
     )

@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 from tallymill.operators.counting import count_by
 from tallymill.operators.joins import join_lookup
 from tallymill.operators.ranking import number_rows, top_k_per_group
-from tallymill.session import shuffle_partitions
 from tallymill.sources.scratch import materialize
 
 _BLOCK = 64
@@ -49,7 +48,7 @@ def _leading_entries(readers: DataFrame, entries: DataFrame) -> DataFrame:
     whole numbers, whose sums do not depend on the order in which tasks finish.
     """
     entries = entries.selectExpr("list", "item", "-CAST(vote * 1e9 AS bigint) AS against")
-    numbered = number_rows(entries, ["against", "item"], ["list"])
+    numbered = number_rows(materialize(entries), ["against", "item"], ["list"])
     blocks = materialize(
         numbered.groupBy("list", F.expr(f"(row_no - 1) div {_BLOCK} AS block")).agg(
             F.expr("collect_list(struct(row_no, item, -against AS vote)) AS entries")
@@ -57,12 +56,9 @@ def _leading_entries(readers: DataFrame, entries: DataFrame) -> DataFrame:
     )
     lengths = blocks.groupBy("list").agg(F.max("block").alias("last_block"))
     wanted = F.expr(f"explode(sequence(0L, least(last_block, (depth - 1) div {_BLOCK})))")
-    requests = join_lookup(readers, lengths, "list").withColumn("block", wanted)
-    # Keeping an ordinary user's requests in one task lets it add up the votes before the shuffle.
-    share = F.pmod(F.hash("list", "block"), F.expr(f"depth div {_BLOCK} + 1"))
-    requests = requests.repartition(shuffle_partitions(readers.sparkSession), "user", share)
+    requests = join_lookup(readers, lengths, "list").withColumn("block", wanted).drop("last_block")
     return (
-        join_lookup(requests, blocks, ["list", "block"])
+        join_lookup(materialize(requests), blocks, ["list", "block"])
         .select("user", "depth", F.inline("entries"))
         .where("row_no <= depth")
         .select("user", "item", "vote")

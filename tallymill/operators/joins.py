@@ -26,6 +26,14 @@ def fits_broadcast(table: DataFrame) -> bool:
     return stored_bytes(table) <= _broadcast_limit(table.sparkSession)
 
 
+def spread(rows: DataFrame, *keys: str | Column) -> DataFrame:
+    """Partition by ``keys`` over all tasks, ahead of work that is large although its input is not.
+
+    Spark would otherwise merge the partitions by their size in bytes.
+    """
+    return rows.repartition(shuffle_partitions(rows.sparkSession), *keys)
+
+
 @dataclass(frozen=True)
 class Salting:
     """How to split the hottest keys of the large side of a join over all tasks.
@@ -102,20 +110,20 @@ def join_tiled(left: DataFrame, right: DataFrame, on: str | Sequence[str]) -> Da
         F.ceil(F.count_if(~F.col("_left")) / TILE_ROWS).alias("_columns"),
     )
     grids = materialize(grids.where("_rows > 1 OR _columns > 1"))
-    keys = [*on, "_row", "_column"]
 
     def tiled(side: DataFrame, own: str, other: str) -> DataFrame:
         own_tiles, other_tiles = (F.greatest(f"{axis}s", F.lit(1)) for axis in (own, other))
-        placed = join_lookup(side, grids, on, "left").select(
+        return join_lookup(side, grids, on, "left").select(
             *side.columns,
             F.pmod(F.xxhash64(*side.columns), own_tiles).alias(own),
             F.explode(F.sequence(F.lit(0), other_tiles - 1)).alias(other),
         )
-        # A fixed task count keeps Spark from merging tiles that are small in bytes but not in work.
-        return placed.repartition(shuffle_partitions(side.sparkSession), *keys)
 
-    matches = tiled(left, "_row", "_column").join(tiled(right, "_column", "_row").hint("merge"), keys)
-    return matches.drop("_row", "_column")
+    keys = on
+    if not grids.isEmpty():
+        left, right = tiled(left, "_row", "_column"), tiled(right, "_column", "_row")
+        keys = [*on, "_row", "_column"]
+    return spread(left, *keys).join(spread(right, *keys).hint("merge"), keys).drop("_row", "_column")
 
 
 def unreferenced(keys: DataFrame, refs: DataFrame, on: str) -> DataFrame:

@@ -9,12 +9,12 @@ from pyspark.sql import functions as F
 
 from tallymill.functions.expressions import or_zero
 from tallymill.operators.counting import count_by
-from tallymill.operators.joins import join_lookup, join_tiled
-from tallymill.operators.ranking import top_k_per_group
-from tallymill.session import shuffle_partitions
+from tallymill.operators.joins import join_lookup, join_tiled, spread
+from tallymill.operators.ranking import top_k, top_k_per_group
 from tallymill.sources.scratch import materialize
 
 SMALL_GROUP = 128
+FLAGGED_GROUPS = 64
 
 
 def equal_sets(memberships: DataFrame) -> DataFrame:
@@ -52,10 +52,13 @@ def common_groups(pairs: DataFrame, memberships: DataFrame) -> DataFrame:
 class Overlaps:
     """The pairs of members ``a < b`` that have ``at_least`` groups in common.
 
-    Only a group of up to ``SMALL_GROUP`` members lists its pairs, so that this work grows in step
-    with the input. Larger groups are looked up for the pairs found. Pairs that meet in large groups
-    alone are found by prefix filtering (Chaudhuri, Ganti and Kaushik, ICDE 2006): they must also
-    meet outside each member's ``at_least - 1`` largest groups, so those propose no pairs at all.
+    Only a group of up to ``SMALL_GROUP`` members proposes its pairs, so that this work grows in
+    step with the input. The larger groups of those pairs are then added: the very largest from a
+    bit mask that each member carries, and the others by looking them up.
+
+    Pairs that meet in large groups alone are found by prefix filtering (Chaudhuri, Ganti and
+    Kaushik, ICDE 2006). They must also meet outside each member's ``at_least - 1`` largest groups,
+    so a group that holds a third of all rows proposes no pairs at all.
     """
 
     def __init__(self, memberships: DataFrame, at_least: int):
@@ -65,91 +68,110 @@ class Overlaps:
         rows = materialize(memberships)
         sizes = count_by(rows, "member", name="groups")
         self.members = materialize(sizes.where(F.col("groups") >= at_least))
-        rows = join_lookup(rows, self.members, "member", "left_semi")
+        rows = materialize(join_lookup(rows, self.members, "member", "left_semi"))
         large = materialize(count_by(rows, "group", name="size").where(F.col("size") > SMALL_GROUP))
-        self.in_large_groups = None
-        if large.isEmpty():
-            rows = rows.withColumn("large_groups", F.lit(0))
-        else:
-            self.in_large_groups = materialize(join_lookup(rows, large, "group"))
-            self._large_counts = materialize(
-                count_by(self.in_large_groups, "member", name="large_groups")
+        self._large_groups = large.count()
+        if not self._large_groups:
+            self._in_small = rows.selectExpr("group", "member", "0L AS flags", "0L AS unflagged")
+            return
+        largest = top_k(large, FLAGGED_GROUPS, "size", "group").agg(F.collect_list("group").alias("all"))
+        bits = largest.select(F.posexplode("all").alias("bit", "group"))
+        in_large = join_lookup(rows, large, "group").join(F.broadcast(bits), "group", "left")
+        self._in_large = materialize(in_large)
+        self._summaries = materialize(
+            self._in_large.groupBy("member").agg(
+                F.expr("coalesce(bit_or(shiftleft(1L, bit)), 0) AS flags"),
+                F.expr("count_if(bit IS NULL) AS unflagged"),
+                F.count("*").alias("large_groups"),
             )
-            rows = join_lookup(rows, large, "group", "left_anti")
-            rows = join_lookup(rows, self._large_counts, "member", "left")
-        self._in_small_groups = rows.select("group", "member", or_zero("large_groups"))
+        )
+        in_small = join_lookup(rows, large, "group", "left_anti")
+        self._in_small = join_lookup(in_small, self._summaries, "member", "left").select(
+            "group", "member", or_zero("flags"), or_zero("unflagged")
+        )
 
     def pairs(self) -> DataFrame:
         """``a, b, shared`` for every qualifying pair."""
-        candidates = self._small_meetings()
-        if self.in_large_groups is not None:
-            candidates = candidates.unionByName(self._large_candidates(), allowMissingColumns=True)
-        return self._count(candidates)
+        meetings, large = self._small_meetings(), self.large_memberships()
+        if large is not None:
+            meetings = meetings.unionByName(self._large_meetings(large), allowMissingColumns=True)
+        return self._count(meetings)
 
     def pairs_with_a_small_group(self) -> DataFrame:
         """Those of :meth:`pairs` that have at least one small group in common."""
         return self._count(self._small_meetings())
 
+    def large_memberships(self) -> DataFrame | None:
+        """``member, group, size`` of the members with ``at_least`` large groups; None if none has."""
+        if self._large_groups < self.at_least:
+            return None
+        members = self._summaries.where(F.col("large_groups") >= self.at_least)
+        if members.isEmpty():
+            return None
+        return materialize(join_lookup(self._in_large, members, "member", "left_semi").drop("bit"))
+
     def shared_groups(self, pairs: DataFrame) -> DataFrame:
         """``a, b, group`` for each common group of the given qualifying pairs."""
         pairs = materialize(pairs)
-        found = join_lookup(self._small_meetings(), pairs, ["a", "b"], "left_semi")
-        found = found.select("a", "b", "group")
-        if self.in_large_groups is None:
+        met = self._small_meetings().selectExpr("a.member AS a", "b.member AS b", "group")
+        found = join_lookup(met, pairs, ["a", "b"], "left_semi")
+        if not self._large_groups:
             return found
-        return found.union(common_groups(self._with_large_counts(pairs), self.in_large_groups))
+        sized = self._summarise(pairs).selectExpr(
+            "a.member AS a", "b.member AS b", "a.large_groups AS groups_a", "b.large_groups AS groups_b"
+        )
+        return found.union(common_groups(sized, self._in_large))
 
     def _small_meetings(self) -> DataFrame:
-        rows = self._in_small_groups
-        # A fixed task count, because Spark would size this stage by its input, not its output.
-        spread = rows.repartition(shuffle_partitions(rows.sparkSession), "group")
-        entries = F.sort_array(F.collect_list(F.struct("member", "large_groups")))
+        """``a, b, group``, with each member as a struct of its name, flags and unflagged count."""
+        entries = F.sort_array(F.collect_list(F.struct("member", "flags", "unflagged")))
         later = F.slice("entries", F.col("place") + 2, F.size("entries"))
         return (
-            spread.groupBy("group")
+            spread(self._in_small, "group")
+            .groupBy("group")
             .agg(entries.alias("entries"))
-            .select("group", "entries", F.posexplode("entries").alias("place", "one"))
-            .select("group", "one", F.explode(later).alias("other"))
-            .selectExpr(
-                "one.member AS a",
-                "other.member AS b",
-                "one.large_groups AS groups_a",
-                "other.large_groups AS groups_b",
-                "group",
-            )
+            .select("group", "entries", F.posexplode("entries").alias("place", "a"))
+            .select("a", F.explode(later).alias("b"), "group")
         )
 
-    def _large_candidates(self) -> DataFrame:
-        rows = self.in_large_groups
+    def _large_meetings(self, rows: DataFrame) -> DataFrame:
         largest = top_k_per_group(rows, "member", self.at_least - 1, "size", "group")
         prefix = materialize(rows.join(largest, ["member", "group"], "left_anti"))
         one, other = (prefix.select(F.col("member").alias(side), "group") for side in "ab")
         met = join_tiled(one, other, "group").where("a < b").select("a", "b").distinct()
-        return self._with_large_counts(materialize(met))
+        summarised = self._summarise(materialize(met))
+        return summarised.select(*(F.col(side).dropFields("large_groups").alias(side) for side in "ab"))
 
-    def _with_large_counts(self, pairs: DataFrame) -> DataFrame:
+    def _summarise(self, pairs: DataFrame) -> DataFrame:
+        """The pairs whose members both have large groups, with each replaced by its summary."""
         for side in "ab":
-            keyed = pairs.withColumn("member", F.col(side))
-            pairs = join_lookup(keyed, self._large_counts, "member").drop("member")
-            pairs = pairs.withColumnRenamed("large_groups", f"groups_{side}")
+            joined = join_lookup(pairs.withColumn("member", F.col(side)), self._summaries, "member")
+            pairs = joined.withColumn(side, F.struct(*self._summaries.columns)).select("a", "b")
         return pairs
 
-    def _count(self, candidates: DataFrame) -> DataFrame:
-        """Count each candidate's small groups, and add the large ones where it may have any."""
-        possible = F.least("groups_a", "groups_b")
+    def _count(self, meetings: DataFrame) -> DataFrame:
+        described = meetings.selectExpr(
+            "a.member AS a",
+            "b.member AS b",
+            "a.unflagged AS groups_a",
+            "b.unflagged AS groups_b",
+            "bit_count(a.flags & b.flags) AS flagged",
+            "group",
+        )
+        undecided = F.least("groups_a", "groups_b")
         counted = (
-            candidates.groupBy("a", "b", "groups_a", "groups_b")
-            .agg(F.count("group").alias("shared"))
-            .where(F.col("shared") + possible >= self.at_least)
+            described.groupBy("a", "b", "groups_a", "groups_b", "flagged")
+            .agg((F.count("group") + F.col("flagged")).alias("shared"))
+            .where(F.col("shared") + undecided >= self.at_least)
         )
-        if self.in_large_groups is None:
+        if self._large_groups <= FLAGGED_GROUPS:
             return counted.select("a", "b", "shared")
         counted = materialize(counted)
-        in_large = common_groups(counted.where(possible > 0), self.in_large_groups)
-        return (
-            counted.select("a", "b", "shared")
-            .union(in_large.select("a", "b", F.lit(1)))
-            .groupBy("a", "b")
-            .agg(F.sum("shared").alias("shared"))
+        open_pairs = counted.where(undecided > 0)
+        looked_up = common_groups(open_pairs, self._in_large.where(F.isnull("bit")))
+        completed = (
+            open_pairs.join(count_by(looked_up, "a", "b"), ["a", "b"], "left")
+            .select("a", "b", (F.col("shared") + or_zero("cnt")).alias("shared"))
             .where(F.col("shared") >= self.at_least)
         )
+        return counted.where(undecided == 0).select("a", "b", "shared").union(completed)

@@ -41,6 +41,9 @@ class DataFolder:
     def table(self, name: str) -> DataFrame:
         return read_table(self._spark, f"{self._path}/{name}.parquet", name)
 
+    def size(self, name: str) -> int:
+        return Location(self._spark, f"{self._path}/{name}.parquet").size()
+
     @property
     def titles(self) -> DataFrame:
         return self.table("title_lines")

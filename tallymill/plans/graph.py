@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallymill.graph import components, density, paths, scores
+from tallymill.graph import components, cores, paths, scores, triangles
 from tallymill.plans.folder import DataFolder
 
 
@@ -49,9 +49,9 @@ def orphan_cascade(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def page_triangles(spark: SparkSession, data_dir: str) -> DataFrame:
     """How tightly each page's neighbours link among themselves."""
-    return density.page_triangles(DataFolder(spark, data_dir).adjacency)
+    return triangles.page_triangles(DataFolder(spark, data_dir).adjacency)
 
 
 def link_core(spark: SparkSession, data_dir: str) -> DataFrame:
     """How deep each page sits in the densely linked heart of the graph."""
-    return density.link_core(DataFolder(spark, data_dir).adjacency)
+    return cores.link_core(DataFolder(spark, data_dir).adjacency)

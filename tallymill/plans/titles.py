@@ -4,12 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallymill.jobs import loads, merges
 from tallymill.jobs import titles as jobs
+from tallymill.operators.joins import spread
 from tallymill.plans.folder import DataFolder, text_output
 from tallymill.sources.scratch import scratch_path
 from tallymill.sources.text import read_tsv
 from tallymill.titles import pages, phrases, vocabulary, words
 
 _TITLE_FILES = ("title_lines", "delimiter_lines", "stop_words")
+_ROW_GROUP_BYTES = 128 << 20
 
 
 def word_count(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -104,5 +106,9 @@ def word_link_popularity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def document_top_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten most frequent words in the documents of each language."""
-    documents = DataFolder(spark, data_dir).table("documents")
+    data = DataFolder(spark, data_dir)
+    documents = data.table("documents")
+    # Long texts are costly per byte, and a small table may be a single unsplittable row group.
+    if data.size("documents") < _ROW_GROUP_BYTES:
+        documents = spread(documents, "doc_id")
     return words.top_words_by(documents.withColumnRenamed("text", "line"), "lang")

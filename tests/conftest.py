@@ -1,14 +1,13 @@
 import os
+from contextlib import ExitStack
 
 import pytest
 
-from tallymill.operators import joins, overlap, sampling
 from tallymill.session import build_session
 from tallymill.sources.files import Location
 from tallymill.sources.scratch import release_all
-from tallymill.titles import words
 from tests.messy import messy_tables
-from tests.support import Stopped, write_tables
+from tests.support import Stopped, paths_for_large_input, setting, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -17,6 +16,9 @@ def spark():
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "4g",
         "spark.ui.showConsoleProgress": "false",
+        # Thousands of tiny queries spend their time compiling, not running.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        "spark.sql.codegen.cache.maxEntries": "5000",
     }
     session = build_session("tallymill tests", "local[*]", settings)
     session.sparkContext.setLogLevel("OFF")
@@ -53,29 +55,14 @@ def empty(tmp_path_factory) -> str:
 @pytest.fixture
 def configure(spark):
     """Change session settings for one test."""
-    earlier = {}
-
-    def change(key: str, value: str) -> None:
-        earlier.setdefault(key, spark.conf.get(key))
-        spark.conf.set(key, value)
-
-    yield change
-    for key, value in earlier.items():
-        spark.conf.set(key, value)
+    with ExitStack() as changes:
+        yield lambda key, value: changes.enter_context(setting(spark, key, value))
 
 
 @pytest.fixture
-def as_if_huge(configure, monkeypatch):
-    """Send small inputs down the paths meant for large ones: shuffled, salted, tiled, chunked."""
-    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
-    configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    configure("spark.sql.shuffle.partitions", "3")
-    monkeypatch.setattr(joins, "HOT_KEY_ROWS", 4)
-    monkeypatch.setattr(joins, "TILE_ROWS", 5)
-    monkeypatch.setattr(overlap, "SMALL_GROUP", 4)
-    monkeypatch.setattr(sampling, "COPIES_PER_CHUNK", 7)
-    monkeypatch.setattr(sampling, "MAX_ROWS_AT_CUT", 1)
-    monkeypatch.setattr(words, "MAX_INLINE_STOP_WORDS", 2)
+def as_if_huge(spark):
+    with paths_for_large_input(spark):
+        yield
 
 
 @pytest.fixture

@@ -1,15 +1,19 @@
 """Helpers for building inputs and comparing results."""
 
 import math
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 
+from tallymill.operators import joins, overlap, sampling
 from tallymill.sources.tables import SCHEMAS
+from tallymill.titles import words
 
 _ARROW_TYPES = {
     "bigint": pa.int64(),
@@ -30,6 +34,35 @@ class Stopped(Exception):
     """Stands in for a job that is killed."""
 
 
+@contextmanager
+def setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
+    earlier = spark.conf.get(key)
+    spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        spark.conf.set(key, earlier)
+
+
+@contextmanager
+def paths_for_large_input(spark: SparkSession) -> Iterator[None]:
+    """Send small inputs down the paths meant for large ones: shuffled, salted, tiled, chunked."""
+    with (
+        setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"),
+        setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", "false"),
+        setting(spark, "spark.sql.shuffle.partitions", "3"),
+        pytest.MonkeyPatch.context() as patch,
+    ):
+        patch.setattr(joins, "HOT_KEY_ROWS", 4)
+        patch.setattr(joins, "TILE_ROWS", 5)
+        patch.setattr(overlap, "SMALL_GROUP", 4)
+        patch.setattr(overlap, "FLAGGED_GROUPS", 2)
+        patch.setattr(sampling, "COPIES_PER_CHUNK", 7)
+        patch.setattr(sampling, "MAX_ROWS_AT_CUT", 1)
+        patch.setattr(words, "MAX_INLINE_STOP_WORDS", 2)
+        yield
+
+
 def visit(
     visitor: str = "DOE,JOHN,A",
     visitee: str = "KIM,LEE",

@@ -5,8 +5,10 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import DataFrameWriter
 
-from tallymill.graph import components, density, paths, scores, traversal
+from tallymill.graph import components, paths, scores
+from tallymill.graph.cores import link_core
 from tallymill.links.adjacency import parse_adjacency
 from tallymill.plans import graph as reports
 from tallymill.plans.folder_sql import LINKS
@@ -107,9 +109,14 @@ def graph(request) -> Graph:
 
 @pytest.fixture
 def stored_states(monkeypatch) -> list:
-    """Grows by one for every state that a traversal stores."""
-    states, store = [], traversal.materialize
-    monkeypatch.setattr(traversal, "materialize", lambda state: states.append(1) or store(state))
+    """Grows by one for every intermediate table that is written."""
+    states, write = [], DataFrameWriter.parquet
+
+    def count_and_write(writer, path, **options):
+        states.append(path)
+        write(writer, path, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", count_and_write)
     return states
 
 
@@ -144,7 +151,7 @@ def test_orphan_cascade(spark, graph):
 
 
 def test_cores(spark, graph):
-    assert_rows(density.link_core(graph.adjacency(spark)), cores(graph))
+    assert_rows(link_core(graph.adjacency(spark)), cores(graph))
 
 
 def test_reach_estimates(spark, medium):
@@ -160,7 +167,7 @@ def test_pages_without_any_links(spark):
     assert rows(scores.hubs_and_authorities(adjacency)) == [(1, 0.0, 0.0), (2, 0.0, 0.0)]
     assert rows(components.strong_components(adjacency)) == [(1, 1, 1, True), (2, 2, 1, True)]
     assert rows(components.link_communities(adjacency)) == [(1, 1, 1), (2, 2, 1)]
-    assert rows(density.link_core(adjacency)) == [(1, 0), (2, 0)]
+    assert rows(link_core(adjacency)) == [(1, 0), (2, 0)]
 
 
 @pytest.mark.parametrize(
@@ -169,6 +176,7 @@ def test_pages_without_any_links(spark):
         (paths.orphan_cascade, cascade),
         (components.strong_components, strong_components),
         (components.link_components, islands),
+        (link_core, cores),
     ],
 )
 def test_long_chains_and_rings_take_few_steps(spark, stored_states, algorithm, definition):

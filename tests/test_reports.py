@@ -1,10 +1,13 @@
 """Every ready-made report against its SQL, and the shape of the plans that it runs."""
 
+from concurrent.futures import Future, ThreadPoolExecutor
+
 import pytest
 from pyspark.sql import DataFrameWriter
 
 from tallymill.plans.catalog import REPORT_SQL, REPORTS
-from tests.support import assert_matches_sql
+from tallymill.sources.scratch import materialize
+from tests.support import assert_matches_sql, paths_for_large_input
 
 FORBIDDEN_NODES = ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython", "InPandas")
 
@@ -32,42 +35,70 @@ def physical_plan(rows) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
-@pytest.fixture
-def written_plans(monkeypatch) -> list[str]:
-    """The plan of every table that is written during the test, intermediate ones included."""
-    plans, create = [], DataFrameWriter.__init__
+def run_together(spark, request, data_dir: str) -> dict[str, Future]:
+    """Compute, side by side, the reports of all selected tests that use the calling fixture."""
+
+    def compute(name: str):
+        return materialize(REPORTS[name](spark, data_dir))
+
+    users = [test for test in request.session.items if request.fixturename in test.fixturenames]
+    with ThreadPoolExecutor(6) as threads:
+        names = {test.callspec.params["name"] for test in users}
+        return {name: threads.submit(compute, name) for name in sorted(names)}
+
+
+@pytest.fixture(scope="module")
+def on_sample(spark, request, medium):
+    return run_together(spark, request, medium)
+
+
+@pytest.fixture(scope="module")
+def on_empty(spark, request, empty):
+    return run_together(spark, request, empty)
 
-    def record(writer, rows):
-        plans.append(physical_plan(rows))
+
+@pytest.fixture(scope="module")
+def on_messy(spark, request, messy):
+    """A report fails here if any table that it writes, also on the way, has a forbidden plan."""
+    create = DataFrameWriter.__init__
+
+    def check_and_create(writer, rows):
+        plan = physical_plan(rows)
+        assert not [node for node in FORBIDDEN_NODES if node in plan], plan
         create(writer, rows)
 
-    monkeypatch.setattr(DataFrameWriter, "__init__", record)
-    return plans
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(DataFrameWriter, "__init__", check_and_create)
+        return run_together(spark, request, messy)
+
+
+@pytest.fixture(scope="module")
+def on_messy_as_if_huge(spark, request, messy):
+    with paths_for_large_input(spark):
+        return run_together(spark, request, messy)
 
 
 @pytest.mark.parametrize("name", REPORT_SQL)
-def test_matches_sql_on_the_sample_tables(spark, small, name):
-    assert_matches_sql(REPORTS[name](spark, small), small, REPORT_SQL[name])
+def test_matches_sql_on_the_sample_tables(on_sample, medium, name):
+    assert_matches_sql(on_sample[name].result(), medium, REPORT_SQL[name])
 
 
 @pytest.mark.parametrize("name", REPORTS)
-def test_handles_messy_rows_without_cross_joins_or_python(spark, messy, written_plans, name):
-    result = REPORTS[name](spark, messy)
-    for plan in [*written_plans, physical_plan(result)]:
-        assert not [node for node in FORBIDDEN_NODES if node in plan], plan
+def test_handles_messy_rows_without_cross_joins_or_python(on_messy, messy, name):
+    result = on_messy[name].result()
     if name in REPORT_SQL:
         assert_matches_sql(result, messy, REPORT_SQL[name])
     assert not result.isEmpty()
 
 
 @pytest.mark.parametrize("name", REPORTS)
-def test_empty_tables_give_no_rows(spark, empty, name):
-    assert REPORTS[name](spark, empty).collect() == []
+def test_empty_tables_give_no_rows(on_empty, name):
+    assert on_empty[name].result().collect() == []
 
 
 @pytest.mark.parametrize("name", WITH_A_PATH_FOR_LARGE_INPUT)
-def test_paths_for_large_input_give_the_same_rows(spark, messy, as_if_huge, name):
-    assert_matches_sql(REPORTS[name](spark, messy), messy, REPORT_SQL[name])
+def test_paths_for_large_input_give_the_same_rows(on_messy_as_if_huge, messy, name):
+    assert_matches_sql(on_messy_as_if_huge[name].result(), messy, REPORT_SQL[name])
 
 
 @pytest.mark.parametrize(
