@@ -4,13 +4,12 @@ Each skips unusable lines, logs their number and returns it. With ``strict``, a
 the job instead.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 from tallymill.jobs.inputs import LinkFiles
 from tallymill.links import editing, popularity
 from tallymill.operators.ranking import sort_by_key
 from tallymill.sources.files import check_output
-from tallymill.sources.scratch import materialize
 from tallymill.sources.text import TextPath, read_list, write_lines, write_tsv
 
 
@@ -79,14 +78,9 @@ def backlink_lines(
     block_size: int = 1_000,
     strict: bool = False,
     replace: bool = False,
-) -> DataFrame:
-    """Write the reversed graph as link lines of bounded length, which these jobs can read.
-
-    Returns the written lines with their page and block number, rather than the skipped count.
-    """
+) -> int:
+    """Write the reversed graph as link lines of bounded length, which these jobs can read."""
     check_output(spark, output, replace)
     files = LinkFiles(spark, links, strict)
-    lines = materialize(editing.backlink_lines(files.adjacency, block_size))
-    write_lines(lines, output, replace)
-    files.report_skipped()
-    return lines
+    write_lines(editing.backlink_lines(files.adjacency, block_size), output, replace)
+    return files.report_skipped()

@@ -8,12 +8,11 @@ current contents.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallymill.jobs.inputs import read_word_rules
 from tallymill.links import recrawl
 from tallymill.links.adjacency import parse_adjacency, rejected_link_lines
 from tallymill.sources.batch_table import BatchTable, quarantine
-from tallymill.sources.text import TextPath, read_counts, read_lines
-from tallymill.titles.words import word_count
+from tallymill.sources.text import TextPath, read_counts
+from tallymill.titles.words import WordRules, word_count
 from tallymill.visits import corrections
 from tallymill.visits.records import rejected_visit_lines, typed_visits
 from tallymill.visits.reports import SPAN, combine_spans, single_spans
@@ -38,17 +37,16 @@ def merge_count_files(spark: SparkSession, counts: TextPath, store: str, *, batc
 
 
 def merge_titles(
-    spark: SparkSession,
-    titles: TextPath,
+    title_lines: DataFrame,
     store: str,
     *,
     batch: str,
-    delimiters: TextPath | None = None,
-    stop_words: TextPath | None = None,
+    delimiter_lines: DataFrame | None = None,
+    stop_words: DataFrame | None = None,
 ) -> DataFrame:
     """Count the words of a new batch of titles and add them to the stored word totals."""
-    totals = word_totals(spark, store)
-    rows = word_count(read_lines(spark, titles), read_word_rules(spark, delimiters, stop_words))
+    totals = word_totals(title_lines.sparkSession, store)
+    rows = word_count(title_lines, WordRules.from_lists(delimiter_lines, stop_words))
     totals.add(batch, rows.selectExpr("word", "0 AS old_cnt", "cnt AS new_cnt", "cnt"))
     return totals.read()
 

@@ -6,9 +6,8 @@ from pyspark.sql import functions as F
 from tallymill.jobs.inputs import read_word_rules, report_skipped
 from tallymill.operators.ranking import sort_by_key, top_k
 from tallymill.sources.files import check_output
-from tallymill.sources.scratch import materialize
 from tallymill.sources.text import TextPath, read_lines, split_counts, write_tsv
-from tallymill.titles import vocabulary, words
+from tallymill.titles import words
 
 
 def word_count(
@@ -91,14 +90,16 @@ def sorted_vocabulary(
     delimiters: TextPath | None = None,
     stop_words: TextPath | None = None,
     replace: bool = False,
-) -> DataFrame:
+) -> None:
     """Export the vocabulary as a dictionary in one total order.
 
-    Writes word<TAB>count files that ascend by word when read in name order, and returns each
-    word with its line number in that order.
+    Writes word<TAB>count files that ascend by word when read in name order.
     """
     check_output(spark, output, replace)
     rules = read_word_rules(spark, delimiters, stop_words)
-    counts = materialize(words.word_count(read_lines(spark, titles), rules))
+    write_dictionary(words.word_count(read_lines(spark, titles), rules), output, replace)
+
+
+def write_dictionary(counts: DataFrame, output: TextPath, replace: bool = False) -> None:
+    """Write word counts in ascending order of word, within and across files."""
     write_tsv(sort_by_key(counts, "word", across_files=True), output, replace)
-    return vocabulary.number_words(counts)

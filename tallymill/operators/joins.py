@@ -1,6 +1,7 @@
 """Joins that stay balanced when one key holds a large share of the rows."""
 
 import re
+from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -36,45 +37,50 @@ def spread(rows: DataFrame, *keys: str | Column) -> DataFrame:
 
 @dataclass(frozen=True)
 class Salting:
-    """How to split the hottest keys of the large side of a join over all tasks.
+    """How to split the hottest keys of the large side of a join over many tasks.
 
-    A key that is not among the thousand hottest holds under a thousandth of the rows, and is
-    joined unsalted.
+    ``hot_keys`` maps a number of salts to the hashes of the keys that get it; more rows get more
+    salts. A key beyond the thousand hottest holds under a thousandth of the rows, and is left to
+    Spark's adaptive skew handling.
     """
 
-    on: tuple[str, ...]
-    hot_hashes: tuple[int, ...]
-    salts: int
+    on: Sequence[str]
+    hot_keys: dict[int, list[int]]
 
     @classmethod
     def measure(cls, facts: DataFrame, on: Sequence[str]) -> "Salting":
-        counts = facts.groupBy(F.xxhash64(*on).alias("key")).count()
+        counts = facts.groupBy(F.xxhash64(*on)).count()
         hot = counts.where(F.col("count") >= HOT_KEY_ROWS).orderBy(F.desc("count"))
-        hashes = tuple(row.key for row in hot.take(_MAX_SALTED_KEYS))
-        return cls(tuple(on), hashes, 4 * shuffle_partitions(facts.sparkSession))
+        tasks, hot_keys = shuffle_partitions(facts.sparkSession), defaultdict(list)
+        for key, rows in hot.take(_MAX_SALTED_KEYS):
+            hot_keys[4 * min(tasks, 1 << (rows // HOT_KEY_ROWS).bit_length())].append(key)
+        return cls(on, dict(hot_keys))
 
     @property
     def keys(self) -> list[str]:
         """The columns to join the scattered and the replicated side on."""
-        return [*self.on, "_salt"] if self.hot_hashes else [*self.on]
+        return [*self.on, "_salt"] if self.hot_keys else [*self.on]
 
     def scatter(self, facts: DataFrame) -> DataFrame:
         """Give each row of a hot key one salt. A retried task gives the same salts again."""
-        if not self.hot_hashes:
+        if not self.hot_keys:
             return facts
-        salt = F.pmod(F.hash(*facts.columns, F.spark_partition_id()), F.lit(self.salts))
-        return facts.withColumn("_salt", F.when(self._is_hot(), salt).otherwise(0))
+        scattered = F.hash(*facts.columns, F.spark_partition_id())
+        return facts.withColumn("_salt", F.pmod(scattered, self._salts()))
 
     def replicate(self, lookup: DataFrame) -> DataFrame:
         """Repeat each row of a hot key with every salt."""
-        if not self.hot_hashes:
+        if not self.hot_keys:
             return lookup
-        last = F.when(self._is_hot(), self.salts - 1).otherwise(0)
-        return lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), last)))
+        return lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), self._salts() - 1)))
 
-    def _is_hot(self) -> Column:
+    def _salts(self) -> Column:
         columns = ", ".join(f"`{name}`" for name in self.on)
-        return F.expr(f"xxhash64({columns}) IN ({', '.join(f'{h}L' for h in self.hot_hashes)})")
+        cases = (
+            f"WHEN xxhash64({columns}) IN ({', '.join(f'{key}L' for key in keys)}) THEN {salts}"
+            for salts, keys in self.hot_keys.items()
+        )
+        return F.expr(f"CASE {' '.join(cases)} ELSE 1 END")
 
 
 def join_lookup(

@@ -9,8 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallymill.operators.counting import count_by
-from tallymill.operators.joins import join_lookup
-from tallymill.session import shuffle_partitions
+from tallymill.operators.joins import join_lookup, spread
 from tallymill.sources.scratch import materialize
 
 DEFAULT_SEED = 42
@@ -103,12 +102,9 @@ def _numbered_copies(rows: DataFrame, content: list[str]) -> DataFrame:
     counted = count_by(rows, *rows.columns, name="_copies").withColumn("_content", digest)
     counted = materialize(counted)
     chunk = F.lit(COPIES_PER_CHUNK).cast("bigint")
-    further_chunks = (
-        counted.where(F.col("_copies") > chunk)
-        .withColumn("_first", F.explode(F.sequence(chunk, F.col("_copies") - 1, chunk)))
-        .repartition(shuffle_partitions(rows.sparkSession), "_content", "_first")
-    )
-    chunks = counted.withColumn("_first", F.lit(0).cast("bigint")).union(further_chunks)
+    starts = F.explode(F.sequence(chunk, F.col("_copies") - 1, chunk))
+    further = counted.where(F.col("_copies") > chunk).withColumn("_first", starts)
+    chunks = counted.withColumn("_first", F.lit(0)).union(spread(further, "_content", "_first"))
     last = F.least(F.col("_first") + chunk, F.col("_copies")) - 1
     return chunks.withColumn("_copy", F.explode(F.sequence("_first", last)))
 

@@ -6,21 +6,21 @@ from tallymill.jobs import links as jobs
 from tallymill.jobs import loads, merges
 from tallymill.links import editing, popularity, recrawl, similarity
 from tallymill.links.adjacency import parse_adjacency
-from tallymill.plans.folder import DataFolder, text_output
-from tallymill.sources.scratch import scratch_path
-from tallymill.sources.text import read_tsv
+from tallymill.plans.folder import DataFolder
+from tallymill.sources.scratch import materialize, scratch_path
+from tallymill.sources.text import read_tsv, write_lines
 
 
 def orphan_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pages that have a line but no in-link."""
-    output = text_output(spark, "orphan_pages")
+    output = scratch_path(spark, "orphan_pages")
     jobs.orphan_pages(spark, DataFolder(spark, data_dir).as_text("link_lines"), output)
     return read_tsv(spark, output, page="bigint")
 
 
 def top_links(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten pages with the most in-links."""
-    output = text_output(spark, "top_links")
+    output = scratch_path(spark, "top_links")
     jobs.top_links(spark, DataFolder(spark, data_dir).as_text("link_lines"), output)
     return read_tsv(spark, output, cnt="bigint", page="bigint")
 
@@ -28,7 +28,7 @@ def top_links(spark: SparkSession, data_dir: str) -> DataFrame:
 def league_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     """The league's pages ranked against each other by in-links."""
     links, league = DataFolder(spark, data_dir).as_texts("link_lines", "league_lines")
-    output = text_output(spark, "league_rank")
+    output = scratch_path(spark, "league_rank")
     jobs.league_rank(spark, links, output, league=league)
     return read_tsv(spark, output, page="bigint", league_rank="bigint")
 
@@ -73,8 +73,9 @@ def mutual_links(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def backlink_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """What links to each page, as link lines of at most a thousand sources."""
-    links = DataFolder(spark, data_dir).as_text("link_lines")
-    return jobs.backlink_lines(spark, links, text_output(spark, "backlink_lines"))
+    lines = materialize(editing.backlink_lines(DataFolder(spark, data_dir).adjacency))
+    write_lines(lines, scratch_path(spark, "backlink_lines"))
+    return lines
 
 
 def related_pages(spark: SparkSession, data_dir: str) -> DataFrame:

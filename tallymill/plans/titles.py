@@ -6,25 +6,26 @@ from tallymill.jobs import loads, merges
 from tallymill.jobs import titles as jobs
 from tallymill.operators.joins import spread
 from tallymill.plans.folder import DataFolder, text_output
-from tallymill.sources.scratch import scratch_path
+from tallymill.sources.scratch import materialize, scratch_path
 from tallymill.sources.text import read_tsv
 from tallymill.titles import pages, phrases, vocabulary, words
 
-_TITLE_FILES = ("title_lines", "delimiter_lines", "stop_words")
 _ROW_GROUP_BYTES = 128 << 20
 
 
 def word_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each title word occurs, by the built-in delimiters and stop words."""
-    output = text_output(spark, "word_count")
+    output = scratch_path(spark, "word_count")
     jobs.word_count(spark, DataFolder(spark, data_dir).as_text("title_lines"), output)
     return read_tsv(spark, output, word="string", cnt="bigint")
 
 
 def top_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten most frequent title words, by the folder's delimiters and stop words."""
-    titles, delimiters, stop_words = DataFolder(spark, data_dir).as_texts(*_TITLE_FILES)
-    output = text_output(spark, "top_words")
+    titles, delimiters, stop_words = DataFolder(spark, data_dir).as_texts(
+        "title_lines", "delimiter_lines", "stop_words"
+    )
+    output = scratch_path(spark, "top_words")
     jobs.top_words(spark, titles, output, delimiters=delimiters, stop_words=stop_words)
     return read_tsv(spark, output, word="string", cnt="bigint")
 
@@ -32,7 +33,7 @@ def top_words(spark: SparkSession, data_dir: str) -> DataFrame:
 def top_word_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Statistics of the ten largest word counts, by the folder's delimiters alone."""
     titles, delimiters = DataFolder(spark, data_dir).as_texts("title_lines", "delimiter_lines")
-    output = text_output(spark, "top_word_stats")
+    output = scratch_path(spark, "top_word_stats")
     jobs.top_word_stats(spark, titles, output, delimiters=delimiters)
     return read_tsv(spark, output, stat="string", value="bigint")
 
@@ -52,19 +53,17 @@ def vocabulary_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sorted_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every title word with its count and its number in the exported dictionary."""
-    titles, delimiters, stop_words = DataFolder(spark, data_dir).as_texts(*_TITLE_FILES)
-    output = text_output(spark, "sorted_vocabulary")
-    return jobs.sorted_vocabulary(spark, titles, output, delimiters=delimiters, stop_words=stop_words)
+    data = DataFolder(spark, data_dir)
+    counts = materialize(words.word_count(data.titles, data.word_rules()))
+    jobs.write_dictionary(counts, scratch_path(spark, "sorted_vocabulary"))
+    return vocabulary.number_words(counts)
 
 
 def word_count_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """The running word totals once the titles have been added to the earlier count files."""
     data, store = DataFolder(spark, data_dir), scratch_path(spark, "word_count_merge")
-    counts, titles, delimiters, stop_words = data.as_texts("count_lines", *_TITLE_FILES)
-    merges.merge_count_files(spark, counts, store, batch="counts")
-    return merges.merge_titles(
-        spark, titles, store, batch="titles", delimiters=delimiters, stop_words=stop_words
-    )
+    merges.merge_count_files(spark, data.as_text("count_lines"), store, batch="counts")
+    return merges.merge_titles(data.titles, store, batch="titles", **data.word_lists)
 
 
 def word_coverage(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -49,12 +49,12 @@ class BatchTable:
         """Whether the batch has been applied."""
         return self._receipts.last_match(f"[0-9]*-{_digest(batch)}.json") is not None
 
-    def read(self, keys: DataFrame | None = None) -> DataFrame:
-        """The current rows; if ``keys`` is given, only those that match it on its columns."""
+    def read(self, pick_keys: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
+        """The current rows. ``pick_keys`` may drop whole keys before rows are combined."""
         _, folders = self._current()
         rows = self._scan(folders)
-        if keys is not None:
-            rows = rows.join(keys, keys.columns, "left_semi")
+        if pick_keys:
+            rows = pick_keys(rows)
         if self._combine and len(folders) > 1:
             rows = self._combine(rows)
         return self._conform(rows).where(self._live)

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tallymill.links import recrawl
 from tallymill.links.adjacency import link_edges, parse_adjacency
 from tallymill.links.popularity import in_degree, league_in_links, page_flags
+from tallymill.operators.joins import join_lookup
 from tallymill.operators.ranking import rank_below
 from tallymill.sources.batch_table import BatchTable
 from tallymill.sources.scratch import materialize
@@ -94,7 +95,8 @@ class RecrawlInLinksStream(StreamJob):
 
     def save(self, rows: DataFrame, batch: int) -> bool:
         fetched = materialize(rows)
-        before = materialize(self._links.read(materialize(fetched.select("src").distinct())))
+        sources = fetched.select("src").distinct()
+        before = materialize(self._links.read(lambda links: join_lookup(links, sources, "src")))
         after = recrawl.current_rows(before.unionByName(fetched))
         # The counts go first: after a stop in between, the links still show what to withdraw.
         self._counts.add(batch, recrawl.in_link_changes(before, after))

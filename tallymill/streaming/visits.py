@@ -5,6 +5,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallymill.operators.counting import count_by
 from tallymill.operators.ranking import top_k
 from tallymill.operators.sampling import DEFAULT_SEED, ticket
 from tallymill.sources.batch_table import BatchTable, quarantine
@@ -25,7 +26,9 @@ from tallymill.visits.traffic import hourly_visits
 class VisitLoadStream(StreamJob):
     """Append each distinct valid line to a typed table once, and quarantine invalid rows.
 
-    The stream's state is a digest of every line stored so far.
+    The stream's state counts the deliveries of each line's digest, and a line is new if all of them
+    lie in the current batch. Unlike streaming ``dropDuplicates``, counting combines copies before
+    the shuffle, so a line that is resent endlessly does not overload one task.
     """
 
     source = "visit_lines"
@@ -36,13 +39,15 @@ class VisitLoadStream(StreamJob):
         self.quarantine = quarantine(spark, store, self.source)
 
     def transform(self, lines: DataFrame) -> DataFrame:
-        unseen = select_visits(lines, "line", line_digest()).dropDuplicates(["digest"]).select("line")
-        return rejected_visit_lines(lines).unionByName(unseen, allowMissingColumns=True)
+        deliveries = count_by(select_visits(lines, line_digest()), "digest")
+        return lines.unionByName(deliveries, allowMissingColumns=True)
 
     def save(self, rows: DataFrame, batch: int) -> bool:
         rows = materialize(rows)
-        self.quarantine.add(batch, rows.where("reason IS NOT NULL"))
-        return self._visits.add(batch, typed_visits(rows.where("reason IS NULL"), "line"))
+        lines, totals = rows.where("digest IS NULL"), rows.select("digest", "cnt")
+        self.quarantine.add(batch, rejected_visit_lines(lines))
+        unseen = count_by(lines, "line").select("*", line_digest()).join(totals, ["digest", "cnt"])
+        return self._visits.add(batch, typed_visits(unseen, "line"))
 
     def result(self) -> DataFrame:
         return self._visits.read()

@@ -48,11 +48,8 @@ def test_visit_load_splits_by_month_and_loses_no_row(spark, messy, data, store,
 
 
 def test_word_totals(spark, messy, data, store, stops_once_per_receipt):
-    counts, titles, delimiters, stop_words = data.as_texts(
-        "count_lines", "title_lines", "delimiter_lines", "stop_words"
-    )
-    lists = {"delimiters": delimiters, "stop_words": stop_words}
-    insist(merges.merge_titles, spark, titles, store, batch="titles", **lists)
+    counts = data.as_text("count_lines")
+    insist(merges.merge_titles, data.titles, store, batch="titles", **data.word_lists)
     totals = insist(merges.merge_count_files, spark, counts, store, batch="counts")
     assert_matches_sql(totals, messy, titles_sql.WORD_COUNT_MERGE)
 

@@ -106,7 +106,7 @@ def test_a_small_batch_does_not_rewrite_a_large_table(spark, tmp_path):
     for number in range(3):
         table.add(number, table_of(spark, [("a", 1)], COUNTS))
     assert base < set(files_of(table.read()))
-    assert rows(table.read(keys=table_of(spark, [("a",)], "word string"))) == [("a", 3)]
+    assert rows(table.read(lambda stored: stored.where("word = 'a'"))) == [("a", 3)]
 
 
 def test_folders_of_an_earlier_run_are_left_alone(spark, tmp_path):
