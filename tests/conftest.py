@@ -79,15 +79,3 @@ def stops_once_per_receipt(monkeypatch):
         create(receipt, text)
 
     monkeypatch.setattr(Location, "create_text", create_at_second_attempt)
-
-
-@pytest.fixture
-def stops_after_each_receipt(monkeypatch):
-    """Stop as soon as any table has taken a batch."""
-    create = Location.create_text
-
-    def create_and_stop(receipt: Location, text: str) -> None:
-        create(receipt, text)
-        raise Stopped("stopped on purpose")
-
-    monkeypatch.setattr(Location, "create_text", create_and_stop)

@@ -16,8 +16,8 @@ _TITLES = [
     "\x01the\x02 \x01war\x02 \x03",
     "tab\tinside\t",
     'quote"d back\\slash car^et br]acket pi|pe',
-    "Café Café CAFÉ ЖУК",
-    "\U0001f600 ～ no break zero​width en–dash sun\U0001f31eset",
+    "Café Cafe\u0301 CAFÉ ЖУК",
+    "\U0001f600 \uff5e no\u00a0break zero\u200bwidth en–dash sun\U0001f31eset",
     "war " * 300,
 ]
 
@@ -95,13 +95,14 @@ def _visit_line(draw: random.Random) -> str:
 def messy_tables() -> dict[str, list[tuple]]:
     draw = random.Random(7)
     vocabulary = ["War", "war", "Peace", "of", "The", "is", "Ring", "lord", "&"]
-    titles = ["﻿mark", *_TITLES, *("_".join(draw.choices(vocabulary, k=4)) for _ in range(90))]
+    titles = ["\ufeffmark", *_TITLES, *("_".join(draw.choices(vocabulary, k=4)) for _ in range(90))]
+    refetched = [*_LINKS[:13], "102:", "900: 100", *(_link_line(draw) for _ in range(30))]
     fetches = [
         (number, draw.choice([None, datetime(2024, 10, 1), datetime(2024, 11, 1)]), line)
-        for number, line in enumerate([*_LINKS[:13], "102:", "900: 100", *(_link_line(draw) for _ in range(30))])
+        for number, line in enumerate(refetched)
     ]
     visits = [
-        "﻿" + visit(),
+        "\ufeff" + visit(),
         None,
         "",
         "A,B,C",

@@ -1,7 +1,8 @@
 """Helpers for building inputs and comparing results."""
 
 import math
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 from pathlib import Path
 
@@ -63,6 +64,17 @@ def paths_for_large_input(spark: SparkSession) -> Iterator[None]:
         yield
 
 
+def run_cases(request: pytest.FixtureRequest, compute: Callable[[str], object]) -> dict[str, Future]:
+    """Compute, side by side, the case ``name`` of each selected test that uses the calling fixture.
+
+    Small Spark jobs spend most of their time waiting, so this is much faster than one by one.
+    """
+    users = [test for test in request.session.items if request.fixturename in test.fixturenames]
+    names = sorted({test.callspec.params["name"] for test in users})
+    with ThreadPoolExecutor(6) as threads:
+        return {name: threads.submit(compute, name) for name in names}
+
+
 def visit(
     visitor: str = "DOE,JOHN,A",
     visitee: str = "KIM,LEE",

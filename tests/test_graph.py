@@ -12,7 +12,8 @@ from tallymill.graph.cores import link_core
 from tallymill.links.adjacency import parse_adjacency
 from tallymill.plans import graph as reports
 from tallymill.plans.folder_sql import LINKS
-from tests.support import ask, assert_rows, lines_of, rows, table_of
+from tallymill.sources.scratch import materialize
+from tests.support import ask, assert_rows, lines_of, paths_for_large_input, rows, run_cases, table_of
 
 
 class Graph:
@@ -46,6 +47,15 @@ def distances(start: int, ways: dict[int, set[int]], limit: float = float("inf")
     return found
 
 
+def page_ranks(graph: Graph):
+    place, n = {page: i for i, page in enumerate(graph.pages)}, len(graph.pages)
+    out_links, walk = Counter(src for src, _ in graph.edges), np.zeros((n, n))
+    for src, dst in graph.edges:
+        walk[place[dst], place[src]] += 1 / out_links[src]
+    walk[:, walk.sum(axis=0) == 0] = 1 / n
+    return zip(graph.pages, np.linalg.solve(np.eye(n) - 0.85 * walk, np.full(n, 0.15 / n)))
+
+
 def islands(graph: Graph):
     for page in graph.pages:
         island = distances(page, graph.neighbours)
@@ -99,59 +109,77 @@ def tangle() -> Graph:
     return Graph([*sparse, *rings, *clique, *diamond, [7, 200]])
 
 
-@pytest.fixture(params=["small", "messy", "tangle"])
-def graph(request) -> Graph:
-    if request.param != "tangle":
-        return Graph.read(request.getfixturevalue(request.param))
-    request.getfixturevalue("as_if_huge")
-    return tangle()
+def long_ways() -> Graph:
+    """A chain into a ring, a chain out of it, and one short cut."""
+    return Graph(
+        [*chain(0, 700), [100, 400], [700, 1_000], *ring(1_000, 600), [1_300, 2_000], *chain(2_000, 500)]
+    )
 
 
-@pytest.fixture
-def stored_states(monkeypatch) -> list:
-    """Grows by one for every intermediate table that is written."""
-    states, write = [], DataFrameWriter.parquet
+def league_of(graph: Graph) -> list[int]:
+    return graph.pages[5 :: len(graph.pages) // 4 + 1]
 
-    def count_and_write(writer, path, **options):
-        states.append(path)
-        write(writer, path, **options)
 
-    monkeypatch.setattr(DataFrameWriter, "parquet", count_and_write)
-    return states
+def run_algorithms(spark, request, graph: Graph):
+    league = table_of(spark, zip([*league_of(graph) * 2, -99]), "page bigint")
+    algorithms = {
+        "page_rank": scores.page_rank,
+        "islands": components.link_components,
+        "strong_components": components.strong_components,
+        "click_distance": lambda adjacency: paths.click_distance(adjacency, league),
+        "cascade": paths.orphan_cascade,
+        "cores": link_core,
+    }
+    return run_cases(request, lambda name: materialize(algorithms[name](graph.adjacency(spark))))
 
 
-def test_page_rank_is_within_one_percent_of_the_exact_solution(spark, graph):
-    place, n = {page: i for i, page in enumerate(graph.pages)}, len(graph.pages)
-    out_links, walk = Counter(src for src, _ in graph.edges), np.zeros((n, n))
-    for src, dst in graph.edges:
-        walk[place[dst], place[src]] += 1 / out_links[src]
-    walk[:, walk.sum(axis=0) == 0] = 1 / n
-    exact = np.linalg.solve(np.eye(n) - 0.85 * walk, np.full(n, 0.15 / n))
-    ranks = scores.page_rank(graph.adjacency(spark))
-    assert_rows(ranks, zip(graph.pages, exact), tolerance=0.01)
-    assert sum(score for _, score in rows(ranks)) == pytest.approx(1)
+DEFINITIONS = {
+    "page_rank": page_ranks,
+    "islands": islands,
+    "strong_components": strong_components,
+    "click_distance": lambda graph: click_distances(graph, league_of(graph)),
+    "cascade": cascade,
+    "cores": cores,
+}
 
 
-def test_islands(spark, graph):
-    assert_rows(components.link_components(graph.adjacency(spark)), islands(graph))
+@pytest.fixture(scope="module", params=["small", "messy", "tangle", "no links"])
+def solved(spark, request):
+    if request.param == "tangle":
+        with paths_for_large_input(spark):
+            return tangle(), run_algorithms(spark, request, tangle())
+    unlinked = request.param == "no links"
+    graph = Graph([[1], [2]]) if unlinked else Graph.read(request.getfixturevalue(request.param))
+    return graph, run_algorithms(spark, request, graph)
 
 
-def test_strong_components(spark, graph):
-    assert_rows(components.strong_components(graph.adjacency(spark)), strong_components(graph))
+@pytest.fixture(scope="module")
+def solved_long_ways(spark, request):
+    """The results, and how many tables all the algorithms together wrote on the way."""
+    written, write = [], DataFrameWriter.parquet
 
+    def count_and_write(writer, path, **options):
+        written.append(path)
+        write(writer, path, **options)
 
-def test_click_distance(spark, graph):
-    league = graph.pages[::17]
-    found = paths.click_distance(graph.adjacency(spark), table_of(spark, zip([*league, *league, -99]), "page bigint"))
-    assert_rows(found, click_distances(graph, league))
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(DataFrameWriter, "parquet", count_and_write)
+        return run_algorithms(spark, request, long_ways()), len(written)
 
 
-def test_orphan_cascade(spark, graph):
-    assert_rows(paths.orphan_cascade(graph.adjacency(spark)), cascade(graph))
+@pytest.mark.parametrize("name", DEFINITIONS)
+def test_matches_its_definition(solved, name):
+    graph, results = solved
+    assert_rows(results[name].result(), DEFINITIONS[name](graph), tolerance=0.01)
+    if name == "page_rank":
+        assert sum(score for _, score in rows(results[name].result())) == pytest.approx(1)
 
 
-def test_cores(spark, graph):
-    assert_rows(link_core(graph.adjacency(spark)), cores(graph))
+@pytest.mark.parametrize("name", [name for name in DEFINITIONS if name != "page_rank"])
+def test_long_chains_and_rings_take_few_steps(solved_long_ways, name):
+    results, tables_written = solved_long_ways
+    assert_rows(results[name].result(), DEFINITIONS[name](long_ways()))
+    assert tables_written < 80 * len(results)
 
 
 def test_reach_estimates(spark, medium):
@@ -161,32 +189,7 @@ def test_reach_estimates(spark, medium):
     assert all(abs(found[page] - reach) <= 0.1 * reach for page, reach in exact.items())
 
 
-def test_pages_without_any_links(spark):
+def test_pages_without_any_links_score_nothing_and_stay_alone(spark):
     adjacency = Graph([[1], [2]]).adjacency(spark)
-    assert rows(scores.page_rank(adjacency)) == [(1, 0.5), (2, 0.5)]
     assert rows(scores.hubs_and_authorities(adjacency)) == [(1, 0.0, 0.0), (2, 0.0, 0.0)]
-    assert rows(components.strong_components(adjacency)) == [(1, 1, 1, True), (2, 2, 1, True)]
     assert rows(components.link_communities(adjacency)) == [(1, 1, 1), (2, 2, 1)]
-    assert rows(link_core(adjacency)) == [(1, 0), (2, 0)]
-
-
-@pytest.mark.parametrize(
-    "algorithm, definition",
-    [
-        (paths.orphan_cascade, cascade),
-        (components.strong_components, strong_components),
-        (components.link_components, islands),
-        (link_core, cores),
-    ],
-)
-def test_long_chains_and_rings_take_few_steps(spark, stored_states, algorithm, definition):
-    graph = Graph([*chain(0, 700), *ring(1_000, 600), [700, 1_000], [1_300, 2_000], *chain(2_000, 500)])
-    assert_rows(algorithm(graph.adjacency(spark)), definition(graph))
-    assert len(stored_states) < 100
-
-
-def test_click_distance_along_a_long_chain_takes_few_steps(spark, stored_states):
-    graph = Graph([*chain(0, 2_000), [100, 900]])
-    found = paths.click_distance(graph.adjacency(spark), table_of(spark, [(5,)], "page bigint"))
-    assert_rows(found, click_distances(graph, [5]))
-    assert len(stored_states) < 30

@@ -132,7 +132,12 @@ def test_top_links_put_the_count_first_and_compare_ids_as_numbers(command, links
 
 @pytest.mark.parametrize(
     "league, ranks",
-    [("2 3 4 5 6", ["2\t1", "3\t3", "4\t1", "5\t0"]), ("3 6", ["3\t0"]), ("9 10", ["9\t0", "10\t0"]), ("", [])],
+    [
+        ("2 3 4 5 6", ["2\t1", "3\t3", "4\t1", "5\t0"]),
+        ("3 6", ["3\t0"]),
+        ("9 10", ["9\t0", "10\t0"]),
+        ("", []),
+    ],
 )
 def test_league_rank(spark, links, tmp_path, out, league, ranks):
     league = text_file(tmp_path / "league", league.split())

@@ -1,13 +1,11 @@
 """Every ready-made report against its SQL, and the shape of the plans that it runs."""
 
-from concurrent.futures import Future, ThreadPoolExecutor
-
 import pytest
 from pyspark.sql import DataFrameWriter
 
 from tallymill.plans.catalog import REPORT_SQL, REPORTS
 from tallymill.sources.scratch import materialize
-from tests.support import assert_matches_sql, paths_for_large_input
+from tests.support import assert_matches_sql, paths_for_large_input, run_cases
 
 FORBIDDEN_NODES = ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython", "InPandas")
 
@@ -35,26 +33,18 @@ def physical_plan(rows) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
-def run_together(spark, request, data_dir: str) -> dict[str, Future]:
-    """Compute, side by side, the reports of all selected tests that use the calling fixture."""
-
-    def compute(name: str):
-        return materialize(REPORTS[name](spark, data_dir))
-
-    users = [test for test in request.session.items if request.fixturename in test.fixturenames]
-    with ThreadPoolExecutor(6) as threads:
-        names = {test.callspec.params["name"] for test in users}
-        return {name: threads.submit(compute, name) for name in sorted(names)}
+def run_reports(spark, request, data_dir: str):
+    return run_cases(request, lambda name: materialize(REPORTS[name](spark, data_dir)))
 
 
 @pytest.fixture(scope="module")
 def on_sample(spark, request, medium):
-    return run_together(spark, request, medium)
+    return run_reports(spark, request, medium)
 
 
 @pytest.fixture(scope="module")
 def on_empty(spark, request, empty):
-    return run_together(spark, request, empty)
+    return run_reports(spark, request, empty)
 
 
 @pytest.fixture(scope="module")
@@ -69,13 +59,13 @@ def on_messy(spark, request, messy):
 
     with pytest.MonkeyPatch.context() as patch:
         patch.setattr(DataFrameWriter, "__init__", check_and_create)
-        return run_together(spark, request, messy)
+        return run_reports(spark, request, messy)
 
 
 @pytest.fixture(scope="module")
 def on_messy_as_if_huge(spark, request, messy):
     with paths_for_large_input(spark):
-        return run_together(spark, request, messy)
+        return run_reports(spark, request, messy)
 
 
 @pytest.mark.parametrize("name", REPORT_SQL)

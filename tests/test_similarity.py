@@ -18,7 +18,8 @@ def test_two_index_pages_relate_every_page_to_the_largest_ids(spark):
 
 
 def test_popular_targets_do_not_make_every_source_a_candidate(spark):
-    adjacency = spark.range(60_000).selectExpr("id AS src", "array(-1L, -2L, -3L, -4L, greatest(id, 1)) AS targets")
+    targets = "array(-1L, -2L, -3L, -4L, greatest(id, 1)) AS targets"
+    adjacency = spark.range(60_000).selectExpr("id AS src", targets)
     assert rows(similar_link_pages(adjacency)) == [(0, 1, 1.0)]
 
 

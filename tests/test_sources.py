@@ -25,7 +25,7 @@ def add_up(counts):
 
 
 def test_lines_come_back_exactly_as_written(spark, tmp_path):
-    lines = ["﻿mark", "﻿again", "", ' "quoted", \\ ', "tab\t", "\U0001f600\x00"]
+    lines = ["\ufeffmark", "\ufeffagain", "", ' "quoted", \\ ', "tab\t", "\U0001f600\x00"]
     text.write_lines(lines_of(spark, [None, *lines]).coalesce(1), str(tmp_path / "out"))
     assert rows(text.read_lines(spark, str(tmp_path / "out"))) == sorted(zip(lines))
 

@@ -8,16 +8,29 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tallymill.plans import streams, streams_sql
+from tallymill.plans.catalog import REPORT_SQL, REPORTS
 from tallymill.plans.folder import DataFolder
+from tallymill.sources.files import Location
 from tallymill.sources.tables import SCHEMAS
 from tallymill.streaming import links, titles, visits
 from tests.messy import messy_tables
-from tests.support import Stopped, arrow_table, assert_matches_sql, rows, visit
+from tests.support import Stopped, arrow_table, assert_matches_sql, rows, run_cases, visit
+
+JOBS = {
+    "stream_word_count": (titles.WordCountStream, "delimiter_lines", "stop_words"),
+    "stream_orphan_pages": (links.OrphanPagesStream,),
+    "stream_league_rank": (links.LeagueRankStream, "league_lines"),
+    "stream_recrawl_in_links": (links.RecrawlInLinksStream, "link_lines"),
+    "stream_visit_load": (visits.VisitLoadStream,),
+    "stream_visit_sample": (visits.VisitSampleStream,),
+    "stream_top_visitor_pairs": (visits.TopVisitorPairsStream,),
+    "stream_hourly_visits": (visits.HourlyVisitsStream,),
+    "stream_visitor_episodes": (visits.VisitorEpisodesStream,),
+}
 
 
 def deliver(folder: Path, source: str, records: list[tuple]) -> str:
-    folder.mkdir(exist_ok=True)
+    folder.mkdir(parents=True, exist_ok=True)
     name = f"{len(list(folder.iterdir()))}.parquet"
     pq.write_table(arrow_table(records, SCHEMAS[source]), folder / name)
     return str(folder)
@@ -37,38 +50,39 @@ def feed_in_disorder(spark, tmp_path: Path, job, **options):
     return result
 
 
-@pytest.mark.parametrize(
-    "job, side_tables, sql",
-    [
-        (titles.WordCountStream, ["delimiter_lines", "stop_words"], streams_sql.STREAM_WORD_COUNT),
-        (links.OrphanPagesStream, [], streams_sql.STREAM_ORPHAN_PAGES),
-        (links.LeagueRankStream, ["league_lines"], streams_sql.STREAM_LEAGUE_RANK),
-        (links.RecrawlInLinksStream, ["link_lines"], streams_sql.STREAM_RECRAWL_IN_LINKS),
-        (visits.VisitLoadStream, [], streams_sql.STREAM_VISIT_LOAD),
-        (visits.TopVisitorPairsStream, [], streams_sql.STREAM_TOP_VISITOR_PAIRS),
-        (visits.HourlyVisitsStream, [], streams_sql.STREAM_HOURLY_VISITS),
-        (visits.VisitorEpisodesStream, [], streams_sql.STREAM_VISITOR_EPISODES),
-    ],
-    ids=lambda value: getattr(value, "__name__", ""),
-)
-def test_stops_after_every_write_lose_and_repeat_nothing(
-    spark, messy, tmp_path, stops_after_each_receipt, job, side_tables, sql
-):
-    options = {name: DataFolder(spark, messy).table(name) for name in side_tables}
-    assert_matches_sql(feed_in_disorder(spark, tmp_path, job, **options), messy, sql)
+@pytest.fixture(scope="module")
+def interrupted(spark, request, messy, tmp_path_factory):
+    """Each job's result after it was stopped whenever one of its tables had taken a batch."""
+    create, folder = Location.create_text, tmp_path_factory.mktemp("streams")
+
+    def create_and_stop(receipt: Location, text: str) -> None:
+        create(receipt, text)
+        raise Stopped("stopped on purpose")
+
+    def compute(name: str):
+        job, *side_tables = JOBS[name]
+        options = {table: DataFolder(spark, messy).table(table) for table in side_tables}
+        return feed_in_disorder(spark, folder / name, job, **options)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(Location, "create_text", create_and_stop)
+        return run_cases(request, compute)
+
+
+@pytest.mark.parametrize("name", JOBS)
+def test_disorder_and_stops_after_every_write_change_nothing(spark, messy, interrupted, name):
+    if name in REPORT_SQL:
+        assert_matches_sql(interrupted[name].result(), messy, REPORT_SQL[name])
+    else:
+        assert rows(interrupted[name].result()) == rows(REPORTS[name](spark, messy))
 
 
 def test_stops_before_a_write_counts_lose_nothing(spark, messy, tmp_path, stops_once_per_receipt):
     stored = feed_in_disorder(spark, tmp_path, visits.VisitLoadStream)
-    assert_matches_sql(stored, messy, streams_sql.STREAM_VISIT_LOAD)
+    assert_matches_sql(stored, messy, REPORT_SQL["stream_visit_load"])
     set_aside = visits.VisitLoadStream(spark, str(tmp_path / "store")).quarantine.read()
-    assert sorted(row.reason for row in set_aside.collect()) == ["blank", "blank", "no_pass", "no_time", "no_time", "short"]
-
-
-def test_the_sample_does_not_depend_on_arrival(spark, messy, tmp_path, request):
-    in_order = rows(streams.stream_visit_sample(spark, messy))
-    request.getfixturevalue("stops_after_each_receipt")
-    assert rows(feed_in_disorder(spark, tmp_path, visits.VisitSampleStream)) == in_order
+    reasons = rows(set_aside.groupBy("reason").count())
+    assert reasons == [("blank", 2), ("no_pass", 1), ("no_time", 2), ("short", 1)]
 
 
 def test_an_orphan_is_withdrawn_and_does_not_return(spark, tmp_path):
