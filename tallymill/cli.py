@@ -9,12 +9,12 @@ import logging
 from collections.abc import Callable, Sequence
 from typing import get_args
 
+from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
 from tallymill.functions.times import REPORT_FORMATS
-from tallymill.jobs import batches, links, loads, merges, titles, visits
-from tallymill.models.cancellations import train_cancellation_model
+from tallymill.jobs import batches, links, loads, merges, models, titles, visits
 from tallymill.plans.catalog import REPORTS
 from tallymill.session import build_session
 from tallymill.sources.files import check_output
@@ -61,7 +61,9 @@ COMMANDS: dict[str, Callable] = {
     "merge-refetches": merges.merge_refetches,
     "merge-visit-corrections": merges.merge_visit_corrections,
     "merge-visitor-stats": merges.merge_visitor_stats,
-    "train-cancellation-model": train_cancellation_model,
+    "train-cancellation-model": models.train_cancellation_model,
+    "score-cancellations": models.score_cancellations,
+    "segment-visitors": models.segment_visitors,
     "stream-word-count": title_streams.WordCountStream,
     "stream-orphan-pages": link_streams.OrphanPagesStream,
     "stream-league-rank": link_streams.LeagueRankStream,
@@ -89,6 +91,8 @@ _HELP = {
     "model": "folder of the stored model",
     "batch": "name of this batch; a name that was applied before is not applied again",
     "before": "learn from visits before this date, yyyy-mm-dd",
+    "since": "score visits from this date on, yyyy-mm-dd",
+    "k": "number of segments",
     "replace": "replace an existing output folder, keeping the earlier one beside it",
     "strict": "fail on a bad page id instead of skipping its line",
     "only": "run only the job of this name, such as top_links",
@@ -134,6 +138,8 @@ def build_parser() -> argparse.ArgumentParser:
             command.add_argument("arrivals", help=f"folder in which {target.source} files arrive")
             command.add_argument("--files-per-batch", type=int, help="most files in one batch")
             command.add_argument("--every", help="keep running at an interval such as '1 minute'")
+            formats = target.formats
+            command.add_argument("--format", choices=formats, default=formats[0], help="of the files")
         for parameter in inspect.signature(target).parameters.values():
             if parameter.name != "spark":
                 _add_argument(command, parameter)
@@ -150,8 +156,9 @@ def run(spark: SparkSession, options: argparse.Namespace) -> int:
             arguments[name] = read_table(spark, value, name) if value and _is_table(parameter) else value
         job = target(**arguments)
         if inspect.isclass(target):
-            job.start(options.arrivals, options.files_per_batch, options.every).awaitTermination()
-    except (ValueError, OSError, PySparkException) as error:
+            query = job.start(options.arrivals, options.files_per_batch, options.every, options.format)
+            query.awaitTermination()
+    except (ValueError, OSError, PySparkException, Py4JJavaError) as error:
         log.error("%s failed: %s", options.command, error)
         return 1
     return 0

@@ -22,6 +22,7 @@ class Field(IntEnum):
     BADGE = 4
     ACCESS_TYPE = 5
     PASS_TIME = 6
+    LEAVING_TIME = 8
     BOOKING_TIME = 10
     VISIT_TIME = 11
     END_TIME = 12

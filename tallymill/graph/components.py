@@ -124,7 +124,7 @@ def link_communities(adjacency: DataFrame, passes: int = 10) -> DataFrame:
     with LinkIndex(both_ways(neighbour_pairs(adjacency)).union(self_links(pages))) as index:
 
         def vote(labels: DataFrame) -> DataFrame:
-            votes = count_by(index.follow(labels), "page", "community")
+            votes = index.poll_neighbours(labels, "community")
             winner = F.max(F.struct("cnt", "community"))["community"]
             return votes.groupBy("page").agg(winner.alias("community"))
 

@@ -52,8 +52,7 @@ def _run_stage(bounds: DataFrame, links: DataFrame, floor: int) -> DataFrame:
     with LinkIndex(links) as index:
 
         def lower(current: DataFrame) -> DataFrame:
-            # A hub sees only a histogram of its neighbours' bounds.
-            histogram = count_by(index.follow(current), "page", "label")
+            histogram = index.poll_neighbours(current, "label")
             support = F.sum("cnt").over(Window.partitionBy("page").orderBy(F.desc("label")))
             supported = histogram.select("page", F.least("label", support).alias("label"))
             return supported.groupBy("page").agg(F.expr(f"greatest(max(label), {floor}) AS label"))

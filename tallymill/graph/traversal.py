@@ -5,11 +5,15 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallymill.operators.counting import count_by
 from tallymill.operators.joins import Salting, spread
 from tallymill.sources.scratch import materialize, release
 
 Step = Callable[[DataFrame], DataFrame]
 
+# Without stage numbers in their names, the equal steps of a loop share one compiled class.
+_NUMBERED_CLASSES = "spark.sql.codegen.useIdInClassName"
+
 
 class LinkIndex:
     """``src, dst`` rows, partitioned and sorted by source once so that no step shuffles them again.
@@ -28,9 +32,15 @@ class LinkIndex:
         self._links.write.format("noop").mode("append").save()
 
     def __enter__(self) -> "LinkIndex":
+        settings = self._links.sparkSession.conf
+        self._changed_setting = settings.get(_NUMBERED_CLASSES, None) is None
+        if self._changed_setting:
+            settings.set(_NUMBERED_CLASSES, "false")
         return self
 
     def __exit__(self, *_) -> None:
+        if self._changed_setting:
+            self._links.sparkSession.conf.unset(_NUMBERED_CLASSES)
         self._links.unpersist()
         release(*self._own_tables)
 
@@ -40,6 +50,15 @@ class LinkIndex:
         sent = self._links.join(senders.hint("merge"), self._salting.keys)
         return sent.drop(*self._salting.keys).withColumnRenamed("dst", "page")
 
+    def poll_neighbours(self, pages: DataFrame, column: str) -> DataFrame:
+        """``page, column, cnt``: how many neighbours hold each value. Links must run both ways.
+
+        Around a hub the votes are counted before they are gathered by page. Without one they are
+        gathered at once, which saves the caller a shuffle.
+        """
+        votes = self.follow(pages)
+        return count_by(votes if self._salting.hot_keys else spread(votes, "page"), "page", column)
+
 
 def self_links(pages: DataFrame) -> DataFrame:
     """A link from every page to itself, along which a page keeps its own value."""

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tallymill.links.adjacency import page_mentions
 from tallymill.operators.joins import join_lookup
+from tallymill.operators.ranking import number_rows
 from tallymill.sources.batch_table import BatchTable
 from tallymill.sources.scratch import materialize
 
@@ -98,3 +99,26 @@ def popularity_changes(adjacency: DataFrame, fetches: DataFrame) -> DataFrame:
         .where("links_before != links_after")
         .selectExpr("page", "links_before", "links_after", "has_line AND links_after = 0 AS new_orphan")
     )
+
+
+def change_rates(fetches: DataFrame) -> DataFrame:
+    """``page, fetches, changes, change_rate, last_change`` of the pages fetched more than once.
+
+    A change is a fetch whose set of targets differs from that of the fetch before. Pages that often
+    change deserve to be fetched more often, and those that never do less.
+    """
+    targets = F.sort_array(F.array_distinct("targets")).cast("string")
+    versions = fetches.select("src", "fetched_at", "fetch_id", F.sha2(targets, 256).alias("content"))
+    ordered = materialize(number_rows(versions.distinct(), ["fetched_at", "fetch_id"], ["src"]))
+    earlier = ordered.selectExpr("src", "row_no + 1 AS row_no", "content AS earlier_content")
+    changed = F.col("content") != F.col("earlier_content")
+    return (
+        ordered.join(earlier, ["src", "row_no"])
+        .groupBy(F.col("src").alias("page"))
+        .agg(
+            F.max("row_no").alias("fetches"),
+            F.count_if(changed).alias("changes"),
+            F.avg(changed.cast("int")).alias("change_rate"),
+            F.max(F.when(changed, F.col("fetched_at"))).alias("last_change"),
+        )
+    )

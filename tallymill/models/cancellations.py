@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from tallymill.functions.times import minutes_between
 from tallymill.functions.visit_fields import Field, cancelled, field, time_field, visitee
-from tallymill.sources.files import check_output, output_folder
 from tallymill.sources.scratch import materialize
 from tallymill.visits.records import timed_visits
 
@@ -34,16 +33,13 @@ def _features() -> dict[str, Column]:
     }
 
 
-def train_cancellation_model(
-    visit_lines: DataFrame, model: str, *, before: str, replace: bool = False
-) -> None:
-    """Fit a logistic regression to the visits before a date and store it.
+def fit_model(visit_lines: DataFrame, before: str) -> PipelineModel:
+    """A logistic regression fitted to the visits ``before`` a date.
 
     Features are hashed, so the model has a fixed size however many visitees there are. A group
     tends to cancel as one, so each of its members weighs less than a single visitor.
     """
     spark, features = visit_lines.sparkSession, _features()
-    check_output(spark, model, replace)
     group_size = F.greatest(field(Field.GROUP_SIZE).try_cast("int"), F.lit(1))
     examples = (
         timed_visits(visit_lines, "desk", "fields")
@@ -62,12 +58,11 @@ def train_cancellation_model(
         maxIter=60,
         tol=1e-5,
     )
-    with output_folder(spark, model, replace) as target:
-        PipelineModel([hasher, regression.fit(hasher.transform(examples))]).save(target)
+    return PipelineModel([hasher, regression.fit(hasher.transform(examples))])
 
 
-def score_cancellations(visit_lines: DataFrame, model: str, since: str) -> DataFrame:
-    """``line_no, cancel_probability`` of each visit from a date on, by the stored model."""
+def score(visit_lines: DataFrame, model: PipelineModel, since: str) -> DataFrame:
+    """``line_no, cancel_probability`` of each visit ``since`` a date."""
     bookings = (
         timed_visits(visit_lines, "line_no", "desk", "fields")
         .where(F.col("visit_time") >= F.lit(since).cast("timestamp_ntz"))
@@ -75,5 +70,4 @@ def score_cancellations(visit_lines: DataFrame, model: str, since: str) -> DataF
     )
     probability = vector_to_array(F.col("probability"))[1]
     bounded = F.least(F.greatest(probability, F.lit(_LEAST_PROBABILITY)), F.lit(1 - _LEAST_PROBABILITY))
-    scored = PipelineModel.load(model).transform(bookings)
-    return scored.select("line_no", bounded.alias("cancel_probability"))
+    return model.transform(bookings).select("line_no", bounded.alias("cancel_probability"))

@@ -16,9 +16,11 @@ from tallymill.visits.records import select_visits
 
 HABITS = ("log_visits", "log_visitees", "cancelled_share")
 
+_PIECES_PER_POINT = 20
+
 
 def segment_visitors(
-    lines: DataFrame, k: int = 5, attempts: int = 6, seed: int = DEFAULT_SEED
+    lines: DataFrame, k: int = 5, attempts: int = 4, seed: int = DEFAULT_SEED
 ) -> DataFrame:
     """``visitor, visits, segment`` and the :data:`HABITS`, by k-means on the standardised habits.
 
@@ -36,16 +38,21 @@ def segment_visitors(
         )
     )
     kinds = materialize(count_by(visitors, *HABITS, name="weight"))
-    if kinds.count() <= k:
+    kind_count = kinds.count()
+    if kind_count <= k:
         segments = number_rows(kinds, HABITS).withColumn("segment", F.expr("int(row_no - 1)"))
     else:
-        spreads = visitors.select(*(F.stddev_pop(habit) for habit in HABITS)).first()
+        total, *spreads = visitors.select(F.count("*"), *map(F.stddev_pop, HABITS)).first()
         scaled = (F.col(habit) / (spread or 1.0) for habit, spread in zip(HABITS, spreads))
         points = kinds.withColumn("features", array_to_vector(F.array(*scaled)))
+        # KMeans picks its first centres without regard to weight, so heavy points are cut in pieces.
+        pieces = F.ceil(F.col("weight") / total * _PIECES_PER_POINT * kind_count).cast("int")
+        piece = F.explode(F.array_repeat(F.col("weight") / pieces, pieces))
+        training = materialize(points.select("features", piece.alias("weight")))
 
         def fit(attempt: int) -> KMeansModel:
             settings = {"k": k, "seed": seed + attempt, "maxIter": 30}
-            return KMeans(weightCol="weight", predictionCol="segment", **settings).fit(points)
+            return KMeans(weightCol="weight", predictionCol="segment", **settings).fit(training)
 
         fits = side_by_side(lines.sparkSession, fit, range(attempts))
         segments = min(fits, key=lambda model: model.summary.trainingCost).transform(points)

@@ -109,6 +109,7 @@ records AS (
 visits AS (
   SELECT *, concat_ws(' ', f[1], f[2], f[3]) AS visitor, concat_ws(' ', f[20], f[21]) AS visitee,
          f[4] AS appointment, f[22] AS building, f[14] <> '' AS cancelled,
+         {_time("f[9]")} AS leaving_time,
          {_time("f[11]")} AS booking_time,
          {_time("f[12]")} AS visit_time,
          {_time("f[13]")} AS end_time

@@ -99,3 +99,8 @@ def recrawl_popularity_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pages that gain or lose in-links through the re-fetches."""
     data = DataFolder(spark, data_dir)
     return recrawl.popularity_changes(data.adjacency, parse_adjacency(data.table("recrawl_lines")))
+
+
+def page_change_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often a re-fetch of each page finds other links than the one before."""
+    return recrawl.change_rates(parse_adjacency(DataFolder(spark, data_dir).table("recrawl_lines")))

@@ -84,3 +84,12 @@ SELECT page, coalesce(b.in_links, 0) AS links_before, coalesce(a.in_links, 0) AS
        a.in_links IS NULL AND page IN (SELECT src FROM current_lines) AS new_orphan
 FROM in_degrees b FULL JOIN current_in_degrees a USING (page)
 WHERE b.in_links IS DISTINCT FROM a.in_links"""
+
+PAGE_CHANGE_RATES = f"""
+WITH {LINKS}, {RECRAWL},
+compared AS (
+  SELECT *, found <> lag(found) OVER (PARTITION BY src ORDER BY fetched_at NULLS FIRST, fetch_id) AS differs
+  FROM (SELECT DISTINCT src, fetched_at, fetch_id, list_sort(list_distinct(targets)) AS found FROM fetches))
+SELECT src AS page, count(*) AS fetches, count(*) FILTER (differs) AS changes,
+       avg(differs::INT) AS change_rate, max(fetched_at) FILTER (differs) AS last_change
+FROM compared GROUP BY src HAVING count(*) > 1"""

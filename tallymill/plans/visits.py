@@ -101,6 +101,11 @@ def visit_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     return traffic.visit_rollup(DataFolder(spark, data_dir).visit_lines)
 
 
+def visit_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """No-shows, missed sign-outs and overstays per building and month."""
+    return traffic.visit_outcomes(DataFolder(spark, data_dir).visit_lines)
+
+
 def daily_visit_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each desk's daily visits against the same weekday of the four weeks before."""
     return traffic.daily_spikes(DataFolder(spark, data_dir).visit_lines)

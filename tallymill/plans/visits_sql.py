@@ -75,6 +75,16 @@ FROM (SELECT building AS b, f[6] AS a, strftime(visit_time, '%Y-%m') AS m, visit
       FROM visits WHERE visit_time IS NOT NULL)
 GROUP BY CUBE (b, a, m) HAVING count(*) > 0"""
 
+VISIT_OUTCOMES = f"""
+WITH {VISITS}
+SELECT building, date_trunc('month', visit_time)::DATE AS visit_month, count(*) AS expected,
+       count(*) FILTER (f[5] = '') AS no_shows,
+       count(*) FILTER (f[5] <> '' AND leaving_time IS NULL) AS never_signed_out,
+       count(*) FILTER (f[5] <> '' AND leaving_time > end_time) AS overstays,
+       coalesce(sum(date_diff('minute', end_time, leaving_time))
+                FILTER (f[5] <> '' AND leaving_time > end_time), 0)::BIGINT AS overstay_minutes
+FROM attended GROUP BY ALL"""
+
 DAILY_VISIT_SPIKES = f"""
 WITH {VISITS},
 daily AS (SELECT desk, visit_time::DATE AS visit_date, count(*) AS n FROM attended GROUP BY ALL)

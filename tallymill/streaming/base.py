@@ -10,16 +10,17 @@ from tallymill.sources.tables import SCHEMAS
 
 
 class StreamJob(ABC):
-    """Keeps a result under ``store`` current while Parquet files of raw lines arrive.
+    """Keeps a result under ``store`` current while files with rows of table ``source`` arrive.
 
     After a stop, Spark offers the unfinished batch again under the same number, and the stored
     tables ignore a number that they already hold. The stream's checkpoint lies in ``store`` too, so
     that the two are kept together. No job sets a watermark, because no record may be dropped for
-    being late.
+    being late. A job that reads nothing but the lines themselves also takes plain text files.
     """
 
     source: str
     output_mode = "append"
+    formats: tuple[str, ...] = ("parquet",)
 
     def __init__(self, spark: SparkSession, store: str):
         self.spark = spark
@@ -38,14 +39,22 @@ class StreamJob(ABC):
         """The stored result as of the last finished batch; it can be read while the job runs."""
 
     def start(
-        self, arrivals: str, files_per_batch: int | None = None, every: str | None = None
+        self,
+        arrivals: str,
+        files_per_batch: int | None = None,
+        every: str | None = None,
+        file_format: str = "parquet",
     ) -> StreamingQuery:
         """Look for new files at the interval ``every``, or take only those already there."""
-        reader = self.spark.readStream.schema(SCHEMAS[self.source]).option("recursiveFileLookup", True)
+        if file_format not in self.formats:
+            raise ValueError(f"{type(self).__name__} cannot read {file_format} files")
+        schema = "line string" if file_format == "text" else SCHEMAS[self.source]
+        # By default Spark passes over a file that is a week older than the newest one.
+        reader = self.spark.readStream.schema(schema).options(recursiveFileLookup=True, maxFileAge="36500d")
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         return (
-            self.transform(reader.parquet(arrivals))
+            self.transform(reader.load(arrivals, file_format))
             .writeStream.outputMode(self.output_mode)
             .option("checkpointLocation", f"{self.store}/checkpoint")
             .trigger(**({"processingTime": every} if every else {"availableNow": True}))

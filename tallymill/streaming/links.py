@@ -23,6 +23,7 @@ class OrphanPagesStream(StreamJob):
     """
 
     source = "link_lines"
+    formats = ("parquet", "text")
     output_mode = "update"
 
     def __init__(self, spark: SparkSession, store: str):
@@ -52,6 +53,7 @@ class LeagueRankStream(StreamJob):
     """
 
     source = "link_lines"
+    formats = ("parquet", "text")
 
     def __init__(self, spark: SparkSession, store: str, *, league_lines: DataFrame):
         super().__init__(spark, store)

@@ -15,6 +15,7 @@ class WordCountStream(StreamJob):
     """
 
     source = "title_lines"
+    formats = ("parquet", "text")
     output_mode = "update"
 
     def __init__(

@@ -85,6 +85,7 @@ class TopVisitorPairsStream(StreamJob):
     """
 
     source = "visit_lines"
+    formats = ("parquet", "text")
     output_mode = "update"
 
     def __init__(self, spark: SparkSession, store: str, *, n: int = 10):
@@ -138,6 +139,7 @@ class VisitorEpisodesStream(StreamJob):
     """
 
     source = "visit_lines"
+    formats = ("parquet", "text")
 
     def __init__(self, spark: SparkSession, store: str, *, gap_hours: int = 72):
         super().__init__(spark, store)

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallymill.functions.expressions import computed_once
-from tallymill.functions.times import hour_start, minutes_between, month_label
+from tallymill.functions.times import hour_start, minutes_between, month_label, month_start
 from tallymill.functions.visit_fields import (
     Field,
     arrived_late,
@@ -63,6 +63,29 @@ def daily_spikes(lines: DataFrame, weeks: int = 4, factor: int = 3, at_least: in
     return days.withColumn("baseline", baseline).withColumn("spike", spike)
 
 
+def visit_outcomes(lines: DataFrame) -> DataFrame:
+    """``building, visit_month, expected, no_shows, never_signed_out, overstays, overstay_minutes``.
+
+    Of the uncancelled visits, a no-show was handed no badge. Those who came either have no readable
+    time of leaving, left by their planned end, or overstayed it.
+    """
+    came = (field(Field.BADGE) != "").alias("came")
+    times = (time_field(Field.END_TIME), time_field(Field.LEAVING_TIME))
+    beyond_plan = minutes_between(F.col("end_time"), F.col("leaving_time"))
+    overstay = F.when(F.col("came") & (beyond_plan > 0), beyond_plan)
+    return (
+        attended_visits(lines, field(Field.BUILDING), came, *times)
+        .groupBy("building", month_start(F.col("visit_time")).alias("visit_month"))
+        .agg(
+            F.count("*").alias("expected"),
+            F.count_if(~F.col("came")).alias("no_shows"),
+            F.count_if(F.col("came") & F.isnull("leaving_time")).alias("never_signed_out"),
+            F.count(overstay).alias("overstays"),
+            F.coalesce(F.sum(overstay), F.lit(0)).alias("overstay_minutes"),
+        )
+    )
+
+
 def hourly_visits(lines: DataFrame) -> DataFrame:
     """``desk, hour_start, visits, cancelled_visits, late_visits``, of a table or a stream."""
     return (

@@ -8,7 +8,7 @@ from itertools import islice
 import numpy as np
 import pytest
 
-from tallymill.models.cancellations import score_cancellations, train_cancellation_model
+from tallymill.jobs.models import score_cancellations, train_cancellation_model
 from tallymill.models.forecast import forecast_daily_visits
 from tallymill.models.identities import person_stats, resolve_persons
 from tallymill.models.link_suggestions import suggest_links
@@ -74,7 +74,7 @@ def test_a_score_ignores_what_happened_after_the_booking(spark, tmp_path):
     future = [visit(start="8/1/2024 9:30", **after) for after in ({"cancelled": "C"}, {"badge": "7"})]
     log, model = log_of(spark, [(None, line) for line in past + future]), str(tmp_path / "model")
     train_cancellation_model(log, model, before="2024-07-01")
-    (_, one), (_, other) = rows(score_cancellations(log, model, since="2024-07-01"))
+    (_, one), (_, other) = rows(score_cancellations(log, model, str(tmp_path / "out"), since="2024-07-01"))
     assert 0 < one == other < 0.5
 
 

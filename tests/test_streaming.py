@@ -1,6 +1,8 @@
 """Streaming jobs end with the right result whatever the order of files and wherever they stop."""
 
+import os
 import random
+import time
 from datetime import date, datetime
 from pathlib import Path
 
@@ -14,7 +16,7 @@ from tallymill.sources.files import Location
 from tallymill.sources.tables import SCHEMAS
 from tallymill.streaming import links, titles, visits
 from tests.messy import messy_tables
-from tests.support import Stopped, arrow_table, assert_matches_sql, rows, run_cases, visit
+from tests.support import Stopped, arrow_table, assert_matches_sql, rows, run_cases, text_file, visit
 
 JOBS = {
     "stream_word_count": (titles.WordCountStream, "delimiter_lines", "stop_words"),
@@ -120,3 +122,22 @@ def test_a_running_job_publishes_after_each_batch(spark, tmp_path):
 def test_recrawl_counts_need_a_first_crawl(spark, tmp_path):
     with pytest.raises(ValueError, match="first crawl"):
         links.RecrawlInLinksStream(spark, str(tmp_path))
+
+
+def test_text_files_can_be_streamed_where_the_lines_suffice(spark, tmp_path):
+    (tmp_path / "in").mkdir()
+    text_file(tmp_path / "in" / "links.txt", ["1: 2", "2: 3"])
+    job = links.OrphanPagesStream(spark, str(tmp_path / "store"))
+    job.start(str(tmp_path / "in"), file_format="text").awaitTermination()
+    assert rows(job.result()) == [(1,)]
+    with pytest.raises(ValueError, match="cannot read text"):
+        visits.HourlyVisitsStream(spark, str(tmp_path / "other")).start(str(tmp_path), file_format="text")
+
+
+def test_a_file_with_an_old_time_stamp_is_not_passed_over(spark, tmp_path):
+    job = titles.WordCountStream(spark, str(tmp_path / "store"))
+    job.catch_up(deliver(tmp_path / "in", job.source, [(1, "war")]))
+    arrivals = deliver(tmp_path / "in", job.source, [(2, "war")])
+    a_year_ago = time.time() - 365 * 24 * 3600
+    os.utime(tmp_path / "in" / "1.parquet", (a_year_ago, a_year_ago))
+    assert rows(job.catch_up(arrivals)) == [("war", 2)]
