@@ -6,15 +6,18 @@ import unicodedata
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Each accented Latin capital and its plain letter, taken from the characters' Unicode names.
-_PLAIN_LETTERS = {
-    chr(code): match[1]
-    for code in range(0xC0, 0x250)
-    if (match := re.match(r"LATIN CAPITAL LETTER (\w) WITH", unicodedata.name(chr(code))))
-}
+_LATIN_LETTERS = range(0xC0, 0x250)
+
+
+def _plain_capitals() -> dict[str, str]:
+    """Each accented Latin capital and its plain letter, taken from the characters' Unicode names."""
+    pattern = re.compile(r"LATIN CAPITAL LETTER (\w) WITH")
+    found = {chr(code): pattern.match(unicodedata.name(chr(code))) for code in _LATIN_LETTERS}
+    return {letter: match[1] for letter, match in found.items() if match}
 
 
 def folded_name(name: Column) -> Column:
     """``name`` in capitals, without accents, spaces or punctuation."""
-    plain = F.translate(F.upper(name), "".join(_PLAIN_LETTERS), "".join(_PLAIN_LETTERS.values()))
+    letters = _plain_capitals()
+    plain = F.translate(F.upper(name), "".join(letters), "".join(letters.values()))
     return F.regexp_replace(plain, r"[^\p{L}\p{N}]", "")

@@ -2,18 +2,24 @@
 
 A page with a single in-link inherits its fate from the page before it. Such pages are traced back
 to the nearest junction by pointer doubling, in a number of steps logarithmic in the chain's length.
-Traversals then run on the junctions alone.
+Traversals then run on the junctions alone. One that still drags on, as along pages that link to
+both their next and their previous page, is given extra links that leap ahead.
 """
 
+from collections.abc import Callable
+from contextlib import ExitStack
 from dataclasses import dataclass
+from itertools import count
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallymill.graph.traversal import until_settled
+from tallymill.graph.traversal import LinkIndex, until_settled
 from tallymill.operators.joins import join_lookup
 from tallymill.sources.scratch import materialize
 
+STEPS_BEFORE_LEAPS = 24
+
 
 @dataclass(frozen=True)
 class Skeleton:
@@ -32,6 +38,23 @@ class Skeleton:
         """``chains`` with the further columns of each head's row in ``junctions``, or nulls."""
         return join_lookup(self.chains, junctions.withColumnRenamed("page", "head"), "head", "left")
 
+    def traverse(self, start: DataFrame, step: Callable[[DataFrame, DataFrame], DataFrame]) -> DataFrame:
+        """Apply ``step(state, news)`` until no junction is ``active``.
+
+        ``news`` is the active rows as they arrive over their links, each with the link's ``length``
+        and whether it ``leaps``, that is, repeats a path that the other links cover too.
+        """
+        with ExitStack() as indexes:
+            index, steps = indexes.enter_context(LinkIndex(self.links)), count()
+
+            def advance(state: DataFrame) -> DataFrame:
+                nonlocal index
+                if next(steps) == STEPS_BEFORE_LEAPS:
+                    index = indexes.enter_context(LinkIndex(_with_leaps(self.links)))
+                return step(state, index.follow(state.where("active")))
+
+            return until_settled(start, advance)
+
 
 def build_skeleton(
     links: DataFrame, keep: DataFrame | None = None, mark: Column | None = None
@@ -56,6 +79,7 @@ def build_skeleton(
         "dst",
         "coalesce(hops, 0) + 1 AS length",
         "lowest",
+        "false AS leaps",
     )
     chains = traced.selectExpr("page", "CASE WHEN NOT open THEN head END AS head", "hops", "lowest")
     return Skeleton(chains, materialize(shortened))
@@ -78,3 +102,23 @@ def _jump(state: DataFrame) -> DataFrame:
         "open IS NOT TRUE OR lowest < lowest_so_far",
     )
     return state.where("NOT open").withColumn("active", F.lit(False)).union(moved)
+
+
+def _with_leaps(links: DataFrame) -> DataFrame:
+    """``links`` and further links that span 2, 4, 8 and more of them, as in a skip list.
+
+    Two leaps are joined only at a page with at most two ways in and two ways out, so that no level
+    has more than four leaps per page.
+    """
+    level, span = links.where("src != dst"), 1
+    while span < level.count():
+        ends = level.selectExpr("stack(2, src, 1, 0, dst, 0, 1) AS (page, ways_out, ways_in)")
+        thin = ends.groupBy("page").agg(F.expr("greatest(sum(ways_out), sum(ways_in)) AS ways"))
+        thin = materialize(thin.where("ways <= 2").select("page"))
+        arriving = join_lookup(level.selectExpr("src", "dst AS page", "length AS before"), thin, "page")
+        leaving = join_lookup(level.selectExpr("src AS page", "dst", "length AS after"), thin, "page")
+        joined = arriving.join(leaving, "page").where("src != dst")
+        level = materialize(joined.groupBy("src", "dst").agg(F.expr("min(before + after) AS length")))
+        links = links.unionByName(level.withColumn("leaps", F.lit(True)), allowMissingColumns=True)
+        span *= 2
+    return links

@@ -4,7 +4,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallymill.graph.chains import build_skeleton
-from tallymill.graph.traversal import LinkIndex, until_settled
 from tallymill.links.adjacency import all_pages, distinct_links
 from tallymill.sources.scratch import materialize
 
@@ -23,35 +22,29 @@ def click_distance(adjacency: DataFrame, league: DataFrame) -> DataFrame:
     pages, links = pages_and_links(adjacency)
     starts = materialize(pages.join(league.select("page").distinct(), "page"))
     skeleton = build_skeleton(links, keep=starts)
-    with LinkIndex(skeleton.links) as index:
-
-        def step(known: DataFrame) -> DataFrame:
-            offers = index.follow(known.where("active")).selectExpr(
-                "page", "clicks + length AS clicks", "nearest", "false AS old"
-            )
-            best = F.max(F.struct((-F.col("clicks")).alias("closeness"), "nearest", "old"))
-            return (
-                offers.union(known.selectExpr("page", "clicks", "nearest", "true"))
-                .groupBy("page")
-                .agg(best.alias("best"))
-                .selectExpr(
-                    "page", "-best.closeness AS clicks", "best.nearest", "NOT best.old AS active"
-                )
-            )
-
-        start = starts.selectExpr("page", "0L AS clicks", "page AS nearest", "true AS active")
-        junctions = until_settled(start, step).drop("active")
+    start = starts.selectExpr("page", "0L AS clicks", "page AS nearest", "true AS active")
+    junctions = skeleton.traverse(start, _take_shorter_routes).drop("active")
     in_chains = skeleton.extend(junctions).selectExpr("page", "clicks + hops", "nearest")
     reached = junctions.union(in_chains)
     return pages.join(reached, "page", "left").withColumn("clicks", F.col("clicks").cast("int"))
 
 
+def _take_shorter_routes(known: DataFrame, news: DataFrame) -> DataFrame:
+    offers = news.selectExpr("page", "clicks + length AS clicks", "nearest", "false AS old")
+    best = F.max(F.struct((-F.col("clicks")).alias("closeness"), "nearest", "old"))
+    return (
+        offers.union(known.selectExpr("page", "clicks", "nearest", "true"))
+        .groupBy("page")
+        .agg(best.alias("best"))
+        .selectExpr("page", "-best.closeness AS clicks", "best.nearest", "NOT best.old AS active")
+    )
+
+
 def look_upstream(pages: DataFrame, links: DataFrame, mark: Column | None = None) -> DataFrame:
     """``page, depth, lowest`` for each page, over all pages that lead to it and itself.
 
     ``depth`` counts the pages on the longest path that ends there; it is null if a cycle leads
-    there. ``lowest`` is the smallest ``mark`` among those pages. A page passes its depth on when
-    it has heard from all its in-links, and its mark whenever that falls.
+    there. ``lowest`` is the smallest ``mark`` among those pages.
     """
     skeleton = build_skeleton(links, mark=mark)
     ways_in = skeleton.links.groupBy(F.col("dst").alias("page")).agg(
@@ -66,34 +59,34 @@ def look_upstream(pages: DataFrame, links: DataFrame, mark: Column | None = None
         F.isnull("ways").alias("just_freed"),
         (F.isnull("ways") | F.lit(mark is not None)).alias("active"),
     )
-    with LinkIndex(skeleton.links) as index:
-
-        def step(state: DataFrame) -> DataFrame:
-            news = index.follow(state.where("active")).selectExpr(
-                "page",
-                "CASE WHEN just_freed THEN depth + length END AS depth",
-                "mark AS offered",
-                "CAST(just_freed AS int) AS heard",
-            )
-            return (
-                state.unionByName(news, allowMissingColumns=True)
-                .groupBy("page")
-                .agg(
-                    F.expr("max(depth) AS depth"),
-                    F.expr("least(min(mark), min(offered)) AS mark"),
-                    F.expr("sum(waiting) - coalesce(sum(heard), 0) AS waiting"),
-                    F.expr("(sum(waiting) > 0 AND sum(waiting) <=> sum(heard)) AS just_freed"),
-                    F.expr("(min(offered) < min(mark)) IS TRUE AS active"),
-                )
-                .withColumn("active", F.expr("active OR just_freed"))
-            )
-
-        settled = until_settled(start, step)
+    settled = skeleton.traverse(start, _hear_from_upstream)
     junctions = settled.selectExpr("page", "CASE WHEN waiting = 0 THEN depth END AS depth", "mark")
     in_chains = skeleton.extend(junctions).selectExpr("page", "depth + hops", "least(lowest, mark)")
     return junctions.union(in_chains).withColumnRenamed("mark", "lowest")
 
 
+def _hear_from_upstream(state: DataFrame, news: DataFrame) -> DataFrame:
+    """A page passes on its depth once it has heard from all its ways in, and its mark when that falls."""
+    told = news.selectExpr(
+        "page",
+        "CASE WHEN just_freed THEN depth + length END AS depth",
+        "mark AS offered",
+        "CAST(just_freed AND NOT leaps AS int) AS heard",
+    )
+    return (
+        state.unionByName(told, allowMissingColumns=True)
+        .groupBy("page")
+        .agg(
+            F.expr("max(depth) AS depth"),
+            F.expr("least(min(mark), min(offered)) AS mark"),
+            F.expr("sum(waiting) - coalesce(sum(heard), 0) AS waiting"),
+            F.expr("(sum(waiting) > 0 AND sum(waiting) <=> sum(heard)) AS just_freed"),
+            F.expr("(min(offered) < min(mark)) IS TRUE AS active"),
+        )
+        .withColumn("active", F.expr("active OR just_freed"))
+    )
+
+
 def orphan_cascade(adjacency: DataFrame) -> DataFrame:
     """``page, round_no`` of the pages that go if orphans are deleted until none is left.
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallymill.functions.expressions import or_zero
-from tallymill.graph.traversal import LinkIndex, chained, repeat, self_links, until_settled
+from tallymill.graph.traversal import LinkIndex, chained, self_links, until_settled
 from tallymill.links.adjacency import all_pages, link_edges, page_mentions, reverse
 from tallymill.links.popularity import page_degrees
 from tallymill.operators.counting import count_by
@@ -108,5 +108,5 @@ def approx_page_reach(adjacency: DataFrame, clicks: int = 3, precision: int = 11
         def step(known: DataFrame) -> DataFrame:
             return index.follow(known).groupBy("page").agg(F.hll_union_agg("sketch").alias("sketch"))
 
-        sketches = repeat(sketches, step, clicks - 1)
-    return sketches.select("page", F.hll_sketch_estimate("sketch").alias("est_reach"))
+        sketches = chained(step, clicks - 1)(sketches)
+        return materialize(sketches.select("page", F.hll_sketch_estimate("sketch").alias("est_reach")))

@@ -26,12 +26,9 @@ def recommend(
     has ``list, item, vote`` and ``popularity`` has ``item, vote``.
     """
     depths = materialize(count_by(known, "user").selectExpr("user", f"cnt + {n} AS depth"))
-    no_list = F.struct(F.lit(None).cast(lists.schema["list"].dataType).alias("list")).alias("list")
-    entries = lists.select(F.struct("list").alias("list"), "item", "vote").union(
-        popularity.select(no_list, "item", "vote")
+    votes = _leading_entries(join_lookup(consults, depths, "user"), lists).union(
+        _leading_entries(depths.withColumn("list", F.lit(0)), popularity.withColumn("list", F.lit(0)))
     )
-    readers = join_lookup(consults, depths, "user").select("user", "depth", F.struct("list").alias("list"))
-    votes = _leading_entries(readers.union(depths.select("user", "depth", no_list)), entries)
     tallies = (
         votes.unionByName(known.withColumn("is_known", F.lit(True)), allowMissingColumns=True)
         .groupBy("user", "item")

@@ -2,7 +2,7 @@
 
 import hashlib
 import json
-from collections.abc import Callable
+from collections.abc import Callable, Collection
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,7 +11,13 @@ from pyspark.sql.types import StructType
 from tallymill.sources.files import Location, OwnFolder
 from tallymill.sources.tables import SCHEMAS
 
-_MAX_UNFOLDED_BATCHES = 32
+# A folder is folded together with the later ones when they reach this multiple of its size. Upserts
+# fold early, since every read must combine what is left; appends only to keep small folders few.
+_UPSERT_GROWTH = 0.5
+_APPEND_GROWTH = 8
+_FULL_FOLDER_BYTES = 1 << 30
+
+Folders = dict[str, int]
 
 
 class BatchTable:
@@ -22,9 +28,11 @@ class BatchTable:
 
     Without ``combine``, batches are appended. With it they are upserted: ``combine`` reduces rows
     that share a key to the current ones, and must not care in which portions it is given them.
-    Small batches are stored beside the table and combined on reading until they outweigh half of
-    it, so that a small change does not rewrite a large table. A current row that fails the SQL
-    condition ``live`` counts as deleted.
+    A current row that fails the SQL condition ``live`` counts as deleted.
+
+    A batch is stored beside the earlier ones and combined with them on reading. Folders are folded
+    together once they are of like size, so their number stays small and a small change seldom
+    rewrites a large table.
     """
 
     def __init__(
@@ -47,7 +55,7 @@ class BatchTable:
 
     def has(self, batch: str | int) -> bool:
         """Whether the batch has been applied."""
-        return self._receipts.last_match(f"[0-9]*-{_digest(batch)}.json") is not None
+        return any(self._receipts.matches(f"[0-9]*-{_digest(batch)}.json"))
 
     def read(self, pick_keys: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
         """The current rows. ``pick_keys`` may drop whole keys before rows are combined."""
@@ -64,12 +72,13 @@ class BatchTable:
         if self.has(batch):
             return False
         version, folders = self._current()
-        rows = self._conform(rows)
+        kept, rows = self._not_due_for_folding(folders), self._conform(rows)
+        if kept != folders:
+            rows = self._scan(folders.keys() - kept.keys()).unionByName(rows)
         if self._combine:
-            if self._due_for_folding(folders):
-                rows, folders = self._scan(folders).unionByName(rows), []
-            rows = self._combine(rows) if folders else self._combine(rows).where(self._live)
-        self._commit(batch, rows, version + 1, folders)
+            rows = self._combine(rows)
+        # A deleted row must stay for as long as an older folder may hold its key.
+        self._commit(batch, rows if kept else rows.where(self._live), version + 1, kept)
         return True
 
     def publish(self, batch: str | int, rows: DataFrame) -> bool:
@@ -77,20 +86,26 @@ class BatchTable:
         if self.has(batch):
             return False
         version, _ = self._current()
-        self._commit(batch, rows, version + 1, [])
+        self._commit(batch, rows, version + 1, {})
         return True
 
-    def _current(self) -> tuple[int, list[str]]:
-        latest = self._receipts.last_match("[0-9]*.json")
+    def outdated_folders(self) -> list[str]:
+        """The data folders that no longer count, for their owner to clear while no job writes."""
+        _, folders = self._current()
+        return [str(folder) for folder in self._data.matches("load=*") if folder.name not in folders]
+
+    def _current(self) -> tuple[int, Folders]:
+        """The version number, and the size of each current folder from the oldest to the newest."""
+        latest = next(self._receipts.matches("[0-9]*.json"), None)
         if latest is None:
-            return 0, []
+            return 0, {}
         receipt = json.loads(latest.read_text())
         return receipt["version"], receipt["folders"]
 
     def _conform(self, rows: DataFrame) -> DataFrame:
         return rows.select(*(F.col(column.name).cast(column.dataType) for column in self._schema))
 
-    def _scan(self, folders: list[str]) -> DataFrame:
+    def _scan(self, folders: Collection[str]) -> DataFrame:
         if not folders:
             nulls = {name: F.lit(None) for name in self._schema.names}
             return self._conform(self._spark.range(0).withColumns(nulls)).limit(0)
@@ -98,13 +113,14 @@ class BatchTable:
         paths = (f"{self._data}/{folder}" for folder in folders)
         return reader.parquet(*paths).select(*self._schema.names)
 
-    def _due_for_folding(self, folders: list[str]) -> bool:
-        if len(folders) < 2:
-            return False
-        folded, *unfolded = ((self._data / folder).size() for folder in folders)
-        return 2 * sum(unfolded) >= folded or len(unfolded) >= _MAX_UNFOLDED_BATCHES
+    def _not_due_for_folding(self, folders: Folders) -> Folders:
+        growth = _UPSERT_GROWTH if self._combine else _APPEND_GROWTH
+        due = [name for name, size in folders.items() if self._combine or size < _FULL_FOLDER_BYTES]
+        while due and sum(folders[name] for name in due[1:]) < growth * folders[due[0]]:
+            due.pop(0)
+        return {name: size for name, size in folders.items() if name not in due}
 
-    def _commit(self, batch: str | int, rows: DataFrame, version: int, kept: list[str]) -> None:
+    def _commit(self, batch: str | int, rows: DataFrame, version: int, kept: Folders) -> None:
         folder = OwnFolder(self._spark, str(self._data), f"load=v{version}-")
         rows = self._conform(rows)
         if self._partition_by:
@@ -113,10 +129,10 @@ class BatchTable:
         latest, previous = self._current()
         if latest != version - 1:
             raise RuntimeError(f"another job wrote to {self._data} meanwhile; apply {batch} again")
-        receipt = {"version": version, "batch": str(batch), "folders": [*kept, folder.name]}
+        receipt = {"version": version, "batch": str(batch), "folders": {**kept, folder.name: folder.size()}}
         (self._receipts / f"{version:012d}-{_digest(batch)}.json").create_text(json.dumps(receipt))
         # Readers may still be on the previous version; older folders of this run can go.
-        for name in self._written.keys() - set(previous):
+        for name in self._written.keys() - previous.keys():
             self._written.pop(name).remove()
         self._written[folder.name] = folder
 

@@ -33,12 +33,10 @@ class Location:
         """Bytes in all files at or below the path."""
         return self._system.getContentSummary(self._path).getLength()
 
-    def last_match(self, pattern: str) -> "Location | None":
-        """The last child in name order that matches a glob pattern."""
-        matches = self._system.globStatus((self / pattern)._path)
-        if not matches:
-            return None
-        return Location(self._spark, matches[len(matches) - 1].getPath().toString())
+    def matches(self, pattern: str) -> Iterator["Location"]:
+        """The children that match a glob pattern, in descending order of name."""
+        for status in reversed(self._system.globStatus((self / pattern)._path) or []):
+            yield Location(self._spark, status.getPath().toString())
 
     def hidden_sibling(self, tag: str) -> "Location":
         """An unused path beside this one, with a name that Spark's readers pass over."""

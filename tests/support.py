@@ -12,6 +12,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame, SparkSession
 
+from tallymill.graph import chains
 from tallymill.operators import joins, overlap, sampling
 from tallymill.sources.tables import SCHEMAS
 from tallymill.titles import words
@@ -54,6 +55,7 @@ def paths_for_large_input(spark: SparkSession) -> Iterator[None]:
         setting(spark, "spark.sql.shuffle.partitions", "3"),
         pytest.MonkeyPatch.context() as patch,
     ):
+        patch.setattr(chains, "STEPS_BEFORE_LEAPS", 1)
         patch.setattr(joins, "HOT_KEY_ROWS", 4)
         patch.setattr(joins, "TILE_ROWS", 5)
         patch.setattr(overlap, "SMALL_GROUP", 4)

@@ -110,10 +110,9 @@ def tangle() -> Graph:
 
 
 def long_ways() -> Graph:
-    """A chain into a ring, a chain out of it, and one short cut."""
-    return Graph(
-        [*chain(0, 700), [100, 400], [700, 1_000], *ring(1_000, 600), [1_300, 2_000], *chain(2_000, 500)]
-    )
+    """A chain with one short cut, into a ring, into a chain that can be walked both ways."""
+    both_ways = [link for forward in chain(2_000, 900) for link in (forward, forward[::-1])]
+    return Graph([*chain(0, 700), [100, 400], [700, 1_000], *ring(1_000, 600), [1_300, 2_000], *both_ways])
 
 
 def league_of(graph: Graph) -> list[int]:

@@ -109,6 +109,16 @@ def test_a_small_batch_does_not_rewrite_a_large_table(spark, tmp_path):
     assert rows(table.read(lambda stored: stored.where("word = 'a'"))) == [("a", 3)]
 
 
+@pytest.mark.parametrize("partition_by", [None, "word"])
+def test_many_small_appends_end_up_in_few_folders(spark, tmp_path, partition_by):
+    table = BatchTable(spark, str(tmp_path), COUNTS, partition_by=partition_by)
+    table.add("nothing", table_of(spark, [], COUNTS))
+    for number in range(14):
+        table.add(number, table_of(spark, [("a", number)], COUNTS))
+    assert rows(table.read()) == [("a", number) for number in range(14)]
+    assert len(list((tmp_path / "data").iterdir())) < 10
+
+
 def test_folders_of_an_earlier_run_are_left_alone(spark, tmp_path):
     BatchTable(spark, str(tmp_path), COUNTS).publish("first", table_of(spark, [("a", 1)], COUNTS))
     (earlier,) = (tmp_path / "data").iterdir()
@@ -116,6 +126,7 @@ def test_folders_of_an_earlier_run_are_left_alone(spark, tmp_path):
     for number in range(3):
         table.publish(number, table_of(spark, [("b", number)], COUNTS))
     assert earlier.exists()
+    assert any(folder.endswith(earlier.name) for folder in table.outdated_folders())
     assert rows(table.read()) == [("b", 2)]
 
 
