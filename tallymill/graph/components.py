@@ -33,17 +33,14 @@ def label_ends(links: DataFrame, labels: DataFrame) -> DataFrame:
 def connected_labels(pages: DataFrame, links: DataFrame) -> DataFrame:
     """``page, label``, where pages joined by links in either direction share one of them as label.
 
-    Every page merges into the page with the lowest hash among itself and its neighbours, and the
-    shrunken graph is treated the same way with new hashes. That takes a logarithmic number of
-    steps even on a chain (Bögeholz, Brand and Todor, ICDE 2020).
+    Every page merges into a nearby page with a low hash, and the shrunken graph is treated the same
+    way with new hashes. That takes a logarithmic number of steps even on a chain (Bögeholz, Brand
+    and Todor, ICDE 2020).
     """
     links = materialize(unordered_pairs(links))
     merges = []
     while not links.isEmpty():
-        own, other = (F.xxhash64(F.lit(len(merges)), end) for end in ("src", "dst"))
-        lower = F.when(own < other, F.col("src")).otherwise(F.col("dst"))
-        choice = F.min_by(lower, F.least(own, other)).alias("label")
-        merges.append(materialize(both_ways(links).groupBy(F.col("src").alias("page")).agg(choice)))
+        merges.append(materialize(_merge_targets(links, seed=len(merges))))
         merged = label_ends(links, merges[-1]).selectExpr("src_label AS src", "dst_label AS dst")
         previous, links = links, materialize(unordered_pairs(merged))
         release(previous)
@@ -56,6 +53,17 @@ def connected_labels(pages: DataFrame, links: DataFrame) -> DataFrame:
     return pages.join(labels, "page", "left").selectExpr("page", "coalesce(label, page) AS label")
 
 
+def _merge_targets(links: DataFrame, seed: int) -> DataFrame:
+    """``page, label``: the page with the lowest hash at or next to each page's lowest neighbour.
+
+    Looking two links ahead lets a hub absorb all of its leaves in a single step.
+    """
+    own, other = (F.xxhash64(F.lit(seed), end) for end in ("src", "dst"))
+    nearest = materialize(both_ways(links).groupBy("src").agg(F.min_by("dst", other).alias("dst")))
+    onwards = join_lookup(nearest.toDF("page", "src"), nearest, "src")
+    return onwards.select("page", F.when(own < other, F.col("src")).otherwise(F.col("dst")).alias("label"))
+
+
 def _name_components(labels: DataFrame) -> DataFrame:
     """``label, component, component_size``, naming each group after its smallest page."""
     return labels.groupBy("label").agg(

@@ -6,11 +6,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallymill.operators.counting import count_by
-from tallymill.operators.joins import Salting, spread
-from tallymill.sources.scratch import materialize, release
+from tallymill.operators.joins import Salting
+from tallymill.session import shuffle_partitions
+from tallymill.sources.scratch import materialize, release, stored_bytes
 
 Step = Callable[[DataFrame], DataFrame]
 
+_BYTES_PER_TASK = 8 << 20
+
 # Without stage numbers in their names, the equal steps of a loop share one compiled class.
 _NUMBERED_CLASSES = "spark.sql.codegen.useIdInClassName"
 
@@ -26,8 +29,11 @@ class LinkIndex:
         stored = materialize(links)
         self._own_tables = [] if stored is links else [stored]
         self._salting = Salting.measure(stored, ["src"])
-        keys = self._salting.keys
-        self._links = spread(self._salting.scatter(stored), *keys).sortWithinPartitions(*keys).persist()
+        spark, keys = links.sparkSession, self._salting.keys
+        needed = max(spark.sparkContext.defaultParallelism, stored_bytes(stored) // _BYTES_PER_TASK)
+        self._tasks = min(needed, shuffle_partitions(spark))
+        laid_out = self._salting.scatter(stored).repartition(self._tasks, *keys)
+        self._links = laid_out.sortWithinPartitions(*keys).persist()
         # Later plans can rely on the layout only once the cache is filled.
         self._links.write.format("noop").mode("append").save()
 
@@ -47,8 +53,9 @@ class LinkIndex:
     def follow(self, pages: DataFrame) -> DataFrame:
         """Send each row along the links of its ``page``, which becomes the link's target."""
         senders = self._salting.replicate(pages.withColumnRenamed("page", "src"))
-        sent = self._links.join(senders.hint("merge"), self._salting.keys)
-        return sent.drop(*self._salting.keys).withColumnRenamed("dst", "page")
+        keys = self._salting.keys
+        sent = self._links.join(senders.repartition(self._tasks, *keys).hint("merge"), keys)
+        return sent.drop(*keys).withColumnRenamed("dst", "page")
 
     def poll_neighbours(self, pages: DataFrame, column: str) -> DataFrame:
         """``page, column, cnt``: how many neighbours hold each value. Links must run both ways.
@@ -57,7 +64,9 @@ class LinkIndex:
         gathered at once, which saves the caller a shuffle.
         """
         votes = self.follow(pages)
-        return count_by(votes if self._salting.hot_keys else spread(votes, "page"), "page", column)
+        if not self._salting.hot_keys:
+            votes = votes.repartition(self._tasks, "page")
+        return count_by(votes, "page", column)
 
 
 def self_links(pages: DataFrame) -> DataFrame:

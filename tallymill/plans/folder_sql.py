@@ -1,5 +1,6 @@
 """Common table expressions that read the raw tables in DuckDB, shared by the ``*_sql`` modules."""
 
+# The delimiters and stop words that apply without side files, and those of the side tables.
 _BUILT_IN_DELIMITERS = r"' ' || chr(9) || ',.;?!-_:[]@(){}*/'"
 _LISTED_DELIMITERS = "(SELECT coalesce(string_agg(line, ''), '') FROM delimiter_lines)"
 _BUILT_IN_STOP_WORDS = "'the', 'a', 'an', 'and', 'of', 'to', 'in', 'am', 'is', 'are', 'at', 'not'"

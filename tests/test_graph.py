@@ -6,9 +6,11 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 from pyspark.sql import DataFrameWriter
+from pyspark.sql import functions as F
 
 from tallymill.graph import components, paths, scores
 from tallymill.graph.cores import link_core
+from tallymill.graph.traversal import LinkIndex
 from tallymill.links.adjacency import parse_adjacency
 from tallymill.plans import graph as reports
 from tallymill.plans.folder_sql import LINKS
@@ -181,6 +183,16 @@ def test_long_chains_and_rings_take_few_steps(solved_long_ways, name):
     assert tables_written < 80 * len(results)
 
 
+def test_a_hot_source_is_split_and_links_are_not_shuffled_again(spark):
+    links = spark.range(90_000).selectExpr("if(id % 2 = 0, 0, id) AS src", "id AS dst")
+    with LinkIndex(links) as index:
+        arrived = index.follow(spark.range(90_000).toDF("page"))
+        sizes = [size for _, size in arrived.groupBy(F.spark_partition_id()).count().collect()]
+        join = arrived._jdf.queryExecution().executedPlan().toString().split("SortMergeJoin")[1]
+    assert sum(sizes) == 90_000 and max(sizes) < 2 * 90_000 / len(sizes)
+    assert "Exchange" not in join.split("InMemoryTableScan")[0]
+
+
 def test_reach_estimates(spark, medium):
     graph, found = Graph.read(medium), dict(rows(reports.approx_page_reach(spark, medium)))
     exact = {page: len(distances(page, graph.into, 3)) for page in graph.pages}
