@@ -11,6 +11,8 @@ from tallymill.operators.joins import join_lookup, join_tiled
 from tallymill.sources.scratch import materialize
 from tallymill.visits.records import select_visits
 
+MAX_BLANKS = 64
+
 
 def visitor_spellings(lines: DataFrame) -> DataFrame:
     """``visitor, spellings, usual_spelling, visits`` of names entered with different spacing."""
@@ -28,34 +30,51 @@ def visitor_spellings(lines: DataFrame) -> DataFrame:
     )
 
 
+def _blanked_forms(names: DataFrame, text: str, same: Sequence[str]) -> DataFrame:
+    """``id, key, check, blanked`` for each way of blanking out one character or one gap of a name.
+
+    ``key`` and ``check`` are a 128-bit hash of what is left. Two names have that in common exactly
+    if one character was replaced, inserted or deleted, so no form has more names than the alphabet
+    has characters. In a very long name whole stretches are blanked instead, which keeps the work
+    linear in its length and misses no pair.
+    """
+    tail = "greatest(size - start - width, 0)"
+    form = (*same, "size", "start", F.expr(f"left({text}, start)"), F.expr(f"right({text}, {tail})"))
+    return (
+        names.withColumn("size", F.explode(F.array(F.length(text), F.length(text) + 1)))
+        .withColumn("width", F.ceil(F.col("size") / MAX_BLANKS).cast("int"))
+        .withColumn("start", F.expr("explode(sequence(0, size - 1, width))"))
+        .select(
+            "id",
+            F.xxhash64(F.lit(1), *form).alias("key"),
+            F.xxhash64(F.lit(2), *form).alias("check"),
+            F.expr(f"substring({text}, start + 1, length({text}) - start - {tail}) AS blanked"),
+        )
+    )
+
+
 def one_slip_apart(names: DataFrame, text: str, same: Sequence[str]) -> DataFrame:
     """``a, b``: the rows, as structs, whose ``text`` differs by one character and ``same`` agrees.
 
-    ``names`` must be distinct in those columns. Each name is filed under every way of marking one
-    character or one gap in it. Two names share such a key exactly if one character was replaced,
-    inserted or deleted, so no key has more names than the alphabet has characters.
+    ``names`` must be distinct in those columns, and ``text`` never empty.
     """
-    names = materialize(names)
-    identity = F.unhex(F.md5(F.to_json(F.struct(text, *same)))).alias("id")
-    # Even marks are gaps and odd marks are characters.
-    marks = F.explode(F.sequence(F.lit(0), 2 * F.length(text))).alias("_mark")
-    before = F.expr(f"substring({text}, 1, _mark div 2)")
-    after = F.expr(f"substring({text}, (_mark + 1) div 2 + 1)")
-    key = F.xxhash64(*same, F.expr("_mark div 2"), before, after).alias("key")
-    filed = materialize(names.select("*", identity).select("*", marks).select("id", key))
-    shared = count_by(filed, "key").where("cnt > 1").select("key")
-    filed = materialize(filed.join(shared, "key"))
-    pairs = join_tiled(filed.toDF("key", "id_a"), filed.toDF("key", "id_b"), "key")
-    pairs = materialize(pairs.where("id_a < id_b").select("id_a", "id_b").distinct())
-    rows = materialize(names.select(identity, F.struct(*names.columns).alias("row")))
+    identity = F.unhex(F.md5(F.to_json(F.struct(text, *same))))
+    rows = materialize(names.select(identity.alias("id"), F.struct(*names.columns).alias("row")))
+    forms = _blanked_forms(rows.select("id", "row.*"), text, same)
+    shared = count_by(forms, "key").where("cnt > 1")
+    forms = materialize(join_lookup(forms, shared, "key", "left_semi"))
+    one = forms.withColumnsRenamed({"id": "id_a", "blanked": "blanked_a"})
+    other = forms.withColumnsRenamed({"id": "id_b", "blanked": "blanked_b"})
+    pairs = materialize(
+        join_tiled(one, other, ["key", "check"])
+        .where("id_a < id_b AND levenshtein(blanked_a, blanked_b, 1) = 1")
+        .select("id_a", "id_b")
+        .distinct()
+    )
     for side in "ab":
         keyed = pairs.withColumnRenamed(f"id_{side}", "id")
         pairs = join_lookup(keyed, rows, "id").drop("id").withColumnRenamed("row", side)
-    # Keys are hashes, so each match is confirmed on the names themselves.
-    confirmed = pairs.where(F.levenshtein(f"a.{text}", f"b.{text}", 1) == 1)
-    for column in same:
-        confirmed = confirmed.where(F.col(f"a.{column}") == F.col(f"b.{column}"))
-    return confirmed
+    return pairs
 
 
 def similar_visitor_names(lines: DataFrame) -> DataFrame:

@@ -16,6 +16,7 @@ from tallymill.graph import chains
 from tallymill.operators import joins, overlap, sampling
 from tallymill.sources.tables import SCHEMAS
 from tallymill.titles import words
+from tallymill.visits import names
 
 _ARROW_TYPES = {
     "bigint": pa.int64(),
@@ -58,6 +59,7 @@ def paths_for_large_input(spark: SparkSession) -> Iterator[None]:
         patch.setattr(chains, "STEPS_BEFORE_LEAPS", 1)
         patch.setattr(joins, "HOT_KEY_ROWS", 4)
         patch.setattr(joins, "TILE_ROWS", 5)
+        patch.setattr(names, "MAX_BLANKS", 3)
         patch.setattr(overlap, "SMALL_GROUP", 4)
         patch.setattr(overlap, "FLAGGED_GROUPS", 2)
         patch.setattr(sampling, "COPIES_PER_CHUNK", 7)
@@ -72,9 +74,9 @@ def run_cases(request: pytest.FixtureRequest, compute: Callable[[str], object])
     Small Spark jobs spend most of their time waiting, so this is much faster than one by one.
     """
     users = [test for test in request.session.items if request.fixturename in test.fixturenames]
-    names = sorted({test.callspec.params["name"] for test in users})
+    cases = sorted({test.callspec.params["name"] for test in users})
     with ThreadPoolExecutor(6) as threads:
-        return {name: threads.submit(compute, name) for name in names}
+        return {name: threads.submit(compute, name) for name in cases}
 
 
 def visit(

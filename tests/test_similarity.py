@@ -32,7 +32,10 @@ def test_a_visitor_who_saw_everyone_still_counts(spark):
 
 
 def test_one_first_name_for_everyone_and_very_long_last_names(spark):
-    long_name = "AB" * 2_000
-    last_names = [f"{n}x{n}" for n in range(20_000)] + [long_name, long_name + "A", "BA" + long_name[2:]]
-    pairs = similar_visitor_names(lines_of(spark, [visit(f"{name},EVA,") for name in last_names]))
-    assert rows(pairs) == [(f"{long_name} EVA ", f"{long_name}A EVA ", 1, 1)]
+    long_name = "ABC" * 20_000
+    slips = [long_name + "x", "y" + long_name[1:], long_name[:937] + long_name[938:]]
+    two_slips = long_name[:-9] + "zz" + long_name[-7:]
+    last_names = [*(f"{n}x{n}" for n in range(20_000)), long_name, *slips, two_slips]
+    pairs = rows(similar_visitor_names(lines_of(spark, [visit(f"{name},EVA,") for name in last_names])))
+    assert len(pairs) == 3
+    assert {name for pair in pairs for name in pair[:2]} == {f"{name} EVA " for name in (long_name, *slips)}
