@@ -26,9 +26,12 @@ def recommend(
     has ``list, item, vote`` and ``popularity`` has ``item, vote``.
     """
     depths = materialize(count_by(known, "user").selectExpr("user", f"cnt + {n} AS depth"))
-    votes = _leading_entries(join_lookup(consults, depths, "user"), lists).union(
-        _leading_entries(depths.withColumn("list", F.lit(0)), popularity.withColumn("list", F.lit(0)))
-    )
+    # The popularity list has no name. Inside a struct, a null is a key like any other.
+    named = F.struct("list").alias("list")
+    nameless = F.struct(F.lit(None).cast(lists.schema["list"].dataType).alias("list"))
+    entries = lists.select(named, "item", "vote").union(popularity.select(nameless, "item", "vote"))
+    readers = join_lookup(consults, depths, "user").select("user", "depth", named)
+    votes = _leading_entries(readers.union(depths.select("user", "depth", nameless)), entries)
     tallies = (
         votes.unionByName(known.withColumn("is_known", F.lit(True)), allowMissingColumns=True)
         .groupBy("user", "item")
