@@ -18,20 +18,21 @@ from tallymill.links.adjacency import (
 from tallymill.operators.counting import count_by
 from tallymill.operators.joins import join_lookup
 from tallymill.session import side_by_side
-from tallymill.sources.scratch import materialize, release
+from tallymill.sources.scratch import materialize, release, row_count, stored_result
 
 
 def label_ends(links: DataFrame, labels: DataFrame) -> DataFrame:
-    """The links whose ends both have a ``page, label`` row, with ``src_label`` and ``dst_label``."""
-    labels = materialize(labels)
+    """The stored links whose ends both have a ``page, label`` row, with ``src_label, dst_label``."""
+    labels, labelled = materialize(labels), links
     for end in ("src", "dst"):
-        joined = join_lookup(links.withColumn("page", F.col(end)), labels, "page")
-        links = joined.select(*links.columns, F.col("label").alias(f"{end}_label"))
-    return links
+        ends = links.select(F.col(end).alias("page"))
+        joined = join_lookup(labelled.withColumn("page", F.col(end)), labels, "page", keys_from=ends)
+        labelled = joined.select(*labelled.columns, F.col("label").alias(f"{end}_label"))
+    return labelled
 
 
 def connected_labels(pages: DataFrame, links: DataFrame) -> DataFrame:
-    """``page, label``, where pages joined by links in either direction share one of them as label.
+    """``pages`` with ``label``: pages joined by links in either direction share one of them as label.
 
     Every page merges into a nearby page with a low hash, and the shrunken graph is treated the same
     way with new hashes. That takes a logarithmic number of steps even on a chain (Bögeholz, Brand
@@ -39,18 +40,28 @@ def connected_labels(pages: DataFrame, links: DataFrame) -> DataFrame:
     """
     links = materialize(unordered_pairs(links))
     merges = []
-    while not links.isEmpty():
-        merges.append(materialize(_merge_targets(links, seed=len(merges))))
-        merged = label_ends(links, merges[-1]).selectExpr("src_label AS src", "dst_label AS dst")
-        previous, links = links, materialize(unordered_pairs(merged))
+    while row_count(links):
+        merges.append(stored_result(_merge_targets, links, len(merges)))
+        previous, links = links, stored_result(_merged_links, links, merges[-1])
         release(previous)
+    release(links)
     if not merges:
-        return pages.select("page", F.col("page").alias("label"))
+        return pages.withColumn("label", F.col("page"))
     labels = merges.pop()
     for earlier in reversed(merges):
-        onwards = join_lookup(earlier.toDF("start", "page"), labels, "page", "left")
-        labels = onwards.select("start", F.coalesce("label", "page")).toDF("page", "label")
-    return pages.join(labels, "page", "left").selectExpr("page", "coalesce(label, page) AS label")
+        later, labels = labels, stored_result(_follow_labels, earlier, labels)
+        release(earlier, later)
+    return pages.join(labels, "page", "left").withColumn("label", F.coalesce("label", "page"))
+
+
+def _merged_links(links: DataFrame, labels: DataFrame) -> DataFrame:
+    return unordered_pairs(label_ends(links, labels).selectExpr("src_label AS src", "dst_label AS dst"))
+
+
+def _follow_labels(earlier: DataFrame, later: DataFrame) -> DataFrame:
+    steps = earlier.toDF("start", "page")
+    onwards = join_lookup(steps, later, "page", "left", keys_from=steps)
+    return onwards.select("start", F.coalesce("label", "page")).toDF("page", "label")
 
 
 def _merge_targets(links: DataFrame, seed: int) -> DataFrame:
@@ -60,7 +71,8 @@ def _merge_targets(links: DataFrame, seed: int) -> DataFrame:
     """
     own, other = (F.xxhash64(F.lit(seed), end) for end in ("src", "dst"))
     nearest = materialize(both_ways(links).groupBy("src").agg(F.min_by("dst", other).alias("dst")))
-    onwards = join_lookup(nearest.toDF("page", "src"), nearest, "src")
+    steps = nearest.toDF("page", "src")
+    onwards = join_lookup(steps, nearest, "src", keys_from=steps)
     return onwards.select("page", F.when(own < other, F.col("src")).otherwise(F.col("dst")).alias("label"))
 
 

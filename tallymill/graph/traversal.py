@@ -8,15 +8,12 @@ from pyspark.sql import functions as F
 from tallymill.operators.counting import count_by
 from tallymill.operators.joins import Salting
 from tallymill.session import shuffle_partitions
-from tallymill.sources.scratch import materialize, release, stored_bytes
+from tallymill.sources.scratch import materialize, release, stored_bytes, stored_result
 
 Step = Callable[[DataFrame], DataFrame]
 
 _BYTES_PER_TASK = 8 << 20
 
-# Without stage numbers in their names, the equal steps of a loop share one compiled class.
-_NUMBERED_CLASSES = "spark.sql.codegen.useIdInClassName"
-
 
 class LinkIndex:
     """``src, dst`` rows, partitioned and sorted by source once so that no step shuffles them again.
@@ -38,15 +35,9 @@ class LinkIndex:
         self._links.write.format("noop").mode("append").save()
 
     def __enter__(self) -> "LinkIndex":
-        settings = self._links.sparkSession.conf
-        self._changed_setting = settings.get(_NUMBERED_CLASSES, None) is None
-        if self._changed_setting:
-            settings.set(_NUMBERED_CLASSES, "false")
         return self
 
     def __exit__(self, *_) -> None:
-        if self._changed_setting:
-            self._links.sparkSession.conf.unset(_NUMBERED_CLASSES)
         self._links.unpersist()
         release(*self._own_tables)
 
@@ -98,6 +89,6 @@ def until_settled(state: DataFrame, step: Step) -> DataFrame:
     """Apply ``step``, storing each new state, for as long as any row is ``active``."""
     state = materialize(state)
     while not state.where("active").isEmpty():
-        previous, state = state, materialize(step(state))
+        previous, state = state, stored_result(step, state)
         release(previous)
     return state

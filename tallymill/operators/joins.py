@@ -8,8 +8,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallymill.functions.sizes import quoted
 from tallymill.session import shuffle_partitions
-from tallymill.sources.scratch import materialize, stored_bytes
+from tallymill.sources.scratch import materialize, memory_bytes, row_count
 
 HOT_KEY_ROWS = 20_000
 _MAX_SALTED_KEYS = 1_000
@@ -23,8 +24,8 @@ def _broadcast_limit(spark: SparkSession) -> int:
 
 
 def fits_broadcast(table: DataFrame) -> bool:
-    """Whether a materialized table is within ``spark.sql.autoBroadcastJoinThreshold``."""
-    return stored_bytes(table) <= _broadcast_limit(table.sparkSession)
+    """Whether a stored table, uncompressed, is within ``spark.sql.autoBroadcastJoinThreshold``."""
+    return memory_bytes(table) <= _broadcast_limit(table.sparkSession)
 
 
 def spread(rows: DataFrame, *keys: str | Column) -> DataFrame:
@@ -65,7 +66,8 @@ class Salting:
         """Give each row of a hot key one salt. A retried task gives the same salts again."""
         if not self.hot_keys:
             return facts
-        scattered = F.hash(*facts.columns, F.spark_partition_id())
+        hashable = (quoted(name) for name, dtype in facts.dtypes if "map<" not in dtype)
+        scattered = F.hash(*hashable, F.spark_partition_id())
         return facts.withColumn("_salt", F.pmod(scattered, self._salts()))
 
     def replicate(self, lookup: DataFrame) -> DataFrame:
@@ -75,7 +77,7 @@ class Salting:
         return lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), self._salts() - 1)))
 
     def _salts(self) -> Column:
-        columns = ", ".join(f"`{name}`" for name in self.on)
+        columns = ", ".join(map(quoted, self.on))
         cases = (
             f"WHEN xxhash64({columns}) IN ({', '.join(f'{key}L' for key in keys)}) THEN {salts}"
             for salts, keys in self.hot_keys.items()
@@ -84,12 +86,20 @@ class Salting:
 
 
 def join_lookup(
-    facts: DataFrame, lookup: DataFrame, on: str | Sequence[str], how: str = "inner"
+    facts: DataFrame,
+    lookup: DataFrame,
+    on: str | Sequence[str],
+    how: str = "inner",
+    keys_from: DataFrame | None = None,
 ) -> DataFrame:
     """Join ``facts``, whose keys may be hot, to a ``lookup`` with few rows per key.
 
     The lookup is stored and measured. It is broadcast if it fits; otherwise the join is shuffled,
-    with the hot keys salted. ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``.
+    with the hot keys salted. These are counted in ``keys_from``, a table that is cheap to read and
+    has the keys about as often as the facts do. Without one the facts are stored first, so they
+    are never computed twice. ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``.
+
+    The result reads the tables stored here. A loop frees them by way of ``stored_result``.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a {how} join would return the replicated lookup rows")
@@ -97,7 +107,9 @@ def join_lookup(
     lookup = materialize(lookup)
     if fits_broadcast(lookup):
         return facts.join(F.broadcast(lookup), on, how)
-    salting = Salting.measure(facts, on)
+    if keys_from is None:
+        keys_from = facts = materialize(facts)
+    salting = Salting.measure(keys_from, on)
     # Equal keys hash alike only if their types are equal.
     lookup = lookup.withColumns({key: F.col(key).cast(dict(facts.dtypes)[key]) for key in on})
     return salting.scatter(facts).join(salting.replicate(lookup), salting.keys, how).drop("_salt")
@@ -119,14 +131,14 @@ def join_tiled(left: DataFrame, right: DataFrame, on: str | Sequence[str]) -> Da
 
     def tiled(side: DataFrame, own: str, other: str) -> DataFrame:
         own_tiles, other_tiles = (F.greatest(f"{axis}s", F.lit(1)) for axis in (own, other))
-        return join_lookup(side, grids, on, "left").select(
+        return join_lookup(side, grids, on, "left", keys_from=side).select(
             *side.columns,
             F.pmod(F.xxhash64(*side.columns), own_tiles).alias(own),
             F.explode(F.sequence(F.lit(0), other_tiles - 1)).alias(other),
         )
 
     keys = on
-    if not grids.isEmpty():
+    if row_count(grids):
         left, right = tiled(left, "_row", "_column"), tiled(right, "_column", "_row")
         keys = [*on, "_row", "_column"]
     return spread(left, *keys).join(spread(right, *keys).hint("merge"), keys).drop("_row", "_column")

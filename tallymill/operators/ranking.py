@@ -59,7 +59,8 @@ def rank_below(
     rows = materialize(rows)
     level = F.struct(*by, count).alias("_level")
     ranks = count_histogram(rows, count, by).select(level, F.col("below").alias(name))
-    return join_lookup(rows.select("*", level), ranks, "_level").select(*rows.columns, name)
+    levelled = rows.select("*", level)
+    return join_lookup(levelled, ranks, "_level", keys_from=levelled).select(*rows.columns, name)
 
 
 def number_rows(

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallymill.links.adjacency import parse_adjacency
-from tallymill.session import side_by_side
+from tallymill.session import adopt_session, side_by_side
 from tallymill.sources.files import Location
 from tallymill.sources.scratch import scratch_path
 from tallymill.sources.tables import read_table
@@ -35,7 +35,7 @@ class DataFolder:
     """The tables ``<name>.parquet`` under one path."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._spark = spark
+        self._spark = adopt_session(spark)
         self._path = path
 
     def table(self, name: str) -> DataFrame:

@@ -2,11 +2,20 @@
 
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+# Settings that a running session can still take on.
+RUNTIME_SETTINGS = {
+    # Without stage numbers in their names, the equal steps of a loop share one compiled class.
+    "spark.sql.codegen.useIdInClassName": "false",
+    # Python workers get long texts a few megabytes at a time.
+    "spark.sql.execution.arrow.maxBytesPerBatch": str(8 << 20),
+}
 SETTINGS = {
+    **RUNTIME_SETTINGS,
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
@@ -30,6 +39,14 @@ def build_session(
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def adopt_session(spark: SparkSession) -> SparkSession:
+    """Give a session that was started elsewhere those of our settings that its owner left unset."""
+    for key, value in RUNTIME_SETTINGS.items():
+        if spark.conf.get(key, None) is None:
+            spark.conf.set(key, value)
+    return spark
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of tasks that the session spreads a shuffle over."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -38,5 +55,8 @@ def shuffle_partitions(spark: SparkSession) -> int:
 def side_by_side(spark: SparkSession, work: Callable, inputs: Iterable) -> list:
     """``work`` applied to each of a few inputs, with their Spark jobs sharing the cluster."""
     with ThreadPoolExecutor() as threads:
-        started = [threads.submit(inheritable_thread_target(spark)(work), item) for item in inputs]
+        started = [
+            threads.submit(copy_context().run, inheritable_thread_target(spark)(work), item)
+            for item in inputs
+        ]
     return [future.result() for future in started]

@@ -7,18 +7,28 @@ optimizer a true size and prunable columns for whatever reads it next.
 import re
 import tempfile
 import threading
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from dataclasses import dataclass
 from weakref import WeakKeyDictionary
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
+from tallymill.functions.sizes import row_bytes
 from tallymill.sources.files import OwnFolder
 
+
+@dataclass(frozen=True)
+class _Table:
+    folder: OwnFolder
+    measures: Observation
+
+
 _lock = threading.Lock()
 _run_folders: dict[tuple[str, str], OwnFolder] = {}
-_table_folders: WeakKeyDictionary[DataFrame, OwnFolder] = WeakKeyDictionary()
+_tables: WeakKeyDictionary[DataFrame, _Table] = WeakKeyDictionary()
 _scope: ContextVar[OwnFolder | None] = ContextVar("scope", default=None)
 
 
@@ -50,26 +60,46 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     return str(_new_folder(spark, label))
 
 
+def _store(rows: DataFrame, folder: OwnFolder) -> DataFrame:
+    measures = Observation()
+    measured = rows.observe(measures, F.expr("count(1) AS rows"), F.sum(row_bytes(rows.schema)).alias("bytes"))
+    measured.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False).parquet(str(folder))
+    table = rows.sparkSession.read.schema(rows.schema).parquet(str(folder))
+    _tables[table] = _Table(folder, measures)
+    return table
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` now and return them as a stored table; a stored table is returned as is."""
-    if rows in _table_folders:
-        return rows
+    return rows if rows in _tables else _store(rows, _new_folder(rows.sparkSession, "table"))
+
+
+def stored_result(build: Callable[..., DataFrame], rows: DataFrame, *arguments) -> DataFrame:
+    """Materialize ``build(rows, *arguments)``, and free every table that it stored on the way."""
     folder = _new_folder(rows.sparkSession, "table")
-    rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False).parquet(str(folder))
-    table = rows.sparkSession.read.schema(rows.schema).parquet(str(folder))
-    _table_folders[table] = folder
-    return table
+    with short_lived(rows.sparkSession):
+        return _store(build(rows, *arguments), folder)
+
+
+def row_count(table: DataFrame) -> int:
+    """The rows of a stored table, as counted while it was written."""
+    return _tables[table].measures.get["rows"]
+
+
+def memory_bytes(table: DataFrame) -> int:
+    """The uncompressed size of a stored table, as measured while it was written."""
+    return _tables[table].measures.get["bytes"] or 0
 
 
 def stored_bytes(table: DataFrame) -> int:
-    """The size on disk of a table returned by :func:`materialize`."""
-    return _table_folders[table].size()
+    """The size on disk of a stored table."""
+    return _tables[table].folder.size()
 
 
 def release(*tables: DataFrame) -> None:
-    """Free tables returned by :func:`materialize` that nothing will read again."""
+    """Free stored tables that nothing will read again."""
     for table in tables:
-        _table_folders.pop(table).remove()
+        _tables.pop(table).folder.remove()
 
 
 @contextmanager
