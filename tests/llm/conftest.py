@@ -1,0 +1,17 @@
+import pytest
+
+from tallymill.sources import scratch
+from tests.llm.support import plan_of
+
+
+@pytest.fixture
+def stored_plans(monkeypatch) -> list[str]:
+    """The physical plans of all intermediate tables that a test stores."""
+    plans, store = [], scratch._store
+
+    def record(rows, folder):
+        plans.append(plan_of(rows))
+        return store(rows, folder)
+
+    monkeypatch.setattr(scratch, "_store", record)
+    return plans
