@@ -28,6 +28,11 @@ def fits_broadcast(table: DataFrame) -> bool:
     return memory_bytes(table) <= _broadcast_limit(table.sparkSession)
 
 
+def broadcast_if_small(table: DataFrame) -> DataFrame:
+    """A stored table, marked for broadcasting if it fits. This suits joins without hot keys."""
+    return F.broadcast(table) if fits_broadcast(table) else table.hint("merge")
+
+
 def spread(rows: DataFrame, *keys: str | Column) -> DataFrame:
     """Partition by ``keys`` over all tasks, ahead of work that is large although its input is not.
 
@@ -112,7 +117,9 @@ def join_lookup(
     salting = Salting.measure(keys_from, on)
     # Equal keys hash alike only if their types are equal.
     lookup = lookup.withColumns({key: F.col(key).cast(dict(facts.dtypes)[key]) for key in on})
-    return salting.scatter(facts).join(salting.replicate(lookup), salting.keys, how).drop("_salt")
+    # Left to itself, Spark would judge the lookup by its compressed size and might broadcast it.
+    replicated = salting.replicate(lookup).hint("merge")
+    return salting.scatter(facts).join(replicated, salting.keys, how).drop("_salt")
 
 
 def join_tiled(left: DataFrame, right: DataFrame, on: str | Sequence[str]) -> DataFrame:

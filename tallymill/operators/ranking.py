@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallymill.functions.expressions import or_zero
@@ -64,9 +64,9 @@ def rank_below(
 
 
 def number_rows(
-    rows: DataFrame, order_by: Sequence[str], by: Sequence[str] = (), name: str = "row_no"
+    rows: DataFrame, order_by: Sequence[str | Column], by: Sequence[str] = (), name: str = "row_no"
 ) -> DataFrame:
-    """Number the rows of each group from 1 in ascending order, however large a group is.
+    """Number the rows of each group from 1 in the given order, however large a group is.
 
     The rows are cut into slices by range and numbered within each slice. A group that spans
     several slices then has the rows of its earlier slices added.

@@ -2,14 +2,18 @@
 
 Every row gets a ticket, a seeded hash of its identity, and the smallest tickets are drawn. The
 draw therefore ignores row order and partitioning, and a retried task repeats it. The cut-off is
-found from histograms of the tickets, so the rows are never sorted as a whole.
+found from histograms of the tickets alone, and the rows are then picked by a further scan. They
+are neither shuffled nor stored, so the input must give the same rows each time it is read.
 """
 
+from bisect import bisect_left
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallymill.operators.counting import count_by
 from tallymill.operators.joins import join_lookup, spread
+from tallymill.operators.screening import Screen
 from tallymill.sources.scratch import materialize
 
 DEFAULT_SEED = 42
@@ -42,20 +46,21 @@ def sample_exact(
     """Draw exactly ``floor(n * percentage / 100)`` of ``n`` rows, each equally likely.
 
     ``id_col`` names a unique column. Without one, a row is identified by its content and by which
-    copy of that content it is, at the cost of one shuffle. ``digest_col`` then names a column to
-    stand for the content, so that different projections of the same records draw alike.
+    copy of that content it is. Hashes are then counted, and only rows that seem to be repeated are
+    brought together. ``digest_col`` names a column to stand for the content, so that different
+    projections of the same records draw alike.
     """
     check_percentage(percentage)
     if percentage == 100:
         return rows
     if id_col:
-        entered = materialize(rows).withColumn("_ticket", ticket(seed, id_col))
+        entered = rows.withColumn("_ticket", ticket(seed, id_col))
+        tickets = materialize(entered.select("_ticket"))
     else:
-        copies = _numbered_copies(rows, [digest_col] if digest_col else rows.columns)
-        entered = copies.withColumn("_ticket", ticket(seed, "_content", "_copy"))
-    low, high, wanted = _find_cut(entered, percentage)
-    at_cut = entered.where(F.col("_ticket").between(low, high)).orderBy("_ticket", *rows.columns)
-    return entered.where(F.col("_ticket") < low).union(at_cut.limit(wanted)).select(*rows.columns)
+        entered, tickets = _enter_by_content(rows, [digest_col] if digest_col else rows.columns, seed)
+    cut, tied = _find_cut(tickets, percentage)
+    at_cut = entered.where(F.col("_ticket") == cut).orderBy(*rows.columns).limit(tied)
+    return entered.where(F.col("_ticket") < cut).union(at_cut).select(*rows.columns)
 
 
 def sample_exact_by(
@@ -69,9 +74,8 @@ def sample_exact_by(
     check_percentage(percentage)
     if percentage == 100:
         return rows
-    entered = materialize(rows).select(
-        "*", F.struct(by).alias("_group"), ticket(seed, id_col).alias("_ticket")
-    )
+    ticketed = rows.select("*", F.struct(by).alias("_group"), ticket(seed, id_col).alias("_ticket"))
+    entered = materialize(ticketed.select("_group", "_ticket", id_col))
     bucket = F.shiftright("_ticket", _TICKET_BITS - _GROUP_HISTOGRAM_BITS)
     group = Window.partitionBy("_group")
     cuts = (
@@ -82,25 +86,41 @@ def sample_exact_by(
         .where("_wanted >= 0 AND _wanted < size")
     )
     placed = join_lookup(entered, cuts.select("_group", "_cut", "_wanted"), "_group")
-    at_cut = (
+    entry = F.struct("_ticket", id_col)
+    first_left = (
         placed.where(bucket == F.col("_cut"))
-        .withColumn("_place", F.row_number().over(group.orderBy("_ticket", id_col)))
-        .where("_place <= _wanted")
+        .withColumn("_place", F.row_number().over(group.orderBy(entry)))
+        .where("_place = _wanted + 1")
+        .select("_group", entry.alias("_first_left"))
     )
-    below_cut = placed.where(bucket < F.col("_cut"))
-    return below_cut.select(*rows.columns).union(at_cut.select(*rows.columns))
+    compared = join_lookup(ticketed, first_left, "_group", keys_from=entered)
+    return compared.where(entry < F.col("_first_left")).select(*rows.columns)
+
+
+def _enter_by_content(rows: DataFrame, content: list[str], seed: int) -> tuple[DataFrame, DataFrame]:
+    """The rows with their ``_ticket``, and the same tickets from stored tables."""
+    # The hash passes over nulls, so their places are hashed as well.
+    hashed = rows.withColumn("_content", F.xxhash64(*content, *(F.isnull(name) for name in content)))
+    counts = materialize(count_by(hashed, "_content"))
+    repeated = Screen(counts.where("cnt > 1"), "_content")
+    flagged = repeated.flag(hashed, "_repeated")
+    copies = _numbered_copies(flagged.where("_repeated").select(*hashed.columns))
+
+    def with_copies(table: DataFrame, columns: list[str]) -> DataFrame:
+        singles = table.where("NOT _repeated").withColumn("_copy", F.lit(0).cast("bigint"))
+        entry = [*columns, ticket(seed, "_content", "_copy").alias("_ticket")]
+        return singles.select(*entry).union(copies.select(*entry))
 
+    return with_copies(flagged, rows.columns), with_copies(repeated.flag(counts, "_repeated"), [])
 
-def _numbered_copies(rows: DataFrame, content: list[str]) -> DataFrame:
-    """The rows with a ``_content`` hash and a ``_copy`` number that tells equal rows apart.
+
+def _numbered_copies(rows: DataFrame) -> DataFrame:
+    """The rows with a ``_copy`` number that tells equal rows apart.
 
     Equal rows are counted and then written out again, in chunks that are spread over the tasks, so
     one endlessly repeated row does not gather in one task.
     """
-    # The hash passes over nulls, so their places are hashed as well.
-    digest = F.xxhash64(*content, *(F.isnull(name) for name in content))
-    counted = count_by(rows, *rows.columns, name="_copies").withColumn("_content", digest)
-    counted = materialize(counted)
+    counted = materialize(count_by(rows, *rows.columns, name="_copies"))
     chunk = F.lit(COPIES_PER_CHUNK).cast("bigint")
     starts = F.explode(F.sequence(chunk, F.col("_copies") - 1, chunk))
     further = counted.where(F.col("_copies") > chunk).withColumn("_first", starts)
@@ -109,15 +129,15 @@ def _numbered_copies(rows: DataFrame, content: list[str]) -> DataFrame:
     return chunks.withColumn("_copy", F.explode(F.sequence("_first", last)))
 
 
-def _find_cut(entered: DataFrame, percentage: int) -> tuple[int, int, int]:
-    """A narrow ticket range in which the draw ends, and how many rows it takes from that range.
+def _find_cut(tickets: DataFrame, percentage: int) -> tuple[int, int]:
+    """The ticket of the first row that is left, and how many drawn rows happen to share it.
 
     Each pass fetches a histogram of at most 1,024 counts and narrows the range to one bucket, so
     three passes are enough for 50 trillion rows.
     """
     low, bits, wanted = 0, _TICKET_BITS, None
     while True:
-        in_range = entered.where(F.col("_ticket").between(low, low + (1 << bits) - 1))
+        in_range = tickets.where(F.col("_ticket").between(low, low + (1 << bits) - 1))
         bits = max(bits - _HISTOGRAM_BITS, 0)
         histogram = sorted(count_by(in_range, F.shiftright("_ticket", bits)).collect())
         if wanted is None:
@@ -128,5 +148,9 @@ def _find_cut(entered: DataFrame, percentage: int) -> tuple[int, int, int]:
             if wanted < size:
                 break
             wanted -= size
-        if size <= MAX_ROWS_AT_CUT or bits == 0:
-            return low, low + (1 << bits) - 1, wanted
+        if bits == 0 or size == 0:
+            return low, wanted
+        if size <= MAX_ROWS_AT_CUT:
+            at_cut = tickets.where(F.col("_ticket").between(low, low + (1 << bits) - 1))
+            last = sorted(value for (value,) in at_cut.collect())
+            return last[wanted], wanted - bisect_left(last, last[wanted])
