@@ -10,18 +10,20 @@ from tallymill.sources.scratch import materialize
 from tallymill.visits.records import attended_visits
 
 
-def forecast_daily_visits(lines: DataFrame, start: str, days: int = 28, weeks: int = 26) -> DataFrame:
+def forecast_daily_visits(
+    lines: DataFrame, start: str, days: int = 28, half_life_weeks: float = 13
+) -> DataFrame:
     """``building, visit_date, forecast`` of attended visits for the ``days`` from ``start``.
 
-    Only earlier visits are used. The forecast is the building's median on the same weekday over the
-    last ``weeks``, or since it opened. The median minimises the absolute error, and is not drawn
-    away by the odd day on which a group of hundreds comes.
+    The forecast is the building's median on the same weekday over its whole earlier history, in which
+    a day weighs half as much for every ``half_life_weeks`` of its age. The median minimises the
+    absolute error, and is not drawn away by the odd day on which a group of hundreds comes.
     """
     first_day = F.lit(start).cast("date")
     visits = attended_visits(lines, field(Field.BUILDING)).where("building != ''")
     daily = count_by(visits, "building", F.col("visit_time").cast("date").alias("day"), name="visits")
     daily = materialize(daily.where(F.col("day") < first_day))
-    since = F.greatest(F.least(F.min("day"), F.date_sub(first_day, 7)), F.date_sub(first_day, 7 * weeks))
+    since = F.least(F.min("day"), F.date_sub(first_day, 7))
     calendar = (
         daily.groupBy("building")
         .agg(since.alias("since"))
@@ -29,10 +31,13 @@ def forecast_daily_visits(lines: DataFrame, start: str, days: int = 28, weeks: i
     )
     weekday = F.pmod(F.datediff("day", first_day), F.lit(7)).alias("weekday")
     ahead = F.explode(F.sequence("weekday", F.lit(days - 1), F.lit(7)))
+    age = F.datediff(first_day, "day") / (7 * half_life_weeks)
+    # Spark weighs by whole frequencies, so these are millionths and never zero.
+    weight = F.floor(1e6 * F.pow(0.5, age)) + 1
     return (
         calendar.join(daily, ["building", "day"], "left")
         .groupBy("building", weekday)
-        .agg(F.median(or_zero("visits")).alias("forecast"))
+        .agg(F.percentile(or_zero("visits"), 0.5, weight).alias("forecast"))
         .where(F.col("weekday") < days)
         .withColumn("ahead", ahead)
         .select("building", F.date_add(first_day, "ahead").alias("visit_date"), "forecast")

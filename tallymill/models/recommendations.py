@@ -4,43 +4,31 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallymill.functions.visit_fields import visitee, visitor
-from tallymill.models.voting import recommend
+from tallymill.models.mixture import fit_mixture
 from tallymill.operators.counting import count_by
-from tallymill.operators.joins import join_lookup
-from tallymill.operators.ranking import number_rows
+from tallymill.operators.sampling import DEFAULT_SEED
+from tallymill.operators.voting import recommend
 from tallymill.sources.scratch import materialize
 from tallymill.visits.records import attended_visits
 
-_CONTEXT = 4
-_SMOOTHING = 10
 
-
-def recommend_visitees(lines: DataFrame, before: str, n: int = 5) -> DataFrame:
+def recommend_visitees(
+    lines: DataFrame, before: str, n: int = 5, circles: int = 40, seed: int = DEFAULT_SEED
+) -> DataFrame:
     """``visitor, place, visitee``: ``n`` visitees that each visitor has not seen yet.
 
-    The model learns from visits attended ``before`` a date. Each visitor's visitees are put in the
-    order first seen, and those a few places apart count as related. Every visitee that a visitor
-    knows then votes for its related ones, by their share of its relations, and each visitee's share
-    of all contacts is added as a prior.
+    All contacts attended ``before`` a date sort the visitors into ``circles`` that call on the same
+    visitees. A visitor's two likeliest circles then vote for each visitee by its share of their calls.
     """
     visits = attended_visits(lines, visitor(), visitee())
-    contacts = (
-        visits.where(F.col("visit_time") < F.lit(before).cast("timestamp_ntz"))
-        .groupBy(F.col("visitor").alias("user"), F.col("visitee").alias("item"))
-        .agg(F.min("visit_time").alias("first_seen"))
-    )
-    ordered = number_rows(materialize(contacts), ["first_seen", "item"], ["user"])
-    contacts = materialize(ordered.drop("first_seen"))
-    ahead = contacts.selectExpr(
-        "user", "item AS earlier", f"explode(sequence(row_no + 1, row_no + {_CONTEXT})) AS row_no"
-    )
-    related = ahead.join(contacts, ["user", "row_no"]).selectExpr(
-        "stack(2, earlier, item, item, earlier) AS (list, item)"
+    earlier = visits.where(F.col("visit_time") < F.lit(before).cast("timestamp_ntz"))
+    contacts = materialize(earlier.selectExpr("visitor AS user", "visitee AS item").distinct())
+    mixture = fit_mixture(contacts.toDF("id", "item"), circles, seed)
+    # One row per circle.
+    calls = F.broadcast(mixture.items.groupBy("group").agg(F.sum("uses").alias("calls")))
+    lists = mixture.items.join(calls, "group").selectExpr("group AS list", "item", "try_divide(uses, calls) AS vote")
+    consults = mixture.sets.selectExpr(
+        "id AS user", "stack(2, best, best_share, second, second_share) AS (list, weight)"
     )
-    relations = materialize(count_by(related, "list", "item"))
-    totals = relations.groupBy("list").agg((F.sum("cnt") + _SMOOTHING).alias("total"))
-    lists = join_lookup(relations, totals, "list").withColumn("vote", F.expr("cnt / total"))
-    popularity = count_by(contacts, "item").withColumn("vote", F.col("cnt") / contacts.count())
-    known = contacts.select("user", "item")
-    listed = recommend(known, known.toDF("user", "list"), lists, popularity, n)
+    listed = recommend(contacts, consults, lists, count_by(contacts, "item", name="vote"), n)
     return listed.toDF("visitor", "place", "visitee")

@@ -1,26 +1,16 @@
-"""Learning topics from the words of titles.
-
-A title is too short to mix topics, so the model gives each title one: a Dirichlet mixture of word
-distributions (Yin and Wang, KDD 2014), fitted with soft updates. The word counts stay a table, so
-the vocabulary can have any size.
-"""
+"""Learning topics from the words of titles."""
 
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallymill.operators.counting import count_by
+from tallymill.models.mixture import fit_mixture
 from tallymill.operators.joins import join_lookup
 from tallymill.operators.ranking import top_k_per_group
 from tallymill.operators.sampling import DEFAULT_SEED
-from tallymill.sources.scratch import materialize, release
 from tallymill.titles.words import DEFAULT_RULES, WordRules, title_words
 
-_SMOOTHING = 0.3
-_OFF_TOPIC_SHARE = 0.1
-_FULL_WEIGHT_WORDS = 8
-
 
 @dataclass(frozen=True)
 class Topics:
@@ -34,89 +24,23 @@ class Topics:
         return top_k_per_group(self.words, "topic", n, "weight", "word")
 
     def label(self, titles: DataFrame, n: int = 5) -> DataFrame:
-        """``page_id, topic, confidence, topic_words`` for every title.
-
-        All but the id is null for a title that shares no word with any other.
-        """
+        """``page_id, topic, confidence, topic_words`` for every title, null if it has no kept word."""
         in_order = F.sort_array(F.collect_list(F.struct("place", "word")))["word"]
-        names = self.leading_words(n).groupBy("topic").agg(F.concat_ws(" ", in_order))
-        named = join_lookup(self.pages, names.toDF("topic", "topic_words"), "topic", "left")
+        names = self.leading_words(n).groupBy("topic").agg(F.concat_ws(" ", in_order).alias("topic_words"))
+        named = join_lookup(self.pages, names, "topic", "left", keys_from=self.pages)
         return titles.select("page_id").join(named, "page_id", "left")
 
 
 def learn_topics(
-    titles: DataFrame,
-    rules: WordRules = DEFAULT_RULES,
-    k: int = 20,
-    passes: int = 12,
-    seed: int = DEFAULT_SEED,
+    titles: DataFrame, rules: WordRules = DEFAULT_RULES, k: int = 20, seed: int = DEFAULT_SEED
 ) -> Topics:
-    """Fit ``k`` topics to all titles, starting from a seeded hash of each word."""
-    if k < 2:
-        raise ValueError(f"at least two topics are needed, not {k}")
-    uses = materialize(title_words(titles.select("page_id", "line"), rules))
-    recurring = count_by(uses, "word").where("cnt > 1").select("word")
-    start = F.pmod(F.xxhash64(F.lit(seed), "word"), F.lit(k))
-    shares = materialize(
-        join_lookup(uses, recurring, "word", "left_semi")
-        .groupBy("page_id")
-        .agg(
-            F.collect_list("word").alias("words"),
-            *(F.avg((start == topic).cast("int")).alias(f"share_{topic}") for topic in range(k)),
-        )
-    )
-    for _ in range(passes):
-        counts = materialize(_count_words(shares, k))
-        previous, shares = shares, materialize(_reassign(shares, counts, k))
-        release(previous, counts)
-    return Topics(_main_topics(shares, k), _word_weights(_count_words(shares, k), k))
-
-
-def _weighted_uses(shares: DataFrame) -> DataFrame:
-    """One row per title and word. A title of thousands of words weighs no more than a long one."""
-    weight = F.expr(f"least(1D, {_FULL_WEIGHT_WORDS} / size(words))")
-    return shares.withColumn("weight", weight).withColumn("word", F.explode("words")).drop("words")
-
-
-def _count_words(shares: DataFrame, k: int) -> DataFrame:
-    counts = (F.expr(f"sum(weight * share_{topic}) AS count_{topic}") for topic in range(k))
-    return _weighted_uses(shares).groupBy("word").agg(F.sum("weight").alias("total"), *counts)
+    """Fit ``k`` topics to all words of all titles.
 
-
-def _reassign(shares: DataFrame, counts: DataFrame, k: int) -> DataFrame:
-    """Share each title out by how well the other titles of each topic predict its words.
-
-    Leaving the title's own words out of the counts keeps it from confirming its earlier topic.
+    A title that shares no word with any other gets the largest topic, with a confidence of ``1 / k``.
     """
-    sizes = ", ".join(f"(sum(count_{topic}) + 1) / (sum(total) + {k})" for topic in range(k))
-    uses = join_lookup(_weighted_uses(shares), counts, "word")
-    uses = uses.withColumn("sizes", counts.selectExpr(f"array({sizes})").scalar())
-    background = f"{_SMOOTHING * k}D + {_OFF_TOPIC_SHARE}D * (total - weight)"
-    fits = (
-        F.expr(f"sum(ln((count_{t} - weight * share_{t}) / sizes[{t}] + {background})) AS fit_{t}")
-        for t in range(k)
+    mixture = fit_mixture(title_words(titles.select("page_id", "line"), rules).toDF("id", "item"), k, seed)
+    return Topics(
+        mixture.sets.selectExpr("id AS page_id", "best AS topic", "best_share AS confidence"),
+        # A word's uses in a topic are discounted by how many of its uses lie in other topics.
+        mixture.items.selectExpr("group AS topic", "item AS word", "uses * uses / total AS weight"),
     )
-    odds = [f"odds_{topic}" for topic in range(k)]
-    return (
-        uses.groupBy("page_id")
-        .agg(*fits)
-        .withColumn("best", F.greatest(*(f"fit_{topic}" for topic in range(k))))
-        .selectExpr("page_id", *(f"exp(fit_{topic} - best) AS odds_{topic}" for topic in range(k)))
-        .withColumn("all_odds", F.expr(" + ".join(odds)))
-        .selectExpr("page_id", *(f"odds_{topic} / all_odds AS share_{topic}" for topic in range(k)))
-        .join(shares.select("page_id", "words"), "page_id")
-    )
-
-
-def _main_topics(shares: DataFrame, k: int) -> DataFrame:
-    all_shares = F.array(*(f"share_{topic}" for topic in range(k)))
-    best = F.array_max(all_shares)
-    topic = (F.array_position(all_shares, best) - 1).cast("int")
-    return shares.select("page_id", topic.alias("topic"), best.alias("confidence"))
-
-
-def _word_weights(counts: DataFrame, k: int) -> DataFrame:
-    """A word's uses in a topic, discounted by how many of its uses lie in other topics."""
-    by_topic = F.posexplode(F.array(*(f"count_{topic}" for topic in range(k))))
-    spread = counts.select("word", "total", by_topic.alias("topic", "uses"))
-    return spread.selectExpr("topic", "word", "uses * uses / total AS weight")
