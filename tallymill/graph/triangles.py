@@ -1,6 +1,6 @@
 """Triangles of pages. Direction, repeats and self-links are ignored."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallymill.functions.expressions import or_zero
@@ -8,7 +8,10 @@ from tallymill.graph.components import label_ends
 from tallymill.links.adjacency import all_pages, both_ways, neighbour_pairs
 from tallymill.operators.counting import count_by
 from tallymill.operators.joins import join_lookup
-from tallymill.sources.scratch import materialize
+from tallymill.sources.scratch import materialize, row_count
+
+SHORT_LIST = 32
+IDS_PER_BLOCK = 100_000
 
 
 def page_triangles(adjacency: DataFrame) -> DataFrame:
@@ -25,15 +28,44 @@ def page_triangles(adjacency: DataFrame) -> DataFrame:
         "if(src_label <= dst_label, src, dst) AS page", "if(src_label <= dst_label, dst, src) AS up"
     )
     lists = materialize(upward.groupBy("page").agg(F.collect_list("up").alias("above")))
-    steps = lists.selectExpr("page AS base", "above AS above_base", "explode(above) AS page")
-    tops = F.explode(F.array_intersect("above_base", "above")).alias("top")
-    triangles = join_lookup(steps, lists, "page").select("base", "page", tops)
-    corners = triangles.select(F.explode(F.array("base", "page", "top")).alias("page"))
+    steps = lists.where(F.size("above") <= SHORT_LIST).selectExpr(
+        "page AS base", "above AS above_base", "explode(above) AS page"
+    )
+    met = join_lookup(steps, lists, "page", keys_from=steps)
+    overlaps = met.selectExpr("base", "page", "array_intersect(above_base, above) AS tops")
+    if row_count(long_lists := materialize(lists.where(F.size("above") > SHORT_LIST))):
+        overlaps = overlaps.union(_overlaps_by_block(long_lists, lists))
+    # Two corners get all their triangles at once.
+    corners = overlaps.selectExpr("size(tops) AS found", "concat(array(base, page), tops) AS corners")
+    corners = corners.select("found", F.posexplode("corners").alias("place", "page"))
+    counts = corners.groupBy("page").agg(F.expr("sum(if(place < 2, found, 1)) AS triangles"))
     possible = F.col("neighbours") * (F.col("neighbours") - 1.0) / 2
     return (
         all_pages(adjacency)
         .join(degrees.toDF("page", "neighbours"), "page", "left")
-        .join(count_by(corners, "page", name="triangles"), "page", "left")
+        .join(counts, "page", "left")
         .select("page", or_zero("neighbours"), or_zero("triangles"))
         .withColumn("clustering", F.coalesce(F.try_divide("triangles", possible), F.lit(0.0)))
     )
+
+
+def _overlaps_by_block(long_lists: DataFrame, lists: DataFrame) -> DataFrame:
+    """``base, page, tops``: the overlap of each long list with the list of every page on it.
+
+    The lists that are asked for are packed into blocks, and a long list travels once to each block
+    that it needs. Lists with the same lowest hash are packed together, which unites a link farm.
+    """
+    steps = long_lists.selectExpr("page AS base", "explode(above) AS page")
+    asked = lists.join(steps.select("page").distinct(), "page")
+    asked = materialize(asked.withColumn("farm", F.array_min(F.transform("above", lambda page: F.xxhash64(page)))))
+    farms = asked.groupBy("farm").agg(F.ceil(F.sum(F.size("above")) / IDS_PER_BLOCK).alias("parts"))
+    block = F.xxhash64("farm", F.pmod(F.xxhash64("page"), "parts"))
+    slot = F.row_number().over(Window.partitionBy("block").orderBy("page")) - 1
+    packed = materialize(join_lookup(asked, farms, "farm").withColumn("block", block).withColumn("slot", slot))
+    blocks = packed.groupBy("block").agg(F.expr("sort_array(collect_list(struct(page, above))) AS lists"))
+    addressed = join_lookup(steps, packed.select("page", "block", "slot"), "page", keys_from=steps)
+    requests = materialize(addressed.groupBy("base", "block").agg(F.collect_list("slot").alias("slots")))
+    sent = requests.join(long_lists.toDF("base", "above_base"), "base")
+    overlap = "struct(lists[slot].page AS page, array_intersect(above_base, lists[slot].above) AS tops)"
+    delivered = join_lookup(sent, blocks, "block", keys_from=requests)
+    return delivered.selectExpr("base", f"inline(transform(slots, slot -> {overlap}))")

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallymill.links.adjacency import both_ways, distinct_links
+from tallymill.operators.closest import closest_members
 from tallymill.operators.counting import count_by
 from tallymill.operators.joins import join_lookup, join_tiled
 from tallymill.operators.overlap import Overlaps, common_groups, equal_sets
@@ -35,19 +36,14 @@ def _best_through_large_sources(citations: DataFrame, n: int, at_least: int) ->
 
     Two index pages with the same million targets relate every two of those. But pages that have
     the same large sources differ only in their ids, so only the ``n + 1`` largest of such a class
-    can be on anyone's list, and it is enough to compare the classes.
+    can be on anyone's list, and it is enough to compare those.
     """
     classes = materialize(equal_sets(citations))
-    models = classes.where("member = twin")
-    between = Overlaps(join_lookup(citations, models, "member", "left_semi").drop("size"), at_least)
-    class_pairs = both_ways(between.pairs().toDF("src", "dst", "shared")).union(
-        models.select("twin", "twin", "groups")
-    )
-    leaders = top_k_per_group(classes, "twin", n + 1, "groups", "member").select("twin", "member")
-    offers = join_lookup(class_pairs.withColumnRenamed("dst", "twin"), leaders, "twin")
-    best = top_k_per_group(offers, "src", n + 1, "shared", "member")
-    partners = join_lookup(classes, best.selectExpr("src AS twin", "member AS dst", "shared"), "twin")
-    return partners.where("member != dst").selectExpr("member AS src", "dst", "shared")
+    leaders = materialize(top_k_per_group(classes, "twin", n + 1, "groups", "member"))
+    compared = join_lookup(citations, leaders, "member", "left_semi").drop("size")
+    best = closest_members(compared, n + 1, at_least).join(leaders.where("place = 1"), "member")
+    partners = join_lookup(classes, best.select("twin", "partner", "shared"), "twin")
+    return partners.where("member != partner").selectExpr("member AS src", "partner AS dst", "shared")
 
 
 def similar_link_pages(

@@ -11,7 +11,7 @@ from tallymill.functions.expressions import or_zero
 from tallymill.operators.counting import count_by
 from tallymill.operators.joins import join_lookup, join_tiled, spread
 from tallymill.operators.ranking import top_k, top_k_per_group
-from tallymill.sources.scratch import materialize
+from tallymill.sources.scratch import materialize, row_count
 
 SMALL_GROUP = 128
 FLAGGED_GROUPS = 64
@@ -49,6 +49,22 @@ def common_groups(pairs: DataFrame, memberships: DataFrame) -> DataFrame:
     )
 
 
+def flag_largest_groups(memberships: DataFrame, groups: DataFrame) -> DataFrame:
+    """The memberships in the stored ``group, size`` rows, with a ``bit`` for the very largest groups."""
+    largest = top_k(groups, FLAGGED_GROUPS, "size", "group").agg(F.collect_list("group").alias("all"))
+    bits = largest.select(F.posexplode("all").alias("bit", "group"))
+    return join_lookup(memberships, groups, "group").join(F.broadcast(bits), "group", "left")
+
+
+def without_largest_groups(memberships: DataFrame, n: int) -> DataFrame:
+    """``member, group, size`` rows less each member's ``n`` largest groups.
+
+    Two members with more than ``n`` groups in common still meet in one of those that are left.
+    """
+    largest = top_k_per_group(memberships, "member", n, "size", "group")
+    return memberships.join(largest, ["member", "group"], "left_anti")
+
+
 class Overlaps:
     """The pairs of members ``a < b`` that have ``at_least`` groups in common.
 
@@ -70,14 +86,11 @@ class Overlaps:
         self.members = materialize(sizes.where(F.col("groups") >= at_least))
         rows = materialize(join_lookup(rows, self.members, "member", "left_semi"))
         large = materialize(count_by(rows, "group", name="size").where(F.col("size") > SMALL_GROUP))
-        self._large_groups = large.count()
+        self._large_groups = row_count(large)
         if not self._large_groups:
             self._in_small = rows.selectExpr("group", "member", "0L AS flags", "0L AS unflagged")
             return
-        largest = top_k(large, FLAGGED_GROUPS, "size", "group").agg(F.collect_list("group").alias("all"))
-        bits = largest.select(F.posexplode("all").alias("bit", "group"))
-        in_large = join_lookup(rows, large, "group").join(F.broadcast(bits), "group", "left")
-        self._in_large = materialize(in_large)
+        self._in_large = materialize(flag_largest_groups(rows, large))
         self._summaries = materialize(
             self._in_large.groupBy("member").agg(
                 F.expr("coalesce(bit_or(shiftleft(1L, bit)), 0) AS flags"),
@@ -86,7 +99,7 @@ class Overlaps:
             )
         )
         in_small = join_lookup(rows, large, "group", "left_anti")
-        self._in_small = join_lookup(in_small, self._summaries, "member", "left").select(
+        self._in_small = join_lookup(in_small, self._summaries, "member", "left", keys_from=rows).select(
             "group", "member", or_zero("flags"), or_zero("unflagged")
         )
 
@@ -135,17 +148,21 @@ class Overlaps:
         )
 
     def _large_meetings(self, rows: DataFrame) -> DataFrame:
-        largest = top_k_per_group(rows, "member", self.at_least - 1, "size", "group")
-        prefix = materialize(rows.join(largest, ["member", "group"], "left_anti"))
-        one, other = (prefix.select(F.col("member").alias(side), "group") for side in "ab")
-        met = join_tiled(one, other, "group").where("a < b").select("a", "b").distinct()
-        summarised = self._summarise(materialize(met))
-        return summarised.select(*(F.col(side).dropFields("large_groups").alias(side) for side in "ab"))
-
-    def _summarise(self, pairs: DataFrame) -> DataFrame:
+        """``a, b`` of the pairs that may qualify by large groups alone. No others leave their tile."""
+        prefix = without_largest_groups(rows, self.at_least - 1)
+        prefix = materialize(join_lookup(prefix, self._summaries, "member", keys_from=rows))
+        entry = F.struct("member", "flags", "unflagged")
+        one, other = (prefix.select(entry.alias(side), "group") for side in "ab")
+        at_most = "bit_count(a.flags & b.flags) + least(a.unflagged, b.unflagged)"
+        met = join_tiled(one, other, "group").where(f"a.member < b.member AND {at_most} >= {self.at_least}")
+        return met.select("a", "b")
+
+    def _summarise(self, stored: DataFrame) -> DataFrame:
         """The pairs whose members both have large groups, with each replaced by its summary."""
+        pairs = stored
         for side in "ab":
-            joined = join_lookup(pairs.withColumn("member", F.col(side)), self._summaries, "member")
+            keyed, keys = (table.withColumn("member", F.col(side)) for table in (pairs, stored))
+            joined = join_lookup(keyed, self._summaries, "member", keys_from=keys)
             pairs = joined.withColumn(side, F.struct(*self._summaries.columns)).select("a", "b")
         return pairs
 
