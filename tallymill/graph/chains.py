@@ -6,7 +6,6 @@ Traversals then run on the junctions alone. One that still drags on, as along pa
 both their next and their previous page, is given extra links that leap ahead.
 """
 
-from collections.abc import Callable
 from contextlib import ExitStack
 from dataclasses import dataclass
 from itertools import count
@@ -14,7 +13,7 @@ from itertools import count
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallymill.graph.traversal import LinkIndex, until_settled
+from tallymill.graph.traversal import LinkIndex, Update, spread_changes, until_settled
 from tallymill.operators.joins import join_lookup
 from tallymill.sources.scratch import materialize
 
@@ -36,9 +35,10 @@ class Skeleton:
 
     def extend(self, junctions: DataFrame) -> DataFrame:
         """``chains`` with the further columns of each head's row in ``junctions``, or nulls."""
-        return join_lookup(self.chains, junctions.withColumnRenamed("page", "head"), "head", "left")
+        heads = junctions.withColumnRenamed("page", "head")
+        return join_lookup(self.chains, heads, "head", "left", keys_from=self.chains)
 
-    def traverse(self, start: DataFrame, step: Callable[[DataFrame, DataFrame], DataFrame]) -> DataFrame:
+    def traverse(self, start: DataFrame, step: Update) -> DataFrame:
         """Apply ``step(state, news)`` until no junction is ``active``.
 
         ``news`` is the active rows as they arrive over their links, each with the link's ``length``
@@ -47,13 +47,13 @@ class Skeleton:
         with ExitStack() as indexes:
             index, steps = indexes.enter_context(LinkIndex(self.links)), count()
 
-            def advance(state: DataFrame) -> DataFrame:
+            def send(active: DataFrame) -> DataFrame:
                 nonlocal index
                 if next(steps) == STEPS_BEFORE_LEAPS:
                     index = indexes.enter_context(LinkIndex(_with_leaps(self.links)))
-                return step(state, index.follow(state.where("active")))
+                return index.follow(active)
 
-            return until_settled(start, advance)
+            return spread_changes(start, send, step)
 
 
 def build_skeleton(
@@ -72,8 +72,9 @@ def build_skeleton(
     lowest = F.lit(0) if mark is None else mark
     start = single.withColumns({"lowest": lowest, "open": F.lit(True), "active": F.lit(True)})
     traced = until_settled(start, _jump)
-    into_junctions = join_lookup(links.withColumn("page", F.col("dst")), traced, "page", "left_anti")
-    ways = join_lookup(into_junctions.withColumn("page", F.col("src")), traced, "page", "left")
+    targets, sources = (links.withColumn("page", F.col(end)) for end in ("dst", "src"))
+    into_junctions = join_lookup(targets, traced, "page", "left_anti", keys_from=targets)
+    ways = join_lookup(into_junctions.withColumn("page", F.col("src")), traced, "page", "left", sources)
     shortened = ways.selectExpr(
         "CASE WHEN open IS NULL THEN src WHEN NOT open THEN head END AS src",
         "dst",
@@ -93,7 +94,7 @@ def _jump(state: DataFrame) -> DataFrame:
     moving = state.where("open").selectExpr(
         "page AS start", "head AS page", "hops AS hops_so_far", "lowest AS lowest_so_far"
     )
-    moved = join_lookup(moving, state, "page", "left").selectExpr(
+    moved = join_lookup(moving, state, "page", "left", keys_from=moving).selectExpr(
         "start",
         "coalesce(head, page)",
         "hops_so_far + coalesce(hops, 0)",

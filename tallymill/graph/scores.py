@@ -34,9 +34,8 @@ def page_rank(adjacency: DataFrame, damping: float = 0.85, tolerance: float = 0.
         raise ValueError("damping must be from 0 to below 1, and the tolerance positive")
     adjacency = materialize(adjacency.select("src", "targets"))
     pages = materialize(page_degrees(adjacency).select("page", "out_links"))
-    lines = join_lookup(adjacency.withColumnRenamed("src", "page"), pages, "page")
-    links = lines.select(
-        F.col("page").alias("src"),
+    links = join_lookup(adjacency, pages.toDF("src", "out_links"), "src").select(
+        "src",
         F.explode("targets").alias("dst"),
         F.try_divide(F.lit(float(damping)), "out_links").alias("share"),
     )

@@ -1,4 +1,4 @@
-"""What the iterative graph algorithms share: a reusable edge layout and two kinds of loop."""
+"""What the iterative graph algorithms share: a reusable edge layout and three kinds of loop."""
 
 from collections.abc import Callable
 
@@ -6,12 +6,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallymill.operators.counting import count_by
-from tallymill.operators.joins import Salting
+from tallymill.operators.joins import Salting, broadcast_if_small
 from tallymill.session import shuffle_partitions
-from tallymill.sources.scratch import materialize, release, stored_bytes, stored_result
+from tallymill.sources.scratch import materialize, release, row_count, stored_bytes, stored_result
 
 Step = Callable[[DataFrame], DataFrame]
+Update = Callable[[DataFrame, DataFrame], DataFrame]
 
+# Fewer idle pages than this cost less to rewrite than a further Spark job does.
+MIN_IDLE_PAGES = 5_000
+_IDLE_PER_ACTIVE_PAGE = 16
 _BYTES_PER_TASK = 8 << 20
 
 
@@ -92,3 +96,35 @@ def until_settled(state: DataFrame, step: Step) -> DataFrame:
         previous, state = state, stored_result(step, state)
         release(previous)
     return state
+
+
+def spread_changes(state: DataFrame, send: Step, update: Update) -> DataFrame:
+    """Apply ``update(state, send(active rows))`` for as long as any ``page`` is ``active``.
+
+    Once few pages are active, the others are left where they are stored, and a step shuffles and
+    writes only the pages that the front has touched.
+    """
+    state = materialize(state)
+    while active := state.where("active").count():
+        if row_count(state) - active >= max(MIN_IDLE_PAGES, _IDLE_PER_ACTIVE_PAGE * active):
+            advanced = _advance_front(state, send, update)
+        else:
+            advanced = materialize(update(state, send(state.where("active"))))
+        release(state)
+        state = advanced
+    return state
+
+
+def _advance_front(state: DataFrame, send: Step, update: Update) -> DataFrame:
+    """Step on the touched pages alone, until that has cost as much as one step on the whole state."""
+    front, written = materialize(state.where("active")), 0
+    while written < row_count(state) and not front.where("active").isEmpty():
+        news = send(front.where("active"))
+        reached = materialize(news.select("page").distinct().join(front, "page", "left_anti"))
+        woken = state.join(broadcast_if_small(reached), "page", "left_semi")
+        previous, front = front, materialize(update(front.unionByName(woken), news))
+        release(previous, reached)
+        written += row_count(front)
+    merged = materialize(state.join(broadcast_if_small(front), "page", "left_anti").unionByName(front))
+    release(front)
+    return merged
