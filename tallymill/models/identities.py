@@ -14,8 +14,8 @@ from tallymill.graph.components import connected_labels, label_ends
 from tallymill.operators.counting import count_by
 from tallymill.operators.joins import join_lookup
 from tallymill.operators.overlap import Overlaps, common_groups
-from tallymill.sources.scratch import materialize
-from tallymill.visits.names import one_slip_apart
+from tallymill.sources.scratch import materialize, stored_result
+from tallymill.visits.names import one_slip_apart, one_swap_apart
 from tallymill.visits.records import parse_visits, select_visits, typed_visits
 
 # Words that desks enter in place of a name.
@@ -36,9 +36,9 @@ def resolve_persons(lines: DataFrame) -> DataFrame:
     """
     records = materialize(_name_records(lines))
     named = records.where(F.isnull("stand_in"))
-    usual = materialize(_usual_names(named))
-    circles = _namesake_circles(join_lookup(named, usual, "name"))
-    placed = join_lookup(records, usual, "name", "left")
+    usual = stored_result(_usual_names, named)
+    placed = materialize(join_lookup(records, usual, "name", "left"))
+    circles = _namesake_circles(placed.where(F.isnull("stand_in")))
     placed = join_lookup(placed, circles, ["usual", "desk"], "left")
     basis = (
         F.when(F.col("stand_in").isNotNull(), "placeholder")
@@ -113,22 +113,39 @@ def _standing(prefix: str) -> Column:
     return F.struct(*(prefix + column for column in ("occasions", "common", "name")))
 
 
+def _typing_slips(names: DataFrame) -> DataFrame:
+    """``a, b``: the names whose last or first names differ by one character or one swap."""
+    parts = names.select(
+        F.struct(*names.columns).alias("whole"),
+        "initial",
+        F.expr("stack(2, 'last', last_name, first_name, 'first', first_name, last_name) AS (part, text, rest)"),
+    )
+    parts = parts.where(F.length("text") >= _SHORTEST_MISSPELT_NAME - 1)
+    slips, swaps = (find(parts, "text", ["part", "rest", "initial"]) for find in (one_slip_apart, one_swap_apart))
+    long_enough = F.greatest(F.length("a.text"), F.length("b.text")) >= _SHORTEST_MISSPELT_NAME
+    return slips.unionByName(swaps).where(long_enough).selectExpr("a.whole AS a", "b.whole AS b")
+
+
 def _variant_links(names: DataFrame, records: DataFrame) -> DataFrame:
     """``src, dst`` from each variant to the one name that it most likely stands for.
 
-    A variant has a single link, so it never welds two established names together.
+    A name has at most one link, and that leads to a better attested name. So a stray spelling that
+    resembles two established names joins one of them and never welds them together.
     """
     a_is_weaker = _standing("a.") < _standing("b.")
     weak = F.when(a_is_weaker, F.col("a")).otherwise(F.col("b")).alias("weak")
     strong = F.when(a_is_weaker, F.col("b")).otherwise(F.col("a")).alias("strong")
-    long_enough = names.where(F.length("last_name") >= _SHORTEST_MISSPELT_NAME)
-    slips = one_slip_apart(long_enough, "last_name", ["first_name", "initial"]).select(weak, strong)
+    slips = _typing_slips(names).select(weak, strong)
     slips = slips.where("weak.occasions = 1 OR 3 * weak.occasions <= strong.occasions")
 
     key, row = ["last_name", "first_name"], F.struct(*names.columns)
-    short = names.where("initial = ''").select(*key, row.alias("weak"))
-    full = names.where("initial != ''").select(*key, row.alias("strong"))
-    candidates = materialize(slips.unionByName(join_lookup(full, short, key).drop(*key)))
+    full = names.where("initial != ''")
+    leading = full.groupBy(*key).agg(F.max(_standing(""))["name"].alias("leading"))
+    short = names.where("initial = ''").select(*key, row.alias("a")).join(leading, key)
+    initials = join_lookup(full.select(*key, row.alias("b")), short, key, keys_from=full)
+    # Different initials are different persons, so only one of them may join the name without any.
+    initials = initials.where(a_is_weaker | (F.col("b.name") == F.col("leading"))).select(weak, strong)
+    candidates = materialize(slips.unionByName(initials))
 
     pairs = candidates.selectExpr(
         "weak.name AS a", "strong.name AS b", "weak.occasions AS groups_a", "strong.occasions AS groups_b"
@@ -139,8 +156,9 @@ def _variant_links(names: DataFrame, records: DataFrame) -> DataFrame:
     return (
         candidates.withColumns(ends)
         .join(shared, ["a", "b"], "left")
-        # A rare last name is evidence in itself; a common one needs a desk that both have used.
-        .where("NOT weak.common OR shared_desks > 0")
+        # A rare last name is evidence in itself. A common one needs a desk that both have used, and
+        # so do different first names, which relatives have too.
+        .where("(NOT weak.common AND weak.first_name = strong.first_name) OR shared_desks > 0")
         .groupBy(F.col("weak.name").alias("src"))
         .agg(F.max(F.struct("shared_desks", "strong.occasions", "strong.name"))["name"].alias("dst"))
     )

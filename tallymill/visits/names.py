@@ -62,7 +62,7 @@ def one_slip_apart(names: DataFrame, text: str, same: Sequence[str]) -> DataFram
     rows = materialize(names.select(identity.alias("id"), F.struct(*names.columns).alias("row")))
     forms = _blanked_forms(rows.select("id", "row.*"), text, same)
     shared = count_by(forms, "key").where("cnt > 1")
-    forms = materialize(join_lookup(forms, shared, "key", "left_semi"))
+    forms = materialize(join_lookup(forms, shared, "key", "left_semi", keys_from=forms))
     one = forms.withColumnsRenamed({"id": "id_a", "blanked": "blanked_a"})
     other = forms.withColumnsRenamed({"id": "id_b", "blanked": "blanked_b"})
     pairs = materialize(
@@ -77,6 +77,18 @@ def one_slip_apart(names: DataFrame, text: str, same: Sequence[str]) -> DataFram
     return pairs
 
 
+def one_swap_apart(names: DataFrame, text: str, same: Sequence[str]) -> DataFrame:
+    """Like :func:`one_slip_apart`, where two neighbouring characters have changed places."""
+    letters = F.xxhash64(F.sort_array(F.split(text, "")), *same).alias("letters")
+    keyed = names.select(letters, F.struct(*names.columns).alias("row"))
+    anagrams = join_lookup(keyed, count_by(keyed, "letters").where("cnt > 1"), "letters", "left_semi", keyed)
+    anagrams = materialize(anagrams)
+    differences = F.zip_with(*(F.split(f"{side}.{text}", "") for side in "ab"), lambda a, b: (a != b).cast("int"))
+    pairs = join_tiled(anagrams.toDF("letters", "a"), anagrams.toDF("letters", "b"), "letters")
+    swapped = F.array_join(differences, "").rlike(r"\A0*110*\z")
+    return pairs.where((F.col(f"a.{text}") < F.col(f"b.{text}")) & swapped).select("a", "b")
+
+
 def similar_visitor_names(lines: DataFrame) -> DataFrame:
     """``visitor_a, visitor_b, visits_a, visits_b`` where only one slip in the last name parts them."""
     parts = select_visits(lines, *(field(part) for part in VISITOR_FIELDS))
