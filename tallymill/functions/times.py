@@ -38,13 +38,20 @@ def parse_time(text: Column, time_mode: TimeMode = "strict") -> Column:
 
 
 def format_time(time: Column, time_mode: TimeMode = "strict") -> Column:
-    """``time`` as reports print it; :func:`parse_time` reads it back in the same mode."""
+    """``time`` as reports print it."""
     check_time_mode(time_mode)
     # date_format would pass through the session's time zone and skip its missing hours.
     printed = F.to_csv(F.struct(time), {"timestampNTZFormat": REPORT_FORMATS[time_mode]})
     return F.when(time.isNotNull(), printed)
 
 
+def parse_report_time(text: Column, time_mode: TimeMode = "strict") -> Column:
+    """Read back what :func:`format_time` printed, also where the year has a sign or five digits."""
+    check_time_mode(time_mode)
+    clock = "$4:$5" if time_mode == "strict" else "$5:$4"
+    return F.regexp_replace(text, r"(\d+)/(\d+)/(\S+) (\d+):(\d+)", f"$3-$1-$2 {clock}").try_cast("timestamp_ntz")
+
+
 def month_start(time: Column) -> Column:
     """The first day of the month of a time or date."""
     return F.trunc(time.cast("date"), "month")

@@ -7,7 +7,7 @@ the sample and are not scaled up, except by :func:`visitee_estimates`.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallymill.functions.times import TimeMode, check_time_mode, format_time, parse_time
+from tallymill.functions.times import TimeMode, check_time_mode, format_time, parse_report_time
 from tallymill.functions.visit_fields import PAIR_ARROW, visitee
 from tallymill.operators.counting import count_by
 from tallymill.operators.ranking import top_k
@@ -35,7 +35,7 @@ def without_spaces() -> Column:
 def _draw(
     visits: DataFrame, columns: list[str], percentage: int, seed: int, id_col: str | None
 ) -> DataFrame:
-    """The named columns of the drawn visits; no others are shuffled or stored."""
+    """The named columns of the drawn visits. The draw is the same whichever are named."""
     if id_col:
         return sample_exact(visits.select(id_col, *columns), percentage, seed, id_col).drop(id_col)
     narrow = visits.select(F.xxhash64("line").alias("digest"), *columns)
@@ -127,7 +127,7 @@ def parse_visitor_report(lines: DataFrame, time_mode: TimeMode = "strict") -> Da
     """``visitor, first_visit, last_visit, visits, line`` of a report that was written earlier."""
     times = ("first_visit", "last_visit")
     columns = split_tsv(lines, visitor="string", **dict.fromkeys(times, "string"), visits="bigint")
-    parsed = (parse_time(F.col(name), time_mode).alias(name) for name in times)
+    parsed = (parse_report_time(F.col(name), time_mode).alias(name) for name in times)
     return columns.select("visitor", *parsed, "visits", "line")
 
 
