@@ -21,7 +21,7 @@ _LINK_ROW = (
 
 def link_table(spark: SparkSession, store: str) -> BatchTable:
     """One row per current crawled line or fetch; ``crawled`` says that the crawl knew its source."""
-    return BatchTable(spark, f"{store}/links", _LINK_ROW, current_rows)
+    return BatchTable(spark, f"{store}/links", _LINK_ROW, current_rows, sort_by="src")
 
 
 def crawled_rows(adjacency: DataFrame) -> DataFrame:
@@ -53,7 +53,8 @@ def _newest_fetches(rows: DataFrame) -> DataFrame:
 def current_rows(rows: DataFrame) -> DataFrame:
     """Of each source's rows, its newest fetch, or all its crawled lines if it has none."""
     newest = materialize(_newest_fetches(rows))
-    kept = join_lookup(rows.where(F.col("fetch_id").isNull()), newest, "src", "left_anti")
+    crawled = rows.where(F.col("fetch_id").isNull())
+    kept = join_lookup(crawled, newest, "src", "left_anti", keys_from=crawled)
     return kept.unionByName(newest)
 
 

@@ -2,7 +2,9 @@
 
 import hashlib
 import json
+import logging
 from collections.abc import Callable, Collection
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,12 +21,24 @@ _FULL_FOLDER_BYTES = 1 << 30
 
 Folders = dict[str, int]
 
+log = logging.getLogger(__name__)
+
+
+class _Receipt(NamedTuple):
+    """A version, the batch that made it, and the size of each of its folders, oldest first."""
+
+    version: int
+    batch: str | None
+    folders: Folders
+
 
 class BatchTable:
     """Write-once Parquet folders, and one small receipt per batch that lists the current ones.
 
     A batch counts only once its receipt exists. A job that stops earlier leaves the table as it
-    was, and a batch that has a receipt is not applied again. One job may write at a time.
+    was, and a batch that has a receipt is skipped, with a warning. Jobs that share a table must
+    therefore not share batch names. One job may write at a time. Receipts are found by number and
+    by marks named after their batches, so they are never listed.
 
     Without ``combine``, batches are appended. With it they are upserted: ``combine`` reduces rows
     that share a key to the current ones, and must not care in which portions it is given them.
@@ -32,7 +46,8 @@ class BatchTable:
 
     A batch is stored beside the earlier ones and combined with them on reading. Folders are folded
     together once they are of like size, so their number stays small and a small change seldom
-    rewrites a large table.
+    rewrites a large table. With ``sort_by``, each file holds one sorted range of that column, so a
+    reader of few keys skips the rest.
     """
 
     def __init__(
@@ -43,6 +58,7 @@ class BatchTable:
         combine: Callable[[DataFrame], DataFrame] | None = None,
         live: str = "true",
         partition_by: str | None = None,
+        sort_by: str | None = None,
     ):
         self._spark = spark
         self._data = Location(spark, path) / "data"
@@ -51,15 +67,17 @@ class BatchTable:
         self._combine = combine
         self._live = live
         self._partition_by = partition_by
+        self._sort_by = sort_by
+        self._known_version = 0
         self._written: dict[str, OwnFolder] = {}
 
     def has(self, batch: str | int) -> bool:
         """Whether the batch has been applied."""
-        return any(self._receipts.matches(f"[0-9]*-{_digest(batch)}.json"))
+        return self._current().batch == str(batch) or self._mark(batch).exists()
 
     def read(self, pick_keys: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
         """The current rows. ``pick_keys`` may drop whole keys before rows are combined."""
-        _, folders = self._current()
+        folders = self._current().folders
         rows = self._scan(folders)
         if pick_keys:
             rows = pick_keys(rows)
@@ -69,9 +87,9 @@ class BatchTable:
 
     def add(self, batch: str | int, rows: DataFrame) -> bool:
         """Append or upsert ``rows``. Returns False, doing nothing, for a batch applied before."""
-        if self.has(batch):
+        if self._skips(batch):
             return False
-        version, folders = self._current()
+        version, _, folders = self._current()
         kept, rows = self._not_due_for_folding(folders), self._conform(rows)
         if kept != folders:
             rows = self._scan(folders.keys() - kept.keys()).unionByName(rows)
@@ -83,24 +101,47 @@ class BatchTable:
 
     def publish(self, batch: str | int, rows: DataFrame) -> bool:
         """Make ``rows`` the whole table. Returns False for a batch applied before."""
-        if self.has(batch):
+        if self._skips(batch):
             return False
-        version, _ = self._current()
-        self._commit(batch, rows, version + 1, {})
+        self._commit(batch, rows, self._current().version + 1, {})
         return True
 
     def outdated_folders(self) -> list[str]:
         """The data folders that no longer count, for their owner to clear while no job writes."""
-        _, folders = self._current()
+        folders = self._current().folders
         return [str(folder) for folder in self._data.matches("load=*") if folder.name not in folders]
 
-    def _current(self) -> tuple[int, Folders]:
-        """The version number, and the size of each current folder from the oldest to the newest."""
-        latest = next(self._receipts.matches("[0-9]*.json"), None)
-        if latest is None:
-            return 0, {}
-        receipt = json.loads(latest.read_text())
-        return receipt["version"], receipt["folders"]
+    def remove_own_outdated_folders(self) -> None:
+        """Remove the folders that this object wrote and that no longer count."""
+        self._remove_own_except(self._current().folders)
+
+    def _remove_own_except(self, folders: Folders) -> None:
+        for name in self._written.keys() - folders.keys():
+            self._written.pop(name).remove()
+
+    def _skips(self, batch: str | int) -> bool:
+        if applied := self.has(batch):
+            log.warning("skipped batch '%s': it was applied to %s before", batch, self._data)
+        return applied
+
+    def _receipt(self, version: int) -> Location:
+        return self._receipts / f"{version:012d}.json"
+
+    def _mark(self, batch: str | int) -> Location:
+        return self._receipts / f"applied/{hashlib.sha256(str(batch).encode()).hexdigest()}"
+
+    def _current(self) -> _Receipt:
+        """The latest receipt, found in growing strides from the last one seen."""
+        version, stride = self._known_version, 1
+        while stride:
+            found = self._receipt(version + stride).exists()
+            version, stride = (version + stride, 2 * stride) if found else (version, stride // 2)
+        self._known_version = version
+        if version:
+            return _Receipt(**json.loads(self._receipt(version).read_text()))
+        if any(self._receipts.matches("[0-9]*-*.json")):
+            raise ValueError(f"{self._receipts} was written by version 0.1; load its input into a new store")
+        return _Receipt(0, None, {})
 
     def _conform(self, rows: DataFrame) -> DataFrame:
         return rows.select(*(F.col(column.name).cast(column.dataType) for column in self._schema))
@@ -125,22 +166,22 @@ class BatchTable:
         rows = self._conform(rows)
         if self._partition_by:
             rows = rows.hint("rebalance", self._partition_by)
+        if self._sort_by:
+            rows = rows.repartitionByRange(self._sort_by).sortWithinPartitions(self._sort_by)
         rows.write.parquet(str(folder), partitionBy=self._partition_by)
-        latest, previous = self._current()
-        if latest != version - 1:
+        previous = self._current()
+        if previous.version != version - 1:
             raise RuntimeError(f"another job wrote to {self._data} meanwhile; apply {batch} again")
-        receipt = {"version": version, "batch": str(batch), "folders": {**kept, folder.name: folder.size()}}
-        (self._receipts / f"{version:012d}-{_digest(batch)}.json").create_text(json.dumps(receipt))
+        # A batch is known by its receipt while that is the latest, and by its mark from then on.
+        if previous.version:
+            self._mark(previous.batch).touch()
+        receipt = _Receipt(version, str(batch), {**kept, folder.name: folder.size()})
+        self._receipt(version).create_text(json.dumps(receipt._asdict()))
         # Readers may still be on the previous version; older folders of this run can go.
-        for name in self._written.keys() - previous.keys():
-            self._written.pop(name).remove()
+        self._remove_own_except(previous.folders)
         self._written[folder.name] = folder
 
 
 def quarantine(spark: SparkSession, store: str, source: str) -> BatchTable:
     """The table in ``store`` for the unusable rows of an input table, each with its ``reason``."""
     return BatchTable(spark, f"{store}/quarantine/{source}", f"{SCHEMAS[source]}, reason string")
-
-
-def _digest(batch: str | int) -> str:
-    return hashlib.sha256(str(batch).encode()).hexdigest()[:32]

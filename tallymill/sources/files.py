@@ -55,6 +55,10 @@ class Location:
         finally:
             stream.close()
 
+    def touch(self) -> None:
+        """Create an empty file, unless there is one."""
+        self._system.createNewFile(self._path)
+
     def create_text(self, text: str) -> None:
         """Create a small file that appears whole or not at all."""
         draft = self.hidden_sibling("draft")

@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from tallymill.links import recrawl
 from tallymill.links.adjacency import link_edges, parse_adjacency
 from tallymill.links.popularity import in_degree, league_in_links, page_flags
-from tallymill.operators.joins import join_lookup
 from tallymill.operators.ranking import rank_below
+from tallymill.operators.screening import pick_by_key
 from tallymill.sources.batch_table import BatchTable
 from tallymill.sources.scratch import materialize
 from tallymill.sources.text import parse_list
@@ -75,8 +75,8 @@ class LeagueRankStream(StreamJob):
 class RecrawlInLinksStream(StreamJob):
     """Keep every page's in-link count current while re-fetches arrive late, twice or out of order.
 
-    A batch looks up the stored links of its own sources only, and stores the difference that it
-    makes to the counts.
+    The links are stored sorted by source, so a batch reads only the parts that hold its own sources.
+    It stores the difference that it makes to the counts.
     """
 
     source = "recrawl_lines"
@@ -97,8 +97,7 @@ class RecrawlInLinksStream(StreamJob):
 
     def save(self, rows: DataFrame, batch: int) -> bool:
         fetched = materialize(rows)
-        sources = fetched.select("src").distinct()
-        before = materialize(self._links.read(lambda links: join_lookup(links, sources, "src")))
+        before = materialize(self._links.read(lambda links: pick_by_key(links, fetched, "src")))
         after = recrawl.current_rows(before.unionByName(fetched))
         # The counts go first: after a stop in between, the links still show what to withdraw.
         self._counts.add(batch, recrawl.in_link_changes(before, after))

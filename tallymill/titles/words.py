@@ -83,6 +83,10 @@ def title_words(titles: DataFrame, rules: WordRules = DEFAULT_RULES) -> DataFram
 
 def word_count(lines: DataFrame, rules: WordRules = DEFAULT_RULES) -> DataFrame:
     """``word, cnt``: how often each word occurs."""
+    if isinstance(rules.stop_words, DataFrame):
+        # Once counted, a frequent word is a single row in the join with a long list.
+        counts = count_by(tokenize(lines.select("line"), rules.delimiters), "word")
+        return drop_stop_words(counts, rules.stop_words)
     return count_by(kept_words(lines.select("line"), rules), "word")
 
 
