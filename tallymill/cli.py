@@ -14,7 +14,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
 from tallymill.functions.times import REPORT_FORMATS
-from tallymill.jobs import batches, links, loads, merges, models, titles, visits
+from tallymill.jobs import batches, imports, links, loads, merges, models, pages, privacy, titles, visits
 from tallymill.plans.catalog import REPORTS
 from tallymill.session import build_session
 from tallymill.sources.files import check_output
@@ -44,23 +44,31 @@ COMMANDS: dict[str, Callable] = {
     "orphan-pages": links.orphan_pages,
     "top-links": links.top_links,
     "league-rank": links.league_rank,
+    "audit-league": links.audit_league,
     "backlink-lines": links.backlink_lines,
     "visit-sample": visits.visit_sample,
     "top-visitor-pairs": visits.top_visitor_pairs,
     "visitor-stats": visits.visitor_stats,
     "title-and-link-batch": batches.title_and_link_batch,
     "visitor-log-batch": batches.visitor_log_batch,
+    "import-text": imports.import_text,
     "load-link-edges": loads.load_link_edges,
     "load-visit-table": loads.load_visit_table,
     "load-visitor-sketches": loads.load_visitor_sketches,
     "write-rejected-lines": loads.write_rejected_lines,
     "write-word-index": loads.write_word_index,
+    "write-autocomplete": pages.write_autocomplete,
+    "merge-duplicate-pages": pages.merge_duplicate_pages,
     "merge-count-files": merges.merge_count_files,
     "merge-titles": merges.merge_titles,
     "merge-crawl": merges.merge_crawl,
     "merge-refetches": merges.merge_refetches,
+    "merge-link-history": merges.merge_link_history,
+    "write-links-as-of": merges.write_links_as_of,
     "merge-visit-corrections": merges.merge_visit_corrections,
     "merge-visitor-stats": merges.merge_visitor_stats,
+    "release-visit-log": privacy.release_visit_log,
+    "purge-visitors": privacy.purge_visitors,
     "train-cancellation-model": models.train_cancellation_model,
     "score-cancellations": models.score_cancellations,
     "segment-visitors": models.segment_visitors,
@@ -92,6 +100,9 @@ _HELP = {
     "batch": "name of this batch; a name that was applied before is not applied again",
     "before": "learn from visits before this date, yyyy-mm-dd",
     "since": "score visits from this date on, yyyy-mm-dd",
+    "time": "the time to read the links as of, yyyy-mm-dd hh:mm",
+    "cut_off": "erase visitors whose visits are all before this date, yyyy-mm-dd",
+    "secret_file": "file with the secret that the pseudonyms depend on",
     "k": "number of segments",
     "replace": "replace an existing output folder, keeping the earlier one beside it",
     "strict": "fail on a bad page id instead of skipping its line",

@@ -16,6 +16,11 @@ def tokens(text: Column, delimiters: str) -> Column:
     return F.regexp_extract_all(text, F.lit(f"[^{escaped}]+"), 0)
 
 
+def plain_title(text: Column, delimiters: str, separator: str = " ") -> Column:
+    """The lower-cased tokens of ``text``, stop words included, joined by ``separator``."""
+    return F.array_join(F.transform(tokens(text, delimiters), F.lower), separator)
+
+
 def trimmed(word: Column) -> Column:
     """``word`` without the spaces and control characters (U+0000 to U+0020) around it."""
     return F.btrim(word, F.lit(_SPACE_AND_CONTROLS))

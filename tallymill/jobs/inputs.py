@@ -4,8 +4,10 @@ import logging
 from collections.abc import Callable
 
 from py4j.protocol import Py4JJavaError
-from pyspark.sql import Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
+from tallymill.functions.expressions import strict_bigint
 from tallymill.links.adjacency import parse_adjacency, rejected_link_lines
 from tallymill.sources.text import TextPath, read_lines, read_list
 from tallymill.titles.words import WordRules
@@ -23,6 +25,18 @@ def read_word_rules(
     )
 
 
+def read_league_lines(spark: SparkSession, path: TextPath, strict: bool) -> DataFrame:
+    """The lines of a league file. Those with a bad page id are counted, or refused if ``strict``."""
+    lines, line = read_lines(spark, path), F.col("line")
+    bad, example = lines.where((line != "") & strict_bigint(line).isNull()).agg(F.count("*"), F.min(line)).first()
+    if bad:
+        message = f"{bad} lines of {path} hold no page id, such as {example!r}"
+        if strict:
+            raise ValueError(message)
+        log.warning(message)
+    return lines
+
+
 def report_skipped(path: TextPath, skipped: Observation, recount: Callable[[], int]) -> int:
     """Log and return the number of unusable lines that a finished job observed.
 

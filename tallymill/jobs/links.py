@@ -4,13 +4,18 @@ Each skips unusable lines, logs their number and returns it. With ``strict``, a
 the job instead.
 """
 
-from pyspark.sql import SparkSession
+import logging
 
-from tallymill.jobs.inputs import LinkFiles
+from pyspark.sql import DataFrame, SparkSession
+
+from tallymill.jobs.inputs import LinkFiles, read_league_lines
 from tallymill.links import editing, popularity
 from tallymill.operators.ranking import sort_by_key
 from tallymill.sources.files import check_output
-from tallymill.sources.text import TextPath, read_list, write_lines, write_tsv
+from tallymill.sources.tables import write_table
+from tallymill.sources.text import TextPath, parse_list, write_lines, write_tsv
+
+log = logging.getLogger(__name__)
 
 
 def orphan_pages(
@@ -65,11 +70,34 @@ def league_rank(
     """
     check_output(spark, output, replace)
     files = LinkFiles(spark, links, strict)
-    ranks = popularity.league_rank(files.adjacency, read_list(spark, league, "page", "bigint"))
+    members = parse_list(read_league_lines(spark, league, strict), "page", "bigint")
+    ranks = popularity.league_rank(files.adjacency, members)
     write_tsv(sort_by_key(ranks, "page"), output, replace)
     return files.report_skipped()
 
 
+def audit_league(
+    spark: SparkSession,
+    links: TextPath,
+    output: str,
+    *,
+    league: TextPath,
+    strict: bool = False,
+    replace: bool = False,
+) -> DataFrame:
+    """Show what becomes of every line of a league file, and log the number of lines per status.
+
+    Writes a Parquet table and returns it.
+    """
+    check_output(spark, output, replace)
+    files = LinkFiles(spark, links, strict)
+    audit = popularity.league_audit(files.adjacency, read_league_lines(spark, league, strict))
+    audit = write_table(audit, output, replace)
+    for status, lines in sorted(audit.groupBy("status").sum("copies").collect()):
+        log.warning("league lines with status %s: %d", status, lines)
+    return audit
+
+
 def backlink_lines(
     spark: SparkSession,
     links: TextPath,

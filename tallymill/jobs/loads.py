@@ -6,14 +6,14 @@ Each load has a batch name. Running it again, also after a stop, adds only what
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallymill.functions.times import month_label
 from tallymill.links.adjacency import numbered_edges, parse_adjacency, rejected_link_lines
 from tallymill.sources.batch_table import BatchTable, quarantine
 from tallymill.sources.files import check_output
 from tallymill.sources.tables import write_table
 from tallymill.titles.pages import word_index
 from tallymill.titles.words import WordRules
-from tallymill.visits.records import TYPED_VISIT, rejected_visit_lines, typed_visits
+from tallymill.visits.archive import VisitArchive
+from tallymill.visits.records import rejected_visit_lines
 from tallymill.visits.traffic import estimate_visitors, visitor_sketches
 
 
@@ -25,7 +25,7 @@ def load_link_edges(link_lines: DataFrame, store: str, *, batch: str) -> DataFra
     """
     spark, adjacency = link_lines.sparkSession, parse_adjacency(link_lines)
     bad_lines = rejected_link_lines(link_lines).where("reason = 'bad_id'")
-    quarantine(spark, store, "link_lines").add(batch, bad_lines)
+    quarantine(spark, store, "link_lines").add(f"edges/{batch}", bad_lines)
     sources = BatchTable(spark, f"{store}/sources", "line_no bigint, src bigint, links int")
     sources.add(batch, adjacency.withColumn("links", F.size("targets")))
     edges = BatchTable(spark, f"{store}/edges", "line_no bigint, link_no int, src bigint, dst bigint")
@@ -39,12 +39,10 @@ def load_visit_table(visit_lines: DataFrame, store: str, *, batch: str) -> DataF
     Visits without a readable time go to the partition "untimed". Returns the stored visits.
     """
     spark = visit_lines.sparkSession
-    quarantine(spark, store, "visit_lines").add(batch, rejected_visit_lines(visit_lines))
-    schema = f"line_no bigint, {TYPED_VISIT}, visit_month string"
-    visits = BatchTable(spark, f"{store}/visits", schema, partition_by="visit_month")
-    month = F.coalesce(month_label(F.col("visit_time")), F.lit("untimed"))
-    visits.add(batch, typed_visits(visit_lines, "line_no").withColumn("visit_month", month))
-    return visits.read()
+    quarantine(spark, store, "visit_lines").add(f"visits/{batch}", rejected_visit_lines(visit_lines))
+    archive = VisitArchive(spark, store)
+    archive.add(batch, visit_lines)
+    return archive.visits().drop("file_date")
 
 
 def load_visitor_sketches(visit_lines: DataFrame, store: str, *, batch: str) -> DataFrame:

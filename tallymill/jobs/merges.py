@@ -1,22 +1,30 @@
 """Upserting batches into stored tables without reading earlier input again.
 
-Each batch has a name and is applied exactly once, however often the job is run or stopped. The
+Each batch has a name and is applied exactly once, however often the job is run or stopped. Jobs
+that share a table put their own name before it, so the same date will do for all of them. The
 result does not depend on how the input is batched or ordered. Every job returns the table's
 current contents.
 """
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallymill.links import recrawl
 from tallymill.links.adjacency import parse_adjacency, rejected_link_lines
+from tallymill.links.history import LinkHistory
 from tallymill.sources.batch_table import BatchTable, quarantine
+from tallymill.sources.scratch import materialize, release, row_count
+from tallymill.sources.tables import write_table
 from tallymill.sources.text import TextPath, read_counts
 from tallymill.titles.words import WordRules, word_count
 from tallymill.visits import corrections
 from tallymill.visits.records import rejected_visit_lines, typed_visits
 from tallymill.visits.reports import SPAN, combine_spans, single_spans
 
+log = logging.getLogger(__name__)
+
 
 def word_totals(spark: SparkSession, store: str) -> BatchTable:
     """The running ``cnt`` per word: ``old_cnt`` from count files plus ``new_cnt`` from titles."""
@@ -32,7 +40,7 @@ def merge_count_files(spark: SparkSession, counts: TextPath, store: str, *, batc
     """Add word<TAB>count files to the stored word totals, taking the words as written."""
     totals = word_totals(spark, store)
     rows = read_counts(spark, counts)
-    totals.add(batch, rows.selectExpr("key AS word", "cnt AS old_cnt", "0 AS new_cnt", "cnt"))
+    totals.add(f"counts/{batch}", rows.selectExpr("key AS word", "cnt AS old_cnt", "0 AS new_cnt", "cnt"))
     return totals.read()
 
 
@@ -47,13 +55,13 @@ def merge_titles(
     """Count the words of a new batch of titles and add them to the stored word totals."""
     totals = word_totals(title_lines.sparkSession, store)
     rows = word_count(title_lines, WordRules.from_lists(delimiter_lines, stop_words))
-    totals.add(batch, rows.selectExpr("word", "0 AS old_cnt", "cnt AS new_cnt", "cnt"))
+    totals.add(f"titles/{batch}", rows.selectExpr("word", "0 AS old_cnt", "cnt AS new_cnt", "cnt"))
     return totals.read()
 
 
 def merge_crawl(link_lines: DataFrame, store: str, *, batch: str) -> DataFrame:
     """Add lines of the first crawl to the stored link table, and quarantine those with a bad id."""
-    spark = link_lines.sparkSession
+    spark, batch = link_lines.sparkSession, f"crawl/{batch}"
     bad_lines = rejected_link_lines(link_lines).where("reason = 'bad_id'")
     quarantine(spark, store, "link_lines").add(batch, bad_lines)
     links = recrawl.link_table(spark, store)
@@ -63,7 +71,7 @@ def merge_crawl(link_lines: DataFrame, store: str, *, batch: str) -> DataFrame:
 
 def merge_refetches(recrawl_lines: DataFrame, store: str, *, batch: str) -> DataFrame:
     """Upsert re-fetched pages into the stored link table, the newest fetch of each page winning."""
-    spark = recrawl_lines.sparkSession
+    spark, batch = recrawl_lines.sparkSession, f"refetches/{batch}"
     bad_lines = rejected_link_lines(recrawl_lines).where("reason = 'bad_id'")
     quarantine(spark, store, "recrawl_lines").add(batch, bad_lines)
     links = recrawl.link_table(spark, store)
@@ -71,12 +79,36 @@ def merge_refetches(recrawl_lines: DataFrame, store: str, *, batch: str) -> Data
     return recrawl.merge_outcomes(links.read())
 
 
+def merge_link_history(
+    recrawl_lines: DataFrame, store: str, *, batch: str, link_lines: DataFrame | None = None
+) -> DataFrame:
+    """Add re-fetches, and with some batch the first crawl, to the stored periods of every link.
+
+    Unusable lines and fetches without a time are skipped, and their number is logged.
+    """
+    lines = recrawl.fetched_rows(parse_adjacency(recrawl_lines)).where(F.isnotnull("fetched_at"))
+    given = recrawl_lines.count()
+    if link_lines is not None:
+        lines, given = lines.union(recrawl.crawled_rows(parse_adjacency(link_lines))), given + link_lines.count()
+    history, lines = LinkHistory(recrawl_lines.sparkSession, store), materialize(lines)
+    history.add(batch, lines)
+    if skipped := given - row_count(lines):
+        log.warning("skipped %d unusable or untimed lines of batch '%s'", skipped, batch)
+    release(lines)
+    return history.periods()
+
+
+def write_links_as_of(spark: SparkSession, store: str, output: str, *, time: str, replace: bool = False) -> DataFrame:
+    """Write the links that the stored history shows for a given time."""
+    return write_table(LinkHistory(spark, store).links_as_of(time), output, replace)
+
+
 def merge_visit_corrections(visit_lines: DataFrame, store: str, *, batch: str) -> DataFrame:
     """Upsert log lines so that each appointment and visitor has one current record.
 
     Invalid rows and those without an appointment are quarantined and replace nothing.
     """
-    spark = visit_lines.sparkSession
+    spark, batch = visit_lines.sparkSession, f"corrections/{batch}"
     unusable = rejected_visit_lines(visit_lines, need_appointment=True)
     quarantine(spark, store, "visit_lines").add(batch, unusable)
     records = BatchTable(spark, f"{store}/records", corrections.RECORD, corrections.current_records)

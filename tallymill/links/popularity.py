@@ -6,6 +6,7 @@ Every link counts, also a repeated one and one from a page to itself.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallymill.functions.expressions import strict_bigint
 from tallymill.links.adjacency import link_edges, page_mentions
 from tallymill.operators.counting import count_by
 from tallymill.operators.joins import fits_broadcast, join_lookup
@@ -36,7 +37,7 @@ def top_links(adjacency: DataFrame, n: int = 10) -> DataFrame:
 def league_edges(edges: DataFrame, league: DataFrame) -> DataFrame:
     """The edges whose target is a ``page`` of the league, wherever they come from."""
     members = league.select(F.col("page").alias("dst")).distinct()
-    return join_lookup(edges, members, "dst", "left_semi").select(*edges.columns)
+    return join_lookup(edges, members, "dst", "left_semi", keys_from=edges).select(*edges.columns)
 
 
 def league_in_links(adjacency: DataFrame, members: DataFrame) -> DataFrame:
@@ -62,6 +63,27 @@ def league_rank(adjacency: DataFrame, league: DataFrame) -> DataFrame:
     return rank_below(counts, "in_links", name="league_rank").drop("in_links")
 
 
+def league_audit(adjacency: DataFrame, league_lines: DataFrame) -> DataFrame:
+    """``line, copies, page, status, repeated``: what becomes of each different line of a league file.
+
+    Only a page that is ``ranked`` gets a league rank. The others are an ``orphan`` or ``unknown``, and
+    a line without a page is ``blank`` or a ``bad_id``. ``repeated`` marks a page listed more than once.
+    """
+    lines = count_by(league_lines, F.coalesce("line", F.lit("")).alias("line"), name="copies")
+    lines = materialize(lines.withColumn("page", strict_bigint(F.col("line"))))
+    listed = lines.groupBy("page").agg((F.sum("copies") > 1).alias("repeated"))
+    status = (
+        F.when(F.col("line") == "", "blank")
+        .when(F.isnull("page"), "bad_id")
+        .when(F.col("has_inlink"), "ranked")
+        .when(~F.col("has_inlink"), "orphan")
+        .otherwise("unknown")
+    )
+    return join_lookup(lines, listed.join(page_flags(adjacency), "page", "left"), "page", "left").select(
+        "line", "copies", "page", status.alias("status"), F.expr("repeated IS TRUE AS repeated")
+    )
+
+
 def popularity_rank_all(adjacency: DataFrame) -> DataFrame:
     """``page, in_links, rank_below``: the league rank with all linked-to pages as the league."""
     return rank_below(in_degree(link_edges(adjacency), "in_links"), "in_links", name="rank_below")

@@ -1,27 +1,11 @@
-"""Finding the ready-made reports, and their SQL, by name."""
+"""Finding the ready-made reports by name."""
 
 import inspect
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallymill.plans import (
-    batches,
-    batches_sql,
-    graph,
-    graph_sql,
-    links,
-    links_sql,
-    models,
-    steps,
-    steps_sql,
-    streams,
-    streams_sql,
-    titles,
-    titles_sql,
-    visits,
-    visits_sql,
-)
+from tallymill.plans import batches, graph, links, models, steps, streams, titles, visits
 
 Report = Callable[[SparkSession, str], DataFrame]
 
@@ -31,10 +15,3 @@ REPORTS: dict[str, Report] = {
     for name, member in vars(module).items()
     if inspect.isfunction(member) and member.__module__ == module.__name__ and name[0] != "_"
 }
-
-REPORT_SQL: dict[str, str] = {
-    name: getattr(module, name.upper())
-    for name, report in REPORTS.items()
-    for module in (titles_sql, links_sql, graph_sql, visits_sql, batches_sql, streams_sql, steps_sql)
-    if module.__name__ == f"{report.__module__}_sql" and hasattr(module, name.upper())
-}

@@ -41,9 +41,6 @@ class DataFolder:
     def table(self, name: str) -> DataFrame:
         return read_table(self._spark, f"{self._path}/{name}.parquet", name)
 
-    def size(self, name: str) -> int:
-        return Location(self._spark, f"{self._path}/{name}.parquet").size()
-
     @property
     def titles(self) -> DataFrame:
         return self.table("title_lines")
@@ -69,8 +66,9 @@ class DataFolder:
 
     def as_text(self, name: str) -> TextFolder:
         """Export a table's lines, unchanged, as the text files that they once were."""
-        folder = text_output(self._spark, name)
-        write_lines(self.table(name).withColumnRenamed("word", "line"), folder)
+        folder, rows = text_output(self._spark, name), self.table(name).withColumnRenamed("word", "line")
+        # Every line of the league is accounted for, so a missing one is written as a blank.
+        write_lines(rows.fillna("") if name == "league_lines" else rows, folder)
         return folder
 
     def as_texts(self, *names: str) -> list[TextFolder]:

@@ -122,3 +122,10 @@ spans AS (
   SELECT visitor, min(visit_time) FILTER (NOT cancelled) AS first_visit,
          max(visit_time) FILTER (NOT cancelled) AS last_visit, count(*) AS visits
   FROM visits GROUP BY visitor HAVING first_visit IS NOT NULL)"""
+
+# Needs WORDS_BY_LISTED_DELIMITERS and LINKS.
+WORDED_PAGES = """
+worded_pages AS (
+  SELECT page_id, title_words, coalesce(in_links, 0) AS in_links
+  FROM (SELECT page_id, list(word ORDER BY place) AS title_words FROM tokens GROUP BY page_id)
+  LEFT JOIN in_degrees ON page = page_id)"""

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tallymill.jobs import links as jobs
-from tallymill.jobs import loads, merges
+from tallymill.jobs import loads, merges, pages
 from tallymill.links import editing, popularity, recrawl, similarity
 from tallymill.links.adjacency import parse_adjacency
 from tallymill.plans.folder import DataFolder
@@ -104,3 +104,25 @@ def recrawl_popularity_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 def page_change_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often a re-fetch of each page finds other links than the one before."""
     return recrawl.change_rates(parse_adjacency(DataFolder(spark, data_dir).table("recrawl_lines")))
+
+
+def league_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What becomes of every line of the league file."""
+    links, league = DataFolder(spark, data_dir).as_texts("link_lines", "league_lines")
+    return jobs.audit_league(spark, links, scratch_path(spark, "league_audit"), league=league)
+
+
+def duplicate_page_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The link graph once pages with the same title words are folded into the most linked one."""
+    data, output = DataFolder(spark, data_dir), scratch_path(spark, "merged_pages")
+    delimiters = data.table("delimiter_lines")
+    return pages.merge_duplicate_pages(data.titles, data.table("link_lines"), output, delimiter_lines=delimiters)
+
+
+def link_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The periods in which each link existed, merged batch by batch."""
+    data, store = DataFolder(spark, data_dir), scratch_path(spark, "link_history")
+    crawl = data.table("link_lines")
+    for batch, fetches in data.deliveries("recrawl_lines").items():
+        periods, crawl = merges.merge_link_history(fetches, store, batch=batch, link_lines=crawl), None
+    return periods

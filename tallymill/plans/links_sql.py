@@ -1,6 +1,6 @@
 """The link reports as DuckDB SQL."""
 
-from tallymill.plans.folder_sql import LEAGUE, LINKS, RECRAWL
+from tallymill.plans.folder_sql import LEAGUE, LINKS, RECRAWL, WORDED_PAGES, WORDS_BY_LISTED_DELIMITERS
 
 ORPHAN_PAGES = f"WITH {LINKS} SELECT src AS page FROM adjacency EXCEPT SELECT dst FROM edges"
 
@@ -93,3 +93,40 @@ compared AS (
 SELECT src AS page, count(*) AS fetches, count(*) FILTER (differs) AS changes,
        avg(differs::INT) AS change_rate, max(fetched_at) FILTER (differs) AS last_change
 FROM compared GROUP BY src HAVING count(*) > 1"""
+
+LEAGUE_FILE_AUDIT = f"""
+WITH {LINKS},
+listed AS (
+  SELECT *, CASE WHEN regexp_full_match(line, '[+-]?[0-9]+') THEN TRY_CAST(line AS BIGINT) END AS page
+  FROM (SELECT coalesce(line, '') AS line, count(*) AS copies FROM league_lines GROUP BY 1))
+SELECT line, copies, page,
+       CASE WHEN line = '' THEN 'blank' WHEN page IS NULL THEN 'bad_id'
+            WHEN page IN (SELECT dst FROM edges) THEN 'ranked'
+            WHEN page IN (SELECT src FROM adjacency) THEN 'orphan' ELSE 'unknown' END AS status,
+       page IS NOT NULL AND sum(copies) OVER (PARTITION BY page) > 1 AS repeated
+FROM listed"""
+
+DUPLICATE_PAGE_MERGE = f"""
+WITH {WORDS_BY_LISTED_DELIMITERS}, {LINKS}, {WORDED_PAGES},
+survivors AS (
+  SELECT page_id, first(page_id) OVER (PARTITION BY title_words ORDER BY in_links DESC, page_id DESC) AS heir
+  FROM worded_pages)
+SELECT coalesce(a.heir, src) AS src, coalesce(b.heir, dst) AS dst, count(*) AS links,
+       count(*) FILTER (a.heir <> edges.src OR b.heir <> edges.dst) AS redirected
+FROM edges LEFT JOIN survivors a ON a.page_id = src LEFT JOIN survivors b ON b.page_id = dst GROUP BY 1, 2"""
+
+LINK_HISTORY = f"""
+WITH {LINKS}, {RECRAWL},
+lists AS (
+  SELECT src, NULL::TIMESTAMP AS seen, flatten(list(targets)) AS targets FROM adjacency GROUP BY src
+  UNION ALL
+  SELECT src, fetched_at, arg_max(targets, fetch_id) FROM fetches WHERE fetched_at IS NOT NULL GROUP BY 1, 2),
+versions AS (
+  SELECT *, row_number() OVER by_time AS version, lead(seen) OVER by_time AS ended
+  FROM lists WINDOW by_time AS (PARTITION BY src ORDER BY seen NULLS FIRST)),
+runs AS (
+  SELECT *, version - row_number() OVER (PARTITION BY src, dst ORDER BY version) AS run
+  FROM (SELECT DISTINCT src, version, seen, ended, unnest(targets) AS dst FROM versions))
+SELECT src, dst, (row_number() OVER (PARTITION BY src, dst ORDER BY run))::INT AS period_no,
+       first(seen ORDER BY version) AS valid_from, last(ended ORDER BY version) AS valid_to
+FROM runs GROUP BY src, dst, run"""

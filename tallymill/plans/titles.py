@@ -4,13 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallymill.jobs import loads, merges
 from tallymill.jobs import titles as jobs
-from tallymill.operators.joins import spread
+from tallymill.jobs.pages import write_autocomplete
 from tallymill.plans.folder import DataFolder, text_output
 from tallymill.sources.scratch import materialize, scratch_path
 from tallymill.sources.text import read_tsv
-from tallymill.titles import pages, phrases, vocabulary, words
-
-_ROW_GROUP_BYTES = 128 << 20
+from tallymill.titles import pages, phrases, search, vocabulary, words
 
 
 def word_count(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -105,9 +103,18 @@ def word_link_popularity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def document_top_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten most frequent words in the documents of each language."""
-    data = DataFolder(spark, data_dir)
-    documents = data.table("documents")
-    # Long texts are costly per byte, and a small table may be a single unsplittable row group.
-    if data.size("documents") < _ROW_GROUP_BYTES:
-        documents = spread(documents, "doc_id")
+    documents = DataFolder(spark, data_dir).table("documents")
     return words.top_words_by(documents.withColumnRenamed("text", "line"), "lang")
+
+
+def title_autocomplete(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each typed beginning of a title, the ten most linked pages."""
+    data, output = DataFolder(spark, data_dir), scratch_path(spark, "autocomplete")
+    delimiters = data.table("delimiter_lines")
+    return write_autocomplete(data.titles, data.table("link_lines"), output, delimiter_lines=delimiters)
+
+
+def orphan_adopters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each orphan, the five linked-to pages with the most similar titles, to link it from."""
+    data = DataFolder(spark, data_dir)
+    return search.orphan_adopters(data.titles, data.adjacency, data.word_rules())

@@ -7,6 +7,7 @@ from tallymill.plans.folder_sql import (
     LISTED_WORDS,
     STATS,
     STORED_COUNTS,
+    WORDED_PAGES,
     WORDS_BY_LISTED_DELIMITERS,
 )
 
@@ -83,3 +84,31 @@ WITH {DOCUMENT_WORDS}
 SELECT lang, word, count(*) AS cnt,
        (row_number() OVER (PARTITION BY lang ORDER BY count(*) DESC, word DESC))::INT AS place
 FROM (SELECT lang, word FROM words) GROUP BY lang, word QUALIFY place <= 10"""
+
+TITLE_AUTOCOMPLETE = f"""
+WITH RECURSIVE {WORDS_BY_LISTED_DELIMITERS}, {LINKS}, {WORDED_PAGES},
+beginnings AS (
+  SELECT page_id, in_links, array_to_string(title_words, ' ') AS text, 0 AS length, 11::BIGINT AS pages
+  FROM worded_pages
+  UNION ALL
+  SELECT page_id, in_links, text, length + 1, count(*) OVER (PARTITION BY left(text, length + 1))
+  FROM beginnings WHERE pages > 10 AND length(text) > length)
+SELECT left(text, length) AS typed, pages, list(page_id ORDER BY in_links DESC, page_id DESC)[:10] AS top_pages
+FROM beginnings WHERE length > 0 GROUP BY typed, pages"""
+
+ORPHAN_ADOPTERS = f"""
+WITH {LISTED_WORDS}, {LINKS},
+weighted AS (
+  SELECT *, ln((SELECT count(*) FROM title_lines) / count(*) OVER (PARTITION BY word)) AS weight
+  FROM (SELECT DISTINCT page_id, word FROM words)),
+vectors AS (
+  SELECT page_id, word, weight / sqrt(sum(weight * weight) OVER (PARTITION BY page_id)) AS weight,
+         page_id IN (SELECT dst FROM edges) AS linked
+  FROM weighted WHERE weight > 0),
+cosines AS (
+  SELECT o.page_id AS page, c.page_id AS adopter, sum(o.weight * c.weight) AS similarity
+  FROM vectors o JOIN vectors c USING (word)
+  WHERE c.linked AND NOT o.linked AND o.page_id IN (SELECT src FROM adjacency) GROUP BY ALL)
+SELECT page, (row_number() OVER (PARTITION BY page ORDER BY round(similarity, 9) DESC, adopter DESC))::INT
+         AS place, adopter, similarity
+FROM cosines QUALIFY place <= 5"""

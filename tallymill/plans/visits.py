@@ -2,12 +2,15 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallymill.jobs import loads, merges
+from tallymill.jobs import loads, merges, privacy
 from tallymill.jobs import visits as jobs
 from tallymill.plans.folder import DataFolder, text_output
 from tallymill.sources.scratch import scratch_path
 from tallymill.sources.text import read_lines, read_tsv
 from tallymill.visits import company, names, quality, records, reports, returns, stays, traffic, visitees
+from tallymill.visits.archive import VisitArchive
+
+RETENTION_CUT_OFF = "2024-01-01"
 
 
 def visit_sample(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -160,3 +163,19 @@ def visitor_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
 def similar_visitor_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pairs of visitor names that differ by one typing slip in the last name."""
     return names.similar_visitor_names(DataFolder(spark, data_dir).visit_lines)
+
+
+def visit_log_release(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A preview of the publishable log for those who hold the original, with each row's line number.
+
+    Its pseudonyms rest on no real secret. The release-visit-log command makes the copy to hand out.
+    """
+    return privacy.write_release(DataFolder(spark, data_dir).visit_lines, scratch_path(spark, "release"), b"preview")
+
+
+def visitor_retention_purge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The monthly visits left in the stored table once the visitors not seen since 2023 are erased."""
+    archive = VisitArchive(spark, scratch_path(spark, "visit_archive"))
+    archive.add("log", DataFolder(spark, data_dir).visit_lines)
+    archive.purge(RETENTION_CUT_OFF)
+    return archive.monthly_visits()

@@ -183,3 +183,26 @@ compared AS (
 SELECT DISTINCT visitor_a, visitor_b, visits_a, visits_b FROM compared
 WHERE left(x, i) = left(y, i)
   AND (substr(x, i + 2) IN (substr(y, i + 1), substr(y, i + 2)) OR substr(x, i + 1) = substr(y, i + 2))"""
+
+VISITOR_RETENTION_PURGE = f"""
+WITH {VISITS},
+dated AS (SELECT visitor, visitee, coalesce(visit_time::DATE, file_date) AS day FROM visits),
+judged AS (SELECT *, max(day) OVER (PARTITION BY visitor) >= '2024-01-01' AS stays FROM dated)
+SELECT CASE WHEN stays THEN visitor END AS visitor, visitee, date_trunc('month', day)::DATE AS visit_month,
+       count(*) AS visits
+FROM judged GROUP BY ALL"""
+
+# The release with names in place of its pseudonyms, which depend on a secret.
+RELEASED_DETAILS = f"""
+WITH {VISITS},
+by_day AS (
+  SELECT line_no, visitor, visitee, strftime(visit_time, '%Y-%m-%d') AS day, day[:7] AS month,
+         count(DISTINCT visitor) OVER (PARTITION BY visitee, visit_time::DATE) >= 5 AS daily
+  FROM visits WHERE visit_time IS NOT NULL),
+by_month AS (
+  SELECT *, daily OR count(DISTINCT visitor) OVER (PARTITION BY daily, visitee, month) >= 5 AS named
+  FROM by_day)
+SELECT line_no, visitor, CASE WHEN named THEN visitee END AS visitee,
+       CASE WHEN daily THEN day
+            WHEN named OR count(DISTINCT visitor) OVER (PARTITION BY named, month) >= 5 THEN month END AS period
+FROM by_month"""

@@ -2,11 +2,13 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallymill.functions.expressions import computed_once, strict_bigint
+from tallymill.operators.joins import join_lookup
 from tallymill.sources.files import output_folder
+from tallymill.sources.scratch import materialize
 
 _BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 
@@ -40,6 +42,22 @@ def read_lines(spark: SparkSession, path: TextPath) -> DataFrame:
     return spark.read.text(str(path), lineSep=_terminator(path)).toDF("line")
 
 
+def read_numbered_lines(spark: SparkSession, path: TextPath) -> DataFrame:
+    """``line_no, path, line`` of all files at or below ``path``, numbered from 1 in path order.
+
+    The lines are not sorted. A task reads each split of a file in order, so a line's number follows
+    from its place in its split and the sizes of the splits before.
+    """
+    text = spark.read.text(str(path), lineSep=_terminator(path), recursiveFileLookup=True)
+    split = F.struct("_metadata.file_path", "_metadata.file_block_start")
+    lines = materialize(text.select(split, F.monotonically_increasing_id(), "value").toDF("split", "place", "line"))
+    splits = lines.groupBy("split").agg(F.count("*").alias("lines"), F.max("place").alias("last_place"))
+    named = splits.withColumn("path", F.url_decode(F.replace("split.file_path", F.lit("+"), F.lit("%2B"))))
+    last_number = F.sum("lines").over(Window.orderBy("path", "split.file_block_start"))
+    shifts = named.select("split", "path", (last_number - F.col("last_place")).alias("shift"))
+    return join_lookup(lines, shifts, "split").selectExpr("place + shift AS line_no", "path", "line")
+
+
 def parse_list(lines: DataFrame, name: str, dtype: str = "string") -> DataFrame:
     """One ``name`` value per line that is wholly a ``string`` or a ``bigint``."""
     return lines.select(_typed(F.col("line"), dtype).alias(name)).where(F.col(name).isNotNull())

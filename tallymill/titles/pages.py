@@ -17,6 +17,12 @@ def word_index(
     return sorted_blocks(title_words(titles, rules), "word", "page_id", block_size, "pages")
 
 
+def with_in_links(titles: DataFrame, adjacency: DataFrame) -> DataFrame:
+    """``page_id, in_links, line`` for every title."""
+    counts = in_degree(link_edges(adjacency), "in_links").withColumnRenamed("page", "page_id")
+    return titles.join(counts, "page_id", "left").select("page_id", or_zero("in_links"), "line")
+
+
 def word_link_popularity(
     titles: DataFrame, adjacency: DataFrame, rules: WordRules = DEFAULT_RULES
 ) -> DataFrame:
@@ -24,10 +30,8 @@ def word_link_popularity(
 
     Titles meet their in-link counts one to one, before they are cut into words.
     """
-    counts = in_degree(link_edges(adjacency), "in_links").withColumnRenamed("page", "page_id")
-    linked = titles.join(counts, "page_id", "left").select("page_id", or_zero("in_links"), "line")
     return (
-        title_words(linked, rules)
+        title_words(with_in_links(titles, adjacency), rules)
         .groupBy("word")
         .agg(
             F.count("*").alias("pages"),
