@@ -1,13 +1,15 @@
 import os
 from contextlib import ExitStack
+from types import SimpleNamespace
 
 import pytest
 
 from tallymill.session import build_session
+from tallymill.sources import scratch
 from tallymill.sources.files import Location
 from tallymill.sources.scratch import release_all
 from tests.messy import messy_tables
-from tests.support import Stopped, paths_for_large_input, setting, write_tables
+from tests.support import Stopped, paths_for_large_input, physical_plan, setting, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -79,3 +81,18 @@ def stops_once_per_receipt(monkeypatch):
         create(receipt, text)
 
     monkeypatch.setattr(Location, "create_text", create_at_second_attempt)
+
+
+@pytest.fixture
+def stored_tables(monkeypatch) -> list[SimpleNamespace]:
+    """What is known of each intermediate table that a test stores, in the order of storing."""
+    tables, store = [], scratch._store
+
+    def store_and_record(rows, folder):
+        plan, table = physical_plan(rows), store(rows, folder)
+        sizes = {"rows": scratch.row_count(table), "bytes": scratch.memory_bytes(table)}
+        tables.append(SimpleNamespace(columns=rows.columns, plan=plan, folder=folder, **sizes))
+        return table
+
+    monkeypatch.setattr(scratch, "_store", store_and_record)
+    return tables

@@ -12,8 +12,8 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame, SparkSession
 
-from tallymill.graph import chains
-from tallymill.operators import joins, overlap, sampling
+from tallymill.graph import chains, traversal, triangles
+from tallymill.operators import closest, joins, overlap, sampling, voting
 from tallymill.sources.tables import SCHEMAS
 from tallymill.titles import words
 from tallymill.visits import names
@@ -57,6 +57,8 @@ def paths_for_large_input(spark: SparkSession) -> Iterator[None]:
         pytest.MonkeyPatch.context() as patch,
     ):
         patch.setattr(chains, "STEPS_BEFORE_LEAPS", 1)
+        patch.setattr(closest, "BLOCK_MEMBERS", 4)
+        patch.setattr(closest, "MAX_CARRIED_GROUPS", 4)
         patch.setattr(joins, "HOT_KEY_ROWS", 4)
         patch.setattr(joins, "TILE_ROWS", 5)
         patch.setattr(names, "MAX_BLANKS", 3)
@@ -64,10 +66,32 @@ def paths_for_large_input(spark: SparkSession) -> Iterator[None]:
         patch.setattr(overlap, "FLAGGED_GROUPS", 2)
         patch.setattr(sampling, "COPIES_PER_CHUNK", 7)
         patch.setattr(sampling, "MAX_ROWS_AT_CUT", 1)
+        patch.setattr(traversal, "MIN_IDLE_PAGES", 1)
+        patch.setattr(triangles, "IDS_PER_BLOCK", 6)
+        patch.setattr(triangles, "SHORT_LIST", 2)
+        patch.setattr(voting, "FIRST_DEPTH_PER_PLACE", 1)
         patch.setattr(words, "MAX_INLINE_STOP_WORDS", 2)
         yield
 
 
+def physical_plan(rows: DataFrame) -> str:
+    return rows._jdf.queryExecution().executedPlan().toString()
+
+
+def measured(rows: DataFrame, node: str, metric: str) -> int:
+    """Compute ``rows``, and add up a metric over the nodes of their plan whose name starts with ``node``."""
+    with setting(rows.sparkSession, "spark.sql.adaptive.enabled", "false"):
+        execution = rows.select("*")._jdf.queryExecution()
+        execution.toRdd().count()
+    total, waiting = 0, [execution.executedPlan()]
+    while waiting:
+        plan = waiting.pop()
+        waiting += [plan.children().apply(number) for number in range(plan.children().size())]
+        if plan.nodeName().startswith(node):
+            total += plan.metrics().apply(metric).value()
+    return total
+
+
 def run_cases(request: pytest.FixtureRequest, compute: Callable[[str], object]) -> dict[str, Future]:
     """Compute, side by side, the case ``name`` of each selected test that uses the calling fixture.
 

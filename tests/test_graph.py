@@ -11,11 +11,21 @@ from pyspark.sql import functions as F
 from tallymill.graph import components, paths, scores
 from tallymill.graph.cores import link_core
 from tallymill.graph.traversal import LinkIndex
+from tallymill.graph.triangles import page_triangles
 from tallymill.links.adjacency import parse_adjacency
 from tallymill.plans import graph as reports
 from tallymill.plans.folder_sql import LINKS
 from tallymill.sources.scratch import materialize
-from tests.support import ask, assert_rows, lines_of, paths_for_large_input, rows, run_cases, table_of
+from tests.support import (
+    ask,
+    assert_rows,
+    lines_of,
+    measured,
+    paths_for_large_input,
+    rows,
+    run_cases,
+    table_of,
+)
 
 
 class Graph:
@@ -93,6 +103,32 @@ def cores(graph: Graph):
         left, k = left - weak, k + (not weak)
 
 
+def hubs(graph: Graph):
+    place = {page: i for i, page in enumerate(graph.pages)}
+    links, hub = np.zeros((len(place), len(place))), np.ones(len(place))
+    for src, dst in graph.edges:
+        links[place[src], place[dst]] += 1
+    for _ in range(20):
+        authority = hub @ links / ((hub @ links).sum() or 1)
+        hub = links @ authority / ((links @ authority).sum() or 1)
+    return zip(graph.pages, hub, authority)
+
+
+def communities(graph: Graph):
+    labels = {page: page for page in graph.pages}
+    for _ in range(10):
+        polls = {page: Counter(labels[voter] for voter in graph.neighbours[page] | {page}) for page in labels}
+        labels = {page: max(zip(poll.values(), poll))[1] for page, poll in polls.items()}
+    sizes = Counter(labels.values())
+    return [(page, label, sizes[label]) for page, label in labels.items()]
+
+
+def triangles(graph: Graph):
+    for page, around in graph.neighbours.items():
+        closed = sum(len(around & graph.neighbours[other]) for other in around)
+        yield page, len(around), closed // 2, closed / max(len(around) * (len(around) - 1), 1)
+
+
 def chain(start: int, length: int) -> list[list[int]]:
     return [[page, page + 1] for page in range(start, start + length)]
 
@@ -130,6 +166,9 @@ def run_algorithms(spark, request, graph: Graph):
         "click_distance": lambda adjacency: paths.click_distance(adjacency, league),
         "cascade": paths.orphan_cascade,
         "cores": link_core,
+        "hubs": scores.hubs_and_authorities,
+        "communities": components.link_communities,
+        "triangles": page_triangles,
     }
     return run_cases(request, lambda name: materialize(algorithms[name](graph.adjacency(spark))))
 
@@ -141,6 +180,9 @@ DEFINITIONS = {
     "click_distance": lambda graph: click_distances(graph, league_of(graph)),
     "cascade": cascade,
     "cores": cores,
+    "hubs": hubs,
+    "communities": communities,
+    "triangles": triangles,
 }
 
 
@@ -176,13 +218,36 @@ def test_matches_its_definition(solved, name):
         assert sum(score for _, score in rows(results[name].result())) == pytest.approx(1)
 
 
-@pytest.mark.parametrize("name", [name for name in DEFINITIONS if name != "page_rank"])
+@pytest.mark.parametrize("name", ["islands", "strong_components", "click_distance", "cascade", "cores"])
 def test_long_chains_and_rings_take_few_steps(solved_long_ways, name):
     results, tables_written = solved_long_ways
     assert_rows(results[name].result(), DEFINITIONS[name](long_ways()))
     assert tables_written < 80 * len(results)
 
 
+def test_late_steps_down_a_ladder_write_only_the_pages_that_they_touch(spark, stored_tables):
+    shallow = [[page, page + 1] for page in range(1_000, 13_000, 2)]
+    graph = Graph([*shallow, *([page, page + 1, page + 2] for page in range(12))])
+    assert_rows(paths.orphan_cascade(graph.adjacency(spark)), cascade(graph))
+    states = [table.rows for table in stored_tables if "waiting" in table.columns]
+    assert len(states) > 12 and max(states[2:-1]) < 20
+
+
+def test_a_loop_leaves_no_tables_but_its_result(spark, as_if_huge, stored_tables):
+    links = table_of(spark, map(tuple, chain(0, 20)), "src bigint, dst bigint")
+    assert components.connected_labels(spark.range(21).toDF("page"), links).select("label").distinct().count() == 1
+    assert len(stored_tables) > 5 and sum(table.folder.exists() for table in stored_tables) == 1
+
+
+def test_the_lists_of_a_link_farm_are_not_copied_once_per_link(spark, configure, stored_tables):
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    pages = 400
+    counted = page_triangles(spark.range(pages).selectExpr("id AS src", "sequence(0L, id) AS targets"))
+    assert rows(counted.drop("page").distinct()) == [(pages - 1, (pages - 1) * (pages - 2) // 2, 1.0)]
+    moved = measured(counted, "Exchange", "dataSize") + sum(table.bytes for table in stored_tables)
+    assert moved < 0.1 * 8 * pages**3 / 3
+
+
 def test_a_hot_source_is_split_and_links_are_not_shuffled_again(spark):
     links = spark.range(90_000).selectExpr("if(id % 2 = 0, 0, id) AS src", "id AS dst")
     with LinkIndex(links) as index:

@@ -1,13 +1,14 @@
 """The text jobs, run through the command line. All titles, links and visitors are made up."""
 
 from collections import Counter
+from datetime import date
 
 import pytest
 
 from tallymill.cli import COMMANDS, build_parser, run
 from tallymill.jobs import links as link_jobs
 from tallymill.jobs import titles as title_jobs
-from tests.support import rows, text_file, visit, written_files, written_lines
+from tests.support import rows, text_file, visit, write_tables, written_files, written_lines
 
 TITLES = [
     "The_Lord_of_the_Rings",
@@ -262,3 +263,35 @@ def test_table_and_stream_commands_read_parquet(spark, command, messy, tmp_path,
     league = f"{messy}/league_lines.parquet"
     assert command("stream-league-rank", tmp_path / "arrivals", out, "--league-lines", league) == 0
     assert {"edges", "sources", "quarantine", "ranking"} <= {folder.name for folder in out.iterdir()}
+
+
+def test_bad_league_ids_are_counted_or_refused(command, links, tmp_path, out, caplog):
+    league = text_file(tmp_path / "league", ["3", "03", "", "1", "#4", "4x", "99"])
+    assert command("league-rank", links, out, "--league", league) == 0
+    assert f"2 lines of {league} hold no page id" in caplog.text
+    assert command("audit-league", links, tmp_path / "audit", "--league", league, "--strict") == 1
+    assert command("audit-league", links, tmp_path / "audit", "--league", league) == 0
+    counts = {"bad_id": 2, "blank": 1, "orphan": 1, "ranked": 2, "unknown": 1}
+    assert all(f"status {status}: {lines}" in caplog.text for status, lines in counts.items())
+
+
+def test_imported_text_feeds_the_table_commands(spark, command, titles, links, log, tmp_path, out):
+    day = tmp_path / "logs" / "desk=north"
+    day.mkdir(parents=True)
+    text_file(day / "2010-06-01.txt", LOG)
+    assert command("import-text", out, "--titles", titles, "--links", links, "--log", tmp_path / "logs") == 0
+    assert command("import-text", out, "--titles", titles) == 1
+    assert command("import-text", tmp_path / "undated", "--log", log) == 1
+    first_visit = rows(spark.read.parquet(str(out / "visit_lines.parquet")))[0]
+    assert first_visit == (1, "north", date(2010, 6, 1), LOG[0])
+    assert command("load-visit-table", out / "visit_lines.parquet", tmp_path / "store", "--batch", "one") == 0
+    assert command("report", "orphan_report", out, tmp_path / "orphans") == 0
+    assert rows(spark.read.parquet(str(tmp_path / "orphans")))[0][:2] == (1, TITLES[0])
+
+
+def test_merged_pages_give_redirects_and_link_lines(spark, command, tmp_path, out):
+    titles = [(1, "War_and_Peace"), (2, "war and peace!"), (3, "WAR-AND-PEACE"), (4, None), (5, "")]
+    tables = write_tables(tmp_path / "in", title_lines=titles, link_lines=[(1, "1: 4 2 5"), (2, "4: 3 2"), (3, "3:")])
+    command("merge-duplicate-pages", f"{tables}/title_lines.parquet", f"{tables}/link_lines.parquet", out)
+    assert rows(spark.read.parquet(str(out / "redirects"))) == [(1, 2), (3, 2)]
+    assert sorted(written_lines(out / "links")) == ["2:", "2: 4 2 5", "4: 2 2"]

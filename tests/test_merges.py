@@ -1,15 +1,19 @@
 """Loads and merges give the same tables however they are batched, repeated or interrupted."""
 
 from contextlib import suppress
+from datetime import date
 
 import pytest
 
 from tallymill.jobs import loads, merges
+from tallymill.links.adjacency import distinct_links
+from tallymill.links.history import LinkHistory
 from tallymill.plans import links_sql, titles_sql, visits_sql
 from tallymill.plans.batches_sql import REJECTED_LINES
 from tallymill.plans.folder import DataFolder
 from tallymill.sources.batch_table import quarantine
-from tests.support import Stopped, ask, assert_matches_sql, rows
+from tallymill.sources.tables import SCHEMAS
+from tests.support import Stopped, ask, assert_matches_sql, rows, table_of
 
 
 @pytest.fixture
@@ -47,13 +51,38 @@ def test_visit_load_splits_by_month_and_loses_no_row(spark, messy, data, store,
     assert rows(set_aside) == rows(data.visit_lines.join(visits, "line_no", "left_anti"))
 
 
-def test_word_totals(spark, messy, data, store, stops_once_per_receipt):
+def test_both_word_merges_apply_under_one_name(spark, messy, data, store, stops_once_per_receipt):
     counts = data.as_text("count_lines")
-    insist(merges.merge_titles, data.titles, store, batch="titles", **data.word_lists)
-    totals = insist(merges.merge_count_files, spark, counts, store, batch="counts")
+    insist(merges.merge_titles, data.titles, store, batch="2024-11-04", **data.word_lists)
+    totals = insist(merges.merge_count_files, spark, counts, store, batch="2024-11-04")
     assert_matches_sql(totals, messy, titles_sql.WORD_COUNT_MERGE)
 
 
+def test_both_link_merges_apply_under_one_name_and_a_repeat_is_logged(spark, store, caplog):
+    merges.merge_crawl(table_of(spark, [(1, "1: 2")], SCHEMAS["link_lines"]), store, batch="2024-11-04")
+    for line, skipped in (("1: 3", False), ("1: 4", True)):
+        fetches = table_of(spark, [(1, None, line)], SCHEMAS["recrawl_lines"])
+        assert rows(merges.merge_refetches(fetches, store, batch="2024-11-04")) == [(1, [3], 1, "replaced")]
+        assert ("skipped batch 'refetches/2024-11-04'" in caplog.text) == skipped
+
+
+def test_a_load_and_a_merge_both_quarantine_under_one_name(spark, store):
+    for line_no, job in enumerate((loads.load_visit_table, merges.merge_visit_corrections)):
+        job(table_of(spark, [(line_no, None, date(2024, 1, 1), "")], SCHEMAS["visit_lines"]), store, batch="day")
+    assert quarantine(spark, store, "visit_lines").read().count() == 2
+
+
+def test_late_fetches_correct_the_link_history(spark, messy, data, store, stops_once_per_receipt, caplog):
+    fetches, late = data.table("recrawl_lines"), "fetched_at IS NULL OR fetched_at < '2024-10-15'"
+    periods = insist(merges.merge_link_history, fetches.where(f"NOT ({late})"), store, batch="first")
+    assert periods.where("valid_from IS NULL OR valid_to IS NOT NULL").isEmpty()
+    crawl = data.table("link_lines")
+    periods = insist(merges.merge_link_history, fetches.where(late), store, batch="late", link_lines=crawl)
+    assert_matches_sql(periods, messy, links_sql.LINK_HISTORY)
+    assert "unusable or untimed lines" in caplog.text
+    assert rows(LinkHistory(spark, store).links_as_of("2024-09-30")) == rows(distinct_links(data.adjacency))
+
+
 def test_older_fetches_never_overwrite_newer_ones(spark, messy, data, store, stops_once_per_receipt):
     for batch, lines in reversed(data.deliveries("recrawl_lines").items()):
         insist(merges.merge_refetches, lines, store, batch=batch)

@@ -2,7 +2,7 @@
 
 import random
 from collections import Counter, defaultdict
-from datetime import date, timedelta
+from datetime import date, datetime, timedelta
 from itertools import islice
 
 import numpy as np
@@ -15,7 +15,7 @@ from tallymill.models.link_suggestions import suggest_links
 from tallymill.models.segments import segment_profiles, segment_visitors
 from tallymill.models.topics import learn_topics
 from tallymill.plans import models
-from tallymill.plans.folder_sql import LINKS, VISITS
+from tallymill.plans.folder_sql import LINKS, LISTED_WORDS, VISITS
 from tallymill.sources.tables import SCHEMAS
 from tests.support import ask, lines_of, rows, table_of, visit
 
@@ -96,6 +96,13 @@ def test_the_forecast_follows_weekdays_and_ignores_the_future(spark):
     assert [visits for _, _, visits in rows(forecast)] == [2, 0, 0, 0, 0, 0, 0, 2]
 
 
+def test_the_forecast_weighs_the_whole_history(spark):
+    mondays = [date(2024, 1, 1) - timedelta(weeks=age) for age in range(30, 100)]
+    log = lines_of(spark, [visit(start=f"{day:%m/%d/%Y} 9:00") for day in mondays])
+    assert rows(forecast_daily_visits(log, "2024-01-01", 1, half_life_weeks=500))[0][2] == 1
+    assert rows(forecast_daily_visits(log, "2024-01-01", 1))[0][2] == 0
+
+
 @pytest.mark.parametrize("tables, least_gain", [("medium", 1.2), ("messy", 0)])
 def test_recommendations_beat_the_most_popular_visitees(spark, request, tables, least_gain):
     data_dir = request.getfixturevalue(tables)
@@ -156,7 +163,7 @@ def test_few_kinds_of_visitor_each_get_a_segment(spark):
     assert [row[:2] for row in rows(segment_profiles(segmented))] == [(0, 2), (1, 1), (2, 1)]
 
 
-def test_planted_topics_are_recovered(spark):
+def test_planted_topics_are_recovered_and_words_are_stored_once(spark, stored_tables):
     draw = random.Random(4)
     titles = [
         (page, "_".join(["Common", *(f"t{page % 3}w{draw.randrange(12)}" for _ in range(3))]))
@@ -164,7 +171,9 @@ def test_planted_topics_are_recovered(spark):
     ]
     table = table_of(spark, [*titles, (300, None), (301, "the"), (302, "unique")], SCHEMAS["title_lines"])
     labelled = rows(learn_topics(table, k=8).label(table, n=3))
-    assert [row[1:] for row in labelled[300:]] == [(None, None, None)] * 3
+    assert [row[1:] for row in labelled[300:302]] == [(None, None, None)] * 2
+    assert labelled[302][1] is not None and labelled[302][2] == pytest.approx(1 / 8, abs=1e-3)
+    assert sum("item" in table.columns and table.rows > 300 for table in stored_tables) == 1
     for page, _, confidence, words in labelled[:300]:
         assert 0 < confidence <= 1
         assert f"t{page % 3}w" in words
@@ -173,6 +182,7 @@ def test_planted_topics_are_recovered(spark):
 
 def test_linked_pages_share_topics_far_more_often_than_by_chance(spark, medium):
     topic = {row.page_id: row.topic for row in models.title_topics(spark, medium).dropna().collect()}
+    assert set(zip(topic)) == set(ask(medium, f"WITH {LISTED_WORDS} SELECT page_id FROM words"))
     links = ask(medium, f"WITH {LINKS} SELECT src, dst FROM links WHERE src <> dst")
     agreement = np.mean([topic[a] == topic[b] for a, b in links if a in topic and b in topic])
     assert agreement > 2.5 * sum((n / len(topic)) ** 2 for n in Counter(topic.values()).values())
@@ -207,3 +217,52 @@ def test_spellings_are_joined_and_namesakes_are_parted(spark):
     assert [row[2] for row in rows(resolve_persons(log))] == expected
     person_id, person, spellings, _, _, visits = rows(person_stats(log))[0]
     assert (person_id, person, spellings, visits) == (0, "VANDYK EVA M", 5, 8)
+
+
+def test_a_stray_line_welds_no_persons_and_plain_slips_are_joined(spark):
+    def calls(name: str, desk: str, times: int = 1) -> list[tuple[str, str]]:
+        return [(desk, visit(name, f"HOST{desk},A", appointment=f"{desk}{n}")) for n in range(times)]
+
+    persons = [
+        calls("MILLER,TOM,", "a", 50) + calls("MILLER,TOM,A", "a"),
+        calls("MULLER,TOM,A", "b", 50),
+        calls("KOVACS,PETER,B", "c", 50) + calls("KOVACS,PETR,B", "c") + calls("KOVASC,PETER,B", "c"),
+        calls("KOVACS,PETRE,B", "d"),
+    ]
+    resolved = rows(resolve_persons(log_of(spark, [call for person in persons for call in person])))
+    assert list(Counter(row[2] for row in resolved).values()) == list(map(len, persons))
+
+
+def test_known_persons_are_recovered_with_their_first_and_last_visit(spark):
+    draw = random.Random(9)
+
+    def name(syllables: int) -> str:
+        return "".join(draw.choice("BDGKLMNRSTV") + draw.choice("AEIOU") for _ in range(syllables))
+
+    def slip(word: str) -> str:
+        at = draw.randrange(len(word) - 1)
+        typed = draw.choice([word[at + 1], "X" + word[at + 1], "X" + word[at : at + 2], word[at + 1] + word[at]])
+        return word[:at] + typed + word[at + 2 :]
+
+    last_names, first_names = [name(3) for _ in range(1_500)], [name(2) + "N" for _ in range(200)]
+    names = sorted({(draw.choice(last_names), draw.choice(first_names)) for _ in range(3_000)})
+    entries, truth, times = [], [], []
+    for person, (last, first) in enumerate(names):
+        initial, desk = draw.choice("ABC"), f"desk{draw.randrange(20)}"
+        spellings = [(last, first, initial)] * 28 + [(slip(last), first, initial), (last, slip(first), initial)]
+        spellings += [(last.lower(), first, initial), (last, first, "")]
+        for spelling in draw.choices(spellings, k=draw.choice([1, 1, 2, 4, 12])):
+            start = datetime(2023, 1, 1) + timedelta(hours=draw.randrange(9_000))
+            line = visit(",".join(spelling), start=f"{start:%m/%d/%Y %H:%M}", appointment=str(len(truth)))
+            entries.append((desk, line))
+            truth.append(person)
+            times.append(start)
+    log = log_of(spark, entries)
+    found = [row[2] for row in rows(resolve_persons(log))]
+
+    def pairs(labels) -> int:
+        return sum(size * (size - 1) for size in Counter(labels).values())
+
+    assert pairs(zip(found, truth)) > 0.99 * max(pairs(found), pairs(truth))
+    spans = {person: (min(seen), max(seen)) for person, seen in grouped(zip(found, times)).items()}
+    assert {row[0]: row[3:5] for row in rows(person_stats(log))} == spans

@@ -8,9 +8,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallymill.operators import joins, ranking
+from tallymill.operators.closest import closest_members
 from tallymill.operators.counting import integer_stats
 from tallymill.operators.overlap import Overlaps, equal_sets
-from tests.support import assert_rows, rows, table_of
+from tallymill.operators.screening import Screen
+from tallymill.operators.voting import best_items, recommend
+from tests.support import assert_rows, physical_plan, rows, table_of
 
 
 def largest_task_share(result) -> float:
@@ -84,6 +87,74 @@ def test_a_lookup_is_broadcast_only_within_the_size_limit(spark, configure):
     assert not is_broadcast()
 
 
+@pytest.mark.parametrize("count, payload", [(1_000_000, "0L"), (300, "array_repeat(7L, 10000)")])
+def test_a_lookup_that_is_small_only_on_disk_is_not_broadcast(spark, count, payload):
+    lookup = spark.range(count).selectExpr("0L AS id", f"{payload} AS payload")
+    assert "Broadcast" not in physical_plan(joins.join_lookup(spark.range(9), lookup, "id", "left"))
+
+
+def test_chained_lookups_compute_the_facts_once(spark, as_if_huge):
+    calls = spark.sparkContext.accumulator(0)
+    costly = F.udf(lambda number: calls.add(1) or number % 3, "bigint")
+    facts = spark.range(100).select(costly("id").alias("id"))
+    for _ in range(3):
+        facts = joins.join_lookup(facts, spark.range(3), "id")
+    assert (len(facts.collect()), calls.value) == (100, 100)
+
+
+def test_a_screen_passes_all_its_keys_and_few_others(spark):
+    hashes = spark.range(200_000).select("id", F.xxhash64("id").alias("hash"))
+    passed = Screen(hashes.where("id < 50000"), "hash").flag(hashes, "passes").where("passes")
+    assert 50_000 == passed.where("id < 50000").count() <= passed.count() < 50_100
+
+
+def test_best_items_equal_a_tally_of_all_votes(spark, as_if_huge):
+    draw = random.Random(5)
+    items = [draw.sample(range(150), size) for size in (3, 8, 40, 90, 120)]
+    lists = [(name, item, draw.choice([1, 1, 2, 9])) for name in range(5) for item in items[name]]
+    consults = [(user, name, draw.randint(1, 2)) for user in range(30) for name in draw.sample(range(5), user % 4 + 1)]
+    known = [(user, item) for user in range(30) for item in draw.sample(range(150), user)]
+    tallies, expected = defaultdict(Counter), []
+    for user, name, weight in consults:
+        votes = {item: weight * vote for on, item, vote in lists if on == name and (user, item) not in known}
+        tallies[user].update(votes)
+    for user, tally in tallies.items():
+        best = sorted(tally.items(), key=lambda entry: entry[::-1], reverse=True)[:3]
+        expected += [(user, place, *entry) for place, entry in enumerate(best, 1)]
+    found = best_items(
+        table_of(spark, consults, "user bigint, list bigint, weight bigint"),
+        table_of(spark, lists, "list bigint, item bigint, vote bigint"),
+        3,
+        table_of(spark, known, "user bigint, item bigint"),
+    )
+    assert_rows(found, expected)
+
+
+def test_an_item_that_is_last_on_every_list_can_win(spark):
+    lists = [(name, item and 100 * name + item, 50 + item) for name in range(1, 4) for item in range(40)]
+    listed = recommend(
+        table_of(spark, [(1, 339), (2, 8)], "user bigint, item bigint"),
+        table_of(spark, [(1, name, 1) for name in range(1, 4)], "user bigint, list bigint, weight bigint"),
+        table_of(spark, lists, "list bigint, item bigint, vote bigint"),
+        table_of(spark, [(7, 5), (8, 9), (9, 1), (6, 1)], "item bigint, vote bigint"),
+        2,
+    )
+    assert rows(listed) == [(1, 1, 0), (1, 2, 239), (2, 1, 7), (2, 2, 9)]
+
+
+def test_closest_members_equal_set_intersections(spark, as_if_huge):
+    draw = random.Random(6)
+    sets = {member: set(draw.sample(range(12), draw.choice([1, 2, 4, 5, 10]))) for member in range(40)}
+    expected = [
+        (member, partner, shared)
+        for member, own in sets.items()
+        for shared, partner in sorted((len(own & other), partner) for partner, other in sets.items())[-4:]
+        if shared >= 2
+    ]
+    memberships = [(member, group) for member in sets for group in sets[member]]
+    assert_rows(closest_members(table_of(spark, memberships, "member bigint, group bigint"), 4, 2), expected)
+
+
 def test_a_tiled_join_spreads_the_matches_of_one_key(spark, monkeypatch):
     monkeypatch.setattr(joins, "TILE_ROWS", 10)
     left = spark.range(150).selectExpr("if(id < 140, 0, id) AS key", "id AS a")

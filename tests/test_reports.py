@@ -1,21 +1,33 @@
 """Every ready-made report against its SQL, and the shape of the plans that it runs."""
 
+from datetime import date
+
 import pytest
 from pyspark.sql import DataFrameWriter
 
-from tallymill.plans.catalog import REPORT_SQL, REPORTS
+from tallymill.plans.catalog import REPORTS
+from tallymill.plans.catalog_sql import REPORT_SQL
 from tallymill.sources.scratch import materialize
-from tests.support import assert_matches_sql, paths_for_large_input, run_cases
+from tests.support import (
+    assert_matches_sql,
+    paths_for_large_input,
+    physical_plan,
+    run_cases,
+    visit,
+    write_tables,
+)
 
 FORBIDDEN_NODES = ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython", "InPandas")
 
 WITH_A_PATH_FOR_LARGE_INPUT = (
     "backlink_lines",
     "co_visitors",
+    "duplicate_page_merge",
     "frequent_visitee_sets",
     "league_edges",
     "league_rank",
     "link_recrawl_merge",
+    "orphan_adopters",
     "page_triangles",
     "recrawl_popularity_changes",
     "related_pages",
@@ -24,15 +36,13 @@ WITH_A_PATH_FOR_LARGE_INPUT = (
     "sorted_vocabulary",
     "stream_recrawl_in_links",
     "stream_word_count",
+    "title_autocomplete",
     "title_phrases",
     "visitee_monthly_league",
+    "visitor_retention_purge",
 )
 
 
-def physical_plan(rows) -> str:
-    return rows._jdf.queryExecution().executedPlan().toString()
-
-
 def run_reports(spark, request, data_dir: str):
     return run_cases(request, lambda name: materialize(REPORTS[name](spark, data_dir)))
 
@@ -100,6 +110,12 @@ def test_times_do_not_depend_on_the_session_time_zone(spark, messy, configure, n
     assert_matches_sql(REPORTS[name](spark, messy), messy, REPORT_SQL[name])
 
 
+def test_a_legacy_time_may_roll_past_the_year_9999(spark, tmp_path):
+    log = [(1, None, date(2024, 1, 1), visit(start="12/31/9999 23:59"))]
+    report = REPORTS["visitor_stats_legacy"](spark, write_tables(tmp_path, visit_lines=log))
+    assert report.selectExpr("string(last_visit)").first()[0] == "+10000-01-02 11:23:00"
+
+
 def test_a_log_line_is_split_once_and_only_needed_columns_are_read(spark, small):
     plan = physical_plan(REPORTS["visitor_return_gaps"](spark, small))
     assert plan.count("split(") == 1

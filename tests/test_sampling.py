@@ -10,7 +10,7 @@ from tallymill.operators import sampling
 from tallymill.operators.sampling import sample_exact, sample_exact_by, ticket
 from tallymill.plans import batches, steps, streams, visits
 from tallymill.plans.folder_sql import VISITS
-from tests.support import ask, lines_of, rows
+from tests.support import ask, lines_of, measured, rows
 
 
 def near(count: int, total: int, share: float) -> bool:
@@ -45,6 +45,15 @@ def test_copies_are_drawn_separately_however_the_input_is_split(spark, monkeypat
     assert rows(sample_exact(lines_of(spark, lines), 30, seed=1)) != drawn
 
 
+@pytest.mark.parametrize("id_col", [None, "id"])
+def test_rows_that_occur_once_are_neither_shuffled_nor_stored(spark, stored_tables, id_col):
+    lines = spark.range(5_000).selectExpr("id", "repeat(md5(string(greatest(id, 9))), 30) AS line")
+    drawn = sample_exact(lines if id_col else lines.drop("id"), 10, id_col=id_col)
+    assert drawn.count() == 500
+    assert sum(table.rows for table in stored_tables if "line" in table.columns) == (0 if id_col else 1)
+    assert measured(drawn, "Exchange", "shuffleRecordsWritten") == 0
+
+
 @pytest.mark.parametrize("percentage", [0, 10, 99, 100])
 def test_each_group_gives_its_smallest_tickets(spark, as_if_huge, percentage):
     data = spark.range(150_000).selectExpr("id", "if(id < 500, int(sqrt(id)), null) AS team")

@@ -1,9 +1,12 @@
 """Pair reports on inputs where comparing all pairs would not finish. All names are made up."""
 
+import numpy as np
+
+from tallymill.links.adjacency import parse_adjacency
 from tallymill.links.similarity import related_pages, similar_link_pages
 from tallymill.visits.company import frequent_visitee_sets
 from tallymill.visits.names import similar_visitor_names
-from tests.support import lines_of, rows, visit
+from tests.support import lines_of, measured, rows, visit
 
 
 def test_two_index_pages_relate_every_page_to_the_largest_ids(spark):
@@ -17,6 +20,19 @@ def test_two_index_pages_relate_every_page_to_the_largest_ids(spark):
     assert lists[pages] == list(range(pages - 1, pages - 6, -1))
 
 
+def test_large_sources_with_different_targets_move_few_of_all_pairs(spark, stored_tables):
+    pages = 2_000
+    linked = np.random.default_rng(0).integers(0, 2, (20, pages))
+    lines = [f"{-1 - source}: {' '.join(map(str, np.flatnonzero(row)))}" for source, row in enumerate(linked)]
+    related = related_pages(parse_adjacency(lines_of(spark, lines)))
+    shared = linked.T @ linked - 99 * np.eye(pages, dtype=int)
+    best = shared.argsort(kind="stable")[:, :-6:-1]
+    expected = [(a, b, shared[a, b], place) for a in range(pages) for place, b in enumerate(best[a], 1)]
+    assert rows(related) == sorted(expected)
+    moved = measured(related, "Exchange", "shuffleRecordsWritten") + sum(table.rows for table in stored_tables)
+    assert moved < 0.1 * pages**2
+
+
 def test_popular_targets_do_not_make_every_source_a_candidate(spark):
     targets = "array(-1L, -2L, -3L, -4L, greatest(id, 1)) AS targets"
     adjacency = spark.range(60_000).selectExpr("id AS src", targets)

@@ -8,10 +8,12 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from tallymill.links.recrawl import crawled_rows, link_table
+from tallymill.operators.screening import pick_by_key
 from tallymill.sources import scratch, text
 from tallymill.sources.batch_table import BatchTable
 from tallymill.sources.files import Location
-from tests.support import lines_of, rows, table_of, text_file, written_lines
+from tests.support import lines_of, measured, rows, table_of, text_file, written_lines
 
 COUNTS = "word string, cnt bigint"
 
@@ -145,6 +147,32 @@ def test_a_batch_that_stops_before_its_receipt_does_not_count(spark, tmp_path, m
     assert rows(table.read()) == [("a", 2)]
 
 
+def test_receipts_are_never_listed(spark, tmp_path, monkeypatch):
+    batch = table_of(spark, [("a", 1)], COUNTS)
+    BatchTable(spark, str(tmp_path), COUNTS).add(0, batch)
+    monkeypatch.delattr(Location, "matches")
+    applied = [BatchTable(spark, str(tmp_path), COUNTS).add(number % 6, batch) for number in range(1, 12)]
+    assert applied == [True] * 5 + [False] * 6
+
+
+def test_a_few_keys_read_a_small_part_of_the_link_table(spark, tmp_path, configure):
+    configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    table = link_table(spark, str(tmp_path))
+    adjacency = spark.range(80_000).selectExpr("id * 7919 % 80000 AS src", "array(id) AS targets")
+    table.publish("crawl", crawled_rows(adjacency))
+    picked = table.read(lambda links: pick_by_key(links, table_of(spark, [(0,), (79_999,)], "src bigint"), "src"))
+    assert [row[0] for row in rows(picked)] == [0, 79_999]
+    assert measured(picked, "Scan", "numOutputRows") < 80_000 / 3
+
+
+def test_lines_are_numbered_through_files_and_their_splits(spark, tmp_path, configure):
+    configure("spark.sql.files.maxPartitionBytes", "500")
+    for name, numbers in (("a b", range(1, 4)), ("a!", range(4, 900)), ("a+", range(900, 905))):
+        text_file(tmp_path / name, map(str, numbers))
+    numbered = text.read_numbered_lines(spark, str(tmp_path)).drop("path")
+    assert rows(numbered) == [(number, str(number)) for number in range(1, 905)]
+
+
 def test_a_second_writer_is_noticed(spark, tmp_path):
     batch = table_of(spark, [("a", 1)], COUNTS)
 

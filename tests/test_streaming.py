@@ -10,7 +10,8 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tallymill.plans.catalog import REPORT_SQL, REPORTS
+from tallymill.plans.catalog import REPORTS
+from tallymill.plans.catalog_sql import REPORT_SQL
 from tallymill.plans.folder import DataFolder
 from tallymill.sources.files import Location
 from tallymill.sources.tables import SCHEMAS
