@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tallymill.llm.crf import ChainModel, Position
 from tallymill.llm.html_blocks import CONTENT_REGIONS, Block, block_features, follows_sibling, leaf_blocks
 from tallymill.llm.html_layouts import is_main_text, layout_examples
+from tallymill.llm.rows import bounded_sample
 from tallymill.llm.text import or_empty, per_text
 
 _CHAIN = "array<struct<features: array<string>, follows_sibling: boolean, is_main: boolean>>"
@@ -20,10 +21,7 @@ def fit_extractor(pages: DataFrame, max_pages: int = 300, layouts: int = 600, se
     ``main_text`` is null is labelled by its own markup if that names an article, and else left out.
     """
     ticket = F.xxhash64(F.lit(seed), "html", "main_text").alias("ticket")
-    # Thinning the pages first keeps every task from sending a whole sample of its own.
-    one_in = max(1, pages.count() // (2 * max(max_pages, 1)))
-    thinned = pages.select(ticket, "html", "main_text").where(F.pmod("ticket", F.lit(one_in)) == 0)
-    sample = thinned.dropDuplicates(["ticket"]).orderBy("ticket").limit(max_pages)
+    sample = bounded_sample(pages.select(ticket, "html", "main_text"), max_pages)
     labelled = sample.select("ticket", per_text(_labelled_chain, _CHAIN, or_empty("html"), F.col("main_text")))
     chains = [chain for _, chain in sorted(labelled.collect())]
     for blocks in map(leaf_blocks, layout_examples(layouts, seed)):

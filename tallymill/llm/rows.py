@@ -1,4 +1,4 @@
-"""Bringing decisions, which are made on narrow tables, back to the documents that they concern."""
+"""Helpers on rows: sampling them, and bringing decisions made on narrow tables back to them."""
 
 import uuid
 
@@ -19,6 +19,16 @@ def row_key(*columns: str) -> Column:
     return F.struct("doc_id", F.xxhash64("text", *columns).alias("content"))
 
 
+def bounded_sample(rows: DataFrame, size: int) -> DataFrame:
+    """At most ``size`` rows, chosen by the hash in their column ``ticket``, which is unique among them.
+
+    The rows are thinned first, so that the tasks do not each send a whole sample of their own.
+    """
+    one_in = max(1, rows.count() // max(2 * size, 1))
+    thinned = rows.where(F.pmod("ticket", F.lit(one_in)) == 0)
+    return thinned.dropDuplicates(["ticket"]).orderBy("ticket").limit(size)
+
+
 def with_fields(rows: DataFrame, record: Column) -> DataFrame:
     """``rows`` with every field of the struct ``record`` as a column."""
     name = unused_name()

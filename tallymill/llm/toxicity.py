@@ -13,7 +13,7 @@ from pyspark.ml.regression import IsotonicRegression
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from tallymill.llm.rows import unused_name
+from tallymill.llm.rows import bounded_sample, unused_name
 from tallymill.llm.text import or_empty, per_text
 from tallymill.llm.toxicity_features import WEAK, terms_in_context, text_features
 from tallymill.operators.joins import spread
@@ -56,7 +56,9 @@ class ToxicityModel:
     base_rate: float
 
     @classmethod
-    def fit(cls, docs: DataFrame, labels: DataFrame, settings: ToxicitySettings = ToxicitySettings()) -> "ToxicityModel":
+    def fit(
+        cls, docs: DataFrame, labels: DataFrame, settings: ToxicitySettings = ToxicitySettings()
+    ) -> "ToxicityModel":
         """Learn from the ``docs`` that have a ``doc_id, toxic`` row in ``labels``.
 
         Labels other than 0 and 1 are ignored, as are null ids. Copies of a text count once, and a
@@ -121,9 +123,10 @@ class ToxicityModel:
 
 def _examples(docs: DataFrame, labels: DataFrame, settings: ToxicitySettings) -> DataFrame:
     """``text, label, ticket, calibrates`` for the sample. Only the sampled ids are broadcast."""
-    known = labels.where(F.col("toxic").isin(0, 1) & F.isnotnull("doc_id")).select("doc_id", "toxic")
-    drawn = known.orderBy(F.xxhash64(F.lit(settings.seed), "doc_id"), "toxic").limit(settings.max_examples)
-    texts = docs.select("doc_id", or_empty().alias("text")).join(F.broadcast(drawn.distinct()), "doc_id")
+    known = labels.where(F.col("toxic").isin(0, 1) & F.isnotnull("doc_id"))
+    ticket = F.xxhash64(F.lit(settings.seed), "doc_id", "toxic").alias("ticket")
+    drawn = bounded_sample(known.select("doc_id", "toxic", ticket), settings.max_examples)
+    texts = docs.select("doc_id", or_empty().alias("text")).join(F.broadcast(drawn), "doc_id")
     texts = texts.withColumn("ticket", F.xxhash64(F.lit(settings.seed), "text"))
     distinct = texts.groupBy("ticket", "text").agg(F.max("toxic").cast("int").alias("label"))
     return spread(distinct, "ticket").withColumn("calibrates", F.pmod("ticket", F.lit(_CALIBRATION_FOLDS)) == 0)

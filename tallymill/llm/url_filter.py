@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tallymill.llm.rows import unused_name
+from tallymill.llm.rows import bounded_sample, unused_name
 from tallymill.llm.text import ascii_lower, or_empty
 from tallymill.session import shuffle_partitions
 
@@ -48,10 +48,8 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow") -> Da
     parsed = pages.withColumns({"host": ascii_lower(host), "path": path})
     points = parsed.select(_key(F.col("host")), "path", F.struct("*").alias("page"))
     usable = rules.where(F.col("verdict").isin(*VERDICTS) & (F.col("host") != ""))
-    ruled_host = ascii_lower(F.col("host"))
-    intervals = usable.select(
-        _key(ruled_host), or_empty("path").alias("path"), F.concat(ruled_host, or_empty("path")).alias("rule"), "verdict"
-    )
+    ruled_host, ruled_path = ascii_lower(F.col("host")), or_empty("path").alias("path")
+    intervals = usable.select(_key(ruled_host), ruled_path, F.concat(ruled_host, ruled_path).alias("rule"), "verdict")
     merged = _into_ranges(points, intervals.distinct()).sortWithinPartitions("key", F.isnull("rule"), "path")
     schema = StructType([merged.schema[name] for name in ("page", "rule", "verdict")])
     rule, verdict = unused_name(), unused_name()
@@ -71,8 +69,8 @@ def _into_ranges(points: DataFrame, intervals: DataFrame) -> DataFrame:
     cuts, and its URLs are dealt over all the ranges between them.
     """
     ranges = shuffle_partitions(points.sparkSession)
-    drawn = points.select("key", F.rand(0).alias("draw")).orderBy("draw").take(_SAMPLES_PER_RANGE * ranges)
-    sample = sorted(row.key for row in drawn)
+    entered = points.select("key", F.xxhash64(F.monotonically_increasing_id()).alias("ticket"))
+    sample = sorted(row.key for row in bounded_sample(entered, _SAMPLES_PER_RANGE * ranges).collect())
     cuts = np.array([sample[len(sample) * cut // ranges] for cut in range(1, ranges) if sample], object)
 
     @F.arrow_udf("struct<first: bigint, last: bigint>")
