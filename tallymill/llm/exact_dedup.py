@@ -10,11 +10,9 @@ from pyspark.sql import functions as F
 from tallymill.llm.rows import keep_once, row_key, unused_name, with_fields
 from tallymill.llm.text import ascii_lower, or_empty
 from tallymill.operators.joins import join_lookup
+from tallymill.operators.screening import Screen
 from tallymill.sources.scratch import materialize
 
-# The screen is broadcast, and never has more rows than this: 64 MB.
-SCREEN_WORDS = 1 << 22
-
 
 def exact_duplicates(docs: DataFrame, prefix_length: int = 128) -> DataFrame:
     """Every row without its ``text``, and with ``keep_id, group_size, kept``.
@@ -23,13 +21,12 @@ def exact_duplicates(docs: DataFrame, prefix_length: int = 128) -> DataFrame:
     ``group_size`` and share their verdict. A row with a null id stays only if its group has no
     other id.
     """
-    group, digest, word, mask, verdict = (unused_name() for _ in range(5))
-    grouped = docs.withColumn(group, _group(prefix_length))
-    screen = _screen(surviving_groups(docs, prefix_length)).toDF(word, mask)
-    screened = grouped.join(F.broadcast(screen), _word(group) == F.col(word), "left")
-    survives = F.col(mask).bitwiseAND(_bits(group)) == _bits(group)
-    full_hash = F.unhex(F.sha2(ascii_lower(or_empty()), 256))
-    hashed = materialize(screened.withColumn(digest, F.when(survives, full_hash)).drop("text", group, word, mask))
+    group, survives, digest, verdict = (unused_name() for _ in range(4))
+    survivors = Screen(surviving_groups(docs, prefix_length).toDF(group), group)
+    screened = survivors.flag(docs.withColumn(group, _group(prefix_length)), survives)
+    # A text that passes the screen by mistake costs one needless hash and is a group of its own.
+    full_hash = F.when(F.col(survives), F.unhex(F.sha2(ascii_lower(or_empty()), 256)))
+    hashed = materialize(screened.withColumn(digest, full_hash).drop("text", group, survives))
 
     rivals = hashed.where(F.isnotnull(digest))
     summary = F.struct(F.max("doc_id").alias("keep_id"), F.count("*").alias("group_size"))
@@ -62,20 +59,3 @@ def surviving_groups(docs: DataFrame, prefix_length: int) -> DataFrame:
 
 def _group(prefix_length: int) -> Column:
     return F.xxhash64(F.octet_length(or_empty()), ascii_lower(F.substring(or_empty(), 1, prefix_length)))
-
-
-def _screen(groups: DataFrame) -> DataFrame:
-    """A blocked Bloom filter of the groups, so that the scan can pick their texts without a shuffle.
-
-    A text that passes by mistake costs one needless hash and ends up in a group of its own.
-    """
-    return groups.groupBy(_word("group")).agg(F.bit_or(_bits("group")))
-
-
-def _word(group: str) -> Column:
-    return F.pmod(group, F.lit(SCREEN_WORDS))
-
-
-def _bits(group: str) -> Column:
-    bits = (f"shiftleft(1L, int(shiftright(`{group}`, {at}) & 63))" for at in (40, 46, 52))
-    return F.expr(" | ".join(bits))

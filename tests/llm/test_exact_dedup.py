@@ -1,7 +1,8 @@
 from collections import defaultdict
 
-from tallymill.llm import exact_dedup, queries, queries_sql
+from tallymill.llm import queries, queries_sql
 from tallymill.llm.exact_dedup import drop_exact_duplicates, exact_duplicates, surviving_groups
+from tallymill.operators import screening
 from tests.llm.support import assert_equals_sql, documents, lower, odd_texts, with_clashes, with_ids
 from tests.support import assert_rows, rows
 
@@ -25,7 +26,7 @@ def test_odd_texts_and_texts_that_differ_only_at_the_end(spark):
 
 
 def test_a_saturated_screen_and_salted_joins_change_nothing(spark, as_if_huge, monkeypatch):
-    monkeypatch.setattr(exact_dedup, "SCREEN_WORDS", 1)
+    monkeypatch.setattr(screening, "SCREEN_WORDS", 1)
     texts = TEXTS + [f"text {number % 150}" for number in range(250)]
     assert_rows(exact_duplicates(documents(spark, texts)), expected(texts))
 
