@@ -25,14 +25,14 @@ _IMPLIED_ENDS = {
 _REGIONS = {
     "article": ("article", "article post entry story articlebody"),
     "main": ("main", "main content"),
-    "menu": ("nav menu", "nav navbar navigation menu breadcrumb breadcrumbs pagination pager toolbar"),
+    "menu": ("nav menu", "nav navbar navigation menu breadcrumb breadcrumbs pagination pager toolbar toc"),
     "header": ("header", "header masthead topbar"),
-    "footer": ("footer", "footer foot contentinfo copyright legal"),
-    "sidebar": ("aside", "sidebar side aside complementary widget related recommended share social"),
-    "notice": ("dialog", "notice cookie cookies consent gdpr alert dialog modal popup banner"),
+    "footer": ("footer", "footer foot contentinfo colophon copyright legal"),
+    "sidebar": ("aside", "sidebar side aside complementary widget related recommended trending share social"),
+    "notice": ("dialog", "notice notification cookie cookies consent gdpr alert dialog modal popup banner paywall"),
     "advert": ("", "ad ads advert adverts advertisement sponsor sponsored promo"),
     "form": ("form button select", "form search login signup subscribe newsletter"),
-    "comments": ("", "comment comments reply replies discussion"),
+    "comments": ("", "comment comments commentlist reply replies responses discussion"),
 }
 _REGION_OF_TAG = {tag: region for region, (tags, _) in _REGIONS.items() for tag in tags.split()}
 _REGION_OF_WORD = {word: region for region, (_, words) in _REGIONS.items() for word in words.split()}
@@ -128,6 +128,11 @@ class _BlockReader:
         if region == "header" and "article" in parent.regions:
             region = "headline"
         regions = parent.regions | {region} if region else parent.regions
+        # Some sites wrap the whole page in a form, or in an element named after its sidebar.
+        if name == "main":
+            regions &= CONTENT_REGIONS | {region}
+        elif region == "article":
+            regions -= {"form"}
         return Element(
             name,
             name,

@@ -31,6 +31,7 @@ _LOOKALIKES = (
     ("footer", "foot", "<p>{paragraph}</p>"),
     ("div hidden", "extra", "<p>{paragraph}</p>"),
 )
+_UNNAMED_PARTS = ("<div>{sentence}</div>", "<div><p>{paragraph}</p></div>")
 _ARTICLE_PARTS = (
     *["<p>{paragraph}</p>"] * 4,
     "<p>{sentence}</p>",
@@ -70,7 +71,7 @@ def layout_examples(count: int, seed: int = 0) -> Iterator[str]:
             parts.insert(chance.randint(0, len(parts)), _boilerplate(style, chance))
         before, after = ("".join(_boilerplate(style, chance) for _ in range(chance.randint(0, 3))) for _ in range(2))
         if frame not in _FRAMES["bare"] and chance.random() < 0.5:
-            stray = _fill(chance.choice(("<div>{sentence}</div>", "<div><p>{paragraph}</p></div>")), _OTHER_WORD, chance)
+            stray = _fill(chance.choice(_UNNAMED_PARTS), _OTHER_WORD, chance)
             before, after = chance.choice(((before + stray, after), (before, stray + after)))
         page = chance.choice(("{}", "<html><body>{}", "<html><body><div>{}</div>"))
         yield page.format(before + frame.format("".join(parts)) + after)

@@ -8,6 +8,7 @@ from collections import Counter
 from dataclasses import dataclass
 from functools import partial
 from itertools import islice
+from operator import eq
 
 from pyspark.sql import DataFrame
 
@@ -49,6 +50,8 @@ class QualityRules:
     max_symbols_per_word: float = 0.5
     max_exclamations_per_word: float = 1.0
     max_separators_per_word: float = 0.2
+    # An echo is a word that equals the one before, as in filler and keyword stuffing.
+    max_echoes_per_word: float = 0.5
 
 
 def clean_documents(docs: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
@@ -65,13 +68,15 @@ def clean_documents(docs: DataFrame, rules: QualityRules = QualityRules()) -> Da
     return with_fields(docs, per_text(partial(_judge, rules=rules), _RESULT, or_empty()))
 
 
-def failed_rule(line: bytes, words: int, rules: QualityRules) -> str | None:
-    """The first rule that a line of ``words`` words fails, if any."""
+def failed_rule(line: bytes, own_words: list[bytes], rules: QualityRules) -> str | None:
+    """The first rule that a line fails, if any."""
+    words = len(own_words)
     short = words <= rules.short_line_words
     separators = sum(map(line.count, _MENU_SEPARATORS))
     if separators > rules.max_separators_per_word * words or (short and line.strip().lower() in _MENU_ENTRIES):
         return "navigation"
-    if short and _NOTICES.search(line.lower()):
+    echoes = sum(map(eq, own_words, own_words[1:]))
+    if echoes > rules.max_echoes_per_word * words or (short and _NOTICES.search(line.lower())):
         return "boilerplate"
     if (
         _count_symbols(line) > rules.max_symbols_per_word * words
@@ -92,7 +97,7 @@ def _judge(text: bytes, rules: QualityRules) -> tuple:
             words += own
             seen.add(line)
             n_dup_lines += repeated
-        if own and (rule := "boilerplate" if repeated else failed_rule(line, len(own), rules)):
+        if own and (rule := "boilerplate" if repeated else failed_rule(line, own, rules)):
             removed[rule] += 1
             lost += len(own)
         else:

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallymill.llm.queries import TOKENIZER_FILE
-from tests.support import assert_rows, table_of
+from tests.support import assert_rows, physical_plan, table_of
 
 DOCUMENTS = "doc_id bigint, text string, lang string, source string, n_chars bigint"
 
@@ -74,5 +74,7 @@ def assert_equals_sql(result: DataFrame, data_dir: str, table: str, sql: str) ->
         assert_rows(result, expected.fetchall())
 
 
-def plan_of(rows: DataFrame) -> str:
-    return rows._jdf.queryExecution().executedPlan().toString()
+def assert_built_in_only(result: DataFrame, stored_tables: list) -> None:
+    """Neither the result nor any table stored on the way runs Python or a cross join."""
+    for plan in (physical_plan(result), *(table.plan for table in stored_tables)):
+        assert not re.search("Python|Arrow|Pandas|Cartesian|NestedLoop", plan), plan

@@ -12,8 +12,8 @@ from tallymill.llm import queries
 from tallymill.llm.crf import ChainModel, marginals
 from tallymill.llm.html_blocks import leaf_blocks
 from tallymill.llm.html_extraction import extract_main_text, fit_extractor
-from tests.llm.support import plan_of, stored_rows, with_clashes
-from tests.support import assert_rows, rows, table_of
+from tests.llm.support import stored_rows, with_clashes
+from tests.support import assert_rows, physical_plan, rows, table_of
 
 FIRST = "The river rose overnight, and by morning the lower meadow had become a lake with a gate in it."
 SECOND = "Nobody in the village could remember the water standing so high, not even the ferryman's aunt."
@@ -29,6 +29,7 @@ LAYOUTS = [
     f"<div id=content><div class=post>{BODY}</div><div class='post-comments'><p>{OTHER}<p>{OTHER}</div></div>",
     f"<div class=x1>{LINKS}</div><div class=x2>{BODY}</div><div class=x3>&copy; The Gazette</div>",
     f"<div class=x1><p>{OTHER}</p></div><article>{BODY}</article><div class=x3><p>{OTHER}</p></div>",
+    f"<form><div class=sidebar-layout><main><article>{BODY}</article></main><p>{OTHER}</div></form>",
     f"<article><header><h1>High water</h1></header>{BODY.partition('</h1>')[2]}<footer>{LINKS}</footer></article>",
 ]
 
@@ -61,7 +62,7 @@ def test_odd_pages_repeated_rows_and_further_columns(spark, model):
     long = f"<article>{f'<p>{FIRST}' * 20_000}"
     pages = with_clashes(pages_of(spark, [None, "", f"<nav>{LINKS}</nav>", long, FIRST, FIRST]), "text blocks")
     extracted = extract_main_text(pages, model).select("page_id", "text", "blocks")
-    assert "Exchange" not in plan_of(extracted)
+    assert "Exchange" not in physical_plan(extracted)
     texts = ["", "", "", "\n".join([FIRST] * 20_000), FIRST, FIRST]
     assert_rows(extracted, [(page_id, text, "blocks") for page_id, text in enumerate(texts)])
 
@@ -104,6 +105,8 @@ def test_viterbi_and_marginals_equal_trying_every_labelling():
 
 
 def test_transitions_are_learnt():
-    chains = [[([f"start={first}"], False, first), *[(["x"], False, first ^ (at % 2 == 0)) for at in range(5)]] for first in (False, True)]
+    chains = [
+        [(["x" if at else f"start={first}"], False, first ^ at % 2) for at in range(6)] for first in (False, True)
+    ]
     fitted = ChainModel.fit(chains * 10)
     assert fitted.decode([["start=True"], *[["x"]] * 7], [False] * 8) == [True, False] * 4

@@ -1,5 +1,4 @@
 import random
-import re
 from collections import Counter
 from fractions import Fraction
 
@@ -8,7 +7,7 @@ import pytest
 from tallymill.llm import queries
 from tallymill.llm.apportion import sainte_lague
 from tallymill.llm.mixing import MixSettings, cycling_weights, mix_sources, plan_mix
-from tests.llm.support import odd_texts, plan_of, prose, stored_rows, with_clashes, words_of
+from tests.llm.support import assert_built_in_only, odd_texts, prose, stored_rows, with_clashes, words_of
 from tests.support import assert_rows, rows, table_of
 
 SOURCED = "doc_id bigint, text string, source string"
@@ -61,11 +60,11 @@ def test_seats_go_to_the_highest_quotients(spark):
     assert_rows(sainte_lague(claims), wanted)
 
 
-def test_the_report_meets_its_targets_and_runs_no_python(spark, medium, stored_plans):
+def test_the_report_meets_its_targets_and_runs_no_python(spark, medium, stored_tables):
     report = queries.source_mix(spark, medium)
     docs = [(row["doc_id"], row["text"], row["source"]) for row in stored_rows(medium, "documents")]
     assert_meets_targets(report.collect(), docs)
-    assert not re.search("Python|Arrow|Pandas|Cartesian|NestedLoop", "".join([*stored_plans, plan_of(report)]))
+    assert_built_in_only(report, stored_tables)
 
 
 def test_odd_rows_small_sources_and_many_shards(spark, as_if_huge, skewed):

@@ -3,8 +3,8 @@ from collections import Counter
 
 from tallymill.llm import queries
 from tallymill.llm.quality import clean_documents
-from tests.llm.support import documents, odd_texts, plan_of, prose, stored_rows, with_clashes, with_ids, words_of
-from tests.support import assert_rows, rows
+from tests.llm.support import documents, odd_texts, prose, stored_rows, with_clashes, with_ids, words_of
+from tests.support import assert_rows, physical_plan, rows
 
 BASE = "doc_id n_words word_chars n_symbols n_dup_lines n_repeat_words base_failed".split()
 
@@ -30,13 +30,14 @@ def test_base_figures_equal_their_definitions(spark, medium):
 
 def test_failing_lines_go_and_heavy_losses_reject_the_text(spark):
     good = prose(random.Random(1), 60)
-    # Made-up junk: two lines each of navigation, boilerplate and bad punctuation, then shouting.
-    junk = ["Home | News | Shop", "Sign in", "All rights reserved.", good, "no sentence here", "$$$ win ###.", "BUY!! NOW!!"]
-    texts = [f"{prose(random.Random(2), 90)}\n\n{good}\n" + "\n".join(junk), "\n".join([good, *junk[:3]] + junk[4:] * 9)]
+    # Made-up junk: menus, boilerplate and bad punctuation.
+    junk = ["Home | News | Shop", "Sign in", "All rights reserved.", good, "buy buy buy buy now."]
+    junk += ["no sentence", "$$$ win ###.", "BUY!! NOW!!"]
+    texts = ["\n".join([prose(random.Random(2), 90), "", good, *junk]), "\n".join([good, good.replace(" ", " | ")])]
     light, heavy = clean_documents(documents(spark, texts)).orderBy("doc_id").collect()
     assert light.cleaned_text == texts[0].split("\nHome")[0]
-    assert (light.n_navigation_lines, light.n_boilerplate_lines, light.n_punctuation_lines) == (2, 2, 3)
-    assert heavy.cleaned_text == good and heavy.lost_share > 0.5 and not heavy.kept
+    assert (light.n_navigation_lines, light.n_boilerplate_lines, light.n_punctuation_lines) == (2, 3, 3)
+    assert heavy.cleaned_text == good and heavy.lost_share > 0.5 and not heavy.base_failed and not heavy.kept
 
 
 def test_verdicts_agree_with_the_quality_labels(spark, large):
@@ -52,7 +53,7 @@ def test_rows_are_judged_alone_once_and_without_a_shuffle(spark):
     good = prose(random.Random(1), 30)
     docs = with_clashes(with_ids(spark, [(None, good), (1, good), (1, good), (2, None)]), "kept lines")
     kept = clean_documents(docs).where("kept").select("doc_id", "lines", "cleaned_text")
-    assert "Exchange" not in plan_of(kept) and plan_of(kept).count("ArrowEvalPython") == 1
+    assert "Exchange" not in physical_plan(kept) and physical_plan(kept).count("ArrowEvalPython") == 1
     assert rows(kept) == [(None, "lines", good), (1, "lines", good), (1, "lines", good)]
 
 

@@ -6,7 +6,15 @@ from hashlib import sha256
 
 from tallymill.llm import queries
 from tallymill.llm.secret_scan import DETECTORS, scan_secrets
-from tests.llm.support import documents, odd_texts, plan_of, stored_rows, with_clashes, with_ids, write_corpus
+from tests.llm.support import (
+    assert_built_in_only,
+    documents,
+    odd_texts,
+    stored_rows,
+    with_clashes,
+    with_ids,
+    write_corpus,
+)
 from tests.support import arrow_table, assert_rows, rows
 
 ACCESS = "AKIA" + "MADEUP00" * 2
@@ -65,11 +73,11 @@ def test_the_report_counts_and_digests_the_strong_spans(spark, medium, tmp_path)
     assert all(set(base_spans(text or "")) <= set(row[-1].split(",")) for text, row in zip(texts, report))
 
 
-def test_linking_equals_trying_every_pair_and_runs_no_python(spark, stored_plans):
+def test_linking_equals_trying_every_pair_and_runs_no_python(spark, stored_tables):
     texts = random_texts()
     scanned = scan_secrets(documents(spark, texts), reach=25)
     assert_rows(scanned, [(doc_id, all_spans(text, 25)) for doc_id, text in enumerate(texts)])
-    assert not re.search("Python|Arrow|Pandas|Cartesian|NestedLoop", "".join([*stored_plans, plan_of(scanned)]))
+    assert_built_in_only(scanned, stored_tables)
 
 
 def test_weak_parts_need_a_complement_close_by_in_their_paragraph(spark):

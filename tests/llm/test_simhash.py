@@ -61,7 +61,8 @@ def test_the_report_equals_comparing_all_pairs(spark, medium):
 
 def test_odd_texts_and_a_crowd_of_copies(spark, as_if_huge):
     original = prose(random.Random(2), 300)
-    texts = [*odd_texts(), "a b c", "A  b\nc", "a b c d e", *[original] * 20, *(f"{original} {n} {n}" for n in range(40))]
+    texts = [*odd_texts(), "a b c", "A  b\nc", "a b c d e", *[original] * 20]
+    texts += [f"{original} {number} {number}" for number in range(40)]
     wanted = [(doc_id, signed(value), component) for doc_id, value, component in expected(texts)]
     assert_rows(near_duplicates(documents(spark, texts)), wanted)
 

@@ -9,8 +9,8 @@ import pytest
 from tallymill.llm import queries
 from tallymill.llm.toxicity import ToxicityModel, ToxicitySettings
 from tallymill.llm.toxicity_features import FEATURES, STRONG, text_features
-from tests.llm.support import documents, odd_texts, plan_of, prose, stored_rows, with_clashes, with_ids, write_corpus
-from tests.support import arrow_table, rows, table_of
+from tests.llm.support import documents, odd_texts, prose, stored_rows, with_clashes, with_ids, write_corpus
+from tests.support import arrow_table, physical_plan, rows, table_of
 
 INSULTS = ["grobnik", "snarfle", "wuzzock"]
 LABELS = "doc_id bigint, toxic bigint"
@@ -66,7 +66,7 @@ def test_rows_are_scored_alone_and_without_a_shuffle(spark, model):
     docs = with_ids(spark, [(None, "kalo"), (1, "kalo"), (1, "kalo"), (2, rude(random.Random(1)))])
     docs = with_clashes(docs, "score features label prediction probability rawPrediction")
     kept = model.drop_toxic(docs)
-    assert "Exchange" not in plan_of(kept)
+    assert "Exchange" not in physical_plan(kept)
     assert rows(kept) == rows(docs.where("NOT doc_id <=> 2"))
     assert rows(model.score(documents(spark, []))) == []
 
