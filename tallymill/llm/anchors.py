@@ -60,10 +60,11 @@ def anchor_visits(prints: DataFrame, max_distance: int) -> DataFrame:
     table = ", ".join(f"array({', '.join(map(str, flips))})" for flips in routes)
     checks = (sum((column >> check & 1) << bit for bit, column in enumerate(_COLUMNS)) for check in range(_CHECKS))
     syndrome = " + ".join(f"shiftleft(bit_count(value & {bits}) & 1, {at})" for at, bits in enumerate(checks))
+    anchor = f"shiftleft(segment, {_VALUE_BITS}) + (value ^ flips) AS anchor"
     return (
         prints.selectExpr("fingerprint", f"posexplode(array({', '.join(values)})) AS (segment, value)")
         .selectExpr("*", f"posexplode(array({table})[shiftleft(segment, {_CHECKS}) + {syndrome}]) AS (route, flips)")
-        .selectExpr(f"shiftleft(segment, {_VALUE_BITS}) + (value ^ flips) AS anchor", "fingerprint", "route = 0 AS home")
+        .selectExpr(anchor, "fingerprint", "route = 0 AS home")
     )
 
 

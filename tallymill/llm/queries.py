@@ -124,3 +124,17 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_corpus_table(spark, data_dir, "documents")
     plan = plan_mix(docs, cycling_weights(docs, SOURCE_WEIGHTS))
     return plan.select("doc_id", "size", "source_size", "target", "taken", "source", "shard")
+
+
+REPORTS = (
+    page_texts,
+    repeated_lines,
+    url_verdicts,
+    secret_spans,
+    near_duplicate_groups,
+    quality_verdicts,
+    toxicity_scores,
+    exact_duplicate_groups,
+    packed_pieces,
+    source_mix,
+)

@@ -30,7 +30,9 @@ _PUNCTUATION = string.punctuation.encode()
 _CAPITALS = string.ascii_uppercase.encode()
 _PUNCTUATION_TO_SPACE = bytes.maketrans(_PUNCTUATION, b" " * len(_PUNCTUATION))
 # Second-person pronouns of English, French, German and Spanish.
-_SECOND_PERSON = frozenset("you your yours yourself u ur tu toi vous du dich dir dein tú usted ustedes".encode().split())
+_SECOND_PERSON = frozenset(
+    "you your yours yourself u ur tu toi vous du dich dir dein tú usted ustedes".encode().split()
+)
 # Digits and signs between letters, and the letters that they stand in for.
 _DISGUISE = re.compile(rb"[013457@$*](?<=[a-z].)[013457@$*]{0,2}(?=[a-z])")
 _UNDISGUISED = bytes.maketrans(b"013457@$", b"oieastas")
