@@ -18,6 +18,7 @@ from tallymill.sources.scratch import materialize, release, row_count
 _SMOOTHING = 0.3
 _STRAY_SHARE = 0.1
 _SET_WEIGHT = 3
+_PATIENCE = 4
 # Small enough to decide only for a set whose items say nothing.
 _PRIOR_WEIGHT = 1e-6
 
@@ -33,27 +34,27 @@ class Mixture:
     items: DataFrame
 
 
-def fit_mixture(members: DataFrame, k: int, seed: int, tolerance: float = 0.05, max_passes: int = 30) -> Mixture:
+def fit_mixture(members: DataFrame, k: int, seed: int, tolerance: float = 0.05) -> Mixture:
     """Fit ``k`` groups to distinct ``id, item`` rows, starting from a seeded hash of each item.
 
-    It stops once a pass moves at most the share ``tolerance`` of the sets to another group. As in a
-    unit vector, the items of a set weigh less the more they are.
+    It stops once a pass moves at most the share ``tolerance`` of the sets to another group, or when
+    that share has ceased to fall. As in a unit vector, the items of a set weigh less the more they are.
     """
-    if k < 2 or max_passes < 1:
-        raise ValueError(f"at least two groups and one pass are needed, not {k} and {max_passes}")
+    if k < 2:
+        raise ValueError(f"at least two groups are needed, not {k}")
     uses = materialize(members.selectExpr("id AS src", "id AS dst", "item"))
     start = f"pmod(xxhash64({seed}, item), {k})"
     odds = (F.expr(f"count_if({start} = {group}) + 0D AS odds_{group}") for group in range(k))
     sized = uses.groupBy(F.col("src").alias("page")).agg(F.expr(f"{_SET_WEIGHT} / sqrt(count(*)) AS weight"), *odds)
     sets = materialize(_two_likeliest(sized.withColumn("before", F.lit(-1)), k))
+    moved = []
     with LinkIndex(uses) as index:
-        for _ in range(max_passes):
+        while not _has_settled(moved, tolerance * row_count(sets)):
             counts = materialize(_count_items(index.follow(sets), k))
             evidence = join_lookup(index.follow(sets), counts, "item", keys_from=uses)
             previous, sets = sets, materialize(_reassign(evidence, counts, k))
             release(previous, counts)
-            if sets.where("best != before").count() <= tolerance * row_count(sets):
-                break
+            moved.append(sets.where("best != before").count())
         counts = materialize(_count_items(index.follow(sets), k))
     release(uses)
     by_group = F.posexplode(F.array(*(f"count_{group}" for group in range(k)))).alias("group", "uses")
@@ -63,6 +64,11 @@ def fit_mixture(members: DataFrame, k: int, seed: int, tolerance: float = 0.05,
     )
 
 
+def _has_settled(moved: list[int], few: float) -> bool:
+    earlier, recent = moved[:-_PATIENCE], moved[-_PATIENCE:]
+    return bool(recent) and (recent[-1] <= few or min(recent) >= min(earlier, default=float("inf")))
+
+
 def _share(group: int, k: int) -> str:
     """What the two likeliest groups leave of a set is spread evenly over the others."""
     rest = f"greatest(1 - best_share - second_share, 0) / {max(k - 2, 1)}"
