@@ -1,7 +1,7 @@
 """Cutting a page, however broken its markup, into the leaf blocks of its DOM and describing them."""
 
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 from html import unescape
 from typing import NamedTuple
 
@@ -81,7 +81,7 @@ class _BlockReader:
 
     def __init__(self):
         self.blocks: list[Block] = []
-        self._stack, self._open = [_ROOT], Counter()
+        self._stack, self._depths = [_ROOT], defaultdict(list)
         self._parts, self._link_chars, self._after_break = [], 0, False
 
     def text(self, raw: str) -> None:
@@ -102,14 +102,16 @@ class _BlockReader:
             while self._stack[-1].block_tag in ("p", *_IMPLIED_ENDS.get(name, ())):
                 self._pop_to(self._stack[-1].depth_of_block)
         if name not in _VOID_TAGS:
+            self._depths[name].append(len(self._stack))
             self._stack.append(self._child(name, attributes, number))
-            self._open[name] += 1
 
     def end(self, name: str) -> None:
         if name in _BLOCK_TAGS:
             self.close_block()
-        if self._open[name] and (name in _BLOCK_TAGS or self._stack[-1].name not in _BLOCK_TAGS):
-            self._pop_to(next(at for at in range(len(self._stack) - 1, 0, -1) if self._stack[at].name == name))
+        # An inline end tag never closes a block.
+        depths = self._depths[name]
+        if depths and (name in _BLOCK_TAGS or depths[-1] > self._stack[-1].depth_of_block):
+            self._pop_to(depths[-1])
 
     def close_block(self) -> None:
         if self._parts and (text := " ".join("".join(self._parts).split())):
@@ -118,7 +120,7 @@ class _BlockReader:
 
     def _pop_to(self, depth: int) -> None:
         while len(self._stack) > depth:
-            self._open[self._stack.pop().name] -= 1
+            self._depths[self._stack.pop().name].pop()
 
     def _child(self, name: str, attributes: str, number: int) -> Element:
         parent = self._stack[-1]
