@@ -1,3 +1,3 @@
 """Spark jobs for page titles, the links between pages, and visitor logs."""
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"

@@ -149,6 +149,7 @@ def build_parser() -> argparse.ArgumentParser:
             command.add_argument("arrivals", help=f"folder in which {target.source} files arrive")
             command.add_argument("--files-per-batch", type=int, help="most files in one batch")
             command.add_argument("--every", help="keep running at an interval such as '1 minute'")
+            command.add_argument("--max-file-age", help="forget files this much older than the newest, such as 90d")
             formats = target.formats
             command.add_argument("--format", choices=formats, default=formats[0], help="of the files")
         for parameter in inspect.signature(target).parameters.values():
@@ -167,8 +168,8 @@ def run(spark: SparkSession, options: argparse.Namespace) -> int:
             arguments[name] = read_table(spark, value, name) if value and _is_table(parameter) else value
         job = target(**arguments)
         if inspect.isclass(target):
-            query = job.start(options.arrivals, options.files_per_batch, options.every, options.format)
-            query.awaitTermination()
+            reading = (options.files_per_batch, options.every, options.format, options.max_file_age)
+            job.start(options.arrivals, *reading).awaitTermination()
     except (ValueError, OSError, PySparkException, Py4JJavaError) as error:
         log.error("%s failed: %s", options.command, error)
         return 1

@@ -13,7 +13,7 @@ from tallymill.session import shuffle_partitions
 from tallymill.sources.scratch import materialize, memory_bytes, row_count
 
 HOT_KEY_ROWS = 20_000
-_MAX_SALTED_KEYS = 1_000
+_SALTED_KEYS = 1_000
 TILE_ROWS = 1_000
 
 
@@ -46,8 +46,8 @@ class Salting:
     """How to split the hottest keys of the large side of a join over many tasks.
 
     ``hot_keys`` maps a number of salts to the hashes of the keys that get it; more rows get more
-    salts. A key beyond the thousand hottest holds under a thousandth of the rows, and is left to
-    Spark's adaptive skew handling.
+    salts. As many keys are salted as there are tasks, or a thousand if that is more, so any other
+    key holds less than one task's share of the rows.
     """
 
     on: Sequence[str]
@@ -58,7 +58,7 @@ class Salting:
         counts = facts.groupBy(F.xxhash64(*on)).count()
         hot = counts.where(F.col("count") >= HOT_KEY_ROWS).orderBy(F.desc("count"))
         tasks, hot_keys = shuffle_partitions(facts.sparkSession), defaultdict(list)
-        for key, rows in hot.take(_MAX_SALTED_KEYS):
+        for key, rows in hot.take(max(_SALTED_KEYS, tasks)):
             hot_keys[4 * min(tasks, 1 << (rows // HOT_KEY_ROWS).bit_length())].append(key)
         return cls(on, dict(hot_keys))
 

@@ -7,7 +7,7 @@ from tallymill.functions.sizes import quoted
 from tallymill.operators.joins import join_lookup
 from tallymill.sources.scratch import materialize, row_count
 
-# A screen is broadcast, and never has more rows than this: 64 MB.
+# A screen is broadcast, and never has more rows than this, of 16 bytes each.
 SCREEN_WORDS = 1 << 22
 _PUSHED_RANGES = 64
 
@@ -15,7 +15,7 @@ _PUSHED_RANGES = 64
 class Screen:
     """The 64-bit hashes in column ``on`` of ``keys``, as a blocked Bloom filter of bounded size.
 
-    A few other hashes pass it too: one in a hundred at 20 million keys, and more beyond that.
+    A few other hashes pass it too: under one in a hundred up to 20 million keys, and more beyond that.
     """
 
     def __init__(self, keys: DataFrame, on: str):

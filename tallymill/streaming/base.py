@@ -44,13 +44,18 @@ class StreamJob(ABC):
         files_per_batch: int | None = None,
         every: str | None = None,
         file_format: str = "parquet",
+        max_file_age: str | None = None,
     ) -> StreamingQuery:
-        """Look for new files at the interval ``every``, or take only those already there."""
+        """Look for new files at the interval ``every``, or take only those already there.
+
+        Spark remembers the name of every file. With ``max_file_age``, such as ``90d``, it forgets and
+        passes over those that are so much older than the newest, which bounds its memory.
+        """
         if file_format not in self.formats:
             raise ValueError(f"{type(self).__name__} cannot read {file_format} files")
         schema = "line string" if file_format == "text" else SCHEMAS[self.source]
-        # By default Spark passes over a file that is a week older than the newest one.
-        reader = self.spark.readStream.schema(schema).options(recursiveFileLookup=True, maxFileAge="36500d")
+        reader = self.spark.readStream.schema(schema).option("recursiveFileLookup", True)
+        reader = reader.option("maxFileAge", max_file_age or "36500d")
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         return (
