@@ -1,15 +1,17 @@
 """Sainte-Laguë apportionment for any number of houses and parties, with built-in functions only."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallymill.operators.joins import join_lookup
+from tallymill.functions.expressions import or_zero
+from tallymill.operators.counting import count_by
+from tallymill.operators.joins import Salting
 from tallymill.operators.ranking import number_rows
 from tallymill.sources.scratch import materialize
 
 
 def sainte_lague(claims: DataFrame) -> DataFrame:
-    """``house, party, seats`` from ``house, house_size, party, votes``.
+    """``claims``, which have ``house, house_size, party, votes``, with each party's ``seats``.
 
     A house's seats go to the highest of the quotients ``votes / 1``, ``votes / 3``, ``votes / 5`` and
     so on, ties to the smaller party. A house without votes stays empty.
@@ -19,22 +21,24 @@ def sainte_lague(claims: DataFrame) -> DataFrame:
     so the work does not depend on the number of seats.
     """
     claims = materialize(claims)
-    houses = claims.groupBy("house").agg(F.sum("votes").alias("total"), (F.count("*") / 2 + 1).alias("margin"))
+    salting = Salting.measure(claims, ["house"])
+
+    def with_totals(parties: DataFrame, *totals: Column) -> DataFrame:
+        houses = salting.replicate(parties.groupBy("house").agg(*totals))
+        return salting.scatter(parties).join(houses, salting.keys).drop("_salt")
+
     share = F.coalesce(F.try_divide("votes", "total"), F.lit(0.0))
     smaller, larger = F.expr("greatest(house_size - margin, 0)"), F.expr("house_size + margin")
-    bounds = join_lookup(claims, houses, "house", keys_from=claims).select(
-        *claims.columns,
-        F.floor(share * smaller + 0.5).alias("certain"),
-        F.floor(share * larger + 0.5).alias("possible"),
+    bounds = with_totals(claims, F.sum("votes").alias("total"), (F.count("*") / 2 + 1).alias("margin")).withColumns(
+        {"certain": F.floor(share * smaller + 0.5), "possible": F.floor(share * larger + 0.5)}
     )
     bounds = materialize(bounds)
-    open_seats = bounds.groupBy("house").agg(F.expr("max(house_size) - sum(certain) AS open_seats"))
     quotients = (
-        bounds.where("possible > certain")
+        with_totals(bounds, F.expr("max(house_size) - sum(certain) AS open_seats"))
+        .where("possible > certain")
         .withColumn("seat", F.explode(F.sequence(F.col("certain") + 1, "possible")))
-        .selectExpr("house", "party", "-votes / (2 * seat - 1) AS negated_quotient")
+        .selectExpr("house", "party", "open_seats", "votes / (2 * seat - 1) AS quotient")
     )
-    ranked = number_rows(quotients, ["negated_quotient", "party"], ["house"])
-    won = join_lookup(ranked, open_seats, "house", keys_from=bounds).where("row_no <= open_seats")
-    seats = bounds.selectExpr("house", "party", "certain AS seats").union(won.selectExpr("house", "party", "1L"))
-    return seats.groupBy("house", "party").agg(F.sum("seats").alias("seats"))
+    won = number_rows(quotients, [F.desc("quotient"), "party"], ["house"]).where("row_no <= open_seats")
+    seated = bounds.join(count_by(won, "house", "party", name="won"), ["house", "party"], "left")
+    return seated.select(*claims.columns, (F.col("certain") + or_zero("won")).alias("seats"))

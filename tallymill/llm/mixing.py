@@ -81,8 +81,8 @@ def _plan(docs: DataFrame, weights: DataFrame, settings: MixSettings) -> DataFra
     sources = stored_result(_source_quotas, sizes, weights, settings)
     ticket = F.xxhash64(F.lit(settings.seed), "key")
     shard = F.pmod(F.xxhash64(ticket), F.ceil(F.col("documents") / settings.shard_documents))
-    sharded = join_lookup(sizes, sources, "origin").select(*sizes.columns, shard.alias("shard"))
-    quotas = stored_result(_shard_quotas, sharded, sources, settings)
+    sharded = join_lookup(sizes, sources, "origin").withColumn("shard", shard)
+    quotas = _shard_quotas(sharded, settings)
 
     earlier = Window.partitionBy("origin", "shard").orderBy(ticket, "key").rowsBetween(Window.unboundedPreceding, 0)
     laid_out = sharded.withColumn("offset", F.sum("size").over(earlier) - F.col("size"))
@@ -108,9 +108,10 @@ def _source_quotas(sizes: DataFrame, weights: DataFrame, settings: MixSettings)
     words, smallest = sources.where("target > 0").agg(F.sum("target"), F.min("target")).first()
     block_words = min(settings.block_words, max(1, int((smallest or 0) / _MIN_BLOCKS_PER_SOURCE)))
     blocks = round(round(words or 0) / block_words)
-    claims = sources.selectExpr("0 AS house", f"{blocks}L AS house_size", "origin AS party", "target AS votes")
-    seats = sainte_lague(claims).selectExpr("party AS origin", "seats AS blocks")
-    return sources.join(seats, "origin").withColumn("block_words", F.lit(block_words)).drop("weight")
+    claims = sources.selectExpr("*", "0 AS house", f"{blocks}L AS house_size", "origin AS party", "target AS votes")
+    return sainte_lague(claims).selectExpr(
+        "origin", "documents", "source_size", "target", "seats AS blocks", f"{block_words} AS block_words"
+    )
 
 
 def _with_targets(sources: DataFrame, settings: MixSettings) -> DataFrame:
@@ -131,13 +132,9 @@ def _with_targets(sources: DataFrame, settings: MixSettings) -> DataFrame:
         target = F.col("weight") * (totals.words * settings.share - totals.supplied) / totals.weight
 
 
-def _shard_quotas(sharded: DataFrame, sources: DataFrame, settings: MixSettings) -> DataFrame:
-    """``origin, shard, shard_size, words, source_size, target``, with the words of the shard's blocks."""
-    shards = sharded.groupBy("origin", "shard").agg(F.sum("size").alias("shard_size"))
-    shards = materialize(join_lookup(shards, sources, "origin"))
-    claims = shards.selectExpr("origin AS house", "blocks AS house_size", "shard AS party", "shard_size AS votes")
-    seats = sainte_lague(claims).toDF("origin", "shard", "quota")
-    words = F.least(F.col("quota") * F.col("block_words"), F.col("shard_size") * settings.max_epochs)
-    return shards.join(seats, ["origin", "shard"]).select(
-        "origin", "shard", "shard_size", words.alias("words"), "source_size", "target"
-    )
+def _shard_quotas(sharded: DataFrame, settings: MixSettings) -> DataFrame:
+    """``origin, shard, shard_size, words``, with the words of the blocks that each shard is to supply."""
+    shards = sharded.groupBy("origin", "blocks", "shard", "block_words").agg(F.sum("size"))
+    quotas = sainte_lague(shards.toDF("house", "house_size", "party", "block_words", "votes"))
+    words = f"least(seats * block_words, votes * {settings.max_epochs}) AS words"
+    return quotas.selectExpr("house AS origin", "party AS shard", "votes AS shard_size", words)

@@ -57,7 +57,7 @@ def test_seats_go_to_the_highest_quotients(spark):
         claims += [(house, size, party, count) for party, count in enumerate(votes)]
         wanted += [(house, party, count) for party, count in enumerate(seats)]
     claims = table_of(spark, claims, "house bigint, house_size bigint, party bigint, votes bigint")
-    assert_rows(sainte_lague(claims), wanted)
+    assert_rows(sainte_lague(claims).select("house", "party", "seats"), wanted)
 
 
 def test_the_report_meets_its_targets_and_runs_no_python(spark, medium, stored_tables):
