@@ -50,17 +50,17 @@ _MARKUP = re.compile(
 _NAMES = re.compile(r"""\s(?:class|id|role|itemprop)\s*=\s*("[^"]*"|'[^']*'|\S+)""")
 _HIDDEN = re.compile(r"""\shidden(?:=|\s*$|\s+[\w-]+=)|aria-hidden=["']?true|display:\s*none""")
 _LONG_NUMBER = re.compile(r"&#[0-9]{100,};?")
+_GRANDCHILD_WEIGHT = 0.6
 _STOCK_PHRASES = re.compile("©|rights reserved|cookie|privacy|subscribe|sign in|log in|advertis|read more")
 
 
 class Element(NamedTuple):
-    """An open element, with what it inherits from its ancestors."""
+    """An open element, with what it inherits. ``lineage`` numbers its block and the three around that."""
 
     name: str
     block_tag: str
     depth_of_block: int
-    number: int
-    container: int
+    lineage: tuple[int, ...]
     tags: frozenset[str]
     regions: frozenset[str]
     nearest_region: str
@@ -73,7 +73,7 @@ class Block(NamedTuple):
     element: Element
 
 
-_ROOT = Element("", "body", 0, 0, 0, frozenset(), frozenset(), "none", False)
+_ROOT = Element("", "body", 0, (0, 0, -1, -1), frozenset(), frozenset(), "none", False)
 
 
 class _BlockReader:
@@ -139,8 +139,7 @@ class _BlockReader:
             name,
             name,
             len(self._stack),
-            number,
-            parent.number,
+            (number, *parent.lineage[:-1]),
             parent.tags | {name},
             regions,
             region or parent.nearest_region,
@@ -178,20 +177,32 @@ def leaf_blocks(html: str) -> list[Block]:
     return reader.blocks
 
 
-def block_features(blocks: list[Block]) -> list[list[str]]:
-    """The names of each block's features: its ancestors, its text and its place in the page."""
+def _core(blocks: list[Block]) -> tuple[bool, list[bool]]:
+    """Whether the markup names the page's content, and which blocks lie in that or head it.
+
+    Without such a name, the core is the element with the most prose in its children and grandchildren.
+    """
     prose, landmarks = Counter(), set()
     for text, link_chars, element in blocks:
         if element.regions <= CONTENT_REGIONS:
-            prose[element.container] += len(text) - link_chars
+            prose[element.lineage[1]] += len(text) - link_chars
+            prose[element.lineage[2]] += _GRANDCHILD_WEIGHT * (len(text) - link_chars)
             landmarks |= element.regions
     densest = max(prose, key=prose.get, default=None)
     landmark = next((region for region in ("article", "main") if region in landmarks), None)
-    described = []
-    for text, link_chars, element in blocks:
-        inside = landmark in element.regions if landmark else element.container == densest
-        # Where the markup names the content, the look of a text matters less, so it is weighed apart.
-        page = "marked" if landmark else "unmarked"
+    inside = [landmark in element.regions if landmark else densest in element.lineage for _, _, element in blocks]
+    return bool(landmark), [
+        element.regions <= CONTENT_REGIONS and (own or (following and element.block_tag == "h1"))
+        for (_, _, element), own, following in zip(blocks, inside, [*inside[1:], False])
+    ]
+
+
+def block_features(blocks: list[Block]) -> list[list[str]]:
+    """The names of each block's features: its ancestors, its text and its place in the page."""
+    is_marked, core = _core(blocks)
+    # Where the markup names the content, the look of a text matters less, so it is weighed apart.
+    page, described = "marked" if is_marked else "unmarked", []
+    for (text, link_chars, element), inside in zip(blocks, core):
         described.append(
             [
                 f"{page}:inside={inside}",
@@ -211,5 +222,5 @@ def block_features(blocks: list[Block]) -> list[list[str]]:
 
 def follows_sibling(blocks: list[Block]) -> list[bool]:
     """For each block, whether the one before it has the same container."""
-    containers = [block.element.container for block in blocks]
+    containers = [block.element.lineage[1] for block in blocks]
     return [before == own for before, own in zip([None, *containers], containers)]

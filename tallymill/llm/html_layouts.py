@@ -31,7 +31,13 @@ _LOOKALIKES = (
     ("footer", "foot", "<p>{paragraph}</p>"),
     ("div hidden", "extra", "<p>{paragraph}</p>"),
 )
-_UNNAMED_PARTS = ("<div>{sentence}</div>", "<div><p>{paragraph}</p></div>")
+# Parts that only their place tells from the article. The last is too long for a page without names.
+_UNNAMED_PARTS = (
+    "<div>{sentence}</div>",
+    "<table><tr><td>{sentence}</table>",
+    "<div><h3>{phrase}</h3><div>{word}<p>{sentence}</p></div><div>{word}<p>{sentence}</p></div></div>",
+    "<div><p>{paragraph}</p></div>",
+)
 _ARTICLE_PARTS = (
     *["<p>{paragraph}</p>"] * 4,
     "<p>{sentence}</p>",
@@ -39,6 +45,7 @@ _ARTICLE_PARTS = (
     "<p>{phrase}</p>",
     "<p>{sentence} <a>{phrase}</a> {sentence}</p>",
     "<div>{paragraph}</div>",
+    "<div><p>{sentence}</p></div>",
     "<h2>{phrase}</h2><p>{paragraph}</p>",
     "<section><h3>{phrase}</h3><p>{paragraph}</p></section>",
     "<ul><li>{phrase}<li>{sentence}</ul>",
@@ -70,8 +77,9 @@ def layout_examples(count: int, seed: int = 0) -> Iterator[str]:
         if style != "bare" and chance.random() < 0.6:
             parts.insert(chance.randint(0, len(parts)), _boilerplate(style, chance))
         before, after = ("".join(_boilerplate(style, chance) for _ in range(chance.randint(0, 3))) for _ in range(2))
-        if frame not in _FRAMES["bare"] and chance.random() < 0.5:
-            stray = _fill(chance.choice(_UNNAMED_PARTS), _OTHER_WORD, chance)
+        if chance.random() < 0.5:
+            unnamed = _UNNAMED_PARTS[:-1] if frame in _FRAMES["bare"] else _UNNAMED_PARTS
+            stray = _fill(chance.choice(unnamed), _OTHER_WORD, chance)
             before, after = chance.choice(((before + stray, after), (before, stray + after)))
         page = chance.choice(("{}", "<html><body>{}", "<html><body><div>{}</div>"))
         yield page.format(before + frame.format("".join(parts)) + after)

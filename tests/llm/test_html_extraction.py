@@ -30,6 +30,10 @@ LAYOUTS = [
     f"<div class=x1>{LINKS}</div><div class=x2>{BODY}</div><div class=x3>&copy; The Gazette</div>",
     f"<div class=x1><p>{OTHER}</p></div><article>{BODY}</article><div class=x3><p>{OTHER}</p></div>",
     f"<form><div class=sidebar-layout><main><article>{BODY}</article></main><p>{OTHER}</div></form>",
+    f"<body><nav>{LINKS}</nav>{BODY}<footer>{OTHER}</footer>",
+    f"<div class=x1>{BODY}</div><div class=x2><h3>Letters</h3><div><b>Ann</b><p>{OTHER}</p></div></div>",
+    f"<table><tr><td>The Gazette.<tr><td>{LINKS}<td>{BODY}<tr><td>Printed weekly.</table>",
+    f"<div><h1>High water</h1><div class=post-body>{BODY.partition('</h1>')[2]}</div></div><div>{OTHER}</div>",
     f"<article><header><h1>High water</h1></header>{BODY.partition('</h1>')[2]}<footer>{LINKS}</footer></article>",
 ]
 
