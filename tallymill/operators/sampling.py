@@ -97,6 +97,11 @@ def sample_exact_by(
     return compared.where(entry < F.col("_first_left")).select(*rows.columns)
 
 
+def with_tickets(rows: DataFrame, digest_col: str, seed: int = DEFAULT_SEED) -> DataFrame:
+    """``rows`` with a ``ticket`` that follows from their content and yet differs between equal rows."""
+    return _enter_by_content(rows, [digest_col], seed)[0].withColumnRenamed("_ticket", "ticket")
+
+
 def _enter_by_content(rows: DataFrame, content: list[str], seed: int) -> tuple[DataFrame, DataFrame]:
     """The rows with their ``_ticket``, and the same tickets from stored tables."""
     # The hash passes over nulls, so their places are hashed as well.
