@@ -18,14 +18,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tallymill.functions.sizes import quoted
 from tallymill.llm.text import or_empty
 from tallymill.llm.tokens import BatchEncoder
 from tallymill.operators.joins import spread
+from tallymill.operators.sampling import with_tickets
 from tallymill.sources.scratch import materialize, row_count
 
 _PIECES = "doc_id bigint, piece int, start bigint, length bigint, ids binary"
 _ID_BYTES = 4
-_LONGEST_FIRST = [("row.length", "descending"), ("row.doc_id", "ascending"), ("row.piece", "ascending")]
+_LONGEST_FIRST = [("row.length", "descending"), ("ticket", "ascending")]
 
 
 @dataclass(frozen=True)
@@ -74,15 +76,18 @@ def cut_pieces(docs: DataFrame, tokenizer_file: str, max_tokens: int = 2048, end
 
 
 def pack_pieces(pieces: DataFrame, rules: PackingRules = PackingRules()) -> DataFrame:
-    """``pieces``, which need ``doc_id, piece, length``, with ``sequence_id`` and ``offset`` in it.
+    """``pieces``, which need a ``length``, with ``sequence_id`` and ``offset`` in it.
 
     All columns are stored and shuffled once, so leave ``ids`` out if only the layout is wanted.
-    Shards are dealt by id, which mixes sources and copies; ties in length go by id too, so reruns
-    agree. A repeated row is packed again, and rows with a null id are dealt by their position. A
-    piece that exceeds a capacity by itself gets a sequence of its own.
+    Every piece draws a ticket by its content, which picks its shard and breaks ties in length. So
+    sources are mixed, and reruns agree whatever the order of the rows. A repeated row is packed
+    again under a ticket of its own: no shard swells with its copies, and the uses of an upsampled
+    document meet in a sequence no more often than other pieces of their length. Null ids make no
+    difference. A piece that exceeds a capacity by itself gets a sequence of its own.
     """
-    ticket = F.xxhash64(F.coalesce("doc_id", F.monotonically_increasing_id()), "piece").alias("ticket")
-    stored = materialize(pieces.drop("sequence_id", "offset").select(F.struct("*").alias("row"), ticket))
+    pieces = pieces.drop("sequence_id", "offset")
+    digest = F.xxhash64(*(quoted(name) for name, dtype in pieces.dtypes if "map<" not in dtype))
+    stored = materialize(pieces.select(F.struct("*").alias("row"), digest.alias("digest")))
     shards = max(1, math.ceil(row_count(stored) / rules.shard_pieces))
 
     def pack(shard: tuple[pa.Scalar], rows: pa.Table) -> pa.Table:
@@ -91,8 +96,8 @@ def pack_pieces(pieces: DataFrame, rules: PackingRules = PackingRules()) -> Data
         return pa.table({"row": rows, "sequence_id": sequences * shards + shard[0].as_py(), "offset": offsets})
 
     schema = StructType([stored.schema["row"]]).add("sequence_id", "long").add("offset", "long")
-    dealt = spread(stored.select("row", F.pmod("ticket", F.lit(shards)).alias("shard")), "shard")
-    return dealt.groupBy("shard").applyInArrow(pack, schema).select("row.*", "sequence_id", "offset")
+    dealt = with_tickets(stored, "digest").select("row", "ticket", F.pmod("ticket", F.lit(shards)).alias("shard"))
+    return spread(dealt, "shard").groupBy("shard").applyInArrow(pack, schema).select("row.*", "sequence_id", "offset")
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:

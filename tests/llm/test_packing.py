@@ -8,13 +8,14 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tallymill.llm import queries
 from tallymill.llm.packing import PackingRules, assemble_sequences, best_fit, cut_pieces, pack_pieces
 from tallymill.llm.tokens import BatchEncoder
 from tests.llm.support import documents, odd_texts, stored_rows, tokenizer_file, with_clashes, with_ids
-from tests.support import rows
+from tests.support import assert_rows, rows
 
 FRAGMENTS = [" ", " ", "  ", "\n", "\t", "\xa0", "\u3000", "\x1c", "\x85", "the", "'s", "é", "12", "!", "<|endoftext|>"]
 
@@ -99,3 +100,18 @@ def test_a_piece_beyond_a_capacity_stays_alone():
 
 def test_an_empty_table(spark):
     assert rows(queries.packing_layout(documents(spark, []))) == []
+
+
+def test_a_row_that_is_a_third_of_the_table_is_dealt_over_all_shards(spark):
+    pieces = spark.range(9_000).selectExpr("if(id % 3 = 0, 0, id) AS doc_id", "0 AS piece", "700L AS length")
+    packed = pack_pieces(pieces.withColumn("notes", F.expr("map('a', 1)")), PackingRules(shard_pieces=300))
+    sizes = [size for _, size in rows(packed.groupBy(F.col("sequence_id") % 30).count())]
+    assert sum(sizes) == 9_000 and max(sizes) < 400
+
+
+def test_the_uses_of_a_document_seldom_share_a_sequence_in_any_row_order(spark):
+    pieces = spark.range(6_000).selectExpr("id div 3 AS doc_id", "0 AS piece", "300 + id div 3 % 300 AS length")
+    rules = PackingRules(shard_pieces=100)
+    packed = rows(pack_pieces(pieces, rules).select("doc_id", "sequence_id"))
+    assert len(packed) == 6_000 and len(set(packed)) > 0.97 * 6_000
+    assert_rows(pack_pieces(pieces.repartition(5), rules).select("doc_id", "sequence_id"), packed)
