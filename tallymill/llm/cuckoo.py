@@ -1,7 +1,5 @@
 """One shard of a cuckoo filter (Fan, Andersen, Kaminsky and Mitzenmacher, CoNEXT 2014)."""
 
-import random
-
 import numpy as np
 
 _SLOTS = 4
@@ -36,23 +34,24 @@ class CuckooFilter:
 
     def add(self, hashes: np.ndarray) -> bool:
         """Insert the hashes. False means that the filter overflowed and must be built anew."""
-        chance = random.Random(0)
-        for tag, bucket in zip(*(part.tolist() for part in self._locate(hashes))):
-            for _ in range(_MAX_KICKS):
-                if self._swap(bucket, 0, tag) or self._swap(self._other(bucket, tag), 0, tag):
-                    break
-                slot = chance.randrange(_SLOTS)
-                tag, self._buckets[bucket, slot] = int(self._buckets[bucket, slot]), tag
-                bucket = self._other(bucket, tag)
-            else:
-                return False
-        return True
+        chance = np.random.default_rng(0)
+        tags, buckets = self._locate(hashes)
+        for _ in range(_MAX_KICKS):
+            homeless = self._replace(buckets, tags, np.zeros_like(tags), tags)
+            if not homeless.any():
+                return True
+            tags, buckets = tags[homeless], self._other(buckets, tags)[homeless]
+            # One tag per full bucket takes a slot, whose holder is homeless in turn.
+            full, kicking = np.unique(buckets, return_index=True)
+            slots = full, chance.integers(_SLOTS, size=len(full))
+            tags[kicking], self._buckets[slots] = self._buckets[slots], tags[kicking]
+        return False
 
     def remove(self, hashes: np.ndarray) -> None:
         """Take out hashes that were inserted before."""
-        for tag, bucket in zip(*(part.tolist() for part in self._locate(hashes))):
-            if not (self._swap(bucket, tag, 0) or self._swap(self._other(bucket, tag), tag, 0)):
-                raise KeyError("only an inserted hash can be removed")
+        tags, buckets = self._locate(hashes)
+        if self._replace(buckets, tags, tags, np.zeros_like(tags)).any():
+            raise KeyError("only an inserted hash can be removed")
 
     def _locate(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         return (hashes >> 40) % 0xFFFF + 1, hashes & (len(self._buckets) - 1)
@@ -60,8 +59,12 @@ class CuckooFilter:
     def _other(self, bucket, tag):
         return (bucket ^ (tag * 0x5BD1E995 >> 8)) & (len(self._buckets) - 1)
 
-    def _swap(self, bucket: int, old: int, new: int) -> bool:
-        slots = self._buckets[bucket].tolist()
-        if old in slots:
-            self._buckets[bucket, slots.index(old)] = new
-        return old in slots
+    def _replace(self, buckets: np.ndarray, tags: np.ndarray, old: np.ndarray, new: np.ndarray) -> np.ndarray:
+        """For each tag, turn one ``old`` slot of its two buckets into ``new``. Marks those that find none."""
+        waiting = np.ones(len(tags), bool)
+        for tried in (buckets, self._other(buckets, tags)):
+            for slots in self._buckets.T:
+                found = np.flatnonzero(waiting & (slots[tried] == old))
+                served = found[np.unique(tried[found], return_index=True)[1]]
+                slots[tried[served]], waiting[served] = new[served], False
+        return waiting

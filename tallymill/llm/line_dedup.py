@@ -23,6 +23,7 @@ from tallymill.session import shuffle_partitions
 from tallymill.sources.files import Location, output_folder
 from tallymill.sources.scratch import materialize, row_count
 
+MAX_KEYS_PER_SHARD = 1_000_000
 MAX_PROBES_PER_LANE = 500_000
 
 _FILTERS = "shard int, slots binary"
@@ -49,7 +50,8 @@ class LineIndex:
     owns it. ``filters`` has one cuckoo filter of the repeated keys per shard. The filters turn most
     lines away before the counts are consulted; the counts say when a key enters or leaves its
     filter, and rebuild a filter that overflows. Texts are never altered in place, so applying the
-    index after a deletion brings back the lines that are no longer repeated.
+    index after a deletion brings back the lines that are no longer repeated. The shards double
+    whenever they average over ``MAX_KEYS_PER_SHARD`` keys, so a filter stays within a few megabytes.
 
     Every row is a document: a repeated row counts again, and all rows with the owner's id keep the
     line. Rows with a null id own a key only if no other row holds it.
@@ -63,7 +65,7 @@ class LineIndex:
 
     @classmethod
     def empty(cls, spark: SparkSession, rule: LineRule = LineRule(), shards: int | None = None) -> "LineIndex":
-        """An index of no documents, by default with one shard per shuffle partition."""
+        """An index of no documents, which by default starts with one shard per shuffle partition."""
         tables = {name: spark.createDataFrame([], ddl).limit(0) for name, ddl in _TABLES.items()}
         return cls(rule, shards or shuffle_partitions(spark), **tables)
 
@@ -133,15 +135,17 @@ class LineIndex:
         """Store new counts, and pass the keys that crossed the threshold on to their filters."""
         counts = materialize(counts)
         repeated, was_repeated = (F.col(name) >= self.rule.min_documents for name in ("documents", "before"))
-        crossed = counts.where(repeated != was_repeated).select(*self._address(), repeated.alias("enters"))
-        by_shard = crossed.groupBy("shard").cogroup(self.filters.groupBy("shard"))
-        updated = materialize(by_shard.applyInArrow(_update_filter, _FILTERS))
-        # One row per shard at most.
-        overflowed = F.broadcast(updated.where("slots IS NULL").select("shard"))
-        members = counts.where(repeated).select(*self._address()).join(overflowed, "shard", "left_semi")
-        rebuilt = members.groupBy("shard").applyInArrow(_build_filter, _FILTERS)
-        filters = materialize(updated.where("slots IS NOT NULL").union(rebuilt))
-        return LineIndex(self.rule, self.shards, references, counts.where("documents > 0").drop("before"), filters)
+        keys, shards = counts.where(repeated).count(), self.shards
+        while keys > shards * MAX_KEYS_PER_SHARD:
+            shards *= 2
+        members = counts.where(repeated).select(*_address(shards))
+        if shards != self.shards or self.filters.isEmpty():
+            filters = _built_filters(members)
+        else:
+            crossed = counts.where(repeated != was_repeated).select(*_address(shards), repeated.alias("enters"))
+            filters = _updated_filters(self.filters, crossed, members)
+        held = counts.where("documents > 0").drop("before")
+        return LineIndex(self.rule, shards, references, held, materialize(filters))
 
     def _apply(self, docs: DataFrame, lines: DataFrame) -> DataFrame:
         repeated = self.counts.where(F.col("documents") >= self.rule.min_documents).select("key", "owner")
@@ -166,21 +170,16 @@ class LineIndex:
         """
         even_share = row_count(lines) // (2 * shuffle_partitions(lines.sparkSession))
         per_lane = min(max(even_share, 1), MAX_PROBES_PER_LANE)
-        probes = lines.select("*", *self._address())
-        # One row per shard at most.
-        lanes = F.broadcast(probes.groupBy("shard").agg(F.ceil(F.count("*") / per_lane).alias("lanes")))
+        probes = lines.select("*", *_address(self.shards))
+        lanes = materialize(probes.groupBy("shard").agg(F.ceil(F.count("*") / per_lane).alias("lanes")))
         lane = F.pmod(F.xxhash64("row", F.spark_partition_id()), "lanes")
-        probes = probes.join(lanes, "shard").withColumn("lane", lane).drop("lanes")
+        probes = join_lookup(probes, lanes, "shard", keys_from=probes).withColumn("lane", lane).drop("lanes")
         copies = self.filters.join(lanes, "shard").selectExpr(
             "shard", "slots", "explode(sequence(0L, lanes - 1)) AS lane"
         )
         by_lane = probes.groupBy("shard", "lane").cogroup(copies.groupBy("shard", "lane"))
         return by_lane.applyInArrow(_passing_lines, lines.schema)
 
-    def _address(self) -> tuple[Column, Column]:
-        shard = F.pmod(F.xxhash64(F.lit("shard"), "key"), F.lit(self.shards)).cast("int")
-        return shard.alias("shard"), F.xxhash64("key").alias("hash")
-
 
 def dedup_lines(docs: DataFrame, rule: LineRule = LineRule()) -> DataFrame:
     """``docs`` without the lines that are repeated among them, and with ``n_lines, n_dropped``.
@@ -197,6 +196,24 @@ def drop_repeated_lines(docs: DataFrame, rule: LineRule = LineRule()) -> DataFra
     return dedup_lines(docs.toDF(*names), rule).select(*names).toDF(*docs.columns)
 
 
+def _address(shards: int) -> tuple[Column, Column]:
+    shard = F.pmod(F.xxhash64(F.lit("shard"), "key"), F.lit(shards)).cast("int")
+    return shard.alias("shard"), F.xxhash64("key").alias("hash")
+
+
+def _built_filters(members: DataFrame) -> DataFrame:
+    return members.groupBy("shard").applyInArrow(_build_filter, _FILTERS)
+
+
+def _updated_filters(filters: DataFrame, crossed: DataFrame, members: DataFrame) -> DataFrame:
+    """The filters after the ``crossed`` keys enter or leave. One that overflows is built from ``members``."""
+    by_shard = crossed.groupBy("shard").cogroup(filters.groupBy("shard"))
+    updated = materialize(by_shard.applyInArrow(_update_filter, _FILTERS))
+    overflowed = updated.where("slots IS NULL").select("shard")
+    rebuilt = _built_filters(join_lookup(members, overflowed, "shard", "left_semi", keys_from=members))
+    return updated.where("slots IS NOT NULL").union(rebuilt)
+
+
 def _count(references: DataFrame) -> DataFrame:
     return references.groupBy("key").agg(F.count("*").alias("documents"), F.max("doc_id").alias("owner"))
 

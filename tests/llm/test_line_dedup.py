@@ -4,7 +4,7 @@ from collections import defaultdict
 import numpy as np
 import pytest
 
-from tallymill.llm import queries, queries_sql
+from tallymill.llm import line_dedup, queries, queries_sql
 from tallymill.llm.cuckoo import CuckooFilter
 from tallymill.llm.line_dedup import LineIndex, LineRule, dedup_lines, drop_repeated_lines
 from tests.llm.support import assert_equals_sql, documents, lower, odd_texts, with_clashes, with_ids
@@ -58,6 +58,20 @@ def test_insertions_and_deletions_equal_starting_afresh(spark, tmp_path):
     assert tags == index.counts.where("documents >= 3").count() > 0
 
 
+def test_shards_multiply_as_the_index_grows(spark, monkeypatch, tmp_path):
+    monkeypatch.setattr(line_dedup, "MAX_KEYS_PER_SHARD", 50)
+    docs = [(doc_id, f"line {doc_id // 3}\nmenu") for doc_id in range(1800)]
+    index = LineIndex.empty(spark, RULE, shards=1).insert(with_ids(spark, docs[:90]))
+    assert index.shards == 1
+    index.insert(with_ids(spark, docs[90:])).save(str(tmp_path / "index"))
+    index = LineIndex.load(spark, str(tmp_path / "index"))
+    tags = [np.count_nonzero(np.frombuffer(row.slots, "<u2")) for row in index.filters.collect()]
+    assert index.shards == 16 and sum(tags) == 601 and max(tags) < 75
+
+    index = index.delete(with_ids(spark, docs[1000:]))
+    assert_rows(index.apply(with_ids(spark, docs[:1000])), expected(docs[:1000]))
+
+
 def test_further_columns_pass_through(spark):
     docs = with_clashes(documents(spark, ["menu\nx"] * 3), "n_lines key row shard line_nos")
     result = drop_repeated_lines(docs, RULE)
@@ -81,6 +95,15 @@ def test_a_cuckoo_filter_forgets_what_is_removed_and_nothing_else():
         shard.remove(strangers)
 
 
+def test_hashes_that_share_a_tag_and_its_buckets_are_removed_one_by_one():
+    twins = np.full(6, 123 << 40)
+    shard = CuckooFilter.holding(twins)
+    shard.remove(twins[:5])
+    assert shard.contains(twins).all()
+    shard.remove(twins[5:])
+    assert not shard.contains(twins).any()
+
+
 def test_a_cuckoo_filter_fills_up_before_it_overflows():
     hashes = np.random.default_rng(1).integers(-(2**63), 2**63, 4_200)
     shard = CuckooFilter(bytes(2 * 4_096))
