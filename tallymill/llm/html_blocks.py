@@ -2,6 +2,7 @@
 
 import re
 from collections import Counter, defaultdict
+from collections.abc import Iterator
 from html import unescape
 from typing import NamedTuple
 
@@ -10,6 +11,7 @@ _BLOCK_TAGS = frozenset(
     "figcaption figure footer form h1 h2 h3 h4 h5 h6 header hr html legend li main menu nav ol option p pre "
     "section select summary table tbody td tfoot th thead tr ul".split()
 )
+_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 _VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 # The open elements that a start tag ends.
 _IMPLIED_ENDS = {
@@ -47,7 +49,10 @@ _MARKUP = re.compile(
     r"|<[!?/][^>]*>?",
     re.IGNORECASE | re.DOTALL | re.ASCII,
 )
-_NAMES = re.compile(r"""\s(?:class|id|role|itemprop)\s*=\s*("[^"]*"|'[^']*'|\S+)""")
+_NAMES = re.compile(r"""\s(class|id|role|itemprop)\s*=\s*("[^"]*"|'[^']*'|\S+)""", re.IGNORECASE)
+_NAME_WORDS = re.compile("[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
+# Names such as has-sidebar or tag-social tell what an element contains or is about, not what it is.
+_DESCRIPTIVE = re.compile(r"(?:has|with|no|tag|category|topic) |comments (?:open|closed)$")
 _HIDDEN = re.compile(r"""\shidden(?:=|\s*$|\s+[\w-]+=)|aria-hidden=["']?true|display:\s*none""")
 _LONG_NUMBER = re.compile(r"&#[0-9]{100,};?")
 _GRANDCHILD_WEIGHT = 0.6
@@ -97,7 +102,7 @@ class _BlockReader:
                 self.close_block()
             self._parts.append(" ")
             self._after_break = True
-        elif name in _BLOCK_TAGS:
+        elif _is_block(name):
             self.close_block()
             while self._stack[-1].block_tag in ("p", *_IMPLIED_ENDS.get(name, ())):
                 self._pop_to(self._stack[-1].depth_of_block)
@@ -106,16 +111,16 @@ class _BlockReader:
             self._stack.append(self._child(name, attributes, number))
 
     def end(self, name: str) -> None:
-        if name in _BLOCK_TAGS:
+        if is_block := _is_block(name):
             self.close_block()
         # An inline end tag never closes a block.
         depths = self._depths[name]
-        if depths and (name in _BLOCK_TAGS or depths[-1] > self._stack[-1].depth_of_block):
+        if depths and (is_block or depths[-1] > self._stack[-1].depth_of_block):
             self._pop_to(depths[-1])
 
     def close_block(self) -> None:
         if self._parts and (text := " ".join("".join(self._parts).split())):
-            self.blocks.append(Block(text, self._link_chars, self._stack[-1]))
+            self.blocks.append(Block(text, self._link_chars, self._stack[self._stack[-1].depth_of_block]))
         self._parts, self._link_chars, self._after_break = [], 0, False
 
     def _pop_to(self, depth: int) -> None:
@@ -124,9 +129,13 @@ class _BlockReader:
 
     def _child(self, name: str, attributes: str, number: int) -> Element:
         parent = self._stack[-1]
-        if name not in _BLOCK_TAGS:
-            return Element(name, *parent[1:-1], parent.in_link or name == "a")
-        region = _announced_region(name, attributes.lower())
+        region = _announced_region(name, attributes)
+        if not _is_block(name):
+            # The region of an inline element goes to the blocks in it, not to the one around it.
+            inline = Element(name, *parent[1:-1], parent.in_link or name == "a")
+            if region and region not in CONTENT_REGIONS:
+                return inline._replace(regions=parent.regions | {region}, nearest_region=region)
+            return inline
         if region == "header" and "article" in parent.regions:
             region = "headline"
         regions = parent.regions | {region} if region else parent.regions
@@ -147,17 +156,32 @@ class _BlockReader:
         )
 
 
+def _is_block(name: str) -> bool:
+    """A custom element counts if it is named after a region, as ``cookie-banner`` is."""
+    return name in _BLOCK_TAGS or ("-" in name and any(_named_regions([name])))
+
+
+def _named_regions(names: list[str]) -> Iterator[str | None]:
+    for name in names:
+        words = " ".join(_NAME_WORDS.findall(name)).lower()
+        if not _DESCRIPTIVE.match(words):
+            yield from map(_REGION_OF_WORD.get, words.split())
+
+
 def _announced_region(name: str, attributes: str) -> str | None:
     """Any sign of boilerplate outweighs a sign of content, as in ``class="post-comments"``."""
-    regions = [_REGION_OF_TAG.get(name)]
+    names = [name] if "-" in name else []
     if attributes and name not in ("html", "body"):
-        if _HIDDEN.search(attributes):
+        if _HIDDEN.search(attributes.lower()):
             return "hidden"
-        names = re.findall(r"[\w-]+", " ".join(_NAMES.findall(attributes)))
-        # Names such as has-sidebar describe what an element contains, not what it is.
-        own = " ".join(name for name in names if not name.startswith(("has-", "with-", "no-")))
-        regions += map(_REGION_OF_WORD.get, re.findall("[a-z]+", own))
-    return min(filter(None, regions), key=CONTENT_REGIONS.__contains__, default=None)
+        for attribute, value in _NAMES.findall(attributes):
+            # The id of a heading is made from its text.
+            if name not in _HEADINGS or attribute.lower() != "id":
+                names += re.findall(r"[\w-]+", value)
+    if not names:
+        return _REGION_OF_TAG.get(name)
+    regions = filter(None, [_REGION_OF_TAG.get(name), *_named_regions(names)])
+    return min(regions, key=CONTENT_REGIONS.__contains__, default=None)
 
 
 def leaf_blocks(html: str) -> list[Block]:

@@ -35,6 +35,12 @@ LAYOUTS = [
     f"<table><tr><td>The Gazette.<tr><td>{LINKS}<td>{BODY}<tr><td>Printed weekly.</table>",
     f"<div><h1>High water</h1><div class=post-body>{BODY.partition('</h1>')[2]}</div></div><div>{OTHER}</div>",
     f"<article><header><h1>High water</h1></header>{BODY.partition('</h1>')[2]}<footer>{LINKS}</footer></article>",
+    f"<nav>{LINKS}</nav><article class='post tag-social category-legal comments-open'>{BODY}</article>",
+    f"<article>{BODY.replace('<h2>', '<h2 id=related-work>')}</article>",
+    f"<article><div class=adSlot>{OTHER}</div>{BODY}<div class=readerComments><p>{OTHER}</div></article>",
+    f"<main><cookie-banner>{OTHER}</cookie-banner>{BODY}<comment-list><p>{OTHER}</comment-list></main>",
+    f"<article>{BODY}<span class=sponsored><p>{OTHER}</p></span></article>",
+    f"<article>{BODY.replace('It rained.', 'It <x-mark>rained</x-mark><span class=comment>.')}</article>",
 ]
 
 
