@@ -3,7 +3,7 @@
 from collections.abc import Collection
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallymill.functions.words import DEFAULT_DELIMITERS, DEFAULT_STOP_WORDS, tokens, trimmed
@@ -61,7 +61,7 @@ def tokenize(lines: DataFrame, delimiters: str = DEFAULT_DELIMITERS) -> DataFram
 def drop_stop_words(words: DataFrame, stop_words: StopWords = DEFAULT_STOP_WORDS) -> DataFrame:
     """The rows whose ``word``, once trimmed, is not listed. Kept words stay untrimmed."""
     if not isinstance(stop_words, DataFrame):
-        return words.where(~trimmed(F.col("word")).isin(sorted(stop_words)))
+        return words.where(_is_unlisted(stop_words))
     keyed = words.withColumn("_entry", trimmed(F.col("word")))
     entries = stop_words.select(F.col("word").alias("_entry")).distinct()
     if words.isStreaming:
@@ -83,11 +83,7 @@ def title_words(titles: DataFrame, rules: WordRules = DEFAULT_RULES) -> DataFram
 
 def word_count(lines: DataFrame, rules: WordRules = DEFAULT_RULES) -> DataFrame:
     """``word, cnt``: how often each word occurs."""
-    if isinstance(rules.stop_words, DataFrame):
-        # Once counted, a frequent word is a single row in the join with a long list.
-        counts = count_by(tokenize(lines.select("line"), rules.delimiters), "word")
-        return drop_stop_words(counts, rules.stop_words)
-    return count_by(kept_words(lines.select("line"), rules), "word")
+    return _count_kept_words(lines, rules)
 
 
 def top_words(lines: DataFrame, n: int = 10, rules: WordRules = DEFAULT_RULES) -> DataFrame:
@@ -104,10 +100,22 @@ def top_words_by(
     lines: DataFrame, by: str, n: int = 10, rules: WordRules = DEFAULT_RULES
 ) -> DataFrame:
     """``by, word, cnt, place``: the ``n`` most frequent words of each group of texts."""
-    counts = count_by(kept_words(lines.select(by, "line"), rules), by, "word")
-    return top_k_per_group(counts, by, n, "cnt", "word")
+    return top_k_per_group(_count_kept_words(lines, rules, by), by, n, "cnt", "word")
 
 
 def add_up(counts: DataFrame) -> DataFrame:
     """One ``word, cnt`` total per word, from any number of partial counts."""
     return counts.groupBy("word").agg(F.sum("cnt").alias("cnt"))
+
+
+def _is_unlisted(stop_words: Collection[str]) -> Column:
+    return ~trimmed(F.col("word")).isin(sorted(stop_words))
+
+
+def _count_kept_words(lines: DataFrame, rules: WordRules, *by: str) -> DataFrame:
+    """Count first, so that a word is looked up in the stop list once rather than at every use."""
+    counts = count_by(tokenize(lines.select(*by, "line"), rules.delimiters), *by, "word")
+    if isinstance(rules.stop_words, DataFrame):
+        return drop_stop_words(counts, rules.stop_words)
+    # No count is zero, but naming it keeps Catalyst from pushing the test below the aggregate.
+    return counts.where(_is_unlisted(rules.stop_words) | (F.col("cnt") == 0))
