@@ -3,6 +3,7 @@
 A credential has up to three parts: an identifier, a secret and an endpoint. Some patterns are
 telling enough to be reported wherever they stand. Others, such as a user name or a URL, are
 everywhere; they are reported only if a complementary part stands close by in the same paragraph.
+A URL with a login holds two such parts itself: ``://user:`` and the password after it.
 """
 
 from dataclasses import dataclass
@@ -28,6 +29,11 @@ class Detector:
 
 _ASSIGNED = r"""["']?\x20*[:=]\x20*["']?"""
 _VALUE = r"[A-Za-z0-9+/_.=-]"
+# The characters of the two parts of ``scheme://user:password@host``.
+_URL_USER = r"""[^\s/?#"'<>@:]"""
+_URL_PASSWORD = r"""[^\s/?#"'<>@]"""
+# Values that do not start like a variable, a template or a mask.
+_LITERAL = r"\A(?![$%]?[{<(]|\$[A-Z_]+\Z|\*\*\*)"
 
 DETECTORS = (
     Detector(
@@ -39,7 +45,7 @@ DETECTORS = (
     ),
     Detector("access", "identifier", r"AKIA[A-Z0-9]{16,}", strong=True),
     Detector("hex", "secret", r"[0-9a-f]{24,}", strong=True),
-    Detector("user", "identifier", rf"(?i:user(?:_?name)?|login|client_?id){_ASSIGNED}[\w.@-]{{3,}}"),
+    Detector("user", "identifier", rf"(?i:user(?:_?name|[_ ]?id)?|login|(?:client|key)_?id){_ASSIGNED}[\w.@-]{{3,}}"),
     Detector("passphrase", "secret", rf"""(?i:p(?:wd|ass(?:phrase)?)){_ASSIGNED}[^\s"';,]{{4,}}"""),
     Detector(
         "opaque",
@@ -48,6 +54,11 @@ DETECTORS = (
         accept=r"\A(?=.*[0-9])(?=.*[a-z])(?=.*[A-Z])",
     ),
     Detector("endpoint", "endpoint", r"""(?<![a-z])[a-z]{2,16}+://[^\s"'<>]+"""),
+    Detector("host", "endpoint", rf"(?i:host(?:_?name)?|server){_ASSIGNED}[\w.-]{{3,}}"),
+    Detector("session_access", "identifier", r"ASIA[A-Z0-9]{16,}"),
+    Detector("bearer", "secret", rf"[Bb](?:earer|asic)\x20+{_VALUE}{{16,}}", accept=r"[0-9=]"),
+    Detector("url_user", "identifier", rf"://{_URL_USER}*+:(?={_URL_PASSWORD}++@)"),
+    Detector("url_password", "secret", rf"(?<=:)(?<=://{_URL_USER}{{0,256}}:){_URL_PASSWORD}++(?=@)", accept=_LITERAL),
 )
 
 _PARAGRAPH_END = Detector("paragraph", "boundary", r"\n[\x20\t\r]*\n")

@@ -4,6 +4,8 @@ import random
 import re
 from hashlib import sha256
 
+import regex
+
 from tallymill.llm import queries
 from tallymill.llm.secret_scan import DETECTORS, scan_secrets
 from tests.llm.support import (
@@ -23,6 +25,7 @@ PARTS = [
     *(ACCESS, ACCESS[:-1], OPAQUE, "ab12" * 6, "ab12" * 5 + "abc", "TOKEN = 'made.up'", "token=token=abcdefg"),
     *('Api_Key":"' + "0f" * 16, "secret: short", "user=nobody", "pwd=made-up!", "db://host.test/x", "😀 é"),
     *("\n", "\n \r\n", "filler words that only take up some room", "toKen=abcdef"),
+    *("db://nobody:made:up@host.test", "db://é😀:mäde😀@host.test", "host=db.test", "Bearer " + "madeUp00" * 2),
 ]
 
 
@@ -38,7 +41,7 @@ def all_spans(text, reach):
     parts = [
         (found.start(), number, found.end(), detector, len(re.findall(r"\n[ \t\r]*\n", text[: found.start()])))
         for number, detector in enumerate(DETECTORS)
-        for found in re.finditer(detector.pattern, text, re.ASCII)
+        for found in regex.finditer(detector.pattern, text, regex.ASCII)
         if re.search(detector.accept, found[0])
     ]
     return [
@@ -94,6 +97,28 @@ def test_weak_parts_need_a_complement_close_by_in_their_paragraph(spark):
     )
 
 
+def test_logins_in_urls_connection_strings_and_headers(spark):
+    cases = {
+        "db://nobody:made:up@h.test/x": ["://nobody:", "made:up"],
+        "😀 cache://:made-up@h.test": ["://:", "made-up"],
+        "Server=h.test;User Id=nobody;Pwd=made-up": ["Server=h.test", "User Id=nobody", "Pwd=made-up"],
+        "'Bearer madeUp00madeUp00' https://h.test": ["Bearer madeUp00madeUp00", "https://h.test"],
+        "Bearer madeUp00madeUp00": [],
+        "a basic misunderstanding of https://h.test": [],
+        "db://nobody:${PASSWORD}@h.test db://nobody:$PASSWORD@h.test db://nobody:****@h.test": [],
+        "https://h.test:8080/@nobody mailto:nobody@h.test": [],
+    }
+    scanned = dict(rows(scan_secrets(documents(spark, cases))))
+    found = [[text[start:end] for start, end, *_ in scanned[doc_id]] for doc_id, text in enumerate(cases)]
+    assert found == list(cases.values())
+
+
+def test_long_runs_that_nearly_match_are_scanned_whole(spark):
+    texts = [run * 200_000 + f"\n\n{ACCESS}" for run in (":", "://x:", "x:", "Bearer ")]
+    scanned = scan_secrets(documents(spark, texts)).select("doc_id", "spans.end")
+    assert rows(scanned) == [(doc_id, [len(text)]) for doc_id, text in enumerate(texts)]
+
+
 def test_null_ids_repeated_rows_and_further_columns(spark):
     docs = with_ids(spark, [(None, ACCESS), (1, ACCESS), (1, ACCESS), (1, None)])
     scanned = scan_secrets(with_clashes(docs, "row found spans kind start")).select("doc_id", "spans.end")
