@@ -2,7 +2,7 @@
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallymill.functions.words import DEFAULT_DELIMITERS, plain_title
@@ -11,11 +11,15 @@ from tallymill.operators.counting import count_by
 from tallymill.operators.joins import join_lookup
 from tallymill.operators.ranking import top_k_per_group
 from tallymill.operators.voting import best_items
+from tallymill.session import tasks_for
 from tallymill.sources.scratch import materialize, release, row_count, stored_result
 from tallymill.titles.pages import with_in_links
 from tallymill.titles.words import DEFAULT_RULES, WordRules, title_words
 
 _FIRST_LENGTHS = 8
+# All sets of a title's words are listed up to this length.
+SHORT_TITLE_WORDS = 10
+_SQUARES = "aggregate(words, 0D, (total, word) -> total + word.weight * word.weight)"
 
 
 def autocomplete(
@@ -60,19 +64,73 @@ def orphan_adopters(
     """``page, place, adopter, similarity``: for each orphan, the ``n`` linked-to pages most like it.
 
     Similarity is the cosine between titles, in which each different word weighs the logarithm of its
-    rarity. Ties go to the larger page. The result is exact, but the pages with a common word are read
-    only as far as they can still matter.
+    rarity. Ties go to the larger page. The result is exact. Short titles meet by the sets of words that
+    they share, in work linear in their number; pairs with a long title are added up word by word.
     """
+    if n < 1:
+        raise ValueError(f"at least one place is needed, not {n}")
     uses = materialize(title_words(titles.select("page_id", "line"), rules))
     rarities = count_by(uses, "word").select("word", F.ln(titles.count() / F.col("cnt")).alias("weight"))
-    vectors = (
+    vectors = materialize(
         join_lookup(uses, rarities.where("weight > 0"), "word")
-        .groupBy(F.col("page_id").alias("page"))
-        .agg(F.expr("collect_list(struct(word, weight)) AS words"), F.expr("sqrt(sum(weight * weight)) AS norm"))
+        .repartition(tasks_for(titles.sparkSession, row_count(uses)), "page_id")
+        .groupBy("page_id")
+        .agg(F.expr("sort_array(collect_list(struct(weight, word))) AS words"))
+        .selectExpr("page_id AS page", "words", f"sqrt({_SQUARES}) AS norm")
         .join(page_flags(adjacency), "page")
-        .select("page", "has_inlink", "norm", F.inline("words"))
+        .select("page", "has_inlink", "norm", "words")
     )
-    vectors = materialize(vectors.selectExpr("has_inlink", "page", "word AS list", "weight / norm AS weight"))
-    orphans = vectors.where("NOT has_inlink").selectExpr("page AS user", "list", "weight")
-    candidates = vectors.where("has_inlink").selectExpr("list", "page AS item", "weight AS vote")
-    return best_items(orphans, candidates, n).toDF("page", "place", "adopter", "similarity")
+    orphans, candidates = vectors.where("NOT has_inlink"), vectors.where("has_inlink")
+    short = F.size("words") <= SHORT_TITLE_WORDS
+    offers = _by_shared_sets(orphans.where(short), candidates.where(short), n)
+    for asking, offered in ((orphans.where(~short), candidates), (orphans.where(short), candidates.where(~short))):
+        consults = _unit_weights(asking).toDF("user", "list", "weight")
+        lists = _unit_weights(offered).toDF("item", "list", "vote")
+        offers = offers.union(best_items(consults, lists, n).drop("place"))
+    offers = offers.repartition(tasks_for(titles.sparkSession, n * _count_sets(orphans)), "page")
+    scored = offers.groupBy("page", "adopter").agg(F.max("similarity").alias("similarity"))
+    scored = scored.withColumn("rounded", F.expr("rint(similarity * 1e9)"))
+    return top_k_per_group(scored, "page", n, "rounded", "adopter").select("page", "place", "adopter", "similarity")
+
+
+def _unit_weights(vectors: DataFrame) -> DataFrame:
+    return vectors.select("page", "norm", F.inline("words")).selectExpr("page", "word", "weight / norm")
+
+
+def _count_sets(vectors: DataFrame) -> int:
+    return vectors.selectExpr(f"sum(shiftleft(1L, least(size(words), {SHORT_TITLE_WORDS})))").first()[0] or 0
+
+
+def _word_sets(vectors: DataFrame) -> DataFrame:
+    """``page, norm, key, check, squares`` for each set of a title's words; ``key`` and ``check`` hash it."""
+    masks = vectors.selectExpr("*", "explode(sequence(1, shiftleft(1, size(words)) - 1)) AS mask")
+    sets = masks.selectExpr("page", "norm", "filter(words, (word, at) -> bit_get(mask, at) = 1) AS words")
+    hashes = "xxhash64(1, words.word) AS key", "xxhash64(2, words.word) AS check"
+    return sets.selectExpr("page", "norm", *hashes, f"{_SQUARES} AS squares")
+
+
+def _by_shared_sets(orphans: DataFrame, candidates: DataFrame, n: int) -> DataFrame:
+    """``page, adopter, similarity``, counting one set of shared words; a pair's largest value is its cosine.
+
+    Of the candidates that hold a set, those with the smallest norm gain most from it. So a candidate
+    among an orphan's best ``n`` is among the first ``n`` for the set of all the words that they share,
+    or so close behind that rounding makes it a tie.
+    """
+    spark, keys = orphans.sparkSession, ["key", "check"]
+    tasks = tasks_for(spark, _count_sets(orphans.union(candidates)))
+    in_order = Window.partitionBy(*keys).orderBy("norm", F.desc("adopter"))
+    place = F.row_number().over(in_order)
+    first_equal = F.when(~F.col("norm").eqNullSafe(F.lag("norm").over(in_order)), place)
+    leaders = (
+        _word_sets(candidates)
+        .selectExpr(*keys, "page AS adopter", "norm")
+        .repartition(tasks, *keys)
+        .withColumns({"place": place, "first_equal": first_equal, "last_norm": F.nth_value("norm", n).over(in_order)})
+        .withColumn("first_equal", F.max("first_equal").over(in_order))
+        .where(f"place - first_equal < {n}")
+        .selectExpr(*keys, "adopter", "norm", f"if(place <= {n}, 0, 1 / last_norm - 1 / norm) AS behind")
+    )
+    asked = _word_sets(orphans).selectExpr(*keys, "page", "squares / norm AS share").repartition(tasks, *keys)
+    least = asked.groupBy(*keys).agg(F.min("share").alias("least"))
+    hopeful = leaders.join(least.hint("merge"), keys).where("behind * least < 2e-9")
+    return asked.join(hopeful.hint("merge"), keys).selectExpr("page", "adopter", "share / norm AS similarity")

@@ -3,11 +3,13 @@
 import random
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 
 from tallymill.links.adjacency import link_edges
 from tallymill.models.link_suggestions import suggest_links
 from tallymill.operators import voting
+from tallymill.titles.search import orphan_adopters
 from tests.costs import costs_of
 from tests.support import assert_rows, table_of
 
@@ -43,3 +45,22 @@ def test_every_layout_of_the_votes_finds_the_same_items(spark, monkeypatch, tile
         table_of(spark, known, "user bigint, item string"),
     )
     assert_rows(found, [(user, at, item, score) for user in best for at, (score, item) in enumerate(best[user], 1)])
+
+
+def test_titles_of_common_words_find_their_exact_adopters_without_meeting_in_pairs(spark, tmp_path):
+    draw, pages, orphans = random.Random(2), 6_000, 600
+    words = [draw.sample(range(30), 14 if page % 200 == 0 else draw.randint(1, 4)) for page in range(pages)]
+    lines = ["_".join(f"w{word}" for word in title) for title in words]
+    titles = table_of(spark, enumerate(lines), "page_id bigint, line string")
+    adjacency = spark.range(orphans, pages).selectExpr(f"id % {orphans} AS src", "array(id) AS targets")
+    costs = costs_of(spark, tmp_path, lambda: orphan_adopters(titles, adjacency))
+    assert costs.shuffled_bytes < 1_000 * pages
+
+    vectors = np.array([[word in title for word in range(30)] for title in words], float)
+    vectors *= np.log(pages / vectors.sum(axis=0))
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    expected = []
+    for page, cosines in enumerate(vectors[:orphans] @ vectors[orphans:].T):
+        best = np.argsort(cosines.round(9), kind="stable")[:-6:-1]
+        expected += [(page, place, orphans + other, cosines[other]) for place, other in enumerate(best, 1)]
+    assert_rows(costs.result, expected)
