@@ -2,17 +2,20 @@
 
 A set is too small to mix groups, so the model gives each set one: a Dirichlet mixture of item
 distributions (Yin and Wang, KDD 2014), fitted with soft updates. Every item of every set counts, and
-the work is linear in their number. The items are stored once; a pass writes only the counts per item
-and a few numbers per set.
+the work is linear in their number. The items are laid out once, in blocks of whole sets; a pass
+shuffles only each block's counts per distinct item and a few numbers per set.
 """
 
 from dataclasses import dataclass
+from functools import partial
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallymill.graph.traversal import LinkIndex
-from tallymill.operators.joins import join_lookup
+from tallymill.functions.arrays import positions, sums
+from tallymill.graph.blocks import Block, Inbox, Letters, LinkBlocks, about, total
 from tallymill.sources.scratch import materialize, release, row_count
 
 _SMOOTHING = 0.3
@@ -21,6 +24,7 @@ _SET_WEIGHT = 3
 _PATIENCE = 4
 # Small enough to decide only for a set whose items say nothing.
 _PRIOR_WEIGHT = 1e-6
+_CHOICES = ("best", "best_share", "second", "second_share")
 
 
 @dataclass(frozen=True)
@@ -42,26 +46,26 @@ def fit_mixture(members: DataFrame, k: int, seed: int, tolerance: float = 0.05)
     """
     if k < 2:
         raise ValueError(f"at least two groups are needed, not {k}")
-    uses = materialize(members.selectExpr("id AS src", "id AS dst", "item"))
-    start = f"pmod(xxhash64({seed}, item), {k})"
-    odds = (F.expr(f"count_if({start} = {group}) + 0D AS odds_{group}") for group in range(k))
-    sized = uses.groupBy(F.col("src").alias("page")).agg(F.expr(f"{_SET_WEIGHT} / sqrt(count(*)) AS weight"), *odds)
-    sets = materialize(_two_likeliest(sized.withColumn("before", F.lit(-1)), k))
-    moved = []
-    with LinkIndex(uses) as index:
-        while not _has_settled(moved, tolerance * row_count(sets)):
-            counts = materialize(_count_items(index.follow(sets), k))
-            evidence = join_lookup(index.follow(sets), counts, "item", keys_from=uses)
-            previous, sets = sets, materialize(_reassign(evidence, counts, k))
-            release(previous, counts)
-            moved.append(sets.where("best != before").count())
-        counts = materialize(_count_items(index.follow(sets), k))
-    release(uses)
-    by_group = F.posexplode(F.array(*(f"count_{group}" for group in range(k)))).alias("group", "uses")
-    return Mixture(
-        sets.selectExpr("page AS id", "best", "best_share", "second", "second_share"),
-        counts.select("item", "total", by_group),
-    )
+    uses, types = materialize(members.select("id", "item")), dict(members.dtypes)
+    first = uses.select("item").distinct().selectExpr("item AS page", f"pmod(xxhash64({seed}, item), {k}) AS group")
+    assign, count, reassign = (partial(step, k=k) for step in (_assign, _count_items, _reassign))
+    with LinkBlocks(uses.toDF("src", "dst"), row_count(uses), bipartite=True) as blocks:
+        state = materialize(blocks.run(blocks.mail(first, "first"), _show_first_groups, assign))
+        moved, few = [], tolerance * total(state, "moved")
+        while not _has_settled(moved, few):
+            evidence = blocks.run(state, count, _show_counts).union(about(state, *_CHOICES))
+            previous, state = state, materialize(blocks.run(evidence, reassign))
+            release(previous)
+            moved.append(total(state, "moved"))
+        sets = blocks.rows(
+            state,
+            lambda block, inbox: (block.pages, *(inbox[name] for name in _CHOICES)),
+            f"id {types['id']}, best int, best_share double, second int, second_share double",
+        )
+        counted = blocks.run(state, count)
+        counts = blocks.rows(counted, _item_rows, f"item {types['item']}, total double, uses array<float>")
+    release(uses, state)
+    return Mixture(sets, counts.select("item", "total", F.posexplode("uses").alias("group", "uses")))
 
 
 def _has_settled(moved: list[int], few: float) -> bool:
@@ -69,42 +73,83 @@ def _has_settled(moved: list[int], few: float) -> bool:
     return bool(recent) and (recent[-1] <= few or min(recent) >= min(earlier, default=float("inf")))
 
 
-def _share(group: int, k: int) -> str:
-    """What the two likeliest groups leave of a set is spread evenly over the others."""
-    rest = f"greatest(1 - best_share - second_share, 0) / {max(k - 2, 1)}"
-    return f"weight * CASE {group} WHEN best THEN best_share WHEN second THEN second_share ELSE {rest} END"
+def _weights(block: Block) -> np.ndarray:
+    return _SET_WEIGHT / np.sqrt(block.degree)
 
 
-def _count_items(uses: DataFrame, k: int) -> DataFrame:
-    counts = (F.expr(f"float(sum({_share(group, k)})) AS count_{group}") for group in range(k))
-    return uses.groupBy("item").agg(F.sum("weight").alias("total"), *counts)
+def _share(block: Block, sets: Inbox, group: int, k: int) -> np.ndarray:
+    """Each use's weight in a group. What the two likeliest groups leave is spread evenly over the others."""
+    rest = np.maximum(1 - sets["best_share"] - sets["second_share"], 0) / max(k - 2, 1)
+    chosen = [sets["best"] == group, sets["second"] == group]
+    return (_weights(block) * np.select(chosen, [sets["best_share"], sets["second_share"]], rest))[block.source]
 
 
-def _reassign(evidence: DataFrame, counts: DataFrame, k: int) -> DataFrame:
+def _counts_table(totals: np.ndarray, uses: np.ndarray) -> pa.Table:
+    """An item's counts lie side by side, where the many equal ones of a rare item compress well."""
+    return pa.table({"total": totals, "uses": pa.FixedSizeListArray.from_arrays(pa.array(uses.ravel()), uses.shape[1])})
+
+
+def _uses(counts: pa.Table) -> np.ndarray:
+    return counts["uses"].combine_chunks().flatten().to_numpy().reshape(-1, counts["uses"].type.list_size)
+
+
+def _show_first_groups(block: Block, inbox: Inbox) -> Letters:
+    groups = np.zeros(len(block.ends), np.int32)
+    if "first" in inbox:
+        groups[positions(inbox["first"]["page"], block.ends)] = inbox["first"]["group"].to_numpy()
+    return block.to_sources("groups", groups)
+
+
+def _assign(block: Block, inbox: Inbox, k: int) -> Letters:
+    odds = np.bincount(block.source * k + inbox["groups"][block.slot], minlength=block.size * k)
+    return _two_likeliest(block, odds.reshape(-1, k).astype(np.float64), before=-1)
+
+
+def _count_items(block: Block, inbox: Inbox, k: int) -> Letters:
+    uses = np.empty((block.slots, k))
+    for group in range(k):
+        uses[:, group] = sums(block.slot, _share(block, inbox, group, k), block.slots)
+    return block.to_targets("counts", _counts_table(block.sum_by_slot(_weights(block)), uses))
+
+
+def _added_up(block: Block, counts: pa.Table) -> pa.Table:
+    uses = [sums(block.route, of_group, len(block.ends)).astype(np.float32) for of_group in _uses(counts).T]
+    return _counts_table(sums(block.route, counts["total"].to_numpy(), len(block.ends)), np.column_stack(uses))
+
+
+def _show_counts(block: Block, inbox: Inbox) -> Letters:
+    counts = _added_up(block, inbox["counts"])
+    by_group = _uses(counts).sum(axis=0, dtype=np.float64, keepdims=True)
+    yield from block.announce("sizes", _counts_table(counts["total"].to_numpy().sum(keepdims=True), by_group))
+    yield from block.to_sources("counts", counts)
+
+
+def _item_rows(block: Block, inbox: Inbox) -> tuple:
+    counts = _added_up(block, inbox["counts"])
+    return block.ends, counts["total"], counts["uses"].cast(pa.list_(pa.float32()))
+
+
+def _reassign(block: Block, inbox: Inbox, k: int) -> Letters:
     """Share each set out by how well the other sets of each group predict its items.
 
     Leaving the set's own items out of the counts keeps it from confirming its earlier group.
     """
-    shares = ", ".join(f"(sum(count_{group}) + 1) / (sum(total) + {k})" for group in range(k))
-    sizes = counts.selectExpr(f"array({shares})").scalar()
-    background = f"{_SMOOTHING * k}D + {_STRAY_SHARE}D * (total - weight)"
-    others = (f"(count_{group} - float({_share(group, k)})) / sizes[{group}]" for group in range(k))
-    fits = (F.expr(f"sum(ln({uses} + {background}) + {_PRIOR_WEIGHT} * sizes[{g}])") for g, uses in enumerate(others))
-    names = [f"fit_{group}" for group in range(k)]
-    fitted = evidence.withColumn("sizes", sizes).groupBy("page", "weight", "best").agg(*fits)
-    fitted = fitted.toDF("page", "weight", "before", *names).withColumn("top", F.greatest(*names))
-    return _two_likeliest(fitted.selectExpr("*", *(f"exp(fit_{g} - top) AS odds_{g}" for g in range(k))), k)
-
-
-def _two_likeliest(sets: DataFrame, k: int) -> DataFrame:
-    ranked = ", ".join(f"struct(odds_{group} AS odds, {group} AS number)" for group in range(k))
-    total = " + ".join(f"odds_{group}" for group in range(k))
-    return sets.selectExpr("*", f"sort_array(array({ranked}), false) AS ranked", f"{total} AS all_odds").selectExpr(
-        "page",
-        "weight",
-        "before",
-        "ranked[0].number AS best",
-        "ranked[0].odds / all_odds AS best_share",
-        "ranked[1].number AS second",
-        "ranked[1].odds / all_odds AS second_share",
-    )
+    sizes = (_uses(inbox["sizes"]).sum(axis=0) + 1) / (inbox["sizes"]["total"].to_numpy().sum() + k)
+    elsewhere = inbox["counts"]["total"].to_numpy()[block.slot] - _weights(block)[block.source]
+    background, fits = _SMOOTHING * k + _STRAY_SHARE * elsewhere, np.empty((block.size, k))
+    for group, uses in enumerate(_uses(inbox["counts"]).T):
+        others = uses.copy()[block.slot] - _share(block, inbox, group, k).astype(np.float32)
+        fit = np.log(others.astype(np.float64) / sizes[group] + background) + _PRIOR_WEIGHT * sizes[group]
+        fits[:, group] = sums(block.source, fit, block.size)
+    fits -= fits.max(axis=1, keepdims=True)
+    return _two_likeliest(block, np.exp(fits, out=fits), inbox["best"])
+
+
+def _two_likeliest(block: Block, odds: np.ndarray, before: np.ndarray | int) -> Letters:
+    """Each set's choices, of which ties go to the larger group, and how many sets have ``moved``."""
+    every, all_odds, choices = np.arange(block.size), odds.sum(axis=1), {}
+    for name in ("best", "second"):
+        group = odds.shape[1] - 1 - odds[:, ::-1].argmax(axis=1)
+        choices |= {name: group.astype(np.int32), f"{name}_share": odds[every, group] / all_odds}
+        odds[every, group] = -1
+    return block.keep(**choices, moved=np.array([np.sum(choices["best"] != before)]))

@@ -8,6 +8,7 @@ import pytest
 
 from tallymill.links.adjacency import link_edges
 from tallymill.models.link_suggestions import suggest_links
+from tallymill.models.mixture import fit_mixture
 from tallymill.operators import voting
 from tallymill.titles.search import orphan_adopters
 from tests.costs import costs_of
@@ -64,3 +65,11 @@ def test_titles_of_common_words_find_their_exact_adopters_without_meeting_in_pai
         best = np.argsort(cosines.round(9), kind="stable")[:-6:-1]
         expected += [(page, place, orphans + other, cosines[other]) for place, other in enumerate(best, 1)]
     assert_rows(costs.result, expected)
+
+
+def test_a_mixture_shuffles_counts_per_item_instead_of_per_use(spark, configure, tmp_path):
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    item = "concat('host', id div 3 % 20, '-', pmod(xxhash64(id), 9)) AS item"
+    members = spark.range(30_000).selectExpr("string(id div 3) AS id", item).distinct()
+    costs = costs_of(spark, tmp_path, lambda: fit_mixture(members, 40, seed=1).sets)
+    assert costs.result.count() == 10_000 and costs.shuffled_bytes < 100 * 30_000
