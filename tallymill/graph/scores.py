@@ -1,25 +1,34 @@
 """Importance scores of pages. Repeated links and self-links count."""
 
+import math
+
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallymill.functions.arrays import sums
 from tallymill.functions.expressions import or_zero
-from tallymill.graph.traversal import LinkIndex, chained, self_links, until_settled
+from tallymill.graph.blocks import Block, Inbox, Letters, LinkBlocks, about, total
+from tallymill.graph.traversal import LinkIndex, chained
 from tallymill.links.adjacency import all_pages, link_edges, page_mentions, reverse
-from tallymill.links.popularity import page_degrees
 from tallymill.operators.counting import count_by
-from tallymill.operators.joins import join_lookup
-from tallymill.sources.scratch import materialize
+from tallymill.sources.scratch import materialize, release
 
 _STEPS_PER_CHECK = 5
 _PASSES_PER_SCALING = 4
+# What a step sends is rounded to this share of the tolerance, which halves its size.
+_GRAIN = 1e-9
 
 
-def _shares(scores: DataFrame, column: str) -> DataFrame:
-    """``page`` and its share of the total of ``column``, which is stored to be read twice."""
+def _shares(scores: DataFrame, *columns: str) -> DataFrame:
+    """``page`` and its share of the total of each column, which is stored to be read twice."""
     scores = materialize(scores)
-    total = scores.select(F.sum(column)).first()[0] or 1.0
-    return scores.select("page", (F.col(column) / total).alias(column))
+    totals = scores.select(*map(F.sum, columns)).first()
+    return scores.select("page", *((F.col(name) / (whole or 1.0)).alias(name) for name, whole in zip(columns, totals)))
+
+
+def _received(block: Block, inbox: Inbox) -> np.ndarray:
+    return sums(block.route, inbox["passed"], block.size)
 
 
 def page_rank(adjacency: DataFrame, damping: float = 0.85, tolerance: float = 0.01) -> DataFrame:
@@ -32,30 +41,39 @@ def page_rank(adjacency: DataFrame, damping: float = 0.85, tolerance: float = 0.
     """
     if not 0 <= damping < 1 or tolerance <= 0:
         raise ValueError("damping must be from 0 to below 1, and the tolerance positive")
-    adjacency = materialize(adjacency.select("src", "targets"))
-    pages = materialize(page_degrees(adjacency).select("page", "out_links"))
-    links = join_lookup(adjacency, pages.toDF("src", "out_links"), "src").select(
-        "src",
-        F.explode("targets").alias("dst"),
-        F.try_divide(F.lit(float(damping)), "out_links").alias("share"),
-    )
-    with LinkIndex(links.union(self_links(pages).withColumn("share", F.lit(0.0)))) as index:
-
-        def step(scores: DataFrame) -> DataFrame:
-            return index.follow(scores).groupBy("page").agg(F.expr("1 + sum(score * share) AS score"))
-
-        run = chained(step, _STEPS_PER_CHECK)
-
-        def run_and_compare(state: DataFrame) -> DataFrame:
-            before = state.selectExpr("page", "score AS before", "first_gain")
-            gain = (F.col("score") - F.col("before")) / F.col("first_gain")
-            active = (gain > tolerance / (1 + tolerance)).alias("active")
-            after = run(state.select("page", "score")).join(before.hint("merge"), "page")
-            return after.select("page", "score", "first_gain", active)
-
-        first = chained(step, _STEPS_PER_CHECK - 1)(pages.selectExpr("page", "1D AS score"))
-        start = first.selectExpr("page", "score", "score AS first_gain", "true AS active")
-        return _shares(until_settled(start, run_and_compare), "score")
+    grain = 2.0 ** math.floor(math.log2(_GRAIN * min(tolerance, 1)))
+
+    def pass_on(block: Block, gain: np.ndarray, added: np.ndarray) -> Letters:
+        passed = block.sum_by_slot(damping * gain / np.maximum(block.degree, 1))
+        yield from block.to_targets("passed", np.rint(passed / grain) * grain)
+        yield from block.keep(added=added)
+
+    def start(block: Block, _: Inbox) -> Letters:
+        return pass_on(block, np.ones(block.size), np.ones(block.size))
+
+    def resume(block: Block, inbox: Inbox) -> Letters:
+        return pass_on(block, inbox["gain"], np.zeros(block.size))
+
+    def step(block: Block, inbox: Inbox) -> Letters:
+        gain = _received(block, inbox)
+        return pass_on(block, gain, inbox["added"] + gain)
+
+    def compare(block: Block, inbox: Inbox) -> Letters:
+        gain = _received(block, inbox)
+        added = inbox["added"] + gain
+        first = inbox.get("first", added)
+        active = np.array([np.sum(added / first > tolerance / (1 + tolerance))])
+        return block.keep(gain=gain, score=inbox.get("score", 0) + added, first=first, active=active)
+
+    with LinkBlocks.directed(adjacency) as blocks:
+        state = materialize(blocks.run(None, start, *[step] * (_STEPS_PER_CHECK - 2), compare))
+        while total(state, "active"):
+            gains = blocks.run(about(state, "gain"), resume, *[step] * (_STEPS_PER_CHECK - 1))
+            previous, state = state, materialize(blocks.run(gains.union(about(state, "score", "first")), compare))
+            release(previous)
+        scores = blocks.rows(state, lambda block, inbox: (block.pages, inbox["score"]), "page bigint, score double")
+    release(state)
+    return _shares(scores, "score")
 
 
 def hubs_and_authorities(adjacency: DataFrame, passes: int = 20) -> DataFrame:

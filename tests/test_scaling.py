@@ -6,11 +6,14 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
+from tallymill.graph import blocks
+from tallymill.graph.scores import page_rank
 from tallymill.links.adjacency import link_edges
 from tallymill.models.link_suggestions import suggest_links
 from tallymill.models.mixture import fit_mixture
 from tallymill.operators import voting
 from tallymill.titles.search import orphan_adopters
+from tests import test_graph as graphs
 from tests.costs import costs_of
 from tests.support import assert_rows, table_of
 
@@ -73,3 +76,20 @@ def test_a_mixture_shuffles_counts_per_item_instead_of_per_use(spark, configure,
     members = spark.range(30_000).selectExpr("string(id div 3) AS id", item).distinct()
     costs = costs_of(spark, tmp_path, lambda: fit_mixture(members, 40, seed=1).sets)
     assert costs.result.count() == 10_000 and costs.shuffled_bytes < 100 * 30_000
+
+
+@pytest.fixture
+def with_hubs(monkeypatch) -> graphs.Graph:
+    """A graph of several blocks, with two linked pages that would each fill one."""
+    monkeypatch.setattr(blocks, "LINKS_PER_BLOCK", 150)
+    fans = [[page, 7, *[-3] * (page % 9 > 0), *[page + 1] * (page % 5 == 0)] for page in range(500, 680)]
+    return graphs.Graph([*graphs.tangle().lists, *fans, [7, -3]])
+
+
+def test_page_rank_shuffles_few_bytes_per_link(spark, tmp_path):
+    costs = costs_of(spark, tmp_path, lambda: page_rank(random_graph(spark, 10_000, 100_000)))
+    assert costs.shuffled_bytes < 100 * 100_000
+
+
+def test_page_rank_keeps_a_fine_tolerance_across_blocks(spark, with_hubs):
+    assert_rows(page_rank(with_hubs.adjacency(spark), tolerance=1e-3), graphs.page_ranks(with_hubs), tolerance=1e-3)
