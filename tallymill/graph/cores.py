@@ -2,16 +2,14 @@
 
 from itertools import count
 
-from pyspark.sql import DataFrame, Window
-from pyspark.sql import functions as F
-
-from tallymill.functions.expressions import or_zero
-from tallymill.graph.components import connected_labels, label_ends
-from tallymill.graph.traversal import LinkIndex, repeat
-from tallymill.links.adjacency import all_pages, both_ways, neighbour_pairs
-from tallymill.operators.counting import count_by
+import numpy as np
+from pyspark.sql import DataFrame
+
+from tallymill.functions.arrays import run_starts, sums
+from tallymill.graph.blocks import Block, Inbox, Letters, LinkBlocks, total
+from tallymill.graph.components import connected_labels
 from tallymill.operators.joins import join_lookup
-from tallymill.sources.scratch import materialize, release
+from tallymill.sources.scratch import materialize, release, stored_result
 
 _STEPS_PER_STAGE = 11
 _STAGES_BEFORE_TOPPLING = 4
@@ -22,73 +20,101 @@ def link_core(adjacency: DataFrame) -> DataFrame:
 
     A page's bound starts at its number of neighbours and keeps falling to the largest k for which k
     neighbours still have a bound of k or more (Montresor, De Pellegrini and Miorandi, TPDS 2013).
-
-    A fall can only pull down pages between its old and its new value. So after every stage the work
-    narrows to the band of bounds that the last step changed, and the long tail of the computation
-    touches few links.
-    """
-    adjacency = materialize(adjacency.select("src", "targets"))
-    links = materialize(both_ways(neighbour_pairs(adjacency)))
-    bounds = materialize(count_by(links, F.col("src").alias("page"), name="label"))
-    settled, floor = bounds.limit(0), 0
-    for stage in count():
-        if stage >= _STAGES_BEFORE_TOPPLING:
-            bounds = materialize(_topple(bounds, links))
-        lowered = _run_stage(bounds, links, floor)
-        floor, ceiling = lowered.where("label < before").agg(F.min("label"), F.max("before")).first()
-        if floor is None:
-            break
-        in_band = F.col("label").between(floor + 1, ceiling)
-        bounds = lowered.where(in_band).drop("before")
-        settled = settled.union(lowered.where(~in_band).drop("before"))
-        wider, links = links, materialize(_links_in_band(links, lowered, floor, ceiling))
-        release(wider)
-    cores = all_pages(adjacency).join(settled.union(lowered.drop("before")), "page", "left")
-    return cores.select("page", or_zero("label").cast("int").alias("core"))
-
-
-def _run_stage(bounds: DataFrame, links: DataFrame, floor: int) -> DataFrame:
-    """``page, before, label``: the bounds before and after the last step of a stage."""
-    with LinkIndex(links) as index:
-
-        def lower(current: DataFrame) -> DataFrame:
-            histogram = index.poll_neighbours(current, "label")
-            support = F.sum("cnt").over(Window.partitionBy("page").orderBy(F.desc("label")))
-            supported = histogram.select("page", F.least("label", support).alias("label"))
-            return supported.groupBy("page").agg(F.expr(f"greatest(max(label), {floor}) AS label"))
-
-        before = repeat(bounds, lower, _STEPS_PER_STAGE - 1)
-        both = lower(before).join(before.withColumnRenamed("label", "before"), "page")
-        lowered = materialize(bounds.select("page").join(both, "page", "left").fillna(floor))
-    release(before)
-    return lowered
-
-
-def _links_in_band(links: DataFrame, bounds: DataFrame, floor: int, ceiling: int) -> DataFrame:
-    """The links that can still matter to a page in the band.
-
-    A neighbour above the band supports a page at any bound that it may yet take, as a link from
-    the page to itself does.
+    The links are laid out once, and a step shuffles only the bounds, at a few bits each.
     """
-    ends = label_ends(links, bounds).where(f"src_label > {floor} AND dst_label > {floor}")
-    inside = ends.where(f"dst_label <= {ceiling}")
-    return inside.selectExpr(f"if(src_label > {ceiling}, dst, src) AS src", "dst")
+    with LinkBlocks.undirected(adjacency) as blocks:
+        state = materialize(blocks.run(None, _unbounded))
+        for stage in count():
+            if stage >= _STAGES_BEFORE_TOPPLING:
+                standing, state = state, stored_result(_topple, state, blocks)
+                release(standing)
+            state = blocks.advance(state, _tell, *[_lower_and_tell] * (_STEPS_PER_STAGE - 1), _lower_and_count)
+            if not total(state, "falls"):
+                break
+        cores = blocks.rows(state, lambda block, inbox: (block.pages, inbox["bound"]), "page bigint, core int")
+    release(state)
+    return cores
+
+
+def _unbounded(block: Block, _: Inbox) -> Letters:
+    return block.keep(bound=np.full(block.size, np.iinfo(np.int32).max, np.int32))
+
+
+def _tell(block: Block, inbox: Inbox) -> Letters:
+    bound = inbox["bound"]
+    votes = block.votes_for_hubs(bound)
+    yield from block.keep(bound=bound)
+    yield from block.to_sources("heard", bound)
+    yield from block.deal("hub_votes", votes, votes["home"].to_numpy())
+
+
+def _lower_and_tell(block: Block, inbox: Inbox) -> Letters:
+    return _tell(block, {"bound": _lowered(block, inbox)})
+
+
+def _lower_and_count(block: Block, inbox: Inbox) -> Letters:
+    bound = _lowered(block, inbox)
+    return block.keep(bound=bound, falls=np.array([np.sum(bound < inbox["bound"])]))
+
+
+def _votes(block: Block, inbox: Inbox) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """``page, bound, cnt``: the bounds of each page's neighbours."""
+    votes = block.source, inbox["heard"][block.slot], np.ones(len(block.slot), np.int8)
+    if not len(counted := inbox["hub_votes"]):
+        return votes
+    hub = np.searchsorted(block.pages.to_numpy(), counted["hub"].to_numpy())
+    plain, for_hubs = ~np.isin(block.source, hub), (hub, counted["value"].to_numpy(), counted["cnt"].to_numpy())
+    return tuple(np.append(column[plain], more) for column, more in zip(votes, for_hubs))
+
+
+def _spare(bound: np.ndarray, page: np.ndarray, heard: np.ndarray, cnt: np.ndarray) -> np.ndarray:
+    """How many more neighbours support each bound than it needs."""
+    return sums(page, cnt * (heard >= bound[page]), len(bound)) - bound
+
+
+def _lowered(block: Block, inbox: Inbox) -> np.ndarray:
+    votes = _votes(block, inbox)
+    falling = _spare(inbox["bound"], *votes) < 0
+    polled = np.flatnonzero(falling[votes[0]])
+    polled = polled[np.argsort((votes[0][polled] << 32) - votes[1][polled])]
+    page, heard, cnt = (column[polled] for column in votes)
+    starts, support = run_starts(page), np.cumsum(cnt, dtype=np.int64)
+    support -= np.repeat((support - cnt)[starts], np.diff(starts, append=len(page)))
+    bound = inbox["bound"] * ~falling
+    bound[page[starts]] = np.maximum.reduceat(np.minimum(heard, support), starts)
+    return bound
 
 
-def _topple(bounds: DataFrame, links: DataFrame) -> DataFrame:
+def _topple(state: DataFrame, blocks: LinkBlocks) -> DataFrame:
     """Lower at once what would otherwise fall like dominoes, such as a long chain.
 
     Connected pages with the same bound and no support to spare all fall if one of them does.
     """
-    supporting = materialize(label_ends(links, bounds).where("src_label >= dst_label"))
-    support = count_by(supporting, F.col("dst").alias("page"))
-    spare = bounds.join(support, "page", "left").select(
-        "page", (or_zero("cnt") - F.col("label")).alias("spare"), "label"
-    )
-    tight = materialize(spare.where("spare <= 0"))
-    dominoes = label_ends(supporting.where("src_label = dst_label").select("src", "dst"), tight)
-    rows = connected_labels(tight.select("page"), dominoes).join(tight.drop("label"), "page")
-    rows = materialize(rows)
-    pushed = rows.where("spare < 0").select("label").distinct()
-    fallen = join_lookup(rows, pushed, "label").selectExpr("page", "1 AS fall")
-    return bounds.join(fallen, "page", "left").selectExpr("page", "label - coalesce(fall, 0) AS label")
+    dominoes = blocks.rows(blocks.run(state, _tell, _tell_if_tight), _dominoes, "src bigint, dst bigint")
+    pages = dominoes.selectExpr("explode(array(src, dst)) AS page").distinct()
+    rows = materialize(connected_labels(pages, dominoes))
+    pushed = rows.join(dominoes.where("src = dst").selectExpr("src AS page"), "page").select("label").distinct()
+    fallen = join_lookup(rows, pushed, "label").select("page")
+    return blocks.run(state.union(blocks.mail(fallen, "fallen")), _fall)
+
+
+def _tell_if_tight(block: Block, inbox: Inbox) -> Letters:
+    bound = inbox["bound"]
+    spare = _spare(bound, *_votes(block, inbox))
+    yield from block.keep(tight=bound * (spare <= 0), pushed=spare < 0)
+    yield from block.announce("falling", np.unique(bound[spare < 0]))
+    yield from block.to_sources("heard", bound * (spare <= 0))
+    yield from block.to_sources("ids", block.pages.to_numpy() * (spare <= 0))
+
+
+def _dominoes(block: Block, inbox: Inbox) -> tuple[np.ndarray, np.ndarray]:
+    """The links between tight pages with a bound that is falling somewhere, and a self-link where it is."""
+    ids, tight = block.pages.to_numpy(), inbox["tight"]
+    linked = np.isin(tight, inbox["falling"])[block.source] & (tight[block.source] == inbox["heard"][block.slot])
+    src, dst, pushed = ids[block.source[linked]], inbox["ids"][block.slot[linked]], ids[inbox["pushed"]]
+    return np.append(src, pushed), np.append(dst, pushed)
+
+
+def _fall(block: Block, inbox: Inbox) -> Letters:
+    fallen = inbox["fallen"]["page"].to_numpy() if "fallen" in inbox else []
+    return block.keep(bound=inbox["bound"] - np.isin(block.pages.to_numpy(), fallen))

@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 
 from tallymill.graph import blocks
+from tallymill.graph.cores import link_core
 from tallymill.graph.scores import page_rank
 from tallymill.links.adjacency import link_edges
 from tallymill.models.link_suggestions import suggest_links
@@ -93,3 +94,13 @@ def test_page_rank_shuffles_few_bytes_per_link(spark, tmp_path):
 
 def test_page_rank_keeps_a_fine_tolerance_across_blocks(spark, with_hubs):
     assert_rows(page_rank(with_hubs.adjacency(spark), tolerance=1e-3), graphs.page_ranks(with_hubs), tolerance=1e-3)
+
+
+def test_cores_shuffle_few_bytes_per_link(spark, tmp_path):
+    costs = costs_of(spark, tmp_path, lambda: link_core(random_graph(spark, 5_000, 50_000)))
+    assert costs.shuffled_bytes < 80 * 50_000
+
+
+def test_cores_are_exact_across_blocks_and_around_hubs(spark, with_hubs):
+    graph = graphs.Graph([*with_hubs.lists, [7, 1_000], *graphs.chain(1_000, 70)])
+    assert_rows(link_core(graph.adjacency(spark)), graphs.cores(graph))
