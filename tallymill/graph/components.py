@@ -5,7 +5,8 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallymill.graph.paths import look_upstream, pages_and_links
+from tallymill.graph.paths import look_upstream
+from tallymill.graph.pivots import merge_around_pivots
 from tallymill.graph.traversal import LinkIndex, repeat, self_links
 from tallymill.links.adjacency import (
     all_pages,
@@ -95,10 +96,11 @@ def strong_components(adjacency: DataFrame) -> DataFrame:
 
     ``no_exit`` marks a group that no link leaves, and that therefore traps a reader.
     """
-    pages, links = pages_and_links(adjacency)
-    labels = materialize(_strong_labels(pages, links.where("src != dst")))
-    leaving = label_ends(links, labels).where("src_label != dst_label")
+    members, links = merge_around_pivots(adjacency)
+    heads = materialize(_strong_labels(materialize(members.selectExpr("head AS page").distinct()), links))
+    leaving = label_ends(links, heads).where("src_label != dst_label")
     exits = leaving.selectExpr("src_label AS label", "true AS has_exit").distinct()
+    labels = materialize(join_lookup(members, heads.toDF("head", "label"), "head").drop("head"))
     components = _name_components(labels).join(exits, "label", "left")
     return join_lookup(labels, components, "label").select(
         "page", "component", "component_size", F.isnull("has_exit").alias("no_exit")

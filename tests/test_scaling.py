@@ -6,7 +6,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
-from tallymill.graph import blocks
+from tallymill.graph import blocks, components
 from tallymill.graph.cores import link_core
 from tallymill.graph.scores import page_rank
 from tallymill.links.adjacency import link_edges
@@ -104,3 +104,13 @@ def test_cores_shuffle_few_bytes_per_link(spark, tmp_path):
 def test_cores_are_exact_across_blocks_and_around_hubs(spark, with_hubs):
     graph = graphs.Graph([*with_hubs.lists, [7, 1_000], *graphs.chain(1_000, 70)])
     assert_rows(link_core(graph.adjacency(spark)), graphs.cores(graph))
+
+
+def test_a_giant_strong_component_costs_few_bytes_per_link(spark, tmp_path):
+    costs = costs_of(spark, tmp_path, lambda: components.strong_components(random_graph(spark, 10_000, 100_000)))
+    assert costs.shuffled_bytes < 40 * 100_000
+
+
+def test_strong_components_are_exact_where_the_pivots_do_not_reach(spark, with_hubs):
+    graph = graphs.Graph([*with_hubs.lists, [7, 500, 501], *graphs.ring(1_000, 50)])
+    assert_rows(components.strong_components(graph.adjacency(spark)), graphs.strong_components(graph))
