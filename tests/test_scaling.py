@@ -12,6 +12,7 @@ from tallymill.graph.scores import page_rank
 from tallymill.links.adjacency import link_edges
 from tallymill.models.link_suggestions import suggest_links
 from tallymill.models.mixture import fit_mixture
+from tallymill.models.topics import learn_topics
 from tallymill.operators import voting
 from tallymill.titles.search import orphan_adopters
 from tests import test_graph as graphs
@@ -114,3 +115,11 @@ def test_a_giant_strong_component_costs_few_bytes_per_link(spark, tmp_path):
 def test_strong_components_are_exact_where_the_pivots_do_not_reach(spark, with_hubs):
     graph = graphs.Graph([*with_hubs.lists, [7, 500, 501], *graphs.ring(1_000, 50)])
     assert_rows(components.strong_components(graph.adjacency(spark)), graphs.strong_components(graph))
+
+
+def test_topics_shuffle_counts_per_word_instead_of_per_use(spark, configure, tmp_path):
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    words = "transform(sequence(1, 3), n -> concat('t', id % 20, 'w', pmod(xxhash64(id, n), 12)))"
+    titles = spark.range(40_000).selectExpr("id AS page_id", f"array_join({words}, '_') AS line")
+    costs = costs_of(spark, tmp_path, lambda: learn_topics(titles).pages)
+    assert costs.result.count() == 40_000 and costs.shuffled_bytes < 300 * 40_000
