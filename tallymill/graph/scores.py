@@ -7,17 +7,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallymill.functions.arrays import sums
-from tallymill.functions.expressions import or_zero
 from tallymill.graph.blocks import Block, Inbox, Letters, LinkBlocks, about, total
 from tallymill.graph.traversal import LinkIndex, chained
-from tallymill.links.adjacency import all_pages, link_edges, page_mentions, reverse
-from tallymill.operators.counting import count_by
+from tallymill.links.adjacency import page_mentions
 from tallymill.sources.scratch import materialize, release
 
 _STEPS_PER_CHECK = 5
-_PASSES_PER_SCALING = 4
+_PASSES_PER_TABLE = 5
 # What a step sends is rounded to this share of the tolerance, which halves its size.
 _GRAIN = 1e-9
+# Of a score's 52 binary places, 36 are sent: a relative error below 1e-11 per step.
+_DROPPED_BITS = 16
 
 
 def _shares(scores: DataFrame, *columns: str) -> DataFrame:
@@ -80,29 +80,51 @@ def hubs_and_authorities(adjacency: DataFrame, passes: int = 20) -> DataFrame:
     """``page, hub, authority`` after a fixed number of passes of Kleinberg's mutual scoring.
 
     An authority is linked by good hubs, and a hub links to good authorities; each column sums to 1.
-    Scaling does not change proportions, so it is done only often enough to prevent overflow.
     """
     if passes < 1:
         raise ValueError(f"at least one pass is needed, not {passes}")
-    adjacency = materialize(adjacency.select("src", "targets"))
-    links = materialize(count_by(link_edges(adjacency), "src", "dst", name="weight"))
-    with LinkIndex(links) as forward, LinkIndex(reverse(links)) as backward:
-
-        def send(index: LinkIndex, scores: DataFrame) -> DataFrame:
-            return index.follow(scores).groupBy("page").agg(F.expr("sum(score * weight) AS score"))
-
-        authorities = links.groupBy(F.col("dst").alias("page")).agg(F.expr("sum(1D * weight) AS score"))
-        for done in range(1, passes, _PASSES_PER_SCALING):
-            for _ in range(min(_PASSES_PER_SCALING, passes - done)):
-                authorities = send(forward, send(backward, authorities))
-            authorities = _shares(authorities, "score")
-        hubs = _shares(send(backward, authorities), "score")
-    return (
-        all_pages(adjacency)
-        .join(hubs.toDF("page", "hub"), "page", "left")
-        .join(_shares(authorities, "score").toDF("page", "authority"), "page", "left")
-        .select("page", or_zero("hub"), or_zero("authority"))
-    )
+    with LinkBlocks.directed(adjacency) as blocks:
+        state = materialize(blocks.run(None, _endorse_equally, _keep_authorities))
+        for done in range(1, passes, _PASSES_PER_TABLE):
+            further = [_add_and_show_authorities, _endorse] * (min(_PASSES_PER_TABLE, passes - done) - 1)
+            state = blocks.advance(state, _show_authorities, _endorse, *further, _keep_authorities)
+        scores = blocks.rows(
+            state.union(blocks.run(state, _show_authorities)),
+            lambda block, inbox: (block.pages, _hubs(block, inbox), inbox["authority"]),
+            "page bigint, hub double, authority double",
+        )
+    release(state)
+    return _shares(scores, "hub", "authority")
+
+
+def _shortened(scores: np.ndarray) -> np.ndarray:
+    halfway = scores.view(np.int64) + (1 << _DROPPED_BITS - 1)
+    return (halfway >> _DROPPED_BITS << _DROPPED_BITS).view(np.float64)
+
+
+def _hubs(block: Block, inbox: Inbox) -> np.ndarray:
+    return sums(block.source, inbox["shown"][block.slot], block.size) / (inbox["totals"].sum() or 1)
+
+
+def _endorse_equally(block: Block, _: Inbox) -> Letters:
+    return block.to_targets("passed", block.sum_by_slot(np.ones(block.size)))
+
+
+def _endorse(block: Block, inbox: Inbox) -> Letters:
+    return block.to_targets("passed", _shortened(block.sum_by_slot(_hubs(block, inbox))))
+
+
+def _keep_authorities(block: Block, inbox: Inbox) -> Letters:
+    return block.keep(authority=_received(block, inbox))
+
+
+def _show_authorities(block: Block, inbox: Inbox) -> Letters:
+    yield from block.to_sources("shown", _shortened(inbox["authority"]))
+    yield from block.announce("totals", inbox["authority"].sum(keepdims=True))
+
+
+def _add_and_show_authorities(block: Block, inbox: Inbox) -> Letters:
+    return _show_authorities(block, {"authority": _received(block, inbox)})
 
 
 def approx_page_reach(adjacency: DataFrame, clicks: int = 3, precision: int = 11) -> DataFrame:

@@ -8,7 +8,7 @@ import pytest
 
 from tallymill.graph import blocks, components
 from tallymill.graph.cores import link_core
-from tallymill.graph.scores import page_rank
+from tallymill.graph.scores import hubs_and_authorities, page_rank
 from tallymill.links.adjacency import link_edges
 from tallymill.models.link_suggestions import suggest_links
 from tallymill.models.mixture import fit_mixture
@@ -123,3 +123,12 @@ def test_topics_shuffle_counts_per_word_instead_of_per_use(spark, configure, tmp
     titles = spark.range(40_000).selectExpr("id AS page_id", f"array_join({words}, '_') AS line")
     costs = costs_of(spark, tmp_path, lambda: learn_topics(titles).pages)
     assert costs.result.count() == 40_000 and costs.shuffled_bytes < 300 * 40_000
+
+
+def test_hubs_and_authorities_shuffle_few_bytes_per_link(spark, tmp_path):
+    costs = costs_of(spark, tmp_path, lambda: hubs_and_authorities(random_graph(spark, 10_000, 100_000)))
+    assert costs.shuffled_bytes < 100 * 100_000
+
+
+def test_hubs_and_authorities_keep_nine_digits_across_blocks(spark, with_hubs):
+    assert_rows(hubs_and_authorities(with_hubs.adjacency(spark)), graphs.hubs(with_hubs))
