@@ -2,25 +2,23 @@
 
 from functools import partial, reduce
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallymill.functions.arrays import run_starts
+from tallymill.graph.blocks import Block, Inbox, Letters, LinkBlocks
 from tallymill.graph.paths import look_upstream
 from tallymill.graph.pivots import merge_around_pivots
-from tallymill.graph.traversal import LinkIndex, repeat, self_links
-from tallymill.links.adjacency import (
-    all_pages,
-    both_ways,
-    link_edges,
-    neighbour_pairs,
-    reverse,
-    unordered_pairs,
-)
+from tallymill.links.adjacency import all_pages, both_ways, link_edges, reverse, unordered_pairs
 from tallymill.operators.counting import count_by
 from tallymill.operators.joins import join_lookup
 from tallymill.session import side_by_side
 from tallymill.sources.scratch import materialize, release, row_count, stored_result
 
+_PASSES_PER_TABLE = 5
+
 
 def label_ends(links: DataFrame, labels: DataFrame) -> DataFrame:
     """The stored links whose ends both have a ``page, label`` row, with ``src_label, dst_label``."""
@@ -139,17 +137,45 @@ def link_communities(adjacency: DataFrame, passes: int = 10) -> DataFrame:
     """``page, community, community_size`` after a fixed number of passes of label propagation.
 
     In each pass all pages at once take the most frequent label among their own and their
-    neighbours'; ties go to the larger label. Votes are counted before they are shuffled.
+    neighbours'; ties go to the larger label. A task counts the votes of one block of bounded size.
     """
-    adjacency = materialize(adjacency.select("src", "targets"))
-    pages = materialize(all_pages(adjacency))
-    with LinkIndex(both_ways(neighbour_pairs(adjacency)).union(self_links(pages))) as index:
-
-        def vote(labels: DataFrame) -> DataFrame:
-            votes = index.poll_neighbours(labels, "community")
-            winner = F.max(F.struct("cnt", "community"))["community"]
-            return votes.groupBy("page").agg(winner.alias("community"))
-
-        labels = repeat(pages.withColumn("community", F.col("page")), vote, passes)
+    with LinkBlocks.undirected(adjacency, to_self=True) as blocks:
+        one_pass = [_count_for_hubs, _show_labels, _adopt_labels] if blocks.hubs else [_show_labels, _adopt_labels]
+        state = materialize(blocks.run(None, lambda block, _: block.keep(label=block.pages.to_numpy())))
+        for done in range(0, passes, _PASSES_PER_TABLE):
+            state = blocks.advance(state, *one_pass * min(_PASSES_PER_TABLE, passes - done))
+        labels = blocks.rows(state, lambda block, inbox: (block.pages, inbox["label"]), "page bigint, community bigint")
+    release(state)
     sizes = count_by(labels, "community", name="community_size")
     return join_lookup(labels, sizes, "community").select("page", "community", "community_size")
+
+
+def _count_for_hubs(block: Block, inbox: Inbox) -> Letters:
+    """Deal the votes around hubs out by label, so that no task gathers all of them."""
+    votes = block.votes_for_hubs(inbox["label"])
+    scrambled = votes["value"].to_numpy().view(np.uint64) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(32)
+    return [*block.keep(label=inbox["label"]), *block.deal("hub_votes", votes, scrambled.astype(int) % block.count)]
+
+
+def _show_labels(block: Block, inbox: Inbox) -> Letters:
+    yield from block.to_sources("shown", inbox["label"])
+    if "hub_votes" in inbox:
+        votes = inbox["hub_votes"].group_by(["home", "hub", "value"], use_threads=False).aggregate([("cnt", "sum")])
+        best = _most_voted(votes)
+        yield from block.deal("hub_votes", best, best["home"].to_numpy())
+
+
+def _most_voted(votes: pa.Table) -> pa.Table:
+    votes = votes.sort_by([(column, "descending") for column in ("hub", "cnt_sum", "value")])
+    return votes.take(run_starts(votes["hub"].to_numpy()))
+
+
+def _adopt_labels(block: Block, inbox: Inbox) -> Letters:
+    labels, shown = np.unique(inbox["shown"], return_inverse=True)
+    votes, cnt = np.unique(block.source * len(labels) + shown[block.slot], return_counts=True)
+    page, label = np.divmod(votes, len(labels))
+    adopted = labels[np.maximum.reduceat(cnt * len(labels) + label, run_starts(page)) % len(labels)]
+    if "hub_votes" in inbox:
+        best = _most_voted(inbox["hub_votes"])
+        adopted[np.searchsorted(block.pages.to_numpy(), best["hub"].to_numpy())] = best["value"].to_numpy()
+    return block.keep(label=adopted)

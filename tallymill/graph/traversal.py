@@ -5,7 +5,6 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallymill.operators.counting import count_by
 from tallymill.operators.joins import Salting, broadcast_if_small
 from tallymill.session import shuffle_partitions
 from tallymill.sources.scratch import materialize, release, row_count, stored_bytes, stored_result
@@ -52,22 +51,6 @@ class LinkIndex:
         sent = self._links.join(senders.repartition(self._tasks, *keys).hint("merge"), keys)
         return sent.drop(*keys).withColumnRenamed("dst", "page")
 
-    def poll_neighbours(self, pages: DataFrame, column: str) -> DataFrame:
-        """``page, column, cnt``: how many neighbours hold each value. Links must run both ways.
-
-        Around a hub the votes are counted before they are gathered by page. Without one they are
-        gathered at once, which saves the caller a shuffle.
-        """
-        votes = self.follow(pages)
-        if not self._salting.hot_keys:
-            votes = votes.repartition(self._tasks, "page")
-        return count_by(votes, "page", column)
-
-
-def self_links(pages: DataFrame) -> DataFrame:
-    """A link from every page to itself, along which a page keeps its own value."""
-    return pages.select(F.col("page").alias("src"), F.col("page").alias("dst"))
-
 
 def chained(step: Step, times: int) -> Step:
     """``step`` applied several times within one plan. It must read its input only once."""
@@ -80,15 +63,6 @@ def chained(step: Step, times: int) -> Step:
     return run
 
 
-def repeat(state: DataFrame, step: Step, times: int, store_every: int = 5) -> DataFrame:
-    """Apply ``step`` a fixed number of times, storing the state now and then and at the end."""
-    for done in range(0, times, store_every):
-        previous, state = state, materialize(chained(step, min(store_every, times - done))(state))
-        if done:
-            release(previous)
-    return state
-
-
 def until_settled(state: DataFrame, step: Step) -> DataFrame:
     """Apply ``step``, storing each new state, for as long as any row is ``active``."""
     state = materialize(state)

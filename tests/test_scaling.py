@@ -132,3 +132,14 @@ def test_hubs_and_authorities_shuffle_few_bytes_per_link(spark, tmp_path):
 
 def test_hubs_and_authorities_keep_nine_digits_across_blocks(spark, with_hubs):
     assert_rows(hubs_and_authorities(with_hubs.adjacency(spark)), graphs.hubs(with_hubs))
+
+
+def test_no_task_counts_all_votes_for_communities(spark, configure, monkeypatch, tmp_path):
+    configure("spark.sql.shuffle.partitions", "1")
+    monkeypatch.setattr(blocks, "LINKS_PER_BLOCK", 20_000)
+    costs = costs_of(spark, tmp_path, lambda: components.link_communities(random_graph(spark, 4_000, 40_000)))
+    assert costs.result.count() == 4_000 and costs.most_rows_in_a_task < 25_000
+
+
+def test_communities_are_exact_across_blocks_and_around_hubs(spark, with_hubs):
+    assert_rows(components.link_communities(with_hubs.adjacency(spark)), graphs.communities(with_hubs))
