@@ -4,12 +4,13 @@ A source's first version is all its crawled lines together, and each fetch with
 one. Of fetches at the same time only the largest ``fetch_id`` counts.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallymill.operators.joins import join_lookup
 from tallymill.operators.ranking import number_rows
 from tallymill.operators.screening import pick_by_key
+from tallymill.session import tasks_for
 from tallymill.sources.batch_table import BatchTable
 from tallymill.sources.scratch import materialize, short_lived
 
@@ -34,31 +35,31 @@ def link_periods(lines: DataFrame) -> DataFrame:
         .where("fetch_id <=> winner")
         .select("src", "row_no", "fetched_at", "until", F.explode("targets").alias("dst"))
     )
-    # Each version opens and closes its links. Where one closes and the next opens, the run goes on.
-    edges = (
-        held.selectExpr("src", "dst", "stack(2, row_no, fetched_at, 1, row_no + 1, until, 0) AS (step, at, opens)")
-        .groupBy("src", "dst", "step", "at")
-        .agg((F.min("opens") == F.max("opens")).alias("changes"))
-        .where("changes")
-    )
-    period_no = F.expr("int((row_no + 1) div 2) AS period_no")
+    link = Window.partitionBy("src", "dst")
+    # Within a run, the number of earlier versions without the link stays the same.
+    missed = F.col("row_no") - F.dense_rank().over(link.orderBy("row_no"))
     return (
-        number_rows(materialize(edges), ["step"], ["src", "dst"])
-        .groupBy("src", "dst", period_no)
-        .agg(
-            F.expr("max(if(row_no % 2 = 1, at, null)) AS valid_from"),
-            F.expr("max(if(row_no % 2 = 0, at, null)) AS valid_to"),
-        )
+        held.repartition(tasks_for(lines.sparkSession, _count_links(lines)), "src", "dst")
+        .withColumn("missed", missed)
+        .groupBy("src", "dst", "missed")
+        .agg(F.min_by("fetched_at", "row_no").alias("valid_from"), F.max_by("until", "row_no").alias("valid_to"))
+        .select("src", "dst", F.row_number().over(link.orderBy("missed")).alias("period_no"), "valid_from", "valid_to")
     )
 
 
+def _count_links(lines: DataFrame) -> int:
+    return lines.select(F.sum(F.size("targets"))).first()[0] or 0
+
+
 class LinkHistory:
     """All versions of all sources under ``store``, and the periods that follow from them."""
 
     def __init__(self, spark: SparkSession, store: str):
         self._spark = spark
         self._versions = BatchTable(spark, f"{store}/versions", _VERSION, sort_by="src")
-        self._periods = BatchTable(spark, f"{store}/periods", f"{_PERIOD}, sign int", _net, sort_by="src")
+        self._periods = BatchTable(
+            spark, f"{store}/periods", f"{_PERIOD}, sign int", _net, sort_by="src", spread_by=("src", "dst")
+        )
 
     def add(self, batch: str, lines: DataFrame) -> None:
         """Store crawled or fetched lines, and work out the periods of their sources anew.
@@ -74,8 +75,9 @@ class LinkHistory:
             versions, stored = (
                 table.read(lambda rows: pick_by_key(rows, lines, "src")) for table in (self._versions, self._periods)
             )
-            current = link_periods(materialize(versions)).withColumn("sign", F.lit(1))
-            self._periods.add(batch, current.union(stored.withColumn("sign", F.lit(-1))))
+            versions = materialize(versions)
+            current = link_periods(versions).withColumn("sign", F.lit(1))
+            self._periods.add(batch, current.union(stored.withColumn("sign", F.lit(-1))), _count_links(versions))
 
     def periods(self) -> DataFrame:
         return self._periods.read().drop("sign")

@@ -3,13 +3,14 @@
 import hashlib
 import json
 import logging
-from collections.abc import Callable, Collection
+from collections.abc import Callable, Collection, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tallymill.session import tasks_for
 from tallymill.sources.files import Location, OwnFolder
 from tallymill.sources.tables import SCHEMAS
 
@@ -18,6 +19,8 @@ from tallymill.sources.tables import SCHEMAS
 _UPSERT_GROWTH = 0.5
 _APPEND_GROWTH = 8
 _FULL_FOLDER_BYTES = 1 << 30
+# Receipts hold sizes, from which rows are estimated as if they were this narrow.
+_BYTES_PER_ROW = 4
 
 Folders = dict[str, int]
 
@@ -47,7 +50,8 @@ class BatchTable:
     A batch is stored beside the earlier ones and combined with them on reading. Folders are folded
     together once they are of like size, so their number stays small and a small change seldom
     rewrites a large table. With ``sort_by``, each file holds one sorted range of that column, so a
-    reader of few keys skips the rest.
+    reader of few keys skips the rest. With ``spread_by``, some columns of the key, rows are combined
+    and sorted in as many tasks as keep each one's share bounded.
     """
 
     def __init__(
@@ -59,6 +63,7 @@ class BatchTable:
         live: str = "true",
         partition_by: str | None = None,
         sort_by: str | None = None,
+        spread_by: Sequence[str] = (),
     ):
         self._spark = spark
         self._data = Location(spark, path) / "data"
@@ -68,6 +73,7 @@ class BatchTable:
         self._live = live
         self._partition_by = partition_by
         self._sort_by = sort_by
+        self._spread_by = spread_by
         self._known_version = 0
         self._written: dict[str, OwnFolder] = {}
 
@@ -82,21 +88,22 @@ class BatchTable:
         if pick_keys:
             rows = pick_keys(rows)
         if self._combine and len(folders) > 1:
-            rows = self._combine(rows)
+            rows = self._combined(rows, self._tasks(sum(folders.values())))
         return self._conform(rows).where(self._live)
 
-    def add(self, batch: str | int, rows: DataFrame) -> bool:
-        """Append or upsert ``rows``. Returns False, doing nothing, for a batch applied before."""
+    def add(self, batch: str | int, rows: DataFrame, about: int = 0) -> bool:
+        """Append or upsert ``about`` so many ``rows``. Returns False, doing nothing, for a batch applied before."""
         if self._skips(batch):
             return False
         version, _, folders = self._current()
         kept, rows = self._not_due_for_folding(folders), self._conform(rows)
         if kept != folders:
             rows = self._scan(folders.keys() - kept.keys()).unionByName(rows)
+        tasks = self._tasks(sum(folders.values()) - sum(kept.values()), about)
         if self._combine:
-            rows = self._combine(rows)
+            rows = self._combined(rows, tasks)
         # A deleted row must stay for as long as an older folder may hold its key.
-        self._commit(batch, rows if kept else rows.where(self._live), version + 1, kept)
+        self._commit(batch, rows if kept else rows.where(self._live), version + 1, kept, tasks)
         return True
 
     def publish(self, batch: str | int, rows: DataFrame) -> bool:
@@ -143,6 +150,12 @@ class BatchTable:
             raise ValueError(f"{self._receipts} was written by version 0.1; load its input into a new store")
         return _Receipt(0, None, {})
 
+    def _tasks(self, stored_bytes: int, new_rows: int = 0) -> int | None:
+        return tasks_for(self._spark, stored_bytes // _BYTES_PER_ROW + new_rows) if self._spread_by else None
+
+    def _combined(self, rows: DataFrame, tasks: int | None) -> DataFrame:
+        return self._combine(rows.repartition(tasks, *self._spread_by) if tasks else rows)
+
     def _conform(self, rows: DataFrame) -> DataFrame:
         return rows.select(*(F.col(column.name).cast(column.dataType) for column in self._schema))
 
@@ -161,13 +174,14 @@ class BatchTable:
             due.pop(0)
         return {name: size for name, size in folders.items() if name not in due}
 
-    def _commit(self, batch: str | int, rows: DataFrame, version: int, kept: Folders) -> None:
+    def _commit(self, batch: str | int, rows: DataFrame, version: int, kept: Folders, tasks: int | None = None) -> None:
         folder = OwnFolder(self._spark, str(self._data), f"load=v{version}-")
         rows = self._conform(rows)
         if self._partition_by:
             rows = rows.hint("rebalance", self._partition_by)
         if self._sort_by:
-            rows = rows.repartitionByRange(self._sort_by).sortWithinPartitions(self._sort_by)
+            ranged = rows.repartitionByRange(tasks, self._sort_by) if tasks else rows.repartitionByRange(self._sort_by)
+            rows = ranged.sortWithinPartitions(self._sort_by)
         rows.write.parquet(str(folder), partitionBy=self._partition_by)
         previous = self._current()
         if previous.version != version - 1:

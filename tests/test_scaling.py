@@ -6,10 +6,13 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
+from tallymill import session
 from tallymill.graph import blocks, components
 from tallymill.graph.cores import link_core
 from tallymill.graph.scores import hubs_and_authorities, page_rank
 from tallymill.links.adjacency import link_edges
+from tallymill.links.history import LinkHistory
+from tallymill.links.recrawl import crawled_rows, fetched_rows
 from tallymill.models.link_suggestions import suggest_links
 from tallymill.models.mixture import fit_mixture
 from tallymill.models.topics import learn_topics
@@ -143,3 +146,18 @@ def test_no_task_counts_all_votes_for_communities(spark, configure, monkeypatch,
 
 def test_communities_are_exact_across_blocks_and_around_hubs(spark, with_hubs):
     assert_rows(components.link_communities(with_hubs.adjacency(spark)), graphs.communities(with_hubs))
+
+
+def test_no_task_holds_the_whole_link_history(spark, configure, monkeypatch, tmp_path):
+    configure("spark.sql.shuffle.partitions", "1")
+    monkeypatch.setattr(session, "ROWS_PER_TASK", 5_000)
+    history = LinkHistory(spark, str(tmp_path / "store"))
+    fetches = random_graph(spark, 200, 2_000).selectExpr("*", "src AS fetch_id", "localtimestamp() AS fetched_at")
+
+    def merge():
+        history.add("crawl", crawled_rows(random_graph(spark, 2_000, 40_000)))
+        history.add("fetches", fetched_rows(fetches))
+        return history.periods()
+
+    costs = costs_of(spark, tmp_path, merge)
+    assert costs.result.count() > 40_000 and costs.most_rows_in_a_task < 15_000
