@@ -14,6 +14,7 @@ from tallymill.graph.components import connected_labels, label_ends
 from tallymill.operators.counting import count_by
 from tallymill.operators.joins import join_lookup
 from tallymill.operators.overlap import Overlaps, common_groups
+from tallymill.operators.screening import Screen
 from tallymill.sources.scratch import materialize, stored_result
 from tallymill.visits.names import one_slip_apart, one_swap_apart
 from tallymill.visits.records import parse_visits, select_visits, typed_visits
@@ -37,21 +38,27 @@ def resolve_persons(lines: DataFrame) -> DataFrame:
     records = materialize(_name_records(lines))
     named = records.where(F.isnull("stand_in"))
     usual = stored_result(_usual_names, named)
-    placed = materialize(join_lookup(records, usual, "name", "left"))
-    circles = _namesake_circles(placed.where(F.isnull("stand_in")))
-    placed = join_lookup(placed, circles, ["usual", "desk"], "left")
+    narrow = records.select("line_no", "visitor", "desk", "host", "name", "stand_in")
+    placed = join_lookup(narrow, usual, "name", "left", keys_from=records).withColumns(
+        {"is_variant": F.col("name") != F.col("usual"), "usual": F.coalesce("usual", "name")}
+    )
+    placed = materialize(placed.drop("name"))
+    circles = materialize(_namesake_circles(placed.where(F.isnull("stand_in"))))
+    # Most names stand for one person, whose first line is known by now. Only the other records move again.
+    key = F.xxhash64("usual").alias("key")
+    placed = Screen(circles.select(key), "key").flag(placed.select("*", key), "shared")
+    is_shared = F.col("shared") | F.isnotnull("stand_in")
+    shared = join_lookup(placed.where(is_shared).drop("person_id", "host"), circles, ["usual", "desk"], "left")
+    shared = materialize(shared.withColumn("who", F.struct("usual", "circle", "stand_in")))
+    persons = shared.groupBy("who").agg(F.min("line_no").alias("person_id"))
     basis = (
         F.when(F.col("stand_in").isNotNull(), "placeholder")
         .when(F.col("circle").isNotNull(), "namesake")
-        .when(F.col("name") != F.col("usual"), "variant")
+        .when(F.col("is_variant"), "variant")
         .otherwise("name")
     )
-    who = F.struct(F.coalesce("usual", "name").alias("person"), "circle", "stand_in")
-    placed = materialize(placed.select("line_no", "visitor", who.alias("who"), basis.alias("basis")))
-    persons = placed.groupBy("who").agg(F.min("line_no").alias("person_id"))
-    return join_lookup(placed, persons, "who").select(
-        "line_no", "visitor", "person_id", "who.person", "basis"
-    )
+    resolved = placed.where(~is_shared).unionByName(join_lookup(shared, persons, "who"), allowMissingColumns=True)
+    return resolved.select("line_no", "visitor", "person_id", F.col("usual").alias("person"), basis.alias("basis"))
 
 
 def person_stats(lines: DataFrame) -> DataFrame:
@@ -94,19 +101,23 @@ def _name_records(lines: DataFrame) -> DataFrame:
 
 
 def _usual_names(records: DataFrame) -> DataFrame:
-    """``name, usual, common``: each name's best attested form, and if its last name is common."""
+    """``name, usual, common, person_id``: each name's best attested form, and if its last name is common.
+
+    ``person_id`` is the first line with any of the forms.
+    """
     names = materialize(
         records.groupBy("name", "last_name", "first_name", "initial").agg(
-            F.count_distinct("occasion").alias("occasions")
+            F.count_distinct("occasion").alias("occasions"), F.min("line_no").alias("first_line")
         )
     )
     is_common = F.count_distinct("first_name") >= _COMMON_FROM_FIRST_NAMES
     families = names.groupBy("last_name").agg(is_common.alias("common"))
     names = materialize(join_lookup(names, families, "last_name"))
-    groups = connected_labels(names.selectExpr("name AS page"), _variant_links(names, records))
-    grouped = materialize(names.join(groups.withColumnRenamed("page", "name"), "name"))
-    best = grouped.groupBy("label").agg(F.max(_standing("")).alias("best"))
-    return join_lookup(grouped, best, "label").selectExpr("name", "best.name AS usual", "best.common")
+    pages = names.selectExpr("name AS page", "occasions", "common", "first_line")
+    groups = connected_labels(pages, _variant_links(names.drop("first_line"), records))
+    grouped = materialize(groups.withColumnRenamed("page", "name"))
+    best = grouped.groupBy("label").agg(F.max(_standing("")).alias("best"), F.min("first_line").alias("person_id"))
+    return join_lookup(grouped, best, "label").selectExpr("name", "best.name AS usual", "best.common", "person_id")
 
 
 def _standing(prefix: str) -> Column:

@@ -13,6 +13,7 @@ from tallymill.graph.scores import hubs_and_authorities, page_rank
 from tallymill.links.adjacency import link_edges
 from tallymill.links.history import LinkHistory
 from tallymill.links.recrawl import crawled_rows, fetched_rows
+from tallymill.models.identities import person_stats
 from tallymill.models.link_suggestions import suggest_links
 from tallymill.models.mixture import fit_mixture
 from tallymill.models.topics import learn_topics
@@ -20,7 +21,7 @@ from tallymill.operators import voting
 from tallymill.titles.search import orphan_adopters
 from tests import test_graph as graphs
 from tests.costs import costs_of
-from tests.support import assert_rows, table_of
+from tests.support import assert_rows, table_of, visit
 
 
 def random_graph(spark, pages: int, links: int):
@@ -161,3 +162,12 @@ def test_no_task_holds_the_whole_link_history(spark, configure, monkeypatch, tmp
 
     costs = costs_of(spark, tmp_path, merge)
     assert costs.result.count() > 40_000 and costs.most_rows_in_a_task < 15_000
+
+
+def test_records_with_an_unshared_name_are_stored_only_twice(spark, configure, stored_tables):
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    # The visitors are made up for this test.
+    records = [(number, "a", visit(f"{'ABCDE'[number % 5] * 6},ANN,B")) for number in range(1_000)]
+    stats = person_stats(table_of(spark, records, "line_no bigint, desk string, line string"))
+    assert_rows(stats.select("person_id", "visits"), [(first, 200) for first in range(5)])
+    assert sum(table.rows == len(records) for table in stored_tables) == 2
