@@ -8,10 +8,13 @@ from pyspark.sql import functions as F
 from tallymill.functions.visit_fields import VISITOR_FIELDS, field, field_at, visitor
 from tallymill.operators.counting import count_by
 from tallymill.operators.joins import join_lookup, join_tiled
-from tallymill.sources.scratch import materialize
+from tallymill.operators.screening import Screen
+from tallymill.session import tasks_for
+from tallymill.sources.scratch import materialize, row_count
 from tallymill.visits.records import select_visits
 
 MAX_BLANKS = 64
+_USUAL_FORMS = 12
 
 
 def visitor_spellings(lines: DataFrame) -> DataFrame:
@@ -53,16 +56,25 @@ def _blanked_forms(names: DataFrame, text: str, same: Sequence[str]) -> DataFram
     )
 
 
+def _screened(rows: DataFrame, keys: DataFrame, on: str) -> DataFrame:
+    """The rows whose hash ``on`` is among ``keys``, and a few others, without a shuffle."""
+    return Screen(keys, on).flag(rows, "passes").where("passes").drop("passes")
+
+
 def one_slip_apart(names: DataFrame, text: str, same: Sequence[str]) -> DataFrame:
     """``a, b``: the rows, as structs, whose ``text`` differs by one character and ``same`` agrees.
 
     ``names`` must be distinct in those columns, and ``text`` never empty.
     """
     identity = F.unhex(F.md5(F.to_json(F.struct(text, *same))))
-    rows = materialize(names.select(identity.alias("id"), F.struct(*names.columns).alias("row")))
+    kin = F.xxhash64(F.lit(0), *same).alias("kin")
+    rows = names.select(identity.alias("id"), F.struct(*names.columns).alias("row"), kin)
+    rows = materialize(_screened(rows, count_by(rows, "kin").where("cnt > 1"), "kin").drop("kin"))
     forms = _blanked_forms(rows.select("id", "row.*"), text, same)
-    shared = count_by(forms, "key").where("cnt > 1")
-    forms = materialize(join_lookup(forms, shared, "key", "left_semi", keys_from=forms))
+    # Only the hashes of all forms are shuffled. The few forms that may have a twin follow whole.
+    tasks = tasks_for(names.sparkSession, _USUAL_FORMS * row_count(rows))
+    shared = count_by(forms.select("key").repartition(tasks, "key"), "key").where("cnt > 1")
+    forms = materialize(_screened(forms, shared, "key"))
     one = forms.withColumnsRenamed({"id": "id_a", "blanked": "blanked_a"})
     other = forms.withColumnsRenamed({"id": "id_b", "blanked": "blanked_b"})
     pairs = materialize(
@@ -71,6 +83,8 @@ def one_slip_apart(names: DataFrame, text: str, same: Sequence[str]) -> DataFram
         .select("id_a", "id_b")
         .distinct()
     )
+    paired = pairs.selectExpr("explode(array(xxhash64(id_a), xxhash64(id_b))) AS key")
+    rows = materialize(_screened(rows.withColumn("key", F.xxhash64("id")), paired, "key").drop("key"))
     for side in "ab":
         keyed = pairs.withColumnRenamed(f"id_{side}", "id")
         pairs = join_lookup(keyed, rows, "id").drop("id").withColumnRenamed("row", side)
@@ -81,8 +95,7 @@ def one_swap_apart(names: DataFrame, text: str, same: Sequence[str]) -> DataFram
     """Like :func:`one_slip_apart`, where two neighbouring characters have changed places."""
     letters = F.xxhash64(F.sort_array(F.split(text, "")), *same).alias("letters")
     keyed = names.select(letters, F.struct(*names.columns).alias("row"))
-    anagrams = join_lookup(keyed, count_by(keyed, "letters").where("cnt > 1"), "letters", "left_semi", keyed)
-    anagrams = materialize(anagrams)
+    anagrams = materialize(_screened(keyed, count_by(keyed, "letters").where("cnt > 1"), "letters"))
     differences = F.zip_with(*(F.split(f"{side}.{text}", "") for side in "ab"), lambda a, b: (a != b).cast("int"))
     pairs = join_tiled(anagrams.toDF("letters", "a"), anagrams.toDF("letters", "b"), "letters")
     swapped = F.array_join(differences, "").rlike(r"\A0*110*\z")

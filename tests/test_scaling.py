@@ -19,6 +19,7 @@ from tallymill.models.mixture import fit_mixture
 from tallymill.models.topics import learn_topics
 from tallymill.operators import voting
 from tallymill.titles.search import orphan_adopters
+from tallymill.visits.names import one_slip_apart
 from tests import test_graph as graphs
 from tests.costs import costs_of
 from tests.support import assert_rows, table_of, visit
@@ -171,3 +172,13 @@ def test_records_with_an_unshared_name_are_stored_only_twice(spark, configure, s
     stats = person_stats(table_of(spark, records, "line_no bigint, desk string, line string"))
     assert_rows(stats.select("person_id", "visits"), [(first, 200) for first in range(5)])
     assert sum(table.rows == len(records) for table in stored_tables) == 2
+
+
+def test_names_without_a_near_twin_are_not_shuffled_once_per_character(spark, configure, tmp_path):
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    # Digests stand in for names. Only the first two differ by one character.
+    names = spark.range(10_000).selectExpr(
+        "concat(left(md5(string(greatest(id, 1))), 9), id % 2) AS name", "if(id < 5000, 0, id) AS family"
+    )
+    costs = costs_of(spark, tmp_path, lambda: one_slip_apart(names, "name", ["family"]))
+    assert costs.result.count() == 1 and costs.shuffled_bytes < 200 * 10_000
