@@ -7,9 +7,11 @@ that order, so a step shuffles neither links nor ids, and one value for all of a
 
 from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
+from pyspark import RDD, StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -19,6 +21,7 @@ from tallymill.session import tasks_for
 from tallymill.sources.scratch import materialize, release
 
 LINKS_PER_BLOCK = 2_000_000
+PASSES_PER_CHECKPOINT = 10
 _MAIL = "block int, sender int, topic string, body binary"
 _MAIL_TYPES = {"block": pa.int32(), "sender": pa.int32(), "topic": pa.string(), "body": pa.binary()}
 
@@ -155,6 +158,10 @@ class LinkBlocks:
         release(state)
         return advanced
 
+    def hold(self, state: DataFrame) -> "HeldState":
+        """Cache mail beside the blocks, as the state of a loop."""
+        return HeldState(self._stored, state, self._count)
+
     def rows(self, mail: DataFrame, columns: Callable[[Block, Inbox], Iterable], schema: str) -> DataFrame:
         """A stored table of the ``columns`` that each block makes of its mail."""
         names = [column.split()[0] for column in schema.split(",")]
@@ -184,6 +191,59 @@ class LinkBlocks:
         return self._blocks.groupBy("block").cogroup(letters).applyInArrow(in_task, schema)
 
 
+class HeldState:
+    """What blocks keep from pass to pass, cached where they lie. Use it as a context manager.
+
+    Unlike a DataFrame, a keyed RDD stays partitioned through a Python step, so a pass shuffles only
+    what blocks send to each other. Every few passes the state is stored, which bounds the work of
+    rebuilding whatever a lost executor held.
+    """
+
+    def __init__(self, layout: DataFrame, state: DataFrame, count: int):
+        self._spark, self._count, self._passes, self._stored = layout.sparkSession, count, 0, []
+        self._layout, self._state = _cached(self._keyed(layout, "layout")), _cached(self._keyed(state, "inbox"))
+
+    def __enter__(self) -> "HeldState":
+        return self
+
+    def __exit__(self, *_) -> None:
+        self._layout.unpersist()
+        self._state.unpersist()
+        release(*self._stored)
+
+    def advance(self, *steps: Work) -> None:
+        """Take each step in turn, with the state in its inbox. What the last one keeps is the new state."""
+        self._passes += 1
+        if self._passes % PASSES_PER_CHECKPOINT:
+            advanced = self._run(steps, stays=True)
+        else:
+            outdated, self._stored = self._stored, [materialize(self.mail(*steps))]
+            release(*outdated)
+            advanced = self._keyed(self._stored[0], "inbox")
+        previous, self._state = self._state, _cached(advanced)
+        previous.unpersist()
+
+    def mail(self, *steps: Work) -> DataFrame:
+        """The mail that ``steps`` make of the state; without steps, the state itself."""
+        return self._spark.createDataFrame(self._run(steps).map(lambda row: row[1][1]), _MAIL)
+
+    def total(self, topic: str) -> float:
+        """The sum of the one number that each block keeps under ``topic``."""
+        letters = self._state.map(lambda row: row[1][1]).filter(lambda letter: letter["topic"] == topic).collect()
+        return _read(letters)[topic].sum().item() if letters else 0
+
+    def _keyed(self, mail: DataFrame, kind: str) -> RDD:
+        return mail.rdd.map(lambda letter: (letter.block, (kind, letter.asDict()))).partitionBy(self._count)
+
+    def _run(self, steps: tuple[Work, ...], stays: bool = False) -> RDD:
+        held, mail = self._layout.union(self._state), self._state
+        for number, step in enumerate(steps, 1):
+            rows = held if number == 1 else held.union(mail.partitionBy(self._count))
+            # A union of RDDs that are partitioned alike needs no further shuffle.
+            mail = rows.partitionBy(self._count).mapPartitions(partial(_take, step), stays and number == len(steps))
+        return mail
+
+
 def about(mail: DataFrame, *topics: str) -> DataFrame:
     """The mail on some topics."""
     return mail.where(F.col("topic").isin(*topics))
@@ -204,10 +264,30 @@ def _post(sender: int, letters: Letters) -> pa.Table:
     return pa.Table.from_pylist(rows, pa.schema(_MAIL_TYPES))
 
 
+def _cached(rows: RDD) -> RDD:
+    rows.persist(StorageLevel.MEMORY_AND_DISK).count()
+    return rows
+
+
+def _take(step: Work, rows: Iterable[tuple]) -> Iterator[tuple]:
+    """A step on the ``block, (kind, letter)`` rows of a partition, which are those of one block."""
+    letters = defaultdict(list)
+    for _, (kind, letter) in rows:
+        letters[kind].append(letter)
+    if letters:
+        block = Block(letters["layout"][0]["block"], _read(letters["layout"]))
+        for letter in _post(block.number, step(block, _read(letters["inbox"]))).to_pylist():
+            yield letter["block"], ("inbox", letter)
+
+
 def _open(mail: pa.Table) -> Inbox:
+    return _read(mail.to_pylist())
+
+
+def _read(letters: list[dict]) -> Inbox:
     """By topic, the values of all senders in their order."""
     parts = defaultdict(list)
-    for letter in sorted(mail.to_pylist(), key=lambda letter: letter["sender"]):
+    for letter in sorted(letters, key=lambda letter: letter["sender"]):
         parts[letter["topic"]].append(letter["body"])
     return {topic: unpack(bodies) for topic, bodies in parts.items()}
 

@@ -3,7 +3,7 @@
 A set is too small to mix groups, so the model gives each set one: a Dirichlet mixture of item
 distributions (Yin and Wang, KDD 2014), fitted with soft updates. Every item of every set counts, and
 the work is linear in their number. The items are laid out once, in blocks of whole sets; a pass
-shuffles only each block's counts per distinct item and a few numbers per set.
+shuffles only each block's counts per distinct item, while the sets' groups stay with their blocks.
 """
 
 from dataclasses import dataclass
@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallymill.functions.arrays import positions, sums
-from tallymill.graph.blocks import Block, Inbox, Letters, LinkBlocks, about, total
+from tallymill.graph.blocks import Block, Inbox, Letters, LinkBlocks
 from tallymill.sources.scratch import materialize, release, row_count
 
 _SMOOTHING = 0.3
@@ -49,22 +49,21 @@ def fit_mixture(members: DataFrame, k: int, seed: int, tolerance: float = 0.05)
     uses, types = materialize(members.select("id", "item")), dict(members.dtypes)
     first = uses.select("item").distinct().selectExpr("item AS page", f"pmod(xxhash64({seed}, item), {k}) AS group")
     assign, count, reassign = (partial(step, k=k) for step in (_assign, _count_items, _reassign))
-    with LinkBlocks(uses.toDF("src", "dst"), row_count(uses), bipartite=True) as blocks:
-        state = materialize(blocks.run(blocks.mail(first, "first"), _show_first_groups, assign))
-        moved, few = [], tolerance * total(state, "moved")
+    with (
+        LinkBlocks(uses.toDF("src", "dst"), row_count(uses), bipartite=True) as blocks,
+        blocks.hold(blocks.run(blocks.mail(first, "first"), _show_first_groups, assign)) as state,
+    ):
+        moved, few = [], tolerance * state.total("moved")
         while not _has_settled(moved, few):
-            evidence = blocks.run(state, count, _show_counts).union(about(state, *_CHOICES))
-            previous, state = state, materialize(blocks.run(evidence, reassign))
-            release(previous)
-            moved.append(total(state, "moved"))
+            state.advance(count, _show_counts, reassign)
+            moved.append(state.total("moved"))
         sets = blocks.rows(
-            state,
+            state.mail(),
             lambda block, inbox: (block.pages, *(inbox[name] for name in _CHOICES)),
             f"id {types['id']}, best int, best_share double, second int, second_share double",
         )
-        counted = blocks.run(state, count)
-        counts = blocks.rows(counted, _item_rows, f"item {types['item']}, total double, uses array<float>")
-    release(uses, state)
+        counts = blocks.rows(state.mail(count), _item_rows, f"item {types['item']}, total double, uses array<float>")
+    release(uses)
     return Mixture(sets, counts.select("item", "total", F.posexplode("uses").alias("group", "uses")))
 
 

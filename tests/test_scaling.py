@@ -13,6 +13,7 @@ from tallymill.graph.scores import hubs_and_authorities, page_rank
 from tallymill.links.adjacency import link_edges
 from tallymill.links.history import LinkHistory
 from tallymill.links.recrawl import crawled_rows, fetched_rows
+from tallymill.models import mixture
 from tallymill.models.identities import person_stats
 from tallymill.models.link_suggestions import suggest_links
 from tallymill.models.mixture import fit_mixture
@@ -130,6 +131,43 @@ def test_topics_shuffle_counts_per_word_instead_of_per_use(spark, configure, tmp
     assert costs.result.count() == 40_000 and costs.shuffled_bytes < 300 * 40_000
 
 
+def test_further_passes_of_a_mixture_move_nothing_per_set(spark, monkeypatch, tmp_path_factory):
+    members = spark.range(90_000).selectExpr("id div 3 AS id", "pmod(xxhash64(id), 60) AS item").distinct()
+
+    def shuffled_bytes(passes: int) -> int:
+        monkeypatch.setattr(mixture, "_has_settled", lambda moved, _: len(moved) == passes)
+        return costs_of(spark, tmp_path_factory.mktemp("log"), lambda: fit_mixture(members, 5, 1).sets).shuffled_bytes
+
+    assert shuffled_bytes(3) - shuffled_bytes(1) < 2 * 30_000
+
+
+def test_held_state_is_rebuilt_when_its_cache_is_lost(spark, monkeypatch, with_hubs, stored_tables):
+    monkeypatch.setattr(blocks, "PASSES_PER_CHECKPOINT", 2)
+
+    def send(block, inbox):
+        return block.to_targets("passed", block.sum_by_slot(inbox["walks"]))
+
+    def add(block, inbox):
+        return block.keep(walks=inbox["walks"] + np.bincount(block.route, inbox["passed"], block.size))
+
+    walks, cached_before = Counter(dict.fromkeys(with_hubs.pages, 1)), set(spark._jsc.getPersistentRDDs())
+    with (
+        blocks.LinkBlocks.directed(with_hubs.adjacency(spark)) as links,
+        links.hold(links.run(None, lambda block, _: block.keep(walks=np.ones(block.size)))) as state,
+    ):
+        for _ in range(5):
+            state.advance(send, add)
+            earlier = walks.copy()
+            for source, *targets in with_hubs.lists:
+                for target in targets:
+                    walks[target] += earlier[source]
+            for number, cached in spark._jsc.getPersistentRDDs().items():
+                if number not in cached_before:
+                    cached.unpersist(True)
+        assert state.total("walks") == walks.total()
+    assert not any(table.folder.exists() for table in stored_tables)
+
+
 def test_hubs_and_authorities_shuffle_few_bytes_per_link(spark, tmp_path):
     costs = costs_of(spark, tmp_path, lambda: hubs_and_authorities(random_graph(spark, 10_000, 100_000)))
     assert costs.shuffled_bytes < 100 * 100_000
