@@ -54,7 +54,11 @@ class Block:
 
     def to_targets(self, topic: str, by_slot: Values) -> Letters:
         """Send one value to each distinct target. They arrive in the order of ``route``."""
-        return _cut_up(self.number, topic, self._layout["slot_cuts"], lambda part: by_slot[part])
+        return self.to_homes(topic, lambda part: by_slot[part])
+
+    def to_homes(self, topic: str, values: Callable[[slice], Values]) -> Letters:
+        """Send each block the ``values`` for the range of slots whose home it is."""
+        return _cut_up(self.number, topic, self._layout["slot_cuts"], values)
 
     def to_sources(self, topic: str, by_end: Values) -> Letters:
         """Send each target's value to the blocks that link to it. They arrive one per slot."""
@@ -101,7 +105,12 @@ class LinkBlocks:
         def lay_out(key, mail):
             return _post(key[0].as_py(), _lay_out(key[0].as_py(), count, _open(mail), bipartite))
 
-        dealt = self._dealt(links.withColumn("block", self._home("src"))).withColumn("home", self._home("dst"))
+        placed = links.withColumn("block", self._home("src"))
+        if count > 1:
+            # A row without a link lays out a block that is home to targets but to no source.
+            every_block = links.sparkSession.range(0, count, 1, 1).selectExpr("int(id) AS block")
+            placed = placed.unionByName(every_block, allowMissingColumns=True)
+        dealt = self._dealt(placed).withColumn("home", self._home("dst"))
         numbered = dealt.groupBy("block").applyInArrow(number_targets, _MAIL)
         self._stored = materialize(self._dealt(numbered).groupBy("block").applyInArrow(lay_out, _MAIL))
         self._blocks = self._dealt(self._stored).sortWithinPartitions("block").persist()
@@ -249,10 +258,15 @@ def about(mail: DataFrame, *topics: str) -> DataFrame:
     return mail.where(F.col("topic").isin(*topics))
 
 
+def gathered(mail: DataFrame, topic: str) -> np.ndarray:
+    """The one number that each block has left under ``topic``."""
+    parts = [bytes(row.body) for row in sorted(about(mail, topic).collect())]
+    return unpack(parts) if parts else np.zeros(0, np.int64)
+
+
 def total(mail: DataFrame, topic: str) -> float:
     """The sum of the one number that each block has left under ``topic`` in stored mail."""
-    parts = [bytes(row.body) for row in sorted(about(mail, topic).collect())]
-    return unpack(parts).sum().item() if parts else 0
+    return gathered(mail, topic).sum().item()
 
 
 def _mentions(adjacency: DataFrame) -> int:

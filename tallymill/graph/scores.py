@@ -8,8 +8,7 @@ from pyspark.sql import functions as F
 
 from tallymill.functions.arrays import sums
 from tallymill.graph.blocks import Block, Inbox, Letters, LinkBlocks, about, total
-from tallymill.graph.traversal import LinkIndex, chained
-from tallymill.links.adjacency import page_mentions
+from tallymill.graph.reach import count_reach
 from tallymill.sources.scratch import materialize, release
 
 _STEPS_PER_CHECK = 5
@@ -132,20 +131,11 @@ def approx_page_reach(adjacency: DataFrame, clicks: int = 3, precision: int = 11
 
     Each page holds a HyperLogLog sketch of ``2 ** precision`` registers and merges in those of the
     pages that link to it, once per click (Boldi, Rosa and Vigna, WWW 2011). The default precision
-    gives a standard error of 2.3 percent.
+    gives a standard error of 2.3 percent, and counts a reach of up to 192 hash by hash.
     """
     if clicks < 1:
         raise ValueError(f"at least one click is needed, not {clicks}")
-    mentions = page_mentions(adjacency, "src")
-    own_and_incoming = F.explode(F.array("src", "page")).alias("src")
-    links = materialize(mentions.select(own_and_incoming, F.col("page").alias("dst")).distinct())
-    sketches = links.groupBy(F.col("dst").alias("page")).agg(
-        F.hll_sketch_agg("src", precision).alias("sketch")
-    )
-    with LinkIndex(links) as index:
-
-        def step(known: DataFrame) -> DataFrame:
-            return index.follow(known).groupBy("page").agg(F.hll_union_agg("sketch").alias("sketch"))
-
-        sketches = chained(step, clicks - 1)(sketches)
-        return materialize(sketches.select("page", F.hll_sketch_estimate("sketch").alias("est_reach")))
+    if not 4 <= precision <= 21:
+        raise ValueError(f"the precision must be from 4 to 21, not {precision}")
+    with LinkBlocks.directed(adjacency, distinct=True) as blocks:
+        return count_reach(blocks, clicks, precision)

@@ -7,9 +7,9 @@ import numpy as np
 import pytest
 
 from tallymill import session
-from tallymill.graph import blocks, components
+from tallymill.graph import blocks, components, reach
 from tallymill.graph.cores import link_core
-from tallymill.graph.scores import hubs_and_authorities, page_rank
+from tallymill.graph.scores import approx_page_reach, hubs_and_authorities, page_rank
 from tallymill.links.adjacency import link_edges
 from tallymill.links.history import LinkHistory
 from tallymill.links.recrawl import crawled_rows, fetched_rows
@@ -23,7 +23,7 @@ from tallymill.titles.search import orphan_adopters
 from tallymill.visits.names import one_slip_apart
 from tests import test_graph as graphs
 from tests.costs import costs_of
-from tests.support import assert_rows, table_of, visit
+from tests.support import assert_rows, rows, table_of, visit
 
 
 def random_graph(spark, pages: int, links: int):
@@ -177,6 +177,36 @@ def test_hubs_and_authorities_keep_nine_digits_across_blocks(spark, with_hubs):
     assert_rows(hubs_and_authorities(with_hubs.adjacency(spark)), graphs.hubs(with_hubs))
 
 
+def test_reach_shuffles_few_bytes_per_link(spark, tmp_path):
+    costs = costs_of(spark, tmp_path, lambda: approx_page_reach(random_graph(spark, 10_000, 100_000)))
+    assert costs.result.count() == 10_000 and costs.shuffled_bytes < 200 * 100_000
+
+
+def test_reach_is_the_same_in_any_number_of_bands(spark, monkeypatch, with_hubs):
+    graph = graphs.Graph([*with_hubs.lists, *([page, 500] for page in range(2_000, 2_300)), [-(2**63), 2**63 - 1]])
+    found = dict(rows(approx_page_reach(graph.adjacency(spark))))
+    exact = {page: len(graphs.distances(page, graph.into, 3)) for page in graph.pages}
+    assert found == {page: count if count <= 192 else pytest.approx(count, rel=0.05) for page, count in exact.items()}
+    monkeypatch.setattr(reach, "ENTRIES_PER_TASK", 700)
+    assert dict(rows(approx_page_reach(graph.adjacency(spark)))) == found
+
+
+def test_reach_agrees_with_the_sketches_of_spark(spark):
+    fans = spark.range(60_000).selectExpr("id AS src", "array(-1 - bigint(log2(1 + id))) AS targets")
+    members = fans.selectExpr("targets[0] AS page", "explode(array(src, targets[0])) AS member")
+    sketches = spark.sql("SELECT page, hll_sketch_agg(member, 11) AS one FROM {members} GROUP BY page", members=members)
+    # After a union, an estimate depends on the registers alone and not on the order in which they were filled.
+    expected = dict(rows(sketches.selectExpr("page", "hll_sketch_estimate(hll_union(one, one))")))
+    assert dict(rows(approx_page_reach(fans, clicks=1).where("page < 0"))) == pytest.approx(expected, rel=0.01)
+
+
+def test_blocks_without_a_source_or_without_any_page_take_part(spark, monkeypatch):
+    monkeypatch.setattr(blocks, "LINKS_PER_BLOCK", 10)
+    star = graphs.Graph([[0, *[1, 2, 3] * 20]])
+    assert rows(approx_page_reach(star.adjacency(spark))) == [(0, 1), (1, 2), (2, 2), (3, 2)]
+    assert_rows(page_rank(star.adjacency(spark)), graphs.page_ranks(star))
+
+
 def test_no_task_counts_all_votes_for_communities(spark, configure, monkeypatch, tmp_path):
     configure("spark.sql.shuffle.partitions", "1")
     monkeypatch.setattr(blocks, "LINKS_PER_BLOCK", 20_000)
