visit_log_release: decide per visitee and day, then join the visits once

Symptom: Each of the three levels of detail grouped all remaining visits, joined them twice and stored them again, and the report then read the log and the release once more.
Evidence: On 1,000,000 log lines it read 12,198,878 rows in 25 scans and 39 stages and shuffled 458 MB; the largest task used 39.8 MB.
Fix: Settle all levels on at most five visitors per visitee and day, join that decision to the visits once, make the pseudonyms last, and count the report's figures while writing.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 702 -> 588 s, shuffle 4.68 -> 2.03 GB, spill 0.00 -> 0.00 GB, read 5.00 -> 2.12 GB, longest task 16 -> 11 s, peak JVM execution memory of a task 252 -> 143 MB; at 6 GB of input CPU 2436 -> 1787 s, shuffle 28.39 -> 12.18 GB, spill 0.00 -> 0.00 GB, read 31.33 -> 13.31 GB, longest task 16 -> 16 s, peak JVM execution memory of a task 302 -> 503 MB; with hot keys, at 1 GB of input CPU 667 -> 563 s, shuffle 4.68 -> 2.03 GB, spill 0.00 -> 0.00 GB, read 5.00 -> 2.12 GB, longest task 13 -> 11 s, peak JVM execution memory of a task 252 -> 143 MB.

@@ -2,7 +2,8 @@
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from tallymill.sources.files import Location, check_output
 from tallymill.sources.scratch import stored_result
@@ -16,15 +17,21 @@ log = logging.getLogger(__name__)
 def write_release(visit_lines: DataFrame, output: str, secret: bytes, replace: bool = False) -> DataFrame:
     """Write ``pseudonym, visitee, period``, log how much was hidden, and return the rows with ``line_no``."""
     check_output(visit_lines.sparkSession, output, replace)
-    released = stored_result(release_visits, visit_lines, secret)
+    given, shown = Observation(), Observation()
+
+    def release_and_count(lines: DataFrame) -> DataFrame:
+        rows = release_visits(lines.observe(given, F.count("*").alias("lines")), secret)
+        return rows.observe(shown, *(F.count_if(F.col("detail") == detail).alias(detail) for detail in DETAILS))
+
+    released = stored_result(release_and_count, visit_lines)
     # In the log's own order, a row's neighbours would give its date away.
     public = released.select("pseudonym", "visitee", "period")
     write_table(public.hint("rebalance", "pseudonym").sortWithinPartitions(*public.columns), output, replace)
-    counts = dict.fromkeys(DETAILS, 0) | dict(released.groupBy("detail").count().collect())
+    counts = [shown.get[detail] for detail in DETAILS]
     log.warning(
         "released %d records in full; coarsened %d to the month and %d to the month alone; withheld %d; left out %d",
-        *counts.values(),
-        visit_lines.count() - sum(counts.values()),
+        *counts,
+        given.get["lines"] - sum(counts),
     )
     return released.drop("detail")
 

@@ -1,23 +1,18 @@
 """Preparing the visitor log for publication."""
 
 import hashlib
-from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallymill.functions.times import month_label, month_start
 from tallymill.functions.visit_fields import visitee, visitor
 from tallymill.operators.joins import join_lookup
 from tallymill.sources.scratch import materialize
 from tallymill.visits.records import timed_visits
 
 # What a record may show as visitee and period, from the most detail to the least.
-_DETAILS = {
-    "day": ("visitee", "day"),
-    "month": ("visitee", "left(day, 7)"),
-    "month_only": ("string(null)", "left(day, 7)"),
-}
-DETAILS = (*_DETAILS, "withheld")
+DETAILS = ("day", "month", "month_only", "withheld")
 
 _HMAC_BLOCK_BYTES = 64
 
@@ -37,14 +32,51 @@ def release_visits(lines: DataFrame, secret: bytes, k: int = 5) -> DataFrame:
     A visit shows its visitee and day if ``k`` visitors share them. The others are grouped again by
     visitee and month, then by month alone, and what is still left shows neither.
     """
-    visits = timed_visits(lines, "line_no", pseudonym(visitor(), secret).alias("pseudonym"), visitee())
-    left = materialize(visits.withColumn("day", F.expr("string(date(visit_time))")).drop("visit_time"))
-    released = []
-    for detail, (whom, period) in _DETAILS.items():
-        keyed = left.withColumn("shown", F.expr(f"struct({whom} AS visitee, {period} AS period)"))
-        groups = keyed.groupBy("shown").agg(F.count_distinct("pseudonym").alias("visitors"))
-        safe = materialize(groups.where(F.col("visitors") >= k))
-        shown = join_lookup(keyed, safe, "shown", "left_semi", keys_from=keyed)
-        released.append(shown.select("line_no", "pseudonym", "shown.*", F.lit(detail).alias("detail")))
-        left = materialize(join_lookup(keyed, safe, "shown", "left_anti", keys_from=keyed).drop("shown"))
-    return reduce(DataFrame.union, [*released, left.selectExpr("line_no", "pseudonym", "null", "null", "'withheld'")])
+    hidden_name = pseudonym(F.col("visitor"), secret).alias("pseudonym")
+    day, detail = F.col("day"), F.col("detail")
+    visits = timed_visits(lines, "line_no", visitor(), visitee())
+    visits = materialize(visits.withColumn("day", F.col("visit_time").cast("date")).drop("visit_time"))
+    judged = join_lookup(visits, _details_by_day(visits, k), ["day", "visitee"], keys_from=visits)
+    return judged.select(
+        "line_no",
+        hidden_name,
+        F.when(detail.isin("day", "month"), F.col("visitee")).alias("visitee"),
+        F.when(detail == "day", day.cast("string")).when(detail != "withheld", month_label(day)).alias("period"),
+        detail,
+    )
+
+
+def _details_by_day(visits: DataFrame, k: int) -> DataFrame:
+    """``day, visitee, detail``: the visits to one visitee on one day all show the same."""
+    same_month = Window.partitionBy("visitee", "month", "daily")
+    days = materialize(
+        _first_visitors(visits, max(k, 1))
+        .withColumn("daily", F.count("*").over(Window.partitionBy("day", "visitee")) >= k)
+        .where("place = 1 OR NOT daily")
+        .withColumn("month", month_start(F.col("day")))
+        .withColumn("named", F.col("daily") | (F.size(F.collect_set("visitor").over(same_month)) >= k))
+        .where("place = 1 OR NOT named")
+    )
+    months = days.where("NOT named").groupBy("month").agg(F.count_distinct("visitor").alias("visitors"))
+    detail = (
+        F.when(F.col("daily"), "day")
+        .when(F.col("named"), "month")
+        .when(F.col("visitors") >= k, "month_only")
+        .otherwise("withheld")
+    )
+    judged = join_lookup(days.where("place = 1"), months, "month", "left", keys_from=days)
+    return judged.select("day", "visitee", detail.alias("detail"))
+
+
+def _first_visitors(visits: DataFrame, k: int) -> DataFrame:
+    """``day, visitee, visitor, place`` of up to ``k`` distinct visitors of each visitee and day.
+
+    That is enough to tell a safe day, and is every visitor of any other. Spark applies both limits
+    before it shuffles, so neither a busy day nor a repeated line fills one task. Repeats are dropped
+    by a window, not by ``distinct``, so that one sort serves both steps.
+    """
+    same_visitor = Window.partitionBy("day", "visitee", "visitor").orderBy("visitor")
+    same_day = Window.partitionBy("day", "visitee").orderBy("visitor")
+    contacts = visits.withColumn("copy", F.row_number().over(same_visitor)).where("copy = 1")
+    placed = contacts.select("day", "visitee", "visitor", F.row_number().over(same_day).alias("place"))
+    return placed.where(F.col("place") <= k)

@@ -1,4 +1,4 @@
-"""What a job shuffles, as Spark's event log records it."""
+"""What a job reads and shuffles, as Spark's event log records it."""
 
 import json
 from collections.abc import Callable
@@ -14,6 +14,7 @@ class Costs(NamedTuple):
     result: DataFrame
     shuffled_bytes: int
     most_rows_in_a_task: int
+    rows_read: int
 
 
 def costs_of(spark: SparkSession, folder: Path, job: Callable[[], DataFrame]) -> Costs:
@@ -38,4 +39,5 @@ def costs_of(spark: SparkSession, folder: Path, job: Callable[[], DataFrame]) ->
         result,
         sum(task["Shuffle Write Metrics"]["Shuffle Bytes Written"] for task in tasks),
         max(task["Shuffle Read Metrics"]["Total Records Read"] for task in tasks),
+        sum(task["Input Metrics"]["Records Read"] for task in tasks),
     )

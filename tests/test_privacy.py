@@ -11,8 +11,11 @@ from tallymill.plans.folder import DataFolder
 from tallymill.plans.visits_sql import RELEASED_DETAILS, VISITOR_RETENTION_PURGE
 from tallymill.sources.files import Location
 from tallymill.visits.archive import VisitArchive
-from tallymill.visits.release import pseudonym
-from tests.support import Stopped, ask, assert_matches_sql, assert_rows, rows
+from tallymill.visits.release import pseudonym, release_visits
+from tests.costs import costs_of
+from tests.support import Stopped, ask, assert_matches_sql, assert_rows, rows, table_of, visit
+
+LOG = "line_no bigint, line string"
 
 
 @pytest.mark.parametrize("tables", ["medium", "messy"])
@@ -29,6 +32,49 @@ def test_the_release_shows_only_what_five_visitors_share(spark, request, tables,
     assert f"withheld {withheld}; left out {lines.count() - len(expected)}" in caplog.text
 
 
+def test_the_release_reads_each_visit_only_a_few_times(spark, medium, tmp_path, as_if_huge):
+    lines = DataFolder(spark, medium).visit_lines
+    costs = costs_of(spark, tmp_path, lambda: privacy.write_release(lines, str(tmp_path / "out"), b"made up"))
+    assert costs.rows_read < 9 * lines.count()
+
+
+@pytest.mark.parametrize("large", [False, True])
+def test_each_regrouping_counts_only_the_visitors_left_over(spark, request, large, tmp_path, caplog):
+    if large:
+        request.getfixturevalue("as_if_huge")
+    cases = [
+        *((visit(f"A{n},B,C", start="1/5/2024 9:30"), "KIM LEE", "2024-01-05") for n in range(7)),
+        *((visit(f"A{n},B,C", start=f"1/{6 + n % 2}/2024 9:30"), None, "2024-01") for n in range(4)),
+        (visit("Z,B,C", "RAY,JO", "1/5/2024 9:30"), None, "2024-01"),
+        *((visit(f"A{n},B,C", ",", f"2/{1 + n % 2}/0000 9:30"), " ", "0000-02") for n in range(5)),
+        *((visit(f"A{n % 4},B,C", start=f"3/{1 + n % 3}/2024 9:30"), None, None) for n in range(12)),
+    ]
+    records = [(number % 3 or None, line) for number, (line, *_) in enumerate(cases)] * 2
+    unusable = [(1, None), (None, ""), (2, visit(start="2/30/2024 9:30"))]
+    released = privacy.write_release(table_of(spark, records + unusable, LOG), str(tmp_path / "out"), b"made up")
+    expected = [(number % 3 or None, *shown) for number, (_, *shown) in enumerate(cases)] * 2
+    assert_rows(released.drop("pseudonym"), expected)
+    report = "released 14 records in full; coarsened 10 to the month and 10 to the month alone; withheld 24; left out 3"
+    assert report in caplog.text
+
+
+@pytest.mark.parametrize("records", [[], [(1, None), (2, "short")]])
+def test_a_log_without_visits_gives_an_empty_release_and_its_report(spark, records, tmp_path, caplog):
+    assert privacy.write_release(table_of(spark, records, LOG), str(tmp_path / "out"), b"made up").isEmpty()
+    assert f"withheld 0; left out {len(records)}" in caplog.text
+
+
+@pytest.mark.parametrize("visitors, period", [(1, None), (24_000, "2024-01-05")])
+def test_a_busy_day_is_spread_over_the_tasks(spark, tmp_path, configure, visitors, period):
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    line = F.format_string(visit("DOE%d,JOHN,A"), F.col("id") % visitors)
+    lines = spark.range(24_000).select(F.col("id").alias("line_no"), line.alias("line"))
+    costs = costs_of(spark, tmp_path, lambda: release_visits(lines, b"made up"))
+    assert rows(costs.result.groupBy("period").count()) == [(period, 24_000)]
+    assert costs.most_rows_in_a_task < 24_000 / 2
+
+
 def test_a_secret_may_be_long_but_not_empty(spark):
     secret = b"made up " * 20
     assert rows(spark.range(1).select(pseudonym(F.lit("É"), secret))) == [
