@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallymill.sources.files import output_folder
-from tallymill.sources.text import TextPath, read_numbered_lines
+from tallymill.sources.text import TextPath, fixed_splits, read_numbered_lines
 
 # The last date in a path, and the last desk, as in desk=north or desk_07.
 _DATE_IN_PATH = r".*(\d{4}-\d{2}-\d{2})"
@@ -41,17 +41,19 @@ def import_text(
     }
     if not any(inputs.values()):
         raise ValueError("name at least one text input")
-    with output_folder(spark, output, replace) as folder:
+    with output_folder(spark, output, replace) as folder, fixed_splits(spark):
         for name, path in inputs.items():
             if path:
-                _as_table(read_numbered_lines(spark, path), name).write.parquet(f"{folder}/{name}.parquet")
+                _read_as_table(spark, path, name).write.parquet(f"{folder}/{name}.parquet")
 
 
-def _as_table(lines: DataFrame, name: str) -> DataFrame:
+def _read_as_table(spark: SparkSession, path: TextPath, name: str) -> DataFrame:
+    desk = F.nullif(_from_path(_DESK_IN_PATH), F.lit("")).alias("desk")
+    lines = read_numbered_lines(spark, path, [desk, _file_date()] if name == "visit_lines" else [])
     columns = {
         "title_lines": [F.col("line_no").alias("page_id"), "line"],
         "stop_words": [F.col("line").alias("word")],
-        "visit_lines": [F.nullif(_from_path(_DESK_IN_PATH), F.lit("")).alias("desk"), _file_date(), "line"],
+        "visit_lines": ["desk", "file_date", "line"],
     }
     return lines.select("line_no", *columns.get(name, ["line"]))
 

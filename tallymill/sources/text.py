@@ -1,5 +1,7 @@
 """Line-oriented text files, read and written without quoting, escaping or trimming."""
 
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -11,6 +13,7 @@ from tallymill.sources.files import output_folder
 from tallymill.sources.scratch import materialize
 
 _BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
+_FEWEST_SPLITS = "spark.sql.files.minPartitionNum"
 
 
 @dataclass(frozen=True)
@@ -42,20 +45,46 @@ def read_lines(spark: SparkSession, path: TextPath) -> DataFrame:
     return spark.read.text(str(path), lineSep=_terminator(path)).toDF("line")
 
 
-def read_numbered_lines(spark: SparkSession, path: TextPath) -> DataFrame:
-    """``line_no, path, line`` of all files at or below ``path``, numbered from 1 in path order.
+@contextmanager
+def fixed_splits(spark: SparkSession) -> Iterator[None]:
+    """Cut files into the same splits throughout the block, also while executors come and go."""
+    if spark.conf.get(_FEWEST_SPLITS, None) is not None:
+        yield
+        return
+    parallelism = spark.conf.get("spark.sql.leafNodeDefaultParallelism", None)
+    spark.conf.set(_FEWEST_SPLITS, parallelism or spark.sparkContext.defaultParallelism)
+    try:
+        yield
+    finally:
+        spark.conf.unset(_FEWEST_SPLITS)
+
+
+def read_numbered_lines(spark: SparkSession, path: TextPath, per_file: Sequence[str | Column] = ("path",)) -> DataFrame:
+    """``line_no, *per_file, line`` of all files at or below ``path``, numbered from 1 in path order.
+
+    ``per_file`` are columns made from a file's ``path``; they are not worked out again for each line.
 
     The lines are not sorted. A task reads each split of a file in order, so a line's number follows
-    from its place in its split and the sizes of the splits before.
+    from its place in its split and the sizes of the splits before. These are counted now, and the
+    result reads the files again. It fails if their splits have changed by then, so on a cluster of
+    changing size call this and save the result inside :func:`fixed_splits`.
     """
     text = spark.read.text(str(path), lineSep=_terminator(path), recursiveFileLookup=True)
-    split = F.struct("_metadata.file_path", "_metadata.file_block_start")
-    lines = materialize(text.select(split, F.monotonically_increasing_id(), "value").toDF("split", "place", "line"))
-    splits = lines.groupBy("split").agg(F.count("*").alias("lines"), F.max("place").alias("last_place"))
-    named = splits.withColumn("path", F.url_decode(F.replace("split.file_path", F.lit("+"), F.lit("%2B"))))
-    last_number = F.sum("lines").over(Window.orderBy("path", "split.file_block_start"))
-    shifts = named.select("split", "path", (last_number - F.col("last_place")).alias("shift"))
-    return join_lookup(lines, shifts, "split").selectExpr("place + shift AS line_no", "path", "line")
+    lines = text.select("_metadata.file_path", "_metadata.file_block_start", F.monotonically_increasing_id(), "value")
+    lines = lines.toDF("file", "start", "place", "line")
+    splits = lines.groupBy("file", "start").agg(F.count("*").alias("lines"), F.max("place").alias("last_place"))
+    named = splits.withColumn("path", F.url_decode(F.replace("file", F.lit("+"), F.lit("%2B"))))
+    last_number = F.sum("lines").over(Window.orderBy("path", "start"))
+    # A hash in place of the long path keeps the table of splits small enough to broadcast.
+    split = F.xxhash64("file", "start").alias("split")
+    counted = materialize(named.select(split, "lines", "last_place", last_number.alias("last_number"), *per_file))
+    keyed = lines.select(split, "place", "line")
+    lines_after = F.col("last_place") - F.col("place")
+    line_no = F.when(lines_after.between(0, F.col("lines") - 1), F.col("last_number") - lines_after).otherwise(
+        F.raise_error(F.lit(f"the files at {path} or their splits changed while their lines were numbered"))
+    )
+    placed = join_lookup(keyed, counted, "split", "left", keys_from=keyed)
+    return placed.select(line_no.alias("line_no"), *named.select(*per_file).columns, "line")
 
 
 def parse_list(lines: DataFrame, name: str, dtype: str = "string") -> DataFrame:
