stream_visit_load: store and join delivery totals only for repeated lines

Symptom: Every batch stored, read back and shuffled a delivery total for each valid line, although a line delivered once is always new.
Evidence: On 1,000,000 log lines it read 7,714,114 rows and shuffled 297 MB; the largest task used 53.5 MB, at 814 CPU seconds per GB.
Fix: Pass on only totals above one, and treat a line without a total as new. The stream's state keeps its key and value.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 843 -> 821 s, shuffle 3.15 -> 2.84 GB, spill 0.00 -> 0.00 GB, read 4.86 -> 4.54 GB, longest task 5 -> 6 s, peak JVM execution memory of a task 369 -> 336 MB; at 6 GB of input CPU 5664 -> 3640 s, shuffle 18.82 -> 17.05 GB, spill 0.58 -> 0.32 GB, read 29.10 -> 27.50 GB, longest task 342 -> 156 s, peak JVM execution memory of a task 503 -> 503 MB; with hot keys, at 1 GB of input CPU 799 -> 734 s, shuffle 3.15 -> 2.84 GB, spill 0.00 -> 0.00 GB, read 4.86 -> 4.55 GB, longest task 5 -> 5 s, peak JVM execution memory of a task 369 -> 369 MB.

@@ -27,8 +27,9 @@ class VisitLoadStream(StreamJob):
     """Append each distinct valid line to a typed table once, and quarantine invalid rows.
 
     The stream's state counts the deliveries of each line's digest, and a line is new if all of them
-    lie in the current batch. Unlike streaming ``dropDuplicates``, counting combines copies before
-    the shuffle, so a line that is resent endlessly does not overload one task.
+    lie in the current batch. Only totals above one are passed on, as any other line must be new.
+    Unlike streaming ``dropDuplicates``, counting combines copies before the shuffle, so a line that
+    is resent endlessly does not overload one task.
     """
 
     source = "visit_lines"
@@ -41,13 +42,14 @@ class VisitLoadStream(StreamJob):
 
     def transform(self, lines: DataFrame) -> DataFrame:
         deliveries = count_by(select_visits(lines, line_digest()), "digest")
-        return lines.unionByName(deliveries, allowMissingColumns=True)
+        return lines.unionByName(deliveries.where("cnt > 1"), allowMissingColumns=True)
 
     def save(self, rows: DataFrame, batch: int) -> bool:
         rows = materialize(rows)
-        lines, totals = rows.where("digest IS NULL"), rows.select("digest", "cnt")
+        lines, totals = rows.where("digest IS NULL"), rows.select("digest", F.col("cnt").alias("total"))
         self.quarantine.add(batch, rejected_visit_lines(lines))
-        unseen = count_by(lines, "line").select("*", line_digest()).join(totals, ["digest", "cnt"])
+        copies = count_by(lines, "line").select("*", line_digest()).join(totals, "digest", "left")
+        unseen = copies.where("total IS NULL OR total = cnt")
         return self._visits.add(batch, typed_visits(unseen, "line"))
 
     def result(self) -> DataFrame:

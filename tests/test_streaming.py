@@ -16,6 +16,7 @@ from tallymill.plans.folder import DataFolder
 from tallymill.sources.files import Location
 from tallymill.sources.tables import SCHEMAS
 from tallymill.streaming import links, titles, visits
+from tests.costs import costs_of
 from tests.messy import messy_tables
 from tests.support import Stopped, arrow_table, assert_matches_sql, rows, run_cases, text_file, visit
 
@@ -88,6 +89,24 @@ def test_stops_before_a_write_counts_lose_nothing(spark, messy, tmp_path, stops_
     assert reasons == [("blank", 2), ("no_pass", 1), ("no_time", 2), ("short", 1)]
 
 
+def test_new_lines_are_loaded_without_reading_a_total_for_each(spark, tmp_path):
+    records = [(n, None, date(2024, 2, 1), visit(appointment=f"U{n % 990}")) for n in range(1_000)]
+    job = visits.VisitLoadStream(spark, str(tmp_path / "store"))
+    costs = costs_of(spark, tmp_path, lambda: job.catch_up(deliver(tmp_path / "in", job.source, records)))
+    assert costs.result.count() == 990
+    assert costs.rows_read < 5.5 * len(records)
+
+
+def test_copies_within_and_across_batches_are_loaded_once_and_all_bad_rows_are_kept(spark, tmp_path):
+    once, twice, resent, spaced = (visit(name) for name in ("A,B,C", "D,E,F", "VANDYK,G,H", "VAN DYK,G,H"))
+    bad = [None, None, "", "short", "short"]
+    job = visits.VisitLoadStream(spark, str(tmp_path / "store"))
+    for lines in ([once, twice, twice, resent, *bad], [twice, resent, resent, spaced, spaced, *bad], []):
+        stored = job.catch_up(deliver(tmp_path / "in", job.source, [(None, None, None, line) for line in lines]))
+    assert rows(stored.select("line")) == sorted(zip([once, twice, resent, spaced]))
+    assert rows(job.quarantine.read().groupBy("line").count()) == [(None, 4), ("", 2), ("short", 4)]
+
+
 def test_an_orphan_is_withdrawn_and_does_not_return(spark, tmp_path):
     job = links.OrphanPagesStream(spark, str(tmp_path / "store"))
     for line, orphans in [("1: 2", [1]), ("3: 1", [3]), ("2:", [3]), ("1: 4", [3]), ("3: 3", [])]:
